@@ -27,6 +27,14 @@ class Rates:
     foreign: Mapping[str, int | Decimal]
     fallback: int | Decimal
 
+    def __post_init__(self) -> None:
+        if HOME_CURRENCY in self.foreign:
+            raise ValueError(f"{HOME_CURRENCY} always has the rate 1")
+        for rate in (*self.foreign.values(), self.fallback):
+            # A float would turn every sum that it enters into an inexact one.
+            if not isinstance(rate, int | Decimal) or not Decimal(rate).is_finite() or rate < 0:
+                raise ValueError(f"a rate must be an int or a Decimal of at least 0, got {rate!r}")
+
     @property
     def listed(self) -> dict[str, int | Decimal]:
         """The rate of every listed currency, VND first."""

@@ -64,16 +64,24 @@ def chain_roots(links: DataFrame) -> DataFrame:
     """
     starts = links.toDF("node", "root").withColumns({"depth": F.lit(1), "done": F.lit(False)})
     moving, finished = materialize(starts, "chains"), []
-    while not moving.isEmpty():
-        known = append(moving, *finished)
-        above = known.select(F.col("node").alias("root"), F.struct("root", "depth", "done").alias("up"))
-        jumped = lookup(moving, above, ["root"]).select(
-            "node",
-            F.coalesce("up.root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("up.depth", F.lit(0))).alias("depth"),
-            F.coalesce("up.done", F.lit(True)).alias("done"),
-        )
-        written = materialize(jumped, "chains")
-        moving = written.where(~F.col("done"))
-        finished.append(written.where("done"))
+    moving_count = moving.count()
+    while moving_count:
+        jumped = materialize(_jump(moving, known=append(moving, *finished)), "chains")
+        finished.append(jumped.where("done"))
+        moving = jumped.where(~F.col("done"))
+        previous_count, moving_count = moving_count, moving.count()
+        if moving_count == previous_count:
+            raise ValueError("the links form a cycle")
     return append(moving, *finished).drop("done")
+
+
+def _jump(moving: DataFrame, known: DataFrame) -> DataFrame:
+    """Point each node at whatever its present target points at. It is `done` at a root."""
+    onward = F.struct("root", "depth", "done").alias("up")
+    targets = known.select(F.col("node").alias("root"), onward)
+    return lookup(moving, targets, ["root"]).select(
+        "node",
+        F.coalesce("up.root", "root").alias("root"),
+        (F.col("depth") + F.coalesce("up.depth", F.lit(0))).alias("depth"),
+        F.coalesce("up.done", F.lit(True)).alias("done"),
+    )

@@ -1,7 +1,7 @@
-"""Left joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side that it measures to be small and otherwise
-shuffles both.
+None of them forces an input to be broadcast. Spark broadcasts a side that it measures to be small
+and otherwise shuffles both.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from depositlens.functions.columns import named
 from depositlens.functions.money import or_zero
 from depositlens.operators.rows import append
 
+_DETAILS_PER_LANE = 32
+
+# The salted keys are broadcast, so their number is bounded.
+_MAX_SALTED_KEYS = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -51,12 +56,31 @@ def zero_fill(
     return lookup(rows, totals, keys).withColumns({name: or_zero(name) for name in measures})
 
 
+def join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution judges a partition by what it reads, and so misses one that reads little
+    and emits much. The details of the heaviest keys are therefore dealt into lanes, and their rows
+    copied into each lane. All other keys have one lane, so the result is always complete.
+    """
+    most_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane_count = F.least(F.ceil(F.col("count") / _DETAILS_PER_LANE), F.lit(most_lanes))
+    counts = details.groupBy(*keys).count().where(F.col("count") > _DETAILS_PER_LANE)
+    heaviest = counts.orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS)
+    salted = F.broadcast(heaviest.select(*keys, lane_count.alias("_lanes")))
+
+    lanes = F.coalesce("_lanes", F.lit(1))
+    own_lane = F.pmod(F.xxhash64(*details.columns), lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    dealt = lookup(details, salted, keys).withColumn("_lanes", own_lane)
+    copied = lookup(rows, salted, keys).withColumn("_lanes", every_lane)
+    return lookup(copied, dealt, [*keys, "_lanes"], "inner").drop("_lanes")
+
+
 def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+    """Like `join_many`, but a row without details is kept, once.
 
-    Spark cannot split the right side of an outer join, so the pairs come from an inner join and
-    the rows without details from an anti join.
+    Spark cannot split the right side of an outer join, so those rows come from an anti join.
     """
-    paired = rows.join(details, list(keys))
     alone = lookup(rows, details.select(*keys).distinct(), keys, "left_anti")
-    return append(paired, alone)
+    return append(join_many(rows, details, keys), alone)

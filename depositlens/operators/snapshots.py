@@ -52,7 +52,9 @@ def snapshot(
     return up_to(ledger, _last_of(dates), cutoff, order[0]).groupBy(*keys).agg(*newest)
 
 
-def snapshot_at_both_cutoffs(ledger: DataFrame, keys: Sequence[str], dates: NamedDates) -> DataFrame:
+def snapshot_at_both_cutoffs(
+    ledger: DataFrame, keys: Sequence[str], dates: NamedDates
+) -> DataFrame:
     """One row per key and date, with the latest row as of its `midnight` and its `day_end`.
 
     The date is given as `period_name` and `report_date`, and the rows as in `snapshot`.

@@ -93,7 +93,9 @@ class SlicedWindow:
             rows = lookup(rows, F.broadcast(self._cuts), self.keys, how, match_nulls=True)
         else:
             rows = rows.withColumn("_cuts", self._cuts.scalar())
-        rows = rows.withColumns({"_slice": F.lit(0), "_position": F.struct(*self.order)})
+        position = F.struct(*self.order).cast(self._cuts.schema["_cuts"].dataType.elementType)
+        rows = rows.withColumns({"_slice": F.lit(0), "_position": position})
+        # A bisection, unrolled so that it stays within generated code.
         passed = F.col("_slice")
         for bit in reversed(range(self._max_cuts.bit_length())):
             further = passed + (1 << bit)

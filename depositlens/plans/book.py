@@ -71,7 +71,9 @@ def account_values(tables: BankTables, day: DateLike, rates: Rates) -> DataFrame
     )
 
 
-def holdings(tables: BankTables, dates: NamedDates, products: Sequence[str] = PRODUCTS) -> DataFrame:
+def holdings(
+    tables: BankTables, dates: NamedDates, products: Sequence[str] = PRODUCTS
+) -> DataFrame:
     """One row per demand balance or contract that exists on at least one of the dates.
 
     A row has its `product`, `currency` and `holder_id`, which is the account of a balance and the

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depositlens.functions.calendars import Days
 from depositlens.functions.money import or_zero, wide
-from depositlens.operators.joins import lookup
+from depositlens.operators.joins import join_many, lookup
 from depositlens.operators.rows import append
 from depositlens.operators.timelines import balance_steps, change_in, over_slots, so_far
 from depositlens.plans.book import PAIR, account_holders
@@ -31,10 +31,11 @@ def balance_at_contract_start(spark: SparkSession, data_dir: str) -> DataFrame:
     # contracts are never paired with its accounts or their transactions.
     totals = ("account_count", "prior_balance")
     timeline = (
-        append(eves, _changes_by_owner(tables, eves, days))
+        append(eves.withColumn("is_eve", F.lit(True)), _changes_by_owner(tables, eves, days))
         .groupBy(*_OWNER, "slot")
-        .agg(*(F.sum(name).alias(name) for name in totals))
+        .agg(F.max("is_eve").alias("is_eve"), *(F.sum(name).alias(name) for name in totals))
         .withColumns({name: F.sum(name).over(so_far(_OWNER)) for name in totals})
+        .where("is_eve")
     )
     return lookup(placed, timeline, [*_OWNER, "slot"]).select(
         "contract_id",
@@ -56,7 +57,7 @@ def _changes_by_owner(tables: BankTables, eves: DataFrame, days: Days) -> DataFr
     accounts = lookup(account_holders(tables.customers), asked, ["customer_id"], "inner")
     # What precedes an owner's first contract folds into one day; what follows the last is moot.
     return (
-        lookup(accounts, changes, PAIR, "inner")
+        join_many(changes, accounts, PAIR)
         .where(F.col("slot") <= F.col("last"))
         .withColumn("slot", F.greatest("slot", "first"))
     )

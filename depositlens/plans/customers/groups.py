@@ -32,9 +32,10 @@ def linked_depositor_groups(
     roots = connected_components(links).toDF("customer_id", "group_id")
 
     # Each account is credited to its first holder alone, and so to its group exactly once.
-    credited = first_holders.join(account_values(tables, as_of, rates), "account_id", "left")
+    accounts = first_holders.join(account_values(tables, as_of, rates), "account_id", "left")
+    credited = accounts.withColumnRenamed("first_holder", "customer_id")
     customers = (
-        append(records.select("customer_id"), credited.withColumnRenamed("first_holder", "customer_id"))
+        append(records.select("customer_id"), credited)
         .groupBy("customer_id")
         .agg(F.count("account_id").alias("accounts"), F.sum("demand_vnd").alias("demand_vnd"))
     )

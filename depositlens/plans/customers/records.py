@@ -62,7 +62,8 @@ def type_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = tables.types.select(
         "type_code", F.col("type_name").alias("best_name"), F.lit(True).alias("agrees")
     )
-    return lookup(suggested, listed.distinct(), ["type_code", "best_name"]).fillna({"agrees": False})
+    compared = lookup(suggested, listed.distinct(), ["type_code", "best_name"])
+    return compared.fillna({"agrees": False})
 
 
 def customers_with_contracts(

@@ -4,4 +4,5 @@ SELECT c.account_id, c.currency,
     CASE WHEN o.txn_ts IS NULL THEN 'new' WHEN change_vnd > 0 THEN 'up'
         WHEN change_vnd < 0 THEN 'down' ELSE 'same' END AS movement
 FROM closing_balances c LEFT JOIN balances o ON o.period_name = 'opening'
-    AND o.account_id IS NOT DISTINCT FROM c.account_id AND o.currency IS NOT DISTINCT FROM c.currency
+    AND o.account_id IS NOT DISTINCT FROM c.account_id
+    AND o.currency IS NOT DISTINCT FROM c.currency

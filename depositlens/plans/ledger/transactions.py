@@ -59,9 +59,9 @@ def period_activity(
 
 def transactions_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's transactions numbered from newest to oldest, across its currencies."""
-    columns = ("txn_id", "currency", "txn_ts", "balance")
+    tables, columns = open_tables(spark, data_dir), ("txn_id", "currency", "txn_ts", "balance")
     # A row's position in its file lets even a mass of exact copies be cut into slices.
-    ledger = open_tables(spark, data_dir).ledger.select("account_id", *columns, "_metadata.row_index")
+    ledger = tables.ledger.select("account_id", *columns, "_metadata.row_index")
     window = SlicedWindow(ledger, ["account_id"], [*RECENCY, "currency", "txn_id", "row_index"])
     numbered = window.row_number(ledger, "recency", descending=True)
     return numbered.select("account_id", "recency", *columns)

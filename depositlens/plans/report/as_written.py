@@ -113,7 +113,7 @@ def filled_form(
         return lookup(form, totals, LINE_KEY).withColumns({d: or_zero(d) for d in OTHER_DATE})
 
     is_type_line = in_section(Section.ORGANISATIONS) & ~is_header()
-    form = form.withColumn("found_by", F.when(is_type_line, F.col("item")).otherwise(form.line_code))
+    form = form.withColumn("found_by", F.when(is_type_line, form.item).otherwise(form.line_code))
     lines = lookup(form, _totals_by_label(totals, tables.types), ["section_no", "found_by"])
     copies = F.when(is_type_line, F.lit([1, 2])).otherwise(F.array("place"))
     lines = lines.withColumns({d: or_zero(d) for d in OTHER_DATE} | {"place": F.explode(copies)})
@@ -205,7 +205,8 @@ def _demand_totals(tables: BankTables, dates: NamedDates, rates: Rates) -> DataF
 
 
 def _active_sums(dates: NamedDates, rates: Rates) -> list[Column]:
-    return [sum_money(rates.to_vnd("amount"), is_active(d)).alias(name) for name, d in dates.items()]
+    amount = rates.to_vnd("amount")
+    return [sum_money(amount, is_active(day)).alias(name) for name, day in dates.items()]
 
 
 def _contract_totals(tables: BankTables, dates: NamedDates, rates: Rates) -> DataFrame:

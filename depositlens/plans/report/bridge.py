@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from depositlens.defaults import CLOSING, OPENING
 from depositlens.functions.columns import named
-from depositlens.functions.dates import Cutoff, DateLike, NamedDates, date_literal, is_active, period
+from depositlens.functions.dates import DateLike, NamedDates, date_literal, is_active, period
 from depositlens.functions.money import (
     REPORT_RATES,
     Rates,

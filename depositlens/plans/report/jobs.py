@@ -9,7 +9,6 @@ from __future__ import annotations
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depositlens.defaults import CLOSING, OPENING
 from depositlens.functions.dates import DateLike
@@ -20,6 +19,7 @@ from depositlens.plans.report.membership import CUSTOMER_SECTIONS
 from depositlens.sources.tables import BankTables, open_tables
 
 Mode = Literal["corrected", "as_written"]
+MODES = {"corrected": corrected.report, "as_written": as_written.report}
 
 
 def build_report(
@@ -30,10 +30,9 @@ def build_report(
     rates: Rates = REPORT_RATES,
 ) -> DataFrame:
     """The whole report over tables from any source, in print order."""
-    builders = {"corrected": corrected.report, "as_written": as_written.report}
-    if mode not in builders:
-        raise ValueError(f"mode must be one of {', '.join(builders)}, got {mode!r}")
-    return builders[mode](tables, opening, closing, rates)
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}, got {mode!r}")
+    return MODES[mode](tables, opening, closing, rates)
 
 
 def deposit_report(

@@ -12,8 +12,8 @@ WITH cells AS (
 )
 SELECT table_name, column_name, count(cells.column_name) AS row_count,
     row_count - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
-    if(column_name IN ('balance', 'amount'), coalesce(sum(try_cast(cell AS DECIMAL(18, 2))), 0), NULL)
-        AS amount_sum
+    CASE WHEN column_name IN ('balance', 'amount')
+        THEN coalesce(sum(try_cast(cell AS DECIMAL(18, 2))), 0) END AS amount_sum
 FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
 WHERE table_name
     IN ('demand_ledger', 'savings_deposits', 'term_deposits', 'customers', 'enterprise_types')

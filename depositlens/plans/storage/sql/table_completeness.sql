@@ -7,7 +7,8 @@ FROM savings_deposits
 UNION ALL SELECT 'term_deposits', count(*),
     (SELECT count(*) FROM term_deposits WHERE COLUMNS(*) IS NOT NULL)
 FROM term_deposits
-UNION ALL SELECT 'customers', count(*), (SELECT count(*) FROM customers WHERE COLUMNS(*) IS NOT NULL)
+UNION ALL SELECT 'customers', count(*),
+    (SELECT count(*) FROM customers WHERE COLUMNS(*) IS NOT NULL)
 FROM customers
 UNION ALL SELECT 'enterprise_types', count(*),
     (SELECT count(*) FROM enterprise_types WHERE COLUMNS(*) IS NOT NULL)

@@ -42,7 +42,9 @@ def faulty_contracts(spark: SparkSession, store_dir: str) -> StoredTable:
     return StoredTable(spark, f"{store_dir}/faulty_contracts", schema)
 
 
-def ledger_validation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ledger_validation(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Split the ledger into usable and quarantined rows, and count the verdicts per load month.
 
     Both outputs are written in one pass and replace those of the previous run together.
@@ -71,8 +73,8 @@ def contract_validation(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Store and list the contracts that the report would drop, misprice or fail to attribute."""
-    tables = open_tables(spark, data_dir)
-    owned = zero_fill(contracts(tables), tables.customers, ["customer_id"], {"owners": F.count("*")})
+    tables, owners = open_tables(spark, data_dir), {"owners": F.count("*")}
+    owned = zero_fill(contracts(tables), tables.customers, ["customer_id"], owners)
     fault = _each_fault(
         {
             "no_customer": F.col("owners") == 0,

@@ -17,6 +17,7 @@ from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append, one_row_each
 from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import PAIR
+from depositlens.sources.scratch import materialize
 from depositlens.sources.store import StoredTable, store_or_scratch
 from depositlens.streaming.feeds import CATCH_UP, Pace, consume, feeds, pin_parameters, upsert
 
@@ -65,8 +66,8 @@ def stream_balance_drop_alerts(
         steps.add(relinked.hint("rebalance", "txn_month"), batch_no)
         upsert(alerts, steps.added_by(batch_no).where("is_alert OR was_alert"), batch_no)
 
-    feed = feeds(spark, data_dir, pace).ledger.select(*_POSTING, "balance")
-    consume(feed.dropna(subset=["account_id", "txn_ts", "balance"]), raise_and_withdraw, alerts, pace)
+    feed = feeds(spark, data_dir, pace).ledger.dropna(subset=["account_id", "txn_ts", "balance"])
+    consume(feed.select(*_POSTING, "balance"), raise_and_withdraw, alerts, pace)
     return alerts.read().where("is_alert").drop("is_alert")
 
 
@@ -79,32 +80,50 @@ def _verdict(least_drop_vnd: int, rates: Rates) -> dict[str, Column]:
 
 def _relinked_steps(batch: DataFrame, steps: StoredTable) -> DataFrame:
     """The steps that result from putting the batch's rows among the stored postings around them."""
-    spans = batch.groupBy(*PAIR).agg(F.min("txn_ts").alias("since"), F.max("txn_ts").alias("until"))
+    known = append(batch.withColumn("is_relinked", F.lit(True)), _neighbours(batch, steps))
+    greatest = (F.max(name).alias(name) for name in ("balance", "was_alert", "is_relinked"))
+    postings = materialize(known.groupBy(*_POSTING).agg(*greatest), "postings")
+    return (
+        SlicedWindow(postings, PAIR, ["txn_ts"])
+        .lag(postings, F.struct("txn_ts", "balance"), "previous")
+        .where("is_relinked")
+        .withColumns(
+            {
+                "previous_ts": F.col("previous.txn_ts"),
+                "previous_balance": F.col("previous.balance"),
+                "txn_month": month_start("txn_ts"),
+            }
+        )
+    )
+
+
+def _neighbours(batch: DataFrame, steps: StoredTable) -> DataFrame:
+    """The postings at both ends of each stored step that the batch's rows span.
+
+    A posting that only begins such a step keeps its own stored step. A pair without stored steps
+    gets its open end.
+    """
+    time, previous_time = F.col("txn_ts"), F.col("previous_ts")
+    spans = batch.groupBy(*PAIR).agg(F.min(time).alias("since"), F.max(time).alias("until"))
 
     def from_span_on(stored: DataFrame) -> DataFrame:
-        (first_month,) = batch.select(month_start(F.min("txn_ts"))).first()
+        (first_month,) = batch.select(month_start(F.min(time))).first()
         recent = stored.where(F.col("txn_month") >= F.lit(first_month))
-        spanned = lookup(recent, spans, PAIR, "inner", match_nulls=True)
-        return spanned.where(F.col("txn_ts") >= F.col("since"))
+        return lookup(recent, spans, PAIR, "inner", match_nulls=True).where(time >= F.col("since"))
 
-    around = lookup(steps.read(from_span_on), spans, PAIR, "inner", match_nulls=True).where(
-        F.col("previous_ts").isNull() | (F.col("previous_ts") <= F.col("until"))
-    )
-    both_ends = one_row_each(
-        {"txn_ts": F.col("txn_ts"), "balance": F.col("balance"), "was_alert": F.col("is_alert")},
-        {"txn_ts": F.col("previous_ts"), "balance": F.col("previous_balance"), "was_alert": F.lit(False)},
+    # Old versions of a step may reach further back, so only current ones are tested at that end.
+    later = steps.read(from_span_on)
+    spanned = lookup(later, spans, PAIR, match_nulls=True).where(
+        previous_time.isNull() | (previous_time <= F.col("until"))
     )
-    neighbours = around.select(*PAIR, both_ends).where(F.col("txn_ts").isNotNull())
-    new_pairs = lookup(spans, around.select(*PAIR).distinct(), PAIR, "left_anti", match_nulls=True)
-    open_ends = new_pairs.select(*PAIR, F.expr(_END_OF_TIME).alias("txn_ts"))
-
-    known = append(batch, neighbours, open_ends)
-    postings = known.groupBy(*_POSTING).agg(*(F.max(c).alias(c) for c in ("balance", "was_alert")))
-    window = SlicedWindow(append(batch, neighbours), PAIR, ["txn_ts"])
-    return window.lag(postings, F.struct("txn_ts", "balance"), "previous").withColumns(
-        {
-            "previous_ts": F.col("previous.txn_ts"),
-            "previous_balance": F.col("previous.balance"),
-            "txn_month": month_start("txn_ts"),
-        }
+    columns = ("txn_ts", "balance", "was_alert", "is_relinked")
+    end = (time, F.col("balance"), F.col("is_alert"), F.lit(True))
+    beginning = (previous_time, F.col("previous_balance"), F.lit(False), F.lit(False))
+    both = one_row_each(*(dict(zip(columns, values, strict=True)) for values in (end, beginning)))
+
+    stored_pairs = later.where(time == F.expr(_END_OF_TIME)).select(*PAIR)
+    new_pairs = lookup(spans, stored_pairs, PAIR, "left_anti", match_nulls=True)
+    return append(
+        spanned.select(*PAIR, both).where(time.isNotNull()),
+        new_pairs.selectExpr(*PAIR, f"{_END_OF_TIME} AS txn_ts", "true AS is_relinked"),
     )

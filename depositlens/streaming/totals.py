@@ -77,7 +77,7 @@ def stream_demand_by_currency(
     consume(feeds(spark, data_dir, pace).ledger, publish, lines, pace)
     if not lines.commits():
         # A feed without files has run no batch, and both lines stand at zero.
-        return _moved_lines(lines.read(), contributions.read(), rates)
+        return _moved_lines(lines.read(), contributions.read(), rates).select(*lines.schema)
     return lines.read()
 
 
@@ -103,7 +103,8 @@ def _moved_lines(published: DataFrame, revised: DataFrame, rates: Rates) -> Data
 
 def contract_class_totals(spark: SparkSession, store_dir: str) -> StoredTable:
     """The active contracts per product and customer class, as published after the last batch."""
-    schema = dict.fromkeys(_CLASS, "string") | {"contract_count": "bigint", "amount_vnd": WIDE_AMOUNT}
+    schema = dict.fromkeys(_CLASS, "string")
+    schema |= {"contract_count": "bigint", "amount_vnd": WIDE_AMOUNT}
     return StoredTable(spark, f"{store_dir}/contract_class_totals", schema)
 
 

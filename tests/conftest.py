@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 from depositlens import build_session
 from tests.support.books import WORKED_EXAMPLE, awkward_book, write_book
 
-pytest.register_assert_rewrite("tests.support.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -58,6 +56,21 @@ def empty_book(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_book(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """A function that changes session settings for the length of one test."""
+    originals = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def store_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tmp_path_factory.mktemp("store"))
