@@ -15,16 +15,20 @@ from depositlens.functions.dates import Cutoff, DateLike, as_date
 from depositlens.functions.money import REPORT_RATES, Rates
 from depositlens.plans.report.jobs import MODES, Mode
 from depositlens.session import build_session
+from depositlens.sources.tables import present_tables, verify_table
 from depositlens.streaming.feeds import Pace
 
 FORMATS = ("parquet", "csv", "json", "orc")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print or write its result."""
+    """Check the input schemas, run the job that is named, and print or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output, output_format, show = map(options.pop, ("job", "output", "format", "show"))
-    result = job(build_session(), **options)
+    spark, data_dir = build_session(), options["data_dir"]
+    for name in present_tables(spark, data_dir):
+        verify_table(spark, data_dir, name)
+    result = job(spark, **options)
     if output is None:
         result.show(show, truncate=False)
     else:

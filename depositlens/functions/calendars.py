@@ -97,16 +97,17 @@ class ListedDates(Calendar):
         return len(self.dates)
 
     def slot_of(self, moment: ColumnLike) -> Column:
-        day = F.to_date(moment)
+        day, dates = F.to_date(moment), self._as_array()
 
-        def between(low: int, high: int) -> Column:
-            if low == high:
-                return F.lit(low)
-            middle = (low + high) // 2
-            in_lower_half = day <= date_literal(self.dates[middle])
-            return F.when(in_lower_half, between(low, middle)).otherwise(between(middle + 1, high))
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.try_element_at(dates, further) < day, further).otherwise(passed)
 
-        return between(0, len(self))
+        strides = [1 << bit for bit in reversed(range(len(self).bit_length()))]
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
 
     def date_of(self, slot: ColumnLike = "slot") -> Column:
-        return F.get(F.array(*map(date_literal, self.dates)), as_column(slot))
+        return F.get(self._as_array(), as_column(slot))
+
+    def _as_array(self) -> Column:
+        return F.split(F.lit(",".join(map(str, self.dates))), ",").cast("array<date>")

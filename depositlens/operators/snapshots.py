@@ -14,26 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.functions.dates import Cutoff, DateLike, NamedDates, as_date, date_literal
+from depositlens.sources.schemas import LEDGER_MONTH
 
 # The later time wins, then the greater balance. Null is less than any value.
 RECENCY = ("txn_ts", "balance")
 
 
-def up_to(
-    ledger: DataFrame, day: DateLike, cutoff: Cutoff = Cutoff.END_OF_DAY, time: str = "txn_ts"
-) -> DataFrame:
-    """The rows that count on `day`. Rows without a time never count."""
-    return ledger.where(cutoff.admits(time, day))
+def up_to(ledger: DataFrame, day: DateLike, cutoff: Cutoff = Cutoff.END_OF_DAY) -> DataFrame:
+    """The rows that count on `day`. Rows without a time never count.
+
+    If the ledger is partitioned by month, later months are not read.
+    """
+    if LEDGER_MONTH in ledger.columns:
+        ledger = ledger.where(F.col(LEDGER_MONTH) <= date_literal(day))
+    return ledger.where(cutoff.admits("txn_ts", day))
+
+
+def later_than(ledger: DataFrame, day: DateLike) -> DataFrame:
+    """The rows after the end of `day`, skipping earlier months in the manner of `up_to`."""
+    if LEDGER_MONTH in ledger.columns:
+        ledger = ledger.where(F.last_day(LEDGER_MONTH) > date_literal(day))
+    return ledger.where(~Cutoff.END_OF_DAY.admits("txn_ts", day))
 
 
 def latest(ledger: DataFrame, keys: Sequence[str], order: Sequence[str] = RECENCY) -> DataFrame:
     """The `order` columns of the latest row of each key.
 
-    `order` names the time and then whatever breaks ties, such as a sequence number. Rows without
+    `order` names `txn_ts` and then whatever breaks ties, such as a sequence number. Rows without
     a time are ignored and null keys form a group.
     """
     newest = F.max(F.struct(*order)).alias("newest")
-    timed = ledger.where(F.col(order[0]).isNotNull())
+    timed = ledger.where(F.col("txn_ts").isNotNull())
     return timed.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
@@ -49,7 +60,7 @@ def snapshot(
     The struct is null where the key has no row by that date.
     """
     newest = (_latest_by(day, cutoff, order).alias(name) for name, day in dates.items())
-    return up_to(ledger, _last_of(dates), cutoff, order[0]).groupBy(*keys).agg(*newest)
+    return up_to(ledger, _last_of(dates), cutoff).groupBy(*keys).agg(*newest)
 
 
 def snapshot_at_both_cutoffs(
@@ -79,7 +90,7 @@ def postings(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _latest_by(day: DateLike, cutoff: Cutoff, order: Sequence[str]) -> Column:
-    return F.max(F.when(cutoff.admits(order[0], day), F.struct(*order)))
+    return F.max(F.when(cutoff.admits("txn_ts", day), F.struct(*order)))
 
 
 def _last_of(dates: NamedDates) -> date:

@@ -37,6 +37,10 @@ class SlicedWindow:
         self._max_cuts = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) - 1
         self._cuts = materialize(self._choose_cuts(like), "window-cuts")
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `_slice`. Functions applied to these in turn share one shuffle."""
+        return rows if "_slice" in rows.columns else self._with_slice(self._with_cuts(rows, "left"))
+
     def running_sum(
         self, rows: DataFrame, value: ColumnLike, name: str, *, descending: bool = False
     ) -> DataFrame:
@@ -81,18 +85,25 @@ class SlicedWindow:
         positions = like.select(*self.keys, F.struct(*self.order).alias("position"))
         sample = positions.sample(min(1.0, sample_size / max(like.count(), 1)), seed=0)
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("position"))
-        cut_no = F.col("cut_no")
-        cuts = sample.withColumn("cut_no", rank / _SAMPLES_PER_SLICE).where(
-            (cut_no == F.floor(cut_no)) & (cut_no <= self._max_cuts)
+        return (
+            sample.withColumn("slice_no", F.floor(rank / _SAMPLES_PER_SLICE))
+            .where(F.col("slice_no").between(1, self._max_cuts))
+            .groupBy(*self.keys, "slice_no")
+            .agg(F.min("position").alias("start"))
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_set("start")).alias("_cuts"))
         )
-        return cuts.groupBy(*self.keys).agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
-
-    def _slice(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add `_slice`, the number of cuts at or before the row. An inner join keeps cut keys."""
-        if self.keys:
-            rows = lookup(rows, F.broadcast(self._cuts), self.keys, how, match_nulls=True)
-        else:
-            rows = rows.withColumn("_cuts", self._cuts.scalar())
+
+    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add the `_cuts` of each row's key. An inner join keeps only the keys that are cut."""
+        if not self.keys:
+            return rows.withColumn("_cuts", self._cuts.scalar())
+        return lookup(rows, F.broadcast(self._cuts), self.keys, how, match_nulls=True)
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Trade `_cuts` for `_slice`, the number of cuts at or before the row."""
+        if "_slice" in rows.columns:
+            return rows.drop("_cuts")
         position = F.struct(*self.order).cast(self._cuts.schema["_cuts"].dataType.elementType)
         rows = rows.withColumns({"_slice": F.lit(0), "_position": position})
         # A bisection, unrolled so that it stays within generated code.
@@ -116,11 +127,11 @@ class SlicedWindow:
         """
         direction = F.desc if descending else F.asc
         slice_keys = [*self.keys, "_slice"]
-        summaries = self._slice(rows, "inner").groupBy(*slice_keys).agg(summary.alias("summary"))
+        cut_rows = self._with_slice(self._with_cuts(rows, "inner"))
+        summaries = cut_rows.groupBy(*slice_keys).agg(summary.alias("summary"))
         slices = Window.partitionBy(*self.keys).orderBy(direction("_slice"))
         carried = summaries.select(*slice_keys, carry(F.col("summary"), slices).alias("_carry"))
-        sliced = self._slice(rows, "left")
         return (
-            lookup(sliced, F.broadcast(carried), slice_keys, match_nulls=True),
+            lookup(self.sliced(rows), F.broadcast(carried), slice_keys, match_nulls=True),
             Window.partitionBy(*slice_keys).orderBy(*map(direction, self.order)),
         )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from depositlens.defaults import CLOSING, OPENING
 from depositlens.functions.dates import Cutoff, DateLike, date_literal, month_start, period
 from depositlens.functions.money import AMOUNT, REPORT_RATES, Rates, or_zero, sum_money, wide
-from depositlens.operators.snapshots import RECENCY, postings, up_to
+from depositlens.operators.snapshots import RECENCY, later_than, postings, up_to
 from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import PAIR
+from depositlens.sources.schemas import LEDGER
 from depositlens.sources.store import StoredTable, store_or_scratch
 from depositlens.sources.tables import open_tables
 
@@ -25,7 +26,7 @@ def ledger_up_to(
     cutoff: Cutoff = Cutoff.END_OF_DAY,
 ) -> DataFrame:
     """The ledger rows that a report at a date can see."""
-    return up_to(open_tables(spark, data_dir).ledger, as_of, cutoff)
+    return up_to(open_tables(spark, data_dir).ledger, as_of, cutoff).select(*LEDGER)
 
 
 def ledger_in_vnd(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATES) -> DataFrame:
@@ -45,8 +46,7 @@ def period_activity(
     """Per account, the ledger rows that the later report date sees and the earlier does not."""
     earlier, later = sorted(period(opening, closing).values())
     return (
-        up_to(open_tables(spark, data_dir).ledger, later)
-        .where(~Cutoff.END_OF_DAY.admits("txn_ts", earlier))
+        up_to(later_than(open_tables(spark, data_dir).ledger, earlier), later)
         .groupBy("account_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -108,7 +108,7 @@ def balance_validity_intervals(
     # Boxed, a null balance differs from the missing one before an account's first posting.
     balance = F.struct("balance")
     changes = (
-        window.lag(postings(ledger, PAIR), balance, "previous")
+        window.lag(window.sliced(postings(ledger, PAIR)), balance, "previous")
         .where(~balance.eqNullSafe(F.col("previous")))
         .drop("previous")
     )

@@ -8,6 +8,8 @@ the record's payment account. A record can be in both, and repeated records coun
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +31,25 @@ def members(tables: BankTables, sections: Collection[Section] = CUSTOMER_SECTION
     Besides the line's key, a row has the record's `customer_id` and `account_id` and the `product`
     of the contracts that the line reads.
     """
-    records, line_codes = tables.customers, {}
+    records, rules = tables.customers, {}
     if Section.ORGANISATIONS in sections:
         records = with_type_count(records, tables.types)
-        line_codes[Section.ORGANISATIONS] = F.when(F.col("type_count") > 0, F.col("type_code"))
+        rules[Section.ORGANISATIONS] = (F.col("type_count") > 0, F.col("type_code"))
     if Section.INDIVIDUALS in sections:
-        line_codes[Section.INDIVIDUALS] = F.when(is_individual(), INDIVIDUAL)
+        rules[Section.INDIVIDUALS] = (is_individual(), F.lit(INDIVIDUAL))
     lines = (
-        {"section_no": F.lit(s.value), "line_code": code, "product": F.lit(CONTRACTS_READ_BY[s])}
-        for s, code in line_codes.items()
+        {
+            "section_no": F.lit(section.value),
+            "line_code": F.when(belongs, line_code),
+            "product": F.lit(CONTRACTS_READ_BY[section]),
+        }
+        for section, (belongs, line_code) in rules.items()
+    )
+    return (
+        records.where(reduce(or_, (belongs for belongs, _ in rules.values())))
+        .select(one_row_each(*lines), "customer_id", "account_id")
+        .where(F.col("line_code").isNotNull())
     )
-    placed = records.select(one_row_each(*lines), "customer_id", "account_id")
-    return placed.where(F.col("line_code").isNotNull())
 
 
 def claims(tables: BankTables, sections: Collection[Section] = CUSTOMER_SECTIONS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from depositlens.operators.timelines import balance_series
 from depositlens.plans.book import PAIR
 from depositlens.sources.schemas import Schema
 from depositlens.sources.store import DatedTable, StoredTable, store_or_scratch
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import BankTables, open_tables
 
 BALANCES: Schema = {
     "account_id": "string",
@@ -40,6 +41,12 @@ def rebuild_months(snapshots: DatedTable, ledger: DataFrame, months: Iterable[Da
     snapshots.replace(series, calendar.dates)
 
 
+def complete_months(snapshots: DatedTable, tables: BankTables, months: Iterable[date]) -> None:
+    """Store the snapshots of those month ends that are still missing."""
+    if missing := set(months) - snapshots.folders().keys():
+        rebuild_months(snapshots, tables.ledger, missing)
+
+
 def month_end_snapshot_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -53,8 +60,7 @@ def month_end_snapshot_backfill(
     """
     snapshots = month_end_snapshots(spark, store_or_scratch(spark, store_dir))
     months = MonthEnds(first, last).dates
-    if missing := set(months) - snapshots.folders().keys():
-        rebuild_months(snapshots, open_tables(spark, data_dir).ledger, missing)
+    complete_months(snapshots, open_tables(spark, data_dir), months)
     return (
         snapshots.read(months)
         .groupBy("month_end", "currency")

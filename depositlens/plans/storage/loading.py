@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from depositlens.functions.dates import month_start
 from depositlens.functions.money import sum_money, wide
-from depositlens.operators.rows import append, one_row_each
+from depositlens.operators.joins import zero_fill
+from depositlens.operators.rows import append, inline_rows
+from depositlens.sources.schemas import LEDGER_MONTH, TABLE_SCHEMAS
 from depositlens.sources.store import CommitFolders, store_or_scratch
-from depositlens.sources.tables import read_table, table_path, verify_table
+from depositlens.sources.tables import BankTables, open_tables, table_path, verify_table
 
 SOURCE_TABLES = (
     "demand_ledger",
@@ -36,40 +39,68 @@ def load_bank_tables(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Copy the five source tables unchanged into the store, and count control totals there.
 
     All schemas are checked before anything is written, and the five copies take the place of the
-    previous load together or not at all.
+    previous load together or not at all. The ledger is stored by month, so that a job for a date
+    skips the months it cannot need.
     """
     for name in SOURCE_TABLES:
         verify_table(spark, data_dir, name)
+    source = open_tables(spark, data_dir)
     with _loads(spark, store_or_scratch(spark, store_dir)).committing(is_full=True) as folder:
         for name in SOURCE_TABLES:
-            read_table(spark, data_dir, name).write.parquet(table_path(folder, name))
-    return append(*(control_totals(read_table(spark, folder, n), n) for n in SOURCE_TABLES))
+            _writer(source, name).parquet(table_path(folder, name))
+    return control_totals(open_tables(spark, folder))
 
 
-def control_totals(table: DataFrame, name: str) -> DataFrame:
+def _writer(source: BankTables, name: str) -> DataFrameWriter:
+    if name != "demand_ledger":
+        return source.table(name).write
+    by_month = source.ledger.withColumn(LEDGER_MONTH, month_start("txn_ts"))
+    return by_month.hint("rebalance", LEDGER_MONTH).write.partitionBy(LEDGER_MONTH)
+
+
+def control_totals(tables: BankTables) -> DataFrame:
     """For each column, the exact numbers of rows, nulls and values, and the sum if it is money."""
-    columns = (
+    keys = ["table_name", "column_name"]
+    columns = [(name, column) for name in SOURCE_TABLES for column in TABLE_SCHEMAS[name]]
+    totals = zero_fill(
+        inline_rows(tables.spark, keys, columns),
+        append(*(_value_counts(tables, *column) for column in columns)),
+        keys,
         {
-            "table_name": F.lit(name),
-            "column_name": F.lit(column),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column),
-            "distinct_count": F.count_distinct(column),
-            "amount_sum": sum_money(column) if column in _MONEY_COLUMNS else wide(F.lit(None)),
-        }
-        for column in table.columns
+            "row_count": F.sum("count"),
+            "null_count": F.sum(F.when(F.col("is_null"), F.col("count"))),
+            "distinct_count": F.count_if(~F.col("is_null")),
+            "amount_sum": sum_money("amount"),
+        },
+    )
+    is_money = F.col("column_name").isin(*_MONEY_COLUMNS)
+    return totals.withColumn("amount_sum", F.when(is_money, F.col("amount_sum")))
+
+
+def _value_counts(tables: BankTables, name: str, column: str) -> DataFrame:
+    """One row per value of a column.
+
+    Parquet reads a column alone at no extra cost, and grouping each alone is about twice as fast
+    as several distinct counts in one aggregate, which copies every row once per column.
+    """
+    amount = F.col(column) * F.col("count") if column in _MONEY_COLUMNS else F.lit(None)
+    counts = tables.table(name).groupBy(column).count()
+    return counts.select(
+        F.lit(name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        "count",
+        F.isnull(column).alias("is_null"),
+        wide(amount).alias("amount"),
     )
-    return table.select(one_row_each(*columns))
 
 
 def table_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every source table in full, and count its rows and those that have no null."""
-    counts = []
+    tables, counts = open_tables(spark, data_dir), []
     for name in SOURCE_TABLES:
-        table = read_table(spark, data_dir, name)
-        is_complete = F.least(*(F.col(column).isNotNull() for column in table.columns))
+        is_complete = F.least(*(F.col(column).isNotNull() for column in TABLE_SCHEMAS[name]))
         counts.append(
-            table.select(
+            tables.table(name).select(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(is_complete).alias("complete_count"),

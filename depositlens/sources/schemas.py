@@ -25,6 +25,9 @@ LEDGER: Schema = {
     "loaded_ts": "timestamp_ntz",
 }
 
+# The first day of `txn_ts`'s month, by which stored copies of the ledger are partitioned.
+LEDGER_MONTH = "txn_month"
+
 CONTRACTS: Schema = {
     "contract_id": "bigint",
     "customer_id": "string",

@@ -7,6 +7,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depositlens.sources.folders import matching_paths
 from depositlens.sources.schemas import TABLE_SCHEMAS, check_columns, ddl
 
 
@@ -16,14 +17,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema. No file is opened until the result is used."""
+    """A table under its declared schema, followed by any columns that it is partitioned by."""
     return spark.read.schema(ddl(TABLE_SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the tables for which the data folder holds any rows."""
+    found = (name for name in TABLE_SCHEMAS if matching_paths(spark, table_path(data_dir, name)))
+    return [name for name in found if not read_table(spark, data_dir, name).isEmpty()]
+
+
 def verify_table(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail unless the files hold the declared columns; a plain read fills gaps with nulls."""
-    stored = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
-    check_columns(name, dict(stored.dtypes))
+    check_columns(name, dict(spark.read.parquet(table_path(data_dir, name)).dtypes))
 
 
 class BankTables:
@@ -40,6 +46,10 @@ class BankTables:
             check_columns(name, dict(frame.dtypes))
         return cls(spark, lambda name: frames[name].select(*TABLE_SCHEMAS[name]))
 
+    def with_ledger(self, ledger: DataFrame) -> BankTables:
+        """The same tables with a stand-in for the ledger."""
+        return BankTables(self.spark, lambda n: ledger if n == "demand_ledger" else self.table(n))
+
     @property
     def ledger(self) -> DataFrame:
         """Transactions on payment accounts, each with the balance that it left."""

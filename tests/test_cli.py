@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from depositlens import Cutoff, Rates
+from depositlens import Cutoff, Rates, open_tables
 from depositlens.catalog import all_jobs
 from depositlens.cli import build_parser, main
+from depositlens.sources.schemas import SchemaError
 from depositlens.streaming.feeds import Pace
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,6 +47,13 @@ def test_result_is_printed(worked_book, capsys):
     assert "4300000.00" in capsys.readouterr().out
 
 
+def test_a_missing_column_stops_the_job(spark, worked_book, tmp_path):
+    ledger = open_tables(spark, worked_book).ledger
+    ledger.drop("balance").write.parquet(f"{tmp_path}/demand_ledger.parquet")
+    with pytest.raises(SchemaError, match="balance is missing"):
+        main(["demand_by_currency", str(tmp_path)])
+
+
 def test_report_is_exported_under_its_printed_headings(worked_book, tmp_path):
     arguments = ["report_for_print", worked_book, "--output", f"{tmp_path}/out", "--format", "csv"]
     main(arguments)

@@ -1,6 +1,6 @@
 """What the storing jobs write, and how they behave when run again or stopped."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from depositlens.defaults import CLOSING
 from depositlens.plans.book import balances_at
 from depositlens.plans.ledger.transactions import balance_history, balance_validity_intervals
 from depositlens.plans.report.batch import rejected_requests, report_batch_run, stored_reports
+from depositlens.plans.report.incremental import report_from_snapshots
 from depositlens.plans.report.layout import REPORT_SCHEMA
 from depositlens.plans.storage import balances, loading, validation, working_copies
 from depositlens.sources.schemas import SchemaError
@@ -23,7 +24,8 @@ def test_load_copies_everything_and_a_reload_replaces_it(spark, worked_book, odd
     def assert_store_holds(data_dir):
         loaded = open_tables(spark, loading.loaded_data_dir(spark, store_dir))
         for name in loading.SOURCE_TABLES:
-            assert bag(loaded.table(name)) == bag(open_tables(spark, data_dir).table(name))
+            source = open_tables(spark, data_dir).table(name)
+            assert bag(loaded.table(name).select(source.columns)) == bag(source)
 
     loading.load_bank_tables(spark, worked_book, store_dir)
     with stopped_at("bank_tables/commit_no=1"):
@@ -77,6 +79,12 @@ def test_batch_stores_full_reports_and_reasons(spark, odd_book, store_dir):
     assert reasons[11].startswith("opening_date is missing; closing_date is not a real day")
 
 
+def test_batch_takes_a_request_for_every_day_of_four_years(spark, tmp_path):
+    requests = [(n, date(2021, 1, 1) + timedelta(n), CLOSING) for n in range(1461)]
+    data_dir = write_book(tmp_path, {**WORKED_EXAMPLE, "report_requests": requests})
+    assert_matches_sql(report_batch_run(spark, data_dir), report_batch_run, data_dir)
+
+
 def test_batch_restart_finishes_open_requests_and_keeps_finished_ones(spark, tmp_path, store_dir):
     dates = ("2023-12-31", "2024-06-30")
     data_dir = write_book(tmp_path, {**WORKED_EXAMPLE, "report_requests": [(1, *dates)]})
@@ -121,6 +129,27 @@ def test_one_month_is_rebuilt_without_touching_the_others(spark, odd_book, worke
     assert bag(snapshots.read([CLOSING]).drop("month_end")) == bag(balances_at(other, CLOSING))
 
 
+@pytest.mark.parametrize("dates", [("2024-07-01", "2023-12-30"), ("2024-06-29", "2024-06-30")])
+def test_snapshots_of_loaded_tables_give_the_same_report(spark, odd_book, store_dir, dates):
+    loading.load_bank_tables(spark, odd_book, store_dir)
+    loaded = loading.loaded_data_dir(spark, store_dir)
+    expected = rows_of(deposit_report(spark, odd_book, *dates))
+    assert rows_of(report_from_snapshots(spark, loaded, store_dir, *dates)) == expected
+
+
+def test_stored_snapshots_spare_the_closed_months(spark, worked_book, store_dir):
+    loading.load_bank_tables(spark, worked_book, store_dir)
+    loaded, dates = loading.loaded_data_dir(spark, store_dir), ("2023-12-31", "2024-05-01")
+    report_from_snapshots(spark, loaded, store_dir, *dates)
+
+    # Every month but the open one is corrupted on purpose, so reading any of them would fail.
+    for file in Path(loaded.removeprefix("file:")).glob("demand_ledger.parquet/*/*.parquet"):
+        if file.parent.name != "txn_month=2024-05-01":
+            file.write_text("not a Parquet file")
+    expected = rows_of(deposit_report(spark, worked_book, *dates))
+    assert rows_of(report_from_snapshots(spark, loaded, store_dir, *dates)) == expected
+
+
 def test_merge_survives_a_stop_and_is_repeatable(spark, odd_book, store_dir):
     merge, table = balances.balance_snapshot_merge, balances.merged_balances(spark, store_dir)
     with stopped_at("merged_balances/commit_no=1"):
