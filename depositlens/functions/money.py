@@ -95,7 +95,7 @@ def money(amount: ColumnLike, scale: int = 2) -> Column:
     amount = as_column(amount)
     fitted = amount.try_cast(f"decimal(18,{scale})")
     message = F.concat(F.lit("amount overflows 18 digits: "), amount.cast("string"))
-    return F.when(fitted.isNull() & amount.isNotNull(), F.raise_error(message)).otherwise(fitted)
+    return F.coalesce(fitted, F.when(amount.isNotNull(), F.raise_error(message)))
 
 
 def whole_vnd(amount: ColumnLike) -> Column:
@@ -106,7 +106,7 @@ def whole_vnd(amount: ColumnLike) -> Column:
 def quotient(dividend: ColumnLike, divisor: ColumnLike) -> Column:
     """The quotient with two decimals, rounded half away from zero; null if the divisor is 0.
 
-    Spark rounds the quotient of wide decimals at the sixth place, and rounding that again can
+    The quotient of wide decimals comes rounded at the sixth place, and rounding that again can
     turn 12.3449996 into 12.35. Taking off the remainder first makes the division exact.
     """
     scaled, divisor = wide(dividend) * 1000, wide(divisor)

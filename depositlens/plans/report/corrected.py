@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from depositlens.functions.calendars import Calendar
 from depositlens.functions.columns import named
 from depositlens.functions.dates import DateLike, NamedDates, period
-from depositlens.functions.money import Rates, is_home, money, or_zero, sum_money
+from depositlens.functions.money import Rates, is_home, money, or_zero, percent, sum_money
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
 from depositlens.operators.timelines import (
@@ -24,7 +24,7 @@ from depositlens.operators.timelines import (
     interval_edges,
     levels_from_changes,
 )
-from depositlens.operators.totals import share_of_lines, total_of_lines
+from depositlens.operators.totals import total_of_lines
 from depositlens.plans.book import DEMAND, PAIR, PRODUCTS, SAVINGS, TERM, contracts, holdings
 from depositlens.plans.report.layout import (
     ALL_SECTIONS,
@@ -113,12 +113,13 @@ def with_headers_and_shares(
 
     `by` tells apart several reports in one frame.
     """
-    section, printed = [*by, "section_no"], {}
-    for name in amounts:
-        amount = F.when(is_header(), total_of_lines(name, section)).otherwise(F.col(name))
-        share = F.when(shows_whole_section(), 100).otherwise(share_of_lines(name, section))
+    totals = {f"{name}_total": total_of_lines(name, [*by, "section_no"]) for name in amounts}
+    printed = {}
+    for name, total in zip(amounts, totals, strict=True):
+        amount = F.when(is_header(), F.col(total)).otherwise(F.col(name))
+        share = F.when(shows_whole_section(), 100).otherwise(percent(name, total))
         printed |= {f"{name}_amount": money(amount), f"{name}_pct": share}
-    return lines.withColumns(printed)
+    return lines.withColumns(totals).withColumns(printed)
 
 
 def _products_read_by(sections: Collection[Section]) -> list[str]:

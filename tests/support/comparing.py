@@ -47,8 +47,10 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
 
     order = [(name, "ascending") for name in expected.column_names if name not in floating]
     for name in floating:
-        found, wanted = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
-        assert found == pytest.approx(wanted, rel=1e-9, abs=1e-4)
+        found, wanted = (table.sort_by(order)[name] for table in (actual, expected))
+        assert found.is_null() == wanted.is_null()
+        close = pytest.approx(wanted.to_numpy(), rel=1e-9, abs=1e-4, nan_ok=True)
+        assert found.to_numpy() == close
 
 
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
