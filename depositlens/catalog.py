@@ -36,7 +36,7 @@ def _is_job(member: object) -> bool:
     return (
         member.__module__.startswith(_JOB_PACKAGES)
         and list(signature.parameters)[:2] == ["spark", "data_dir"]
-        and signature.return_annotation == "DataFrame"
+        and signature.return_annotation in (DataFrame, "DataFrame")
     )
 
 

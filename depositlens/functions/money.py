@@ -81,10 +81,14 @@ def wide(amount: ColumnLike) -> Column:
     return as_column(amount).cast(WIDE_AMOUNT)
 
 
+def sum_where(amount: ColumnLike, where: Column | None = None) -> Column:
+    """Aggregate: the unrounded sum of the amounts that meet `where`; null if there are none."""
+    return F.sum(amount if where is None else F.when(where, as_column(amount)))
+
+
 def sum_money(amount: ColumnLike, where: Column | None = None) -> Column:
-    """Aggregate: the sum of the amounts that meet `where`, and 0 if there are none."""
-    counted = amount if where is None else F.when(where, as_column(amount))
-    return wide(or_zero(F.sum(counted)))
+    """Aggregate: like `sum_where`, but with two decimals, and 0 if there are no amounts."""
+    return wide(or_zero(sum_where(amount, where)))
 
 
 def money(amount: ColumnLike, scale: int = 2) -> Column:

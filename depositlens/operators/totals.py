@@ -9,8 +9,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depositlens.functions.columns import ColumnLike, as_column, named
-from depositlens.functions.money import percent, sum_money
+from depositlens.functions.columns import ColumnLike, named
+from depositlens.functions.money import percent, sum_money, sum_where
 from depositlens.operators.rows import append, inline_rows
 
 
@@ -48,8 +48,7 @@ def total_of_lines(
 
     This is a window, so it is for lines that are already aggregated.
     """
-    counted = amount if where is None else F.when(where, as_column(amount))
-    return F.sum(counted).over(Window.partitionBy(*by))
+    return sum_where(amount, where).over(Window.partitionBy(*by))
 
 
 def share_of_lines(amount: ColumnLike, by: Sequence[str] = ()) -> Column:

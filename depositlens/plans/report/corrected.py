@@ -1,21 +1,30 @@
 """The report under rules whose figures reconcile.
 
 A date runs to the end of its day, every currency is converted at one set of rates, and each
-balance and contract counts once per line and owning record. Every table is read once, whatever the
-number of sections and dates.
+balance and contract counts once per line and owning record. The ledger, the contracts and the
+customers are read once, whatever the number of sections and dates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.functions.calendars import Calendar
 from depositlens.functions.columns import named
 from depositlens.functions.dates import DateLike, NamedDates, period
-from depositlens.functions.money import Rates, is_home, money, or_zero, percent, sum_money
+from depositlens.functions.money import (
+    Rates,
+    add_totals,
+    is_home,
+    money,
+    or_zero,
+    percent,
+    sum_where,
+    wide,
+)
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
 from depositlens.operators.timelines import (
@@ -86,7 +95,7 @@ def filled_form(
     held = holdings(tables, dates, _products_read_by(sections))
     totals = _sum_by_line(tables, held, list(dates), rates, sections)
     lines = lookup(blank_form(tables, sections, headers=headers), totals, LINE_KEY)
-    return lines.withColumns({name: or_zero(name) for name in dates})
+    return lines.withColumns({name: wide(or_zero(name)) for name in dates})
 
 
 def line_history(
@@ -99,11 +108,11 @@ def line_history(
     products = _products_read_by(sections)
     held = _holding_changes(tables, calendar, products)
     changes = _sum_by_line(tables, held, ["change"], rates, sections, by=["product", "slot"])
-    measures = {f"{p}_vnd": sum_money("change", F.col("product") == p) for p in products}
+    measures = {f"{p}_vnd": sum_where("change", F.col("product") == p) for p in products}
+    measures["total_vnd"] = F.sum("change")
     keys = blank_form(tables, sections).select(*LINE_KEY).distinct()
-    return levels_from_changes(
-        keys, changes, LINE_KEY, calendar, measures | {"total_vnd": sum_money("change")}
-    )
+    levels = levels_from_changes(keys, changes, LINE_KEY, calendar, measures)
+    return levels.withColumns({name: wide(name) for name in measures})
 
 
 def with_headers_and_shares(
@@ -157,43 +166,55 @@ def _sum_by_line(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Convert the `amounts` of some holdings and sum them by line key and the columns `by`."""
-    is_demand = F.col("product") == DEMAND
-    product_section = F.when(is_demand, Section.DEMAND.value).otherwise(Section.CONTRACTS.value)
-    customer_sections = [section for section in CUSTOMER_SECTIONS if section in sections]
-    if not customer_sections:
-        key = named({"section_no": product_section, "line_code": currency_line()})
+    if not any(section in CUSTOMER_SECTIONS for section in sections):
+        key = named({"section_no": _product_section(), "line_code": currency_line()})
         return held.groupBy(*key, *by).agg(*(F.sum(rates.to_vnd(a)).alias(a) for a in amounts))
 
-    # Both sides shrink to one row per holder before they meet, so neither a customer with many
-    # contracts nor an account with many owners can unbalance the join. A holder's list of claims
-    # is no longer than the form.
     per_holder = held.groupBy(*dict.fromkeys([*HOLDER, *by])).agg(
-        *(sum_money(a, is_home()).alias(f"home_{a}") for a in amounts),
-        *(sum_money(rates.to_vnd(a), ~is_home()).alias(f"foreign_{a}") for a in amounts),
-    )
-    claimed = (
-        claims(tables, customer_sections)
-        .groupBy(*HOLDER)
-        .agg(F.collect_list(F.struct(*LINE_KEY, "times")).alias("claims"))
+        *(sum_where(name, is_home()).alias(f"home_{name}") for name in amounts),
+        *(sum_where(rates.to_vnd(name), ~is_home()).alias(f"foreign_{name}") for name in amounts),
     )
 
-    # The holder's two lines in section I or II ride along as claims without `times`, which saves
-    # a second pass over the holdings.
-    times = F.col("times")
-    currency_lines = F.array(
-        *(
-            F.struct(*named({"section_no": product_section, "line_code": F.lit(code)}))
-            .withField("times", F.lit(None).cast("bigint"))
-            for code in (HOME_LINE, FOREIGN_LINE)
+    def counted(name: str) -> Column:
+        home, foreign, times = F.col(f"home_{name}"), F.col(f"foreign_{name}"), F.col("times")
+        return (
+            F.when(times.isNotNull(), add_totals(home, foreign) * times)
+            .when(F.col("line_code") == HOME_LINE, home)
+            .otherwise(foreign)
+        )
+
+    entries = _once_per_line(tables, per_holder, sections)
+    return entries.groupBy(*LINE_KEY, *by).agg(*(F.sum(counted(a)).alias(a) for a in amounts))
+
+
+def _once_per_line(
+    tables: BankTables, per_holder: DataFrame, sections: Collection[Section]
+) -> DataFrame:
+    """Repeat each holder's row for every line key that counts its money.
+
+    A line of III or IV says how many `times`. The holder's two lines in I or II ride along without
+    `times`, which saves a second pass over the holdings. Both sides of the join are reduced per
+    holder, so neither a customer with many contracts nor an account with many owners unbalances
+    it, and a holder's list of claims is no longer than the form.
+    """
+    claim = F.struct(*LINE_KEY, "times")
+    claimed = claims(tables, sections).groupBy(*HOLDER).agg(F.collect_list(claim).alias("claims"))
+    currency_lines = (
+        F.struct(
+            _product_section().alias("section_no"),
+            F.lit(code).alias("line_code"),
+            F.lit(None).cast("bigint").alias("times"),
         )
+        for code in (HOME_LINE, FOREIGN_LINE)
     )
-    entries = per_holder.join(claimed, list(HOLDER), "left").select(
-        "*", F.inline(F.concat(currency_lines, F.coalesce("claims", F.array())))
+    return (
+        per_holder.join(claimed, list(HOLDER), "left")
+        .select("*", F.inline(F.concat(F.array(*currency_lines), F.coalesce("claims", F.array()))))
+        .where(F.col("section_no").isin([section.value for section in sections]))
     )
-    sums = {}
-    for name in amounts:
-        home, foreign = F.col(f"home_{name}"), F.col(f"foreign_{name}")
-        own_currency = F.when(F.col("line_code") == HOME_LINE, home).otherwise(foreign)
-        sums[name] = F.sum(F.when(times.isNull(), own_currency).otherwise((home + foreign) * times))
-    wanted = F.col("section_no").isin([section.value for section in sections])
-    return entries.where(wanted).groupBy(*LINE_KEY, *by).agg(*named(sums))
+
+
+def _product_section() -> Column:
+    """The section, I or II, that a row's product belongs to."""
+    is_demand = F.col("product") == DEMAND
+    return F.when(is_demand, Section.DEMAND.value).otherwise(Section.CONTRACTS.value)

@@ -1,3 +1,4 @@
+-- The printed labels of the report's lines.
 SELECT * FROM (VALUES
     (1, 'THEO LOẠI TIỀN GỬI', 'TIỀN GỬI KHÔNG KỲ HẠN'),
     (2, 'TIỀN GỬI KHÔNG KỲ HẠN', 'I.1 Tiền gửi không kỳ hạn bằng VND'),

@@ -103,7 +103,7 @@ def balance_snapshot_merge(
     ledger = open_tables(spark, data_dir).ledger
     balances = merged_balances(spark, store_or_scratch(spark, store_dir))
     is_old = Cutoff.END_OF_DAY.admits("loaded_ts", loaded_through)
-    if not balances.commits():
+    if balances.last_commit() is None:
         starting = latest(ledger.where(is_old), PAIR)
         balances.replace(starting.withColumn("merge_action", F.lit("kept")))
     merge_ledger_rows(balances, ledger.where(~is_old))

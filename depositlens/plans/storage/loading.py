@@ -29,10 +29,10 @@ def _loads(spark: SparkSession, store_dir: str) -> CommitFolders:
 
 def loaded_data_dir(spark: SparkSession, store_dir: str) -> str:
     """The folder of the last complete load, which the other jobs take as their `data_dir`."""
-    commits = _loads(spark, store_dir).commits()
-    if not commits:
+    load = _loads(spark, store_dir).last_commit()
+    if load is None:
         raise LookupError(f"no tables have been loaded into {store_dir}")
-    return commits[-1].folder
+    return load.folder
 
 
 def load_bank_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

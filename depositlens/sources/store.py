@@ -8,7 +8,6 @@ at a time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -23,7 +22,7 @@ from depositlens.sources.schemas import Schema, conform, ddl, no_rows
 from depositlens.sources.scratch import new_folder
 
 _MARKER = "_COMMITTED"
-_MARKED_FOLDER = re.compile(rf"(.*/commit_no=(\d+)/attempt=(full|part)-\w+)/{_MARKER}")
+_DATE_MARKER = "_DATE"
 
 
 def store_or_scratch(spark: SparkSession, store_dir: str | None) -> str:
@@ -45,21 +44,33 @@ class CommitFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/commit_no=*/attempt=*/{_MARKER}")
-        parsed = (_MARKED_FOLDER.fullmatch(marker).groups() for marker in markers)
-        return sorted(Commit(int(no), kind == "full", folder) for folder, no, kind in parsed)
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished writes. Older ones are looked at only if the caller reads that far."""
+        for number in sorted(self._numbered_folders(), reverse=True):
+            yield from self._commits_numbered(number)
+
+    def last_commit(self) -> Commit | None:
+        """The newest finished write, if there is one."""
+        return next(self.newest_first(), None)
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the table now: the last full one and all later ones."""
-        commits = self.commits()
-        last_full = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[last_full:]
+        """The writes that make up the table now, from the newest back to the last full one."""
+        live = []
+        for commit in self.newest_first():
+            live.append(commit)
+            if commit.is_full:
+                break
+        return live
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for a housekeeping job to remove."""
+        first_live = min((commit.number for commit in self.live_commits()), default=0)
+        return [path for number, path in self._numbered_folders().items() if number < first_live]
 
     def next_number(self) -> int:
         """The number after that of the last finished write; 0 if there is none."""
-        return max((commit.number + 1 for commit in self.commits()), default=0)
+        last = self.last_commit()
+        return last.number + 1 if last else 0
 
     @contextmanager
     def committing(self, *, is_full: bool, number: int | None = None) -> Iterator[str]:
@@ -70,6 +81,15 @@ class CommitFolders:
         yield folder
         create_marker(self.spark, f"{folder}/{_MARKER}")
 
+    def _numbered_folders(self) -> dict[int, str]:
+        folders = matching_paths(self.spark, f"{self.path}/commit_no=*")
+        return {int(_value_in(folder)): folder for folder in folders}
+
+    def _commits_numbered(self, number: int) -> list[Commit]:
+        """At most two: a compaction comes before the part whose number it shares."""
+        folders = _marked_folders(self.spark, f"{self.path}/commit_no={number}", _MARKER)
+        return [Commit(number, _value_in(folder).startswith("full"), folder) for folder in folders]
+
 
 class _ParquetCommits(CommitFolders):
     """Commits that each hold rows of one schema."""
@@ -132,7 +152,7 @@ class StoredTable(_ParquetCommits):
 
     def added_by(self, number: int) -> DataFrame:
         """The rows that one `add` wrote."""
-        folders = [c.folder for c in self.commits() if c.number == number and not c.is_full]
+        folders = [commit.folder for commit in self._commits_numbered(number) if not commit.is_full]
         return self._scan(folders).drop("commit_no")
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
@@ -147,7 +167,7 @@ class StoredTable(_ParquetCommits):
         """Rewrite the current rows as one commit, so that reads skip the older ones."""
         live = self.live_commits()
         if len(live) > 1:
-            with self.committing(is_full=True, number=live[-1].number) as folder:
+            with self.committing(is_full=True, number=live[0].number) as folder:
                 self._write(self.read().hint("rebalance", *self.partition_by), folder)
 
     def _commit(self, rows: DataFrame, number: int | None, *, is_full: bool) -> None:
@@ -159,8 +179,6 @@ class StoredTable(_ParquetCommits):
 class DatedTable(_ParquetCommits):
     """A table with one folder per date, in which each date is read and replaced on its own."""
 
-    _DATE_MARKER = "_DATE"
-
     def __init__(self, spark: SparkSession, path: str, schema: Schema, date_column: str):
         super().__init__(spark, path, schema, [date_column])
         self.date_column = date_column
@@ -168,10 +186,9 @@ class DatedTable(_ParquetCommits):
     def folders(self) -> dict[date, str]:
         """The current folder of every stored date."""
         current = {}
-        for commit in self.commits():
-            for marker in matching_paths(self.spark, f"{commit.folder}/*/{self._DATE_MARKER}"):
-                folder = marker.rpartition("/")[0]
-                current[date.fromisoformat(folder.rpartition("=")[2])] = folder
+        for commit in self.newest_first():
+            for folder in _marked_folders(self.spark, commit.folder, _DATE_MARKER):
+                current.setdefault(date.fromisoformat(_value_in(folder)), folder)
         return current
 
     def read(self, dates: Iterable[date]) -> DataFrame:
@@ -186,4 +203,14 @@ class DatedTable(_ParquetCommits):
         with self.committing(is_full=False) as folder:
             self._write(rows, folder)
             for day in set(dates):
-                create_marker(self.spark, f"{folder}/{self.date_column}={day}/{self._DATE_MARKER}")
+                create_marker(self.spark, f"{folder}/{self.date_column}={day}/{_DATE_MARKER}")
+
+
+def _marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """The folders in `parent` that hold the marker, in sorted order."""
+    return [path.rpartition("/")[0] for path in matching_paths(spark, f"{parent}/*/{marker}")]
+
+
+def _value_in(folder: str) -> str:
+    """The value in the name of a `key=value` folder."""
+    return folder.rpartition("=")[2]

@@ -75,7 +75,7 @@ def stream_demand_by_currency(
         lines.replace(_moved_lines(lines.read(), contributions.added_by(batch_no), rates), batch_no)
 
     consume(feeds(spark, data_dir, pace).ledger, publish, lines, pace)
-    if not lines.commits():
+    if lines.last_commit() is None:
         # A feed without files has run no batch, and both lines stand at zero.
         return _moved_lines(lines.read(), contributions.read(), rates).select(*lines.schema)
     return lines.read()

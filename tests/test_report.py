@@ -91,6 +91,13 @@ def test_other_rates_reprice_foreign_money(spark, worked_book):
     assert closing_amounts(lines) == [7_000_000, 40 * Decimal("25400.5") + 50 * 170]
 
 
+def test_fractional_rates_are_rounded_per_line_and_not_per_account(spark, tmp_path):
+    ledger = ledger_rows(*((f"A{n}", "JPY", "2024-01-01", "0.01") for n in range(10)))
+    data_dir = write_book(tmp_path, {"demand_ledger": ledger})
+    report = jobs.deposit_report(spark, data_dir, rates=Rates({"JPY": Decimal("170.5")}, 0))
+    assert closing_amounts(report)[:3] == [Decimal("17.05"), 0, Decimal("17.05")]
+
+
 def test_latest_row_rules(spark, tmp_path):
     ledger = ledger_rows(
         ("tied", "VND", "2024-06-30 23:59:59.999999", "1"),

@@ -41,6 +41,7 @@ def test_upserts_replace_by_key_and_survive_compaction(spark, store_dir, rows):
 
     table.compact()
     assert (len(table.live_commits()), bag(table.read())) == (1, expected)
+    assert table.superseded_folders() == [f"file:{store_dir}/commit_no=9"]
     assert bag(table.added_by(10)) == bag([("a", None), (None, 5)])
 
 
