@@ -1,4 +1,4 @@
-"""One small model per account and currency, fitted by aggregation."""
+"""Report-date balances that do not fit their account's pattern."""
 
 from __future__ import annotations
 
@@ -8,18 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.defaults import CLOSING, OPENING
-from depositlens.functions.calendars import Days, MonthEnds
-from depositlens.functions.dates import DateLike, month_end, period
+from depositlens.functions.calendars import Days
+from depositlens.functions.dates import DateLike, period
 from depositlens.functions.money import REPORT_RATES, Rates, or_zero, wide
-from depositlens.operators.timelines import balance_series, balance_spans
+from depositlens.operators.timelines import balance_spans
 from depositlens.plans.book import PAIR
 from depositlens.sources.scratch import materialize
 from depositlens.sources.tables import open_tables
 
-_LEAST_TREND_POINTS = 3
-
-# Below about this many VND differences count as such, and above it as ratios.
-_SMALL_VND = 1e6
+# No account is taken to be smaller than this many VND, so that small change never scores high.
+_LEAST_SIZE_VND = 1e6
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
 # The book's spread weighs as much as this many of an account's own moves.
@@ -28,40 +26,6 @@ _LEAST_SPREAD = 0.05
 _PARKED_SCORE = 3
 
 
-def balance_trend_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: DateLike = CLOSING,
-    months_back: int = 12,
-    months_ahead: int = 6,
-) -> DataFrame:
-    """Fit a least-squares line to each account's month-end balances and project it ahead.
-
-    The sums are exact decimals up to the last division, so a constant balance of any size has a
-    slope of exactly 0.
-    """
-    months = MonthEnds(month_end(as_of, 1 - months_back), as_of)
-    # With the forecast month as origin, the forecast is the line's intercept.
-    x, y = F.col("slot") - (len(months) - 1 + months_ahead), F.col("balance")
-    n, sum_x, sum_y, sum_xx, sum_xy = F.count(y), F.sum(x), F.sum(y), F.sum(x * x), F.sum(x * y)
-    determinant = n * sum_xx - sum_x * sum_x
-
-    def solved(numerator: Column) -> Column:
-        return F.try_divide(numerator.cast("double"), determinant)
-
-    return (
-        balance_series(open_tables(spark, data_dir).ledger, PAIR, months)
-        .where(y.isNotNull())
-        .groupBy(*PAIR)
-        .agg(
-            n.cast("int").alias("point_count"),
-            solved(n * sum_xy - sum_x * sum_y).alias("monthly_slope"),
-            solved(sum_xx * sum_y - sum_x * sum_xy).alias("forecast_balance"),
-        )
-        .where(F.col("point_count") >= _LEAST_TREND_POINTS)
-    )
-
-
 def unusual_balance_scores(
     spark: SparkSession,
     data_dir: str,
@@ -74,31 +38,25 @@ def unusual_balance_scores(
     """Score how far each report-date balance departs from what its account usually holds.
 
     The usual balance is the median end-of-day balance over `days_before` days, and the usual
-    spread their interquartile range on a logarithmic scale, so a few parked days disturb neither.
-    An account that seldom moves borrows the spread of the whole book. `score` is the departure in
-    such spreads, negative for a dip. `is_parked` marks a high score of whose excess at least half
-    is gone again within `days_after` days. An account with no earlier day has nothing to be
-    compared with, and gives no row.
+    spread comes from their quartiles, so a few parked days disturb neither. An account that seldom
+    moves borrows the spread of the whole book. `score` is the departure in such spreads, negative
+    for a dip. `is_parked` marks a high score of whose excess at least half is gone again within
+    `days_after` days. An account with no earlier day has no pattern, and gives no row.
     """
+    dates = sorted(set(period(opening, closing).values()))
+    low, usual, high = (F.col("quartiles")[index] for index in range(3))
+    balance = F.col("balance")
 
-    def level(balance: Column) -> Column:
-        return F.asinh(rates.to_vnd(balance) / _SMALL_VND)
+    def level(amount: Column) -> Column:
+        """A scale that is linear up to the account's usual size and logarithmic beyond it."""
+        size = F.greatest(F.abs(rates.to_vnd(usual)), F.lit(_LEAST_SIZE_VND))
+        return F.asinh(rates.to_vnd(amount) / size)
 
-    dates = sorted(set(period(opening, closing).values()))
     profiles = _profiles(open_tables(spark, data_dir).ledger, dates, days_before, days_after)
-    low, usual, high = (F.col("quartiles")[i] for i in range(3))
     variance = ((level(high) - level(low)) / _QUARTILE_SPREAD) ** 2
     profiles = materialize(profiles.withColumn("variance", variance), "balance-profiles")
 
-    moves = F.col("moves")
-    book_variance = profiles.where(moves >= _PRIOR_MOVES).select(F.avg("variance")).scalar()
-    blended = (moves * F.col("variance") + _PRIOR_MOVES * or_zero(book_variance)) / (
-        moves + _PRIOR_MOVES
-    )
-    spread = F.greatest(F.sqrt(blended), F.lit(_LEAST_SPREAD))
-    balance = F.col("balance")
-    is_reversed = F.col("lowest_after") * 2 <= balance + F.col("usual_balance")
-    return profiles.select(
+    scored = profiles.select(
         "report_date",
         *PAIR,
         "history_days",
@@ -106,8 +64,18 @@ def unusual_balance_scores(
         balance,
         "lowest_after",
         wide(rates.to_vnd(balance - wide(usual))).alias("excess_vnd"),
-        ((level(balance) - level(usual)) / spread).alias("score"),
-    ).withColumn("is_parked", (F.col("score") >= _PARKED_SCORE) & is_reversed)
+        ((level(balance) - level(usual)) / _spread(profiles)).alias("score"),
+    )
+    is_reversed = F.col("lowest_after") * 2 <= balance + F.col("usual_balance")
+    return scored.withColumn("is_parked", (F.col("score") >= _PARKED_SCORE) & is_reversed)
+
+
+def _spread(profiles: DataFrame) -> Column:
+    """An account's standard deviation, drawn towards the book's the fewer moves it rests on."""
+    moves = F.col("moves")
+    book_variance = profiles.where(moves >= _PRIOR_MOVES).select(F.avg("variance")).scalar()
+    pooled = moves * F.col("variance") + _PRIOR_MOVES * or_zero(book_variance)
+    return F.greatest(F.sqrt(pooled / (moves + _PRIOR_MOVES)), F.lit(_LEAST_SPREAD))
 
 
 def _profiles(ledger: DataFrame, dates: list[date], days_before: int, days_after: int) -> DataFrame:

@@ -16,8 +16,8 @@ from tests.support.books import WORKED_EXAMPLE, awkward_book, write_book
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        # Short queries finish before the optimising compiler can pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Without a class loader per session, the many short streams share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",

@@ -1,18 +1,40 @@
 """Every job that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from depositlens.catalog import all_jobs, check_sql
 from tests.support.comparing import assert_matches_sql
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if check_sql(job)}
+BOOKS = ("sample_book", "odd_book", "empty_book")
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because small jobs leave most cores idle."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), job, data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["book"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, book): pool.submit(compare, STATED_JOBS[name], request.getfixturevalue(book))
+        for name, book in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("book", ["sample_book", "odd_book", "empty_book"])
+@pytest.mark.parametrize("book", BOOKS)
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, request, name, book):
-    job, data_dir = STATED_JOBS[name], request.getfixturevalue(book)
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_job_matches_its_sql(comparisons, name, book):
+    comparisons[name, book].result()
 
 
 def test_only_estimates_models_and_the_bridge_have_no_sql():

@@ -8,10 +8,11 @@ import pytest
 
 from depositlens import open_tables
 from depositlens.defaults import CLOSING
-from depositlens.models.balance_patterns import balance_trend_forecast, unusual_balance_scores
+from depositlens.models.balance_patterns import unusual_balance_scores
 from depositlens.models.clusters import depositor_clusters
 from depositlens.models.customer_kind import customer_kind_model
 from depositlens.models.renewal import renewal_model
+from depositlens.models.trends import balance_trend_forecast
 from depositlens.plans.customers.depositors import customer_positions
 from tests.support.books import WORKED_EXAMPLE, ledger_rows, write_book
 from tests.support.comparing import bag, rows_of, run_sql
