@@ -9,22 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.functions.calendars import Calendar
-from depositlens.functions.columns import named
 from depositlens.functions.dates import DateLike, NamedDates, period
-from depositlens.functions.money import (
-    Rates,
-    add_totals,
-    is_home,
-    money,
-    or_zero,
-    percent,
-    sum_where,
-    wide,
-)
+from depositlens.functions.money import Rates, money, or_zero, percent, sum_where, wide
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
 from depositlens.operators.timelines import (
@@ -37,8 +27,6 @@ from depositlens.operators.totals import total_of_lines
 from depositlens.plans.book import DEMAND, PAIR, PRODUCTS, SAVINGS, TERM, contracts, holdings
 from depositlens.plans.report.layout import (
     ALL_SECTIONS,
-    FOREIGN_LINE,
-    HOME_LINE,
     LINE_KEY,
     REPORT_SCHEMA,
     Section,
@@ -165,56 +153,24 @@ def _sum_by_line(
     sections: Collection[Section],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Convert the `amounts` of some holdings and sum them by line key and the columns `by`."""
-    if not any(section in CUSTOMER_SECTIONS for section in sections):
-        key = named({"section_no": _product_section(), "line_code": currency_line()})
-        return held.groupBy(*key, *by).agg(*(F.sum(rates.to_vnd(a)).alias(a) for a in amounts))
-
-    per_holder = held.groupBy(*dict.fromkeys([*HOLDER, *by])).agg(
-        *(sum_where(name, is_home()).alias(f"home_{name}") for name in amounts),
-        *(sum_where(rates.to_vnd(name), ~is_home()).alias(f"foreign_{name}") for name in amounts),
-    )
-
-    def counted(name: str) -> Column:
-        home, foreign, times = F.col(f"home_{name}"), F.col(f"foreign_{name}"), F.col("times")
-        return (
-            F.when(times.isNotNull(), add_totals(home, foreign) * times)
-            .when(F.col("line_code") == HOME_LINE, home)
-            .otherwise(foreign)
-        )
-
-    entries = _once_per_line(tables, per_holder, sections)
-    return entries.groupBy(*LINE_KEY, *by).agg(*(F.sum(counted(a)).alias(a) for a in amounts))
-
-
-def _once_per_line(
-    tables: BankTables, per_holder: DataFrame, sections: Collection[Section]
-) -> DataFrame:
-    """Repeat each holder's row for every line key that counts its money.
+    """Convert the `amounts` of some holdings and sum them by line key and the columns `by`.
 
-    A line of III or IV says how many `times`. The holder's two lines in I or II ride along without
-    `times`, which saves a second pass over the holdings. Both sides of the join are reduced per
-    holder, so neither a customer with many contracts nor an account with many owners unbalances
-    it, and a holder's list of claims is no longer than the form.
+    Money that no line of III or IV claims is summed under a null key, which matches no line.
     """
-    claim = F.struct(*LINE_KEY, "times")
-    claimed = claims(tables, sections).groupBy(*HOLDER).agg(F.collect_list(claim).alias("claims"))
-    currency_lines = (
-        F.struct(
-            _product_section().alias("section_no"),
-            F.lit(code).alias("line_code"),
-            F.lit(None).cast("bigint").alias("times"),
-        )
-        for code in (HOME_LINE, FOREIGN_LINE)
-    )
-    return (
-        per_holder.join(claimed, list(HOLDER), "left")
-        .select("*", F.inline(F.concat(F.array(*currency_lines), F.coalesce("claims", F.array()))))
-        .where(F.col("section_no").isin([section.value for section in sections]))
-    )
-
-
-def _product_section() -> Column:
-    """The section, I or II, that a row's product belongs to."""
     is_demand = F.col("product") == DEMAND
-    return F.when(is_demand, Section.DEMAND.value).otherwise(Section.CONTRACTS.value)
+    product_section = F.when(is_demand, Section.DEMAND.value).otherwise(Section.CONTRACTS.value)
+    sums = [F.sum(name).alias(name) for name in amounts]
+    entries = held.withColumns(
+        {"section_no": product_section, "line_code": currency_line()}
+        | {name: rates.to_vnd(name) for name in amounts}
+    )
+    if any(section in CUSTOMER_SECTIONS for section in sections):
+        # Both sides are reduced per holder before they meet, so neither a customer with many
+        # contracts nor an account with many owners unbalances the join. An outer join pushes no
+        # filter into the holdings, which lets both halves of the report share their shuffle.
+        per_holder = entries.groupBy(*dict.fromkeys([*HOLDER, *LINE_KEY, *by])).agg(*sums)
+        claimed = per_holder.drop(*LINE_KEY).join(claims(tables, sections), list(HOLDER), "left")
+        entries = claimed.withColumns({name: F.col(name) * F.col("times") for name in amounts})
+        if any(section not in CUSTOMER_SECTIONS for section in sections):
+            entries = append(entries, per_holder)
+    return entries.groupBy(*LINE_KEY, *by).agg(*sums)
