@@ -3,7 +3,7 @@
 The job stores each posting as a *step* that also names the posting before it, and closes every
 account's chain of steps with an open one at the end of time. A new row therefore always falls
 within a stored step, which holds both of its neighbours. A batch reads only the months from its
-earliest row on, and rewrites only the steps that its rows span.
+earliest row on, and writes only the steps that it adds or changes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from depositlens.functions.dates import month_start
 from depositlens.functions.money import AMOUNT, REPORT_RATES, WIDE_AMOUNT, Rates
 from depositlens.operators.joins import lookup
-from depositlens.operators.rows import append, one_row_each
+from depositlens.operators.rows import append
 from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import PAIR
 from depositlens.sources.scratch import materialize
@@ -31,6 +31,8 @@ _STEP = {
     "drop_vnd": WIDE_AMOUNT,
     "is_alert": "boolean",
 }
+# A stored step is written again only if one of these changes.
+_LINK = ("previous_ts", "previous_balance", "balance")
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 
 
@@ -39,9 +41,10 @@ def balance_alerts(spark: SparkSession, store_dir: str) -> StoredTable:
     return StoredTable(spark, f"{store_dir}/balance_alerts", _STEP, keys=_POSTING)
 
 
-def _steps(spark: SparkSession, store_dir: str) -> StoredTable:
+def posting_steps(spark: SparkSession, store_dir: str) -> StoredTable:
+    """Every posting seen so far, with the one before it and the verdict on the step between."""
     schema = {**_STEP, "previous_ts": "timestamp_ntz", "was_alert": "boolean", "txn_month": "date"}
-    path, keys = f"{store_dir}/balance_steps", [*_POSTING, "txn_month"]
+    path, keys = f"{store_dir}/posting_steps", [*_POSTING, "txn_month"]
     return StoredTable(spark, path, schema, keys=keys, partition_by=["txn_month"])
 
 
@@ -58,12 +61,12 @@ def stream_balance_drop_alerts(
     Returns the alerts that stand once all rows are in.
     """
     store_dir = store_or_scratch(spark, store_dir)
-    steps, alerts = _steps(spark, store_dir), balance_alerts(spark, store_dir)
+    steps, alerts = posting_steps(spark, store_dir), balance_alerts(spark, store_dir)
     pin_parameters(alerts, least_drop_vnd=least_drop_vnd, rates=rates)
 
     def raise_and_withdraw(batch: DataFrame, batch_no: int) -> None:
-        relinked = _relinked_steps(batch, steps).withColumns(_verdict(least_drop_vnd, rates))
-        steps.add(relinked.hint("rebalance", "txn_month"), batch_no)
+        judged = _with_verdicts(_changed_steps(batch, steps), least_drop_vnd, rates)
+        steps.add(judged.hint("rebalance", "txn_month"), batch_no)
         upsert(alerts, steps.added_by(batch_no).where("is_alert OR was_alert"), batch_no)
 
     feed = feeds(spark, data_dir, pace).ledger.dropna(subset=["account_id", "txn_ts", "balance"])
@@ -71,22 +74,21 @@ def stream_balance_drop_alerts(
     return alerts.read().where("is_alert").drop("is_alert")
 
 
-def _verdict(least_drop_vnd: int, rates: Rates) -> dict[str, Column]:
+def _with_verdicts(changed: DataFrame, least_drop_vnd: int, rates: Rates) -> DataFrame:
     before, after = F.col("previous_balance"), F.col("balance")
     drop = rates.to_vnd(before - after)
     is_alert = (before > 0) & (after * 2 <= before) & (drop >= least_drop_vnd)
-    return {"drop_vnd": drop, "is_alert": F.coalesce(is_alert, F.lit(False))}
+    return changed.withColumns({"drop_vnd": drop, "is_alert": F.coalesce(is_alert, F.lit(False))})
 
 
-def _relinked_steps(batch: DataFrame, steps: StoredTable) -> DataFrame:
-    """The steps that result from putting the batch's rows among the stored postings around them."""
-    known = append(batch.withColumn("is_relinked", F.lit(True)), _neighbours(batch, steps))
-    greatest = (F.max(name).alias(name) for name in ("balance", "was_alert", "is_relinked"))
-    postings = materialize(known.groupBy(*_POSTING).agg(*greatest), "postings")
+def _changed_steps(batch: DataFrame, steps: StoredTable) -> DataFrame:
+    """The steps that are new or different once the batch's rows stand among the stored postings."""
+    known = append(batch.withColumn("ends_step", F.lit(True)), _neighbours(batch, steps))
+    merged = (F.max(name).alias(name) for name in ("balance", "ends_step", "stored", "was_alert"))
+    postings = materialize(known.groupBy(*_POSTING).agg(*merged), "postings")
     return (
         SlicedWindow(postings, PAIR, ["txn_ts"])
         .lag(postings, F.struct("txn_ts", "balance"), "previous")
-        .where("is_relinked")
         .withColumns(
             {
                 "previous_ts": F.col("previous.txn_ts"),
@@ -94,14 +96,15 @@ def _relinked_steps(batch: DataFrame, steps: StoredTable) -> DataFrame:
                 "txn_month": month_start("txn_ts"),
             }
         )
+        .where(F.col("ends_step") & ~F.struct(*_LINK).eqNullSafe(F.col("stored")))
     )
 
 
 def _neighbours(batch: DataFrame, steps: StoredTable) -> DataFrame:
     """The postings at both ends of each stored step that the batch's rows span.
 
-    A posting that only begins such a step keeps its own stored step. A pair without stored steps
-    gets its open end.
+    The one that `ends_step` carries the step as `stored`. The other is there only to be the
+    previous posting of whatever follows it. A pair without stored steps gets its open end.
     """
     time, previous_time = F.col("txn_ts"), F.col("previous_ts")
     spans = batch.groupBy(*PAIR).agg(F.min(time).alias("since"), F.max(time).alias("until"))
@@ -116,14 +119,17 @@ def _neighbours(batch: DataFrame, steps: StoredTable) -> DataFrame:
     spanned = lookup(later, spans, PAIR, match_nulls=True).where(
         previous_time.isNull() | (previous_time <= F.col("until"))
     )
-    columns = ("txn_ts", "balance", "was_alert", "is_relinked")
-    end = (time, F.col("balance"), F.col("is_alert"), F.lit(True))
-    beginning = (previous_time, F.col("previous_balance"), F.lit(False), F.lit(False))
-    both = one_row_each(*(dict(zip(columns, values, strict=True)) for values in (end, beginning)))
+    ends_step = F.col("ends_step")
+    both_ends = spanned.withColumn("ends_step", F.explode(F.lit([False, True]))).select(
+        *PAIR,
+        ends_step,
+        F.when(ends_step, time).otherwise(previous_time).alias("txn_ts"),
+        F.when(ends_step, F.col("balance")).otherwise(F.col("previous_balance")).alias("balance"),
+        F.when(ends_step, F.struct(*_LINK)).alias("stored"),
+        (ends_step & F.col("is_alert")).alias("was_alert"),
+    )
 
     stored_pairs = later.where(time == F.expr(_END_OF_TIME)).select(*PAIR)
     new_pairs = lookup(spans, stored_pairs, PAIR, "left_anti", match_nulls=True)
-    return append(
-        spanned.select(*PAIR, both).where(time.isNotNull()),
-        new_pairs.selectExpr(*PAIR, f"{_END_OF_TIME} AS txn_ts", "true AS is_relinked"),
-    )
+    open_ends = new_pairs.selectExpr(*PAIR, f"{_END_OF_TIME} AS txn_ts", "true AS ends_step")
+    return append(both_ends.where(time.isNotNull()), open_ends)

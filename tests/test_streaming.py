@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from depositlens.streaming import feeds
-from depositlens.streaming.alerts import balance_alerts, stream_balance_drop_alerts
+from depositlens.streaming.alerts import balance_alerts, posting_steps, stream_balance_drop_alerts
 from depositlens.streaming.feeds import Pace
 from depositlens.streaming.ledger import (
     current_balances,
@@ -96,6 +96,20 @@ def test_alerts_of_volatile_accounts_in_many_small_batches(spark, tmp_path):
     assert_matches_sql(alerts, stream_balance_drop_alerts, data_dir)
 
 
+def test_a_late_row_does_not_rewrite_the_history_after_it(spark, tmp_path, store_dir):
+    for times in ([f"{day} 08:00" for day in range(10, 30)], ["10 09:00", "15 08:00", "30 08:00"]):
+        rows = [("A", "VND", f"2024-01-{time}", 1) for time in times]
+        add_file(tmp_path, "demand_ledger", ledger_rows(*rows))
+        stream_balance_drop_alerts(spark, str(tmp_path), store_dir)
+    rewritten = posting_steps(spark, store_dir).added_by(1)
+    assert sorted(str(time.date()) for (time,) in rows_of(rewritten.select("txn_ts"))) == [
+        "2024-01-10",
+        "2024-01-11",
+        "2024-01-30",
+        "9999-12-31",
+    ]
+
+
 def test_section_one_is_published_after_every_batch(spark, tmp_path, store_dir):
     def amounts_after(time, balance):
         add_file(tmp_path, "demand_ledger", ledger_rows(("A", "VND", time, balance)))
