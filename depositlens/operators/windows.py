@@ -112,7 +112,9 @@ class SlicedWindow:
             further = passed + (1 << bit)
             reaches = F.try_element_at("_cuts", further) <= F.col("_position")
             rows = rows.withColumn("_slice", F.when(reaches, further).otherwise(passed))
-        return rows.drop("_cuts", "_position")
+        # The optimizer traces a join key back through projections, and would expand these steps
+        # into an expression of exponential size. It stops at a generator, even one of a single row.
+        return rows.withColumn("_slice", F.explode(F.array(passed))).drop("_cuts", "_position")
 
     def _with_carry(
         self,

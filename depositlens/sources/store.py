@@ -1,9 +1,9 @@
 """Output tables that a stopped job can never leave half written.
 
 Every write goes to a new folder, `<table>/commit_no=<n>/attempt=<kind>-<id>`, and counts only once
-a marker file stands beside the data. That needs no atomic rename, so it is as safe on an object store
-as on HDFS, and since nothing is overwritten a writer never disturbs a reader. A table takes one
-writer at a time.
+a marker file stands beside the data. That needs no atomic rename, so it is as safe on an object
+store as on HDFS, and since nothing is overwritten a writer never disturbs a reader. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations

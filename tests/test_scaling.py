@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from depositlens.catalog import all_jobs
 from depositlens.operators.joins import join_many, zero_fill
-from depositlens.operators.windows import SlicedWindow
+from depositlens.operators.windows import MAX_SLICES, SlicedWindow
 from depositlens.plans.ledger.transactions import transactions_by_recency
 from tests.support.books import ledger_rows, write_book
+from tests.support.comparing import bag
 
 JOBS = all_jobs()
 
@@ -103,6 +104,15 @@ def test_window_over_one_key_is_spread_over_tasks(spark, configure, keys):
     assert largest_share(SlicedWindow(rows, keys, ["id"]).row_number(rows, "no"), "no") < 0.2
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_window_with_the_most_slices_is_still_planned(spark, configure, keys):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id div 5000 AS key", "id")
+    configure({"spark.sql.shuffle.partitions": str(MAX_SLICES)})
+    window = SlicedWindow(rows, keys, ["id"])
+    configure({"spark.sql.shuffle.partitions": "8"})
+    assert bag(window.row_number(rows, "no").selectExpr("no - id")) == {(1,): 5000}
+
+
 def test_exact_copies_of_one_row_are_spread_over_tasks(spark, configure, tmp_path):
     configure(UNMERGED_PARTITIONS)
     copies = ledger_rows(("A", "VND", "2024-01-01", "1")) * 10_000
