@@ -1,7 +1,8 @@
 WITH points AS (
-    SELECT account_id, currency, date_diff('month', DATE '2023-06-01', month_end) AS x, balance AS y
+    SELECT account_id, currency, balance AS y,
+        12 - date_diff('month', month_end, DATE '2024-06-30') AS x
     FROM month_ends JOIN demand_ledger ON txn_ts < month_end + 1
-    WHERE month_end BETWEEN DATE '2023-07-31' AND DATE '2024-06-30'
+    WHERE x BETWEEN 1 AND 12
     QUALIFY row_number() OVER (
         PARTITION BY month_end, account_id, currency ORDER BY txn_ts DESC, balance DESC NULLS LAST
     ) = 1

@@ -13,6 +13,9 @@ from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append, one_row_each
 from depositlens.sources.scratch import materialize
 
+# The jumps of a pass along chains share one table, which is shuffled once for all of them.
+_JUMPS_PER_PASS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the two-column `links`, each `node` with its `root`, the least node connected to it.
@@ -60,13 +63,16 @@ def chain_roots(links: DataFrame) -> DataFrame:
     """Trace each node of the acyclic (node, parent) `links` to the start of its chain.
 
     Returns `node`, its `root` and its `depth` below it; roots themselves get no row. Every pass
-    doubles the distance covered, and nodes that have reached their root are not written again.
+    multiplies the distance covered, and nodes that have reached their root are not written again.
     """
     starts = links.toDF("node", "root").withColumns({"depth": F.lit(1), "done": F.lit(False)})
     moving, finished = materialize(starts, "chains"), []
     moving_count = moving.count()
     while moving_count:
-        jumped = materialize(_jump(moving, known=append(moving, *finished)), "chains")
+        known = append(moving, *finished)
+        for _ in range(_JUMPS_PER_PASS):
+            moving = _jump(moving, known)
+        jumped = materialize(moving, "chains")
         finished.append(jumped.where("done"))
         moving = jumped.where(~F.col("done"))
         previous_count, moving_count = moving_count, moving.count()

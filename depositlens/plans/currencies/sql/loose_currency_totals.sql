@@ -2,7 +2,7 @@ WITH cleaned AS (
     SELECT account_id, txn_ts, balance,
         translate(rtrim(currency, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
             AS currency
-    FROM demand_ledger WHERE txn_ts < DATE '2024-07-01'
+    FROM demand_ledger WHERE txn_ts < DATE '2024-06-30' + 1
 ),
 latest AS (
     SELECT * FROM cleaned

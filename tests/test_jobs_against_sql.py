@@ -1,40 +1,68 @@
 """Every job that SQL can state returns exactly what its statement does."""
 
+import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from depositlens import REPORT_RATES, Rates
 from depositlens.catalog import all_jobs, check_sql
-from tests.support.comparing import assert_matches_sql
+from tests.support.comparing import assert_matches_sql, assert_same_table, run_sql
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if check_sql(job)}
-BOOKS = ("sample_book", "odd_book", "empty_book")
+
+OTHER_RATES = Rates({"USD": 24100, "EUR": 26700}, fallback=170)
+OTHER_CONSTANTS = {
+    "2023-12-31": "2023-07-04",
+    "2024-06-30": "2024-01-31",
+    "25000": "24100",
+    "33000": "26700",
+    "20000": "170",
+}
+
+
+def at_defaults(spark, job, data_dir):
+    assert_matches_sql(job(spark, data_dir), job, data_dir)
+
+
+def at_other_dates_and_rates(spark, job, data_dir):
+    options = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.default is REPORT_RATES:
+            options[name] = OTHER_RATES
+        elif str(parameter.default) in OTHER_CONSTANTS:
+            options[name] = OTHER_CONSTANTS[str(parameter.default)]
+    sql = re.sub(r"\d[\d-]*", lambda found: OTHER_CONSTANTS.get(found[0], found[0]), check_sql(job))
+    assert_same_table(job(spark, data_dir, **options), run_sql(sql, data_dir))
+
+
+CASES = {
+    "sample": ("sample_book", at_defaults),
+    "odd": ("odd_book", at_defaults),
+    "empty": ("empty_book", at_defaults),
+    "other_parameters": ("odd_book", at_other_dates_and_rates),
+}
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, run several at a time because small jobs leave most cores idle."""
-
-    def compare(job, data_dir):
-        assert_matches_sql(job(spark, data_dir), job, data_dir)
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["book"])
-        for item in request.session.items
-        if request.fixturename in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (name, book): pool.submit(compare, STATED_JOBS[name], request.getfixturevalue(book))
-        for name, book in selected
-    }
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if request.fixturename in item.fixturenames:
+            name, case = item.callspec.params["name"], item.callspec.params["case"]
+            book, compare = CASES[case]
+            data_dir = request.getfixturevalue(book)
+            started[name, case] = pool.submit(compare, spark, STATED_JOBS[name], data_dir)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("book", BOOKS)
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(comparisons, name, book):
-    comparisons[name, book].result()
+def test_job_matches_its_sql(comparisons, name, case):
+    comparisons[name, case].result()
 
 
 def test_only_estimates_models_and_the_bridge_have_no_sql():
