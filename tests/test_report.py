@@ -4,9 +4,10 @@ from decimal import Decimal
 
 import pytest
 
-from depositlens import BankTables, Rates, build_report, open_tables
+from depositlens import BankTables, Rates, build_report, core_banking_tables, open_tables
 from depositlens.plans.report import jobs
 from depositlens.plans.report.analysis import cross_section_ratio, section_reconciliation
+from depositlens.sources.core_banking import SOURCE_NAMES
 from tests.support.books import WORKED_EXAMPLE, ledger_rows, numbered, write_book
 from tests.support.comparing import rows_of
 
@@ -85,6 +86,15 @@ def test_partitioning_copies_and_later_transactions_change_nothing(spark, tmp_pa
     assert rows_of(report.drop("section")) == stated(CORRECTED)
 
 
+def test_report_runs_on_tables_as_the_database_names_them(spark, worked_book):
+    files, database = open_tables(spark, worked_book), {}
+    for name, (source, columns) in SOURCE_NAMES.items():
+        as_text = (f"string({ours}) AS {theirs}" for ours, theirs in columns.items())
+        database[source] = files.table(name).selectExpr(*as_text)
+    report = build_report(core_banking_tables(spark, database.get), OPENING, CLOSING, "as_written")
+    assert rows_of(report.drop("section")) == stated(AS_WRITTEN)
+
+
 def test_other_rates_reprice_foreign_money(spark, worked_book):
     rates = Rates({"USD": Decimal("25400.5"), "JPY": 170}, fallback=0)
     lines = jobs.term_by_currency(spark, worked_book, rates=rates)
