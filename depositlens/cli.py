@@ -25,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Check the input schemas, run the job that is named, and print or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output, output_format, show = map(options.pop, ("job", "output", "format", "show"))
-    spark, data_dir = build_session(), options["data_dir"]
+    spark = build_session()
+    data_dir = options["data_dir"]
     for name in present_tables(spark, data_dir):
         verify_table(spark, data_dir, name)
     result = job(spark, **options)

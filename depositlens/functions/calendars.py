@@ -24,7 +24,8 @@ class Calendar(ABC):
     def __init__(self, first: date, last: date):
         if last < first:
             raise ValueError(f"a calendar cannot end on {last}, before it starts on {first}")
-        self.first, self.last = first, last
+        self.first = first
+        self.last = last
 
     @abstractmethod
     def __len__(self) -> int:
@@ -97,7 +98,8 @@ class ListedDates(Calendar):
         return len(self.dates)
 
     def slot_of(self, moment: ColumnLike) -> Column:
-        day, dates = F.to_date(moment), self._as_array()
+        day = F.to_date(moment)
+        dates = self._as_array()
 
         def advance(passed: Column, stride: Column) -> Column:
             further = passed + stride

@@ -81,7 +81,8 @@ def _spread(profiles: DataFrame) -> Column:
 def _profiles(ledger: DataFrame, dates: list[date], days_before: int, days_after: int) -> DataFrame:
     """Each pair's daily balances before, on and after each of the sorted report dates."""
     days = Days(dates[0] - timedelta(days_before), dates[-1] + timedelta(days_after))
-    today, balance = F.col("report_slot"), or_zero("balance")
+    today = F.col("report_slot")
+    balance = or_zero("balance")
 
     def days_within(first: int, last: int) -> Column:
         """How many of a span's days lie `first` to `last` days after the report date."""

@@ -30,7 +30,8 @@ def renewal_model(
     and size and its owner's record of renewing. `renewed` gives the true outcome as far as the
     table shows it; contracts that start after `as_of` affect only that column.
     """
-    today, maturity = date_literal(as_of), F.col("maturity_date")
+    today = date_literal(as_of)
+    maturity = F.col("maturity_date")
     eligible = renewable(open_tables(spark, data_dir).savings)
     in_scope = eligible.where(
         (F.col("start_date") <= today) & (maturity <= date_literal(month_end(as_of, months_ahead)))

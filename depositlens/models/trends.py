@@ -29,8 +29,13 @@ def balance_trend_forecast(
     """
     months = MonthEnds(month_end(as_of, 1 - months_back), as_of)
     # With the forecast month as origin, the forecast is the line's intercept.
-    x, y = F.col("slot") - (len(months) - 1 + months_ahead), F.col("balance")
-    n, sum_x, sum_y, sum_xx, sum_xy = F.count(y), F.sum(x), F.sum(y), F.sum(x * x), F.sum(x * y)
+    x = F.col("slot") - (len(months) - 1 + months_ahead)
+    y = F.col("balance")
+    n = F.count(y)
+    sum_x = F.sum(x)
+    sum_y = F.sum(y)
+    sum_xx = F.sum(x * x)
+    sum_xy = F.sum(x * y)
     determinant = n * sum_xx - sum_x * sum_x
 
     def solved(numerator: Column) -> Column:

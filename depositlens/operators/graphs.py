@@ -66,7 +66,8 @@ def chain_roots(links: DataFrame) -> DataFrame:
     multiplies the distance covered, and nodes that have reached their root are not written again.
     """
     starts = links.toDF("node", "root").withColumns({"depth": F.lit(1), "done": F.lit(False)})
-    moving, finished = materialize(starts, "chains"), []
+    moving = materialize(starts, "chains")
+    finished = []
     moving_count = moving.count()
     while moving_count:
         known = append(moving, *finished)

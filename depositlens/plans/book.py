@@ -15,11 +15,15 @@ from depositlens.operators.rows import append, inline_rows
 from depositlens.operators.snapshots import latest, snapshot, up_to
 from depositlens.sources.tables import BankTables
 
-DEMAND, SAVINGS, TERM = PRODUCTS = ("demand", "savings", "term")
+DEMAND = "demand"
+SAVINGS = "savings"
+TERM = "term"
+PRODUCTS = (DEMAND, SAVINGS, TERM)
 CONTRACT_PRODUCTS = (SAVINGS, TERM)
 
 # The values of `customer_kind`.
-INDIVIDUAL, ORGANISATION = "CN", "DN"
+INDIVIDUAL = "CN"
+ORGANISATION = "DN"
 
 # An account keeps a separate balance in each of its currencies.
 PAIR = ("account_id", "currency")

@@ -22,7 +22,8 @@ def balance_at_contract_start(spark: SparkSession, data_dir: str) -> DataFrame:
     The balance is summed over the owner's accounts in the contract's currency. If it `covered` the
     contract, the money was probably moved rather than new.
     """
-    tables, days = open_tables(spark, data_dir), Days()
+    tables = open_tables(spark, data_dir)
+    days = Days()
     eve = F.when(F.col("start_date").isNotNull(), days.slot_of("start_date") - 1)
     placed = tables.term.withColumn("slot", eve)
     eves = placed.select(*_OWNER, "slot").dropna()

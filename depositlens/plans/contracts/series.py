@@ -33,7 +33,8 @@ def daily_contract_totals(
     rates: Rates = REPORT_RATES,
 ) -> DataFrame:
     """Section II for every calendar day, with the exact number of contracts and of depositors."""
-    days, depositor = Days(first, last), ["product", "customer_id"]
+    days = Days(first, last)
+    depositor = ["product", "customer_id"]
     amounts = home_and_foreign(F.col("amount") * F.col("sign"), rates)
     arrivals = F.when(
         F.col("customer_id").isNotNull(), change_in_presence("contract_count", depositor)
@@ -58,8 +59,10 @@ def contract_rollforward(
 ) -> DataFrame:
     """Bridge each month's opening to its closing contract total by money placed and matured."""
     # One month ahead of the series takes up everything older and gives the first opening total.
-    months, product = MonthEnds(month_end(first, -1), last), ["product"]
-    amount, sign = rates.to_vnd("amount"), F.col("sign")
+    months = MonthEnds(month_end(first, -1), last)
+    product = ["product"]
+    amount = rates.to_vnd("amount")
+    sign = F.col("sign")
     to_date = levels_from_changes(
         contract_products(spark),
         interval_edges(contracts(open_tables(spark, data_dir)), months),
@@ -86,7 +89,9 @@ def funded_spells(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATE
 
     A contract that starts on the day another matures continues the spell.
     """
-    days, customer, sign = Days(), ["customer_id"], F.col("sign")
+    days = Days()
+    customer = ["customer_id"]
+    sign = F.col("sign")
     owned = contracts(open_tables(spark, data_dir)).where(F.col("customer_id").isNotNull())
     events = (
         interval_edges(owned, days)
@@ -117,7 +122,9 @@ def saver_cohort_retention(
     spark: SparkSession, data_dir: str, last: DateLike = HISTORY_END
 ) -> DataFrame:
     """For savers grouped by the month of their first contract, how many save at each month end."""
-    months, customer, cohort = MonthEnds(date.min, last), ["customer_id"], ["cohort"]
+    months = MonthEnds(date.min, last)
+    customer = ["customer_id"]
+    cohort = ["cohort"]
     owned = open_tables(spark, data_dir).savings.where(F.col("customer_id").isNotNull())
     changes = (
         interval_edges(owned, months)

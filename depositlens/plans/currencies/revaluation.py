@@ -44,7 +44,8 @@ def dated_rate_revaluation(
 
     A currency that has no quote by a date takes its fixed rate.
     """
-    tables, dates = open_tables(spark, data_dir), period(opening, closing)
+    tables = open_tables(spark, data_dir)
+    dates = period(opening, closing)
     units = (
         holdings(tables, dates)
         .groupBy("currency")
@@ -73,7 +74,8 @@ def contracts_at_historical_rates(
 
     A contract that no quote precedes takes its currency's fixed rate.
     """
-    tables, placement = open_tables(spark, data_dir), ["currency", "start_date"]
+    tables = open_tables(spark, data_dir)
+    placement = ["currency", "start_date"]
     register = contracts(tables)
 
     # The search runs over currencies and days, of which there are few however many contracts

@@ -94,7 +94,8 @@ def term_deposit_shares(
 ) -> DataFrame:
     """Each organisation's term deposits as a share of its type's and of all term deposits."""
     tables = open_tables(spark, data_dir)
-    active, amount = tables.term.where(is_active(as_of)), rates.to_vnd("amount")
+    active = tables.term.where(is_active(as_of))
+    amount = rates.to_vnd("amount")
     per_customer = active.groupBy("customer_id").agg(sum_money(amount).alias("term_vnd"))
     members = typed_customers(tables).join(per_customer, "customer_id")
     # One type can hold most organisations, so its total is joined back rather than windowed.
@@ -113,7 +114,8 @@ def type_currency_grid(
     spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Active term contracts by enterprise type and listed currency, with zeros in empty cells."""
-    tables, currencies = open_tables(spark, data_dir), list(rates.listed)
+    tables = open_tables(spark, data_dir)
+    currencies = list(rates.listed)
     per_customer = (
         tables.term.where(is_active(as_of) & F.col("currency").isin(currencies))
         .groupBy("customer_id", "currency")

@@ -122,7 +122,8 @@ def same_currency_holdings(
     Repeated records count once, and a record without a balance gives no row.
     """
     tables = open_tables(spark, data_dir)
-    holders, balances = account_holders(tables.customers), balances_at(tables, as_of)
+    holders = account_holders(tables.customers)
+    balances = balances_at(tables, as_of)
     return zero_fill(
         lookup(holders, balances.drop("txn_ts"), ["account_id"], "inner"),
         contracts(tables).where(is_active(as_of)),

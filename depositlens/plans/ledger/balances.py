@@ -169,7 +169,8 @@ def ambiguous_latest_balances(
     `high_balance` is what the report uses, and `sequence_balance` what the greatest transaction
     number would give instead.
     """
-    ledger, moment = up_to(open_tables(spark, data_dir).ledger, as_of), [*PAIR, "txn_ts"]
+    ledger = up_to(open_tables(spark, data_dir).ledger, as_of)
+    moment = [*PAIR, "txn_ts"]
     time, balance = F.col("txn_ts"), F.col("balance")
     # One pass finds the few ambiguous pairs, so the second keeps only their rows.
     highest = F.max(F.struct(time, balance))["balance"]

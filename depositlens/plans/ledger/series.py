@@ -54,7 +54,8 @@ def average_daily_balance(
     """
     earlier, later = sorted(period(opening, closing).values())
     days = Days(earlier + timedelta(days=1), later)
-    balance, length = or_zero("balance"), F.col("slot_count")
+    balance = or_zero("balance")
+    length = F.col("slot_count")
     before_first_row = F.when(F.min("slot") > 0, 0)
     return (
         balance_spans(open_tables(spark, data_dir).ledger, PAIR, days)

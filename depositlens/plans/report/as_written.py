@@ -62,6 +62,7 @@ from depositlens.plans.report.layout import (
     in_print_order,
     in_section,
     is_header,
+    is_type_line,
     shows_whole_section,
     type_lines,
 )
@@ -100,6 +101,11 @@ def times_joined(row_count: Column | str) -> Column:
     return F.greatest(row_count, F.lit(1))
 
 
+def is_second_copy() -> Column:
+    """Whether a line of the legacy form repeats an enterprise type's line."""
+    return is_type_line() & (F.col("place") == 2)
+
+
 def filled_form(
     tables: BankTables,
     totals: DataFrame,
@@ -112,12 +118,11 @@ def filled_form(
     if Section.ORGANISATIONS not in sections:
         return lookup(form, totals, LINE_KEY).withColumns({d: or_zero(d) for d in OTHER_DATE})
 
-    is_type_line = in_section(Section.ORGANISATIONS) & ~is_header()
-    form = form.withColumn("found_by", F.when(is_type_line, form.item).otherwise(form.line_code))
+    form = form.withColumn("found_by", F.when(is_type_line(), form.item).otherwise(form.line_code))
     lines = lookup(form, _totals_by_label(totals, tables.types), ["section_no", "found_by"])
-    copies = F.when(is_type_line, F.lit([1, 2])).otherwise(F.array("place"))
+    copies = F.when(is_type_line(), F.lit([1, 2])).otherwise(F.array("place"))
     lines = lines.withColumns({d: or_zero(d) for d in OTHER_DATE} | {"place": F.explode(copies)})
-    return update_where(lines, is_type_line & (F.col("place") == 2), {"opening": F.lit(0)})
+    return update_where(lines, is_second_copy(), {"opening": F.lit(0)})
 
 
 def with_headers_and_shares(lines: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def report_defect_attribution(
     There is one row per as-written line and date, naming the corrected line that replaces it.
     `as_written_amount` plus all the defect columns is exactly `corrected_amount`.
     """
-    tables, dates = open_tables(spark, data_dir), period(opening, closing)
+    tables = open_tables(spark, data_dir)
+    dates = period(opening, closing)
     staged = materialize(_staged_totals(tables, dates, rates), "staged-totals")
 
     unrepaired = staged.groupBy(*LINE_KEY).pivot("period_name", list(dates)).sum("unrepaired")
@@ -114,26 +115,21 @@ def _corrected_line_code() -> Column:
 
 def _with_corrected_line(lines: DataFrame) -> DataFrame:
     """Point each legacy line at its corrected line; `is_repeat` marks the second of two."""
-    is_type_line = in_section(Section.ORGANISATIONS) & ~is_header()
-    is_second_copy = is_type_line & (F.col("place") == 2)
+    is_second_copy = as_written.is_second_copy()
     is_repeat = is_second_copy | (in_section(Section.CONTRACTS) & (F.col("place") > 2))
-    in_order = Window.orderBy("line_no")
-    numbered = F.count_if(~is_repeat).over(in_order)
-    copies_to_come = F.count_if(is_second_copy).over(
-        in_order.rowsBetween(1, Window.unboundedFollowing)
-    )
+    kept_so_far = F.count_if(~is_repeat).over(Window.orderBy("line_no"))
+    # A second copy lies as far from the end of its block as its first copy does.
+    copies_to_come = F.count_if(is_second_copy).over(Window.orderBy(F.desc("line_no"))) - 1
+    number = F.when(is_second_copy, kept_so_far - copies_to_come).otherwise(kept_so_far)
     first_copy = Window.partitionBy("section_no", "line_code", "item").orderBy("line_no")
     return lines.withColumns(
         {
-            "corrected_line_no": (numbered - F.when(is_second_copy, copies_to_come).otherwise(0))
-            .cast("int"),
-            "line_code": _corrected_line_code(),
+            "corrected_line_no": number.cast("int"),
             "is_repeat": is_repeat,
-            "is_second_copy": is_second_copy,
             "opening_once": F.first("opening").over(first_copy),
             "closing_once": F.col("closing"),
         }
-    )
+    ).withColumn("line_code", _corrected_line_code())
 
 
 def _one_row_per_date(lines: DataFrame, dates: NamedDates) -> DataFrame:
@@ -155,12 +151,15 @@ def _with_defects(lines: DataFrame) -> DataFrame:
     """Add each defect's amount, as the step between a line's amounts before and after it."""
 
     def shown(detail: str, in_header: Column, summed: str | None = None) -> Column:
+        """A detail line's column, and on a header its sum over the lines that meet `in_header`."""
         total = total_of_lines(summed or detail, ["period_name", "section_no"], in_header)
         return F.when(is_header(), total).otherwise(F.col(detail))
 
-    every_line, once_each = F.lit(True), ~F.col("is_repeat")
-    listed_once = shown("listed_once", ~F.col("is_second_copy"))
+    every_line = F.lit(True)
+    once_each = ~F.col("is_repeat")
+    listed_once = shown("listed_once", ~as_written.is_second_copy())
     by_code = shown("unrepaired", once_each)
+    # The printed amount, and then the amount after each repair in turn.
     amounts = [
         F.col("as_written_amount"),
         shown("unrounded", every_line, summed="opening"),
@@ -189,6 +188,7 @@ def _staged_totals(tables: BankTables, dates: NamedDates, rates: Rates) -> DataF
 
 
 def _staged(section_no: Column, line_code: Column, amounts: list[Column]) -> list[Column]:
+    """The columns of a row that adds `amounts`, one for each of `_STAGES`, to a line."""
     stages = dict(zip(_STAGES, map(wide, amounts), strict=True))
     key = {"section_no": section_no, "line_code": line_code, "period_name": F.col("period_name")}
     return named(key | stages)
@@ -221,7 +221,8 @@ def _customer_stages(
     records: DataFrame, balances: DataFrame, active: DataFrame, rates: Rates
 ) -> DataFrame:
     par = as_written.at_par(rates)
-    customer, account = ["customer_id", "product", "period_name"], ["account_id", "period_name"]
+    customer = ["customer_id", "product", "period_name"]
+    account = ["account_id", "period_name"]
     placed = active.groupBy(customer).agg(
         F.count("*").alias("contract_count"),
         F.sum(par.to_vnd("amount")).alias("placed_at_par"),

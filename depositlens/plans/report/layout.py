@@ -29,7 +29,8 @@ ALL_SECTIONS = tuple(Section)
 
 # Amounts reach their line by this key and never by its label. A header has a null `line_code`.
 LINE_KEY = ("section_no", "line_code")
-HOME_LINE, FOREIGN_LINE = "VND", "foreign"
+HOME_LINE = "VND"
+FOREIGN_LINE = "foreign"
 
 REPORT_SCHEMA: Schema = {
     "line_no": "int",
@@ -85,6 +86,11 @@ def is_header() -> Column:
     return F.col("place") == 0
 
 
+def is_type_line() -> Column:
+    """Whether a line of the form is that of an enterprise type."""
+    return in_section(Section.ORGANISATIONS) & ~is_header()
+
+
 def shows_whole_section() -> Column:
     """Whether a line stands for all of its section, and so always shows 100 per cent."""
     return is_header() | in_section(Section.INDIVIDUALS)

@@ -31,7 +31,8 @@ def members(tables: BankTables, sections: Collection[Section] = CUSTOMER_SECTION
     Besides the line's key, a row has the record's `customer_id` and `account_id` and the `product`
     of the contracts that the line reads.
     """
-    records, rules = tables.customers, {}
+    records = tables.customers
+    rules = {}
     if Section.ORGANISATIONS in sections:
         records = with_type_count(records, tables.types)
         rules[Section.ORGANISATIONS] = (F.col("type_count") > 0, F.col("type_code"))

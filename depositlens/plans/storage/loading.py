@@ -96,7 +96,8 @@ def _value_counts(tables: BankTables, name: str, column: str) -> DataFrame:
 
 def table_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every source table in full, and count its rows and those that have no null."""
-    tables, counts = open_tables(spark, data_dir), []
+    tables = open_tables(spark, data_dir)
+    counts = []
     for name in SOURCE_TABLES:
         is_complete = F.least(*(F.col(column).isNotNull() for column in TABLE_SCHEMAS[name]))
         counts.append(

@@ -73,7 +73,8 @@ def contract_validation(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Store and list the contracts that the report would drop, misprice or fail to attribute."""
-    tables, owners = open_tables(spark, data_dir), {"owners": F.count("*")}
+    tables = open_tables(spark, data_dir)
+    owners = {"owners": F.count("*")}
     owned = zero_fill(contracts(tables), tables.customers, ["customer_id"], owners)
     fault = _each_fault(
         {
@@ -91,7 +92,8 @@ def contract_validation(
 
 def customer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customer records that make sections III and IV count money twice or not at all."""
-    tables, customer = open_tables(spark, data_dir), F.col("customer_id")
+    tables = open_tables(spark, data_dir)
+    customer = F.col("customer_id")
     customer_class = F.struct("customer_kind", "type_code")
     # A group holds different values exactly if its least and greatest differ, which needs no
     # distinct count. Only the groups at fault are joined back.

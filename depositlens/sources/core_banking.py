@@ -58,7 +58,8 @@ def core_banking_tables(spark: SparkSession, read: Callable[[str], DataFrame]) -
     """
 
     def open_table(name: str) -> DataFrame:
-        (source, columns), types = SOURCE_NAMES[name], TABLE_SCHEMAS[name]
+        source, columns = SOURCE_NAMES[name]
+        types = TABLE_SCHEMAS[name]
         renamed = (F.col(theirs).cast(types[ours]).alias(ours) for ours, theirs in columns.items())
         return read(source).select(*renamed)
 

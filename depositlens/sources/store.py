@@ -42,7 +42,8 @@ class CommitFolders:
     """The numbered, write-once folders under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.spark = spark
+        self.path = path
 
     def newest_first(self) -> Iterator[Commit]:
         """The finished writes. Older ones are looked at only if the caller reads that far."""
@@ -98,7 +99,8 @@ class _ParquetCommits(CommitFolders):
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
     ):
         super().__init__(spark, path)
-        self.schema, self.partition_by = schema, partition_by
+        self.schema = schema
+        self.partition_by = partition_by
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(folder)
@@ -193,7 +195,8 @@ class DatedTable(_ParquetCommits):
 
     def read(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates, all of which must be stored."""
-        folders, wanted = self.folders(), sorted(set(dates))
+        folders = self.folders()
+        wanted = sorted(set(dates))
         if missing := [str(day) for day in wanted if day not in folders]:
             raise LookupError(f"{self.path} does not hold {', '.join(missing)}")
         return self._scan([folders[day] for day in wanted]).drop("commit_no")

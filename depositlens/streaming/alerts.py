@@ -44,7 +44,8 @@ def balance_alerts(spark: SparkSession, store_dir: str) -> StoredTable:
 def posting_steps(spark: SparkSession, store_dir: str) -> StoredTable:
     """Every posting seen so far, with the one before it and the verdict on the step between."""
     schema = {**_STEP, "previous_ts": "timestamp_ntz", "was_alert": "boolean", "txn_month": "date"}
-    path, keys = f"{store_dir}/posting_steps", [*_POSTING, "txn_month"]
+    path = f"{store_dir}/posting_steps"
+    keys = [*_POSTING, "txn_month"]
     return StoredTable(spark, path, schema, keys=keys, partition_by=["txn_month"])
 
 
@@ -61,7 +62,8 @@ def stream_balance_drop_alerts(
     Returns the alerts that stand once all rows are in.
     """
     store_dir = store_or_scratch(spark, store_dir)
-    steps, alerts = posting_steps(spark, store_dir), balance_alerts(spark, store_dir)
+    steps = posting_steps(spark, store_dir)
+    alerts = balance_alerts(spark, store_dir)
     pin_parameters(alerts, least_drop_vnd=least_drop_vnd, rates=rates)
 
     def raise_and_withdraw(batch: DataFrame, batch_no: int) -> None:

@@ -55,12 +55,16 @@ def consume(
     output_mode: str = "append",
 ) -> None:
     """Hand each batch and its number to `on_batch`. The stream's progress is kept with `output`."""
+    progress = f"{output.path}/_progress"
+    if output.last_commit() and not matching_paths(output.spark, progress):
+        # Batches would be numbered from 0 again, and skipped as if they were replays.
+        raise RuntimeError(f"{progress} is missing, so the stream cannot resume in this store")
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{output.path}/_progress").start()
+    query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
@@ -76,8 +80,8 @@ def stored_matches(table: StoredTable, arrived: DataFrame, keys: Sequence[str])
     def narrow(stored: DataFrame) -> DataFrame:
         for name in table.partition_by:
             values = {value for (value,) in arrived.select(name).distinct().collect()}
-            is_touched = F.col(name).isin(values - {None}) | F.col(name).isNull() & (None in values)
-            stored = stored.where(is_touched)
+            is_touched = F.col(name).isin(values - {None})
+            stored = stored.where(is_touched | F.isnull(name) if None in values else is_touched)
         return lookup(stored, arrived.select(*keys), keys, "left_semi", match_nulls=True)
 
     return table.read(narrow)

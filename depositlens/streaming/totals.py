@@ -65,7 +65,8 @@ def stream_demand_by_currency(
 ) -> DataFrame:
     """Keep section I current from the ledger feed, revising both dates as late rows arrive."""
     store_dir, dates = store_or_scratch(spark, store_dir), period(opening, closing)
-    lines, contributions = demand_lines(spark, store_dir), _contributions(spark, store_dir)
+    lines = demand_lines(spark, store_dir)
+    contributions = _contributions(spark, store_dir)
     pin_parameters(lines, dates=dates, rates=rates)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
@@ -85,7 +86,8 @@ def _revised_contributions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.select(*PAIR, *(F.col(name).alias(f"old_{name}") for name in _PERIODS))
     revisions = {}
     for name in _PERIODS:
-        old, new = F.col(f"old_{name}"), F.greatest(name, f"old_{name}")
+        old = F.col(f"old_{name}")
+        new = F.greatest(name, f"old_{name}")
         revisions |= {name: new, f"{name}_change": or_zero(new.balance) - or_zero(old.balance)}
     return lookup(arrived, before, PAIR, match_nulls=True).withColumns(revisions)
 

@@ -134,6 +134,13 @@ def test_resuming_with_other_parameters_is_refused(spark, worked_book, store_dir
         stream_contracts_by_customer_class(spark, worked_book, store_dir, as_of="2024-01-01")
 
 
+def test_a_table_without_its_progress_is_not_resumed(spark, worked_book, store_dir):
+    copied = stream_latest_balance(spark, worked_book)
+    current_balances(spark, store_dir).replace(copied)
+    with pytest.raises(RuntimeError, match="cannot resume"):
+        stream_latest_balance(spark, worked_book, store_dir)
+
+
 def test_long_feed_compacts_its_table(spark, tmp_path, store_dir, monkeypatch):
     monkeypatch.setattr(feeds, "_MAX_LIVE_COMMITS", 2)
     for day in (3, 1, 4, 2):
