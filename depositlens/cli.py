@@ -120,6 +120,7 @@ def _option(
 
 # How a job's parameter of each type is given on the command line.
 _OPTIONS = {
+    bool: {"action": "store_true"},
     int: _option(int, "N"),
     float: _option(float, "X"),
     DateLike: _option(as_date, "YYYY-MM-DD"),

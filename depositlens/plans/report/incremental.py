@@ -29,7 +29,7 @@ def report_from_snapshots(
 
     A missing snapshot is built first. After that, a report at month ends does not read the ledger
     at all, and one at other dates reads a month per date. A row that arrives late for a stored
-    month is not seen until `rebuild_months` is run for it, so published figures stay as they were.
+    month is not seen until the backfill rebuilds it, so published figures stay as they were.
     """
     tables = open_tables(spark, data_dir)
     snapshots = month_end_snapshots(spark, store_or_scratch(spark, store_dir))

@@ -53,14 +53,20 @@ def month_end_snapshot_backfill(
     store_dir: str | None = None,
     first: DateLike = HISTORY_START,
     last: DateLike = HISTORY_END,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Store the month-end snapshots that are missing, and return control totals for all of them.
 
+    With `rebuild`, the months from `first` to `last` are built again, to take in late rows.
     `carried_count` counts the balances that did not move in their month.
     """
     snapshots = month_end_snapshots(spark, store_or_scratch(spark, store_dir))
     months = MonthEnds(first, last).dates
-    complete_months(snapshots, open_tables(spark, data_dir), months)
+    tables = open_tables(spark, data_dir)
+    if rebuild:
+        rebuild_months(snapshots, tables.ledger, months)
+    else:
+        complete_months(snapshots, tables, months)
     return (
         snapshots.read(months)
         .groupBy("month_end", "currency")

@@ -28,7 +28,7 @@ def _loads(spark: SparkSession, store_dir: str) -> CommitFolders:
 
 
 def loaded_data_dir(spark: SparkSession, store_dir: str) -> str:
-    """The folder of the last complete load, which the other jobs take as their `data_dir`."""
+    """The folder of the last complete load, a `data_dir` for any job on its five tables."""
     load = _loads(spark, store_dir).last_commit()
     if load is None:
         raise LookupError(f"no tables have been loaded into {store_dir}")

@@ -19,6 +19,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder or nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it. The file must not exist yet."""
     file_system, location = _locate(spark, path)

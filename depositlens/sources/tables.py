@@ -7,8 +7,8 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depositlens.sources.folders import matching_paths
-from depositlens.sources.schemas import TABLE_SCHEMAS, check_columns, ddl
+from depositlens.sources.folders import is_file, matching_paths
+from depositlens.sources.schemas import LEDGER_MONTH, TABLE_SCHEMAS, check_columns, ddl
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,8 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, followed by any columns that it is partitioned by."""
-    return spark.read.schema(ddl(TABLE_SCHEMAS[name])).parquet(table_path(data_dir, name))
+    """A table's declared columns, and the month if it is a ledger partitioned by month."""
+    schema = TABLE_SCHEMAS[name]
+    table = spark.read.schema(ddl(schema)).parquet(table_path(data_dir, name))
+    months = [LEDGER_MONTH] if LEDGER_MONTH in table.columns else []
+    return table.select(*schema, *months)
 
 
 def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -95,9 +98,12 @@ def stream_tables(spark: SparkSession, data_dir: str, max_batch_bytes: int) -> B
     """The tables as streams of the files that arrive in them, at least one file per batch."""
 
     def stream_table(name: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl(TABLE_SCHEMAS[name]))
-        # The file source accepts a single file only when a pattern matches it.
-        pattern = table_path(data_dir, f"{{{name}}}")
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+        schema = TABLE_SCHEMAS[name]
+        path = table_path(data_dir, name)
+        if is_file(spark, path):
+            # The file source accepts a single file only when a pattern matches it.
+            path = table_path(data_dir, f"{{{name}}}")
+        reader = spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(path).select(*schema)
 
     return BankTables(spark, stream_table)

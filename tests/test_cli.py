@@ -1,7 +1,9 @@
 """The command line reaches every job and hands its options on."""
 
 import csv
+import re
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +21,11 @@ def test_every_job_has_a_command():
     assert all(parser.parse_args([name, "data"]).job is job for name, job in all_jobs().items())
 
 
+def test_every_job_is_in_the_documented_list():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == list(all_jobs())
+
+
 def test_options_are_parsed_by_type():
     parse = build_parser().parse_args
     assert parse(["ledger_up_to", "data", "--cutoff", "midnight"]).cutoff is Cutoff.MIDNIGHT

@@ -47,6 +47,13 @@ def test_load_names_missing_and_mistyped_columns(spark, worked_book, tmp_path, s
     assert not list(Path(store_dir).iterdir())
 
 
+def test_partitioned_inputs_are_read_with_their_declared_columns(spark, worked_book, tmp_path):
+    term = open_tables(spark, worked_book).term
+    by_branch = term.selectExpr("*", "'north' AS branch").write.partitionBy("branch", "currency")
+    by_branch.parquet(table_path(str(tmp_path), "term_deposits"))
+    assert bag(open_tables(spark, str(tmp_path)).term) == bag(term)
+
+
 def test_validation_splits_the_ledger_and_a_rerun_adds_nothing(spark, odd_book, store_dir):
     for _ in range(2):
         validation.ledger_validation(spark, odd_book, store_dir)
@@ -121,10 +128,11 @@ def test_backfill_completes_missing_months_only(spark, odd_book, store_dir):
 
 
 def test_one_month_is_rebuilt_without_touching_the_others(spark, odd_book, worked_book, store_dir):
-    balances.month_end_snapshot_backfill(spark, odd_book, store_dir, "2024-05-01", "2024-07-01")
+    backfill = balances.month_end_snapshot_backfill
+    backfill(spark, odd_book, store_dir, "2024-05-01", "2024-07-01")
     snapshots = balances.month_end_snapshots(spark, store_dir)
     before, other = snapshots.folders(), open_tables(spark, worked_book)
-    balances.rebuild_months(snapshots, other.ledger, ["2024-06-01"])
+    backfill(spark, worked_book, store_dir, CLOSING, CLOSING, rebuild=True)
     assert [day for day, _ in snapshots.folders().items() - before.items()] == [CLOSING]
     assert bag(snapshots.read([CLOSING]).drop("month_end")) == bag(balances_at(other, CLOSING))
 

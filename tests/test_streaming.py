@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from depositlens import open_tables
 from depositlens.streaming import feeds
 from depositlens.streaming.alerts import balance_alerts, posting_steps, stream_balance_drop_alerts
 from depositlens.streaming.feeds import Pace
@@ -122,6 +123,12 @@ def test_section_one_is_published_after_every_batch(spark, tmp_path, store_dir):
     assert amounts_after("2024-04-01", None) == [(20, 0)]
 
 
+def test_feed_may_be_a_partitioned_folder(spark, odd_book, tmp_path):
+    ledger = open_tables(spark, odd_book).ledger.selectExpr("*", "year(loaded_ts) AS load_year")
+    ledger.write.partitionBy("load_year").parquet(f"{tmp_path}/demand_ledger.parquet")
+    assert_matches_sql(stream_ledger_landing(spark, str(tmp_path)), stream_ledger_landing, odd_book)
+
+
 def test_feed_without_files_gives_zero_lines(spark, tmp_path):
     (tmp_path / "demand_ledger.parquet").mkdir()
     lines = stream_demand_by_currency(spark, str(tmp_path))
