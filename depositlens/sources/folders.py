@@ -5,6 +5,8 @@ They go through Hadoop, so they work on every file system that the session can r
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,7 +27,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file and the folders above it. The file must not exist yet."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file and the folders above it. The file must not exist yet."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depositlens.sources.folders import create_marker, matching_paths
+from depositlens.sources.folders import create_file, matching_paths
 from depositlens.sources.schemas import Schema, conform, ddl, no_rows
 from depositlens.sources.scratch import new_folder
 
@@ -80,7 +80,7 @@ class CommitFolders:
         kind = "full" if is_full else "part"
         folder = f"{self.path}/commit_no={number}/attempt={kind}-{uuid4().hex}"
         yield folder
-        create_marker(self.spark, f"{folder}/{_MARKER}")
+        create_file(self.spark, f"{folder}/{_MARKER}")
 
     def _numbered_folders(self) -> dict[int, str]:
         folders = matching_paths(self.spark, f"{self.path}/commit_no=*")
@@ -206,7 +206,7 @@ class DatedTable(_ParquetCommits):
         with self.committing(is_full=False) as folder:
             self._write(rows, folder)
             for day in set(dates):
-                create_marker(self.spark, f"{folder}/{self.date_column}={day}/{_DATE_MARKER}")
+                create_file(self.spark, f"{folder}/{self.date_column}={day}/{_DATE_MARKER}")
 
 
 def _marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:

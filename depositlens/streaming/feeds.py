@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.operators.joins import lookup
-from depositlens.sources.folders import create_marker, matching_paths
+from depositlens.sources.folders import create_file, matching_paths
 from depositlens.sources.store import StoredTable
 from depositlens.sources.tables import BankTables, stream_tables
 
@@ -42,7 +42,7 @@ def pin_parameters(output: StoredTable, **parameters: object) -> None:
     digest = sha256(repr(sorted(parameters.items())).encode()).hexdigest()
     pinned = matching_paths(output.spark, f"{output.path}/_parameters/*")
     if not pinned:
-        create_marker(output.spark, f"{output.path}/_parameters/{digest}")
+        create_file(output.spark, f"{output.path}/_parameters/{digest}")
     elif not pinned[0].endswith(digest):
         raise ValueError(f"{output.path} was built with other {' or '.join(parameters)}")
 

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from depositlens.sources.folders import create_marker
+from depositlens.sources.folders import create_file
 
 
 @contextmanager
@@ -19,10 +19,10 @@ def stopped_at(commit: str) -> Iterator[None]:
     def mark_or_stop(spark: SparkSession, path: str) -> None:
         if f"/{commit}/" in path and path.endswith("_COMMITTED"):
             raise InterruptedError("stopped by the test")
-        create_marker(spark, path)
+        create_file(spark, path)
 
     with (
-        patch("depositlens.sources.store.create_marker", mark_or_stop),
+        patch("depositlens.sources.store.create_file", mark_or_stop),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
