@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from depositlens.llm.documents import texts_of
 from depositlens.llm.vocabulary import byte_characters, cut_into_chunks, load_definition
 from depositlens.llm.workers import (
     Columns,
@@ -25,7 +26,6 @@ from depositlens.llm.workers import (
     flat_bytes,
     flat_values,
     map_batches,
-    texts_of,
 )
 
 _CHUNKS_PER_SEQUENCE = 256

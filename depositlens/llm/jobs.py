@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from depositlens.llm import warc
 from depositlens.llm.byte_bpe import decode_ids, encode_texts
+from depositlens.llm.decontamination import measure_contamination
+from depositlens.llm.embedding_duplicates import embedding_duplicate_classes
 from depositlens.llm.main_text import extract_main_text
+from depositlens.llm.near_duplicates import near_duplicate_classes
+from depositlens.llm.repeated_passages import remove_repeated_passages
 from depositlens.llm.sharding import assign_shards
 from depositlens.llm.staging import stage
 from depositlens.llm.token_counts import count_prefix_tokens
 from depositlens.llm.vocabulary import tokenizer_file
+from depositlens.llm.word_ranges import total_length
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
 from depositlens.sources.scratch import new_folder
@@ -32,6 +37,45 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies within runs of 13 words from the benchmark.
+
+    `items_sha256` is the digest of the ids of the items found, sorted as text and joined by commas.
+    """
+    docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return measure_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, judged by pairs of consecutive words."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one has, and what was cut."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "text",
+        (F.size("removed") > 0).alias("has_repeats"),
+        total_length("removed").alias("n_removed_chars"),
+        F.col("removed").alias("removed_spans"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class and number of links at a cosine of 0.9, whatever its label."""
+    return embedding_duplicate_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def training_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's place in shards of equal row counts that all have the corpus's mixture.
 

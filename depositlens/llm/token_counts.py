@@ -24,13 +24,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depositlens.llm.documents import texts_of
 from depositlens.llm.vocabulary import (
     SPLIT_PATTERN,
     byte_characters,
     cut_into_chunks,
     load_definition,
 )
-from depositlens.llm.workers import Columns, as_lists, bounds_of, flat_values, map_batches, texts_of
+from depositlens.llm.workers import Columns, as_lists, bounds_of, flat_values, map_batches
 
 _CACHED_PIECES = 200_000
 _CACHED_PAIRS = 400_000

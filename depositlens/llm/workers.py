@@ -12,7 +12,6 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,11 +82,6 @@ def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, with a null text as an empty one."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-
-
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int32)
