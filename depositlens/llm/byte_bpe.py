@@ -7,6 +7,7 @@ UTF-8, because a token may hold just a part of a character.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from depositlens.llm.documents import texts_of
-from depositlens.llm.vocabulary import byte_characters, cut_into_chunks, load_definition
+from depositlens.llm.vocabulary import (
+    CHUNKED_BATCH_BYTES,
+    byte_characters,
+    cut_into_chunks,
+    join_chunks,
+    load_definition,
+)
 from depositlens.llm.workers import (
     Columns,
     as_binary,
@@ -28,7 +35,7 @@ from depositlens.llm.workers import (
     map_batches,
 )
 
-_CHUNKS_PER_SEQUENCE = 256
+_CHUNKS_PER_CALL = 64
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -50,7 +57,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         return {"doc_id": batch["doc_id"]} | {k: as_lists(v, bounds) for k, v in per_token.items()}
 
     schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-    return map_batches(texts_of(docs), encode, schema)
+    return map_batches(texts_of(docs), encode, schema, CHUNKED_BATCH_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str, *, errors: str = "replace") -> DataFrame:
@@ -88,16 +95,11 @@ class _Codec:
         """The ids of all texts in a row, and the bounds between the texts."""
         chunks = cut_into_chunks(texts)
         encodings = (
-            self._tokenizer.encode_batch_fast(
-                [chunks.distinct[start : start + _CHUNKS_PER_SEQUENCE]],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )[0].ids
-            for start in range(0, len(chunks.distinct), _CHUNKS_PER_SEQUENCE)
+            self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+            for run in join_chunks(chunks.distinct, _CHUNKS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(encodings), np.int32)
-        chunk_sizes = np.fromiter(map(len, map(str.encode, chunks.distinct)), np.int32)
-        per_chunk = np.searchsorted(bounds_of(self.sizes[ids]), bounds_of(chunk_sizes))
+        per_chunk = np.searchsorted(bounds_of(self.sizes[ids]), flat_bytes(chunks.distinct)[1])
         ids, bounds = flat_values(as_lists(ids, per_chunk).take(chunks.order))
         return ids, bounds[chunks.bounds]
 
@@ -112,7 +114,8 @@ class _Codec:
 
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> _Codec:
-    """Built once per Python worker."""
+    """Built once per Python worker. Spark gives a task one core, so the library gets no threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Codec(definition)
 
 

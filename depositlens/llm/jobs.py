@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.llm import warc
@@ -15,6 +15,7 @@ from depositlens.llm.repeated_passages import remove_repeated_passages
 from depositlens.llm.sharding import assign_shards
 from depositlens.llm.staging import stage
 from depositlens.llm.token_counts import count_prefix_tokens
+from depositlens.llm.toxicity import REJECTION_SCORE, ToxicityModel, fit_toxicity, score_toxicity
 from depositlens.llm.vocabulary import tokenizer_file
 from depositlens.llm.word_ranges import total_length
 from depositlens.operators.joins import lookup
@@ -71,6 +72,26 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_held_out() -> Column:
+    """The third of all ids whose labels are never learnt from, so that they can judge the model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's documents and those of their labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and the examples behind it."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    predicted = (F.col("score") >= REJECTION_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "evidence"
+    )
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's class and number of links at a cosine of 0.9, whatever its label."""
     return embedding_duplicate_classes(read_corpus_table(spark, data_dir, "embeddings"))

@@ -19,10 +19,10 @@ from depositlens.llm.repeated_paragraphs import repeated_paragraphs
 from depositlens.llm.repeated_runs import repeated_runs
 from depositlens.llm.staging import stage
 from depositlens.llm.word_ranges import merge_ranges
-from depositlens.llm.workers import ship_package
+from depositlens.llm.workers import Columns, map_column
 
 _WORD = re.compile(r"\S+", re.ASCII)
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_CUT_TYPE = "text string, removed array<struct<start: int, end: int>>"
 
 
 def remove_repeated_passages(
@@ -51,8 +51,7 @@ def remove_repeated_passages(
     paragraphs = repeated_paragraphs(docs, min_words, shingle_words, threshold, miss_rate)
     cuts = stage(merge_ranges(paragraphs.unionByName(repeated_runs(docs, min_words))), "cuts")
 
-    ship_package(docs.sparkSession)
-    cut = F.arrow_udf(_cut_texts, "text string, removed array<struct<start: int, end: int>>")
+    cut = map_column(docs.sparkSession, _cut_texts, _CUT_TYPE)
     affected = F.when(F.col("ranges").isNotNull(), F.col("row.text"))
     rows = keyed_rows(docs.drop("removed")).join(cuts, "document", "left")
     rows = rows.withColumn("cut", cut(affected, "ranges"))
@@ -60,15 +59,14 @@ def remove_repeated_passages(
     return rows.withColumn("row", shortened).select("row.*", "cut.removed")
 
 
-def _cut_texts(texts: pa.Array, word_ranges: pa.Array) -> pa.Array:
+def _cut_texts(texts: pa.Array, word_ranges: pa.Array) -> Columns:
     remains, removed = [], []
     for text, ranges in zip(texts.to_pylist(), word_ranges.to_pylist()):
         spans = list(_character_spans(text, ranges)) if ranges else []
         edges = [0, *(edge for span in spans for edge in span), None]
         remains.append(text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
         removed.append(spans)
-    columns = pa.array(remains, pa.string()), pa.array(removed, pa.list_(_SPAN))
-    return pa.StructArray.from_arrays(columns, ["text", "removed"])
+    return {"text": remains, "removed": removed}
 
 
 def _character_spans(text: str, word_ranges: Iterable[dict]) -> Iterator[tuple[int, int]]:

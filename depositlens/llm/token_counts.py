@@ -15,26 +15,34 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.llm.documents import texts_of
 from depositlens.llm.vocabulary import (
-    SPLIT_PATTERN,
+    CHUNKED_BATCH_BYTES,
     byte_characters,
     cut_into_chunks,
     load_definition,
+    split_pieces,
+)
+from depositlens.llm.workers import (
+    Columns,
+    as_lists,
+    bounds_of,
+    flat_bytes,
+    flat_values,
+    map_batches,
 )
-from depositlens.llm.workers import Columns, as_lists, bounds_of, flat_values, map_batches
 
-_CACHED_PIECES = 200_000
-_CACHED_PAIRS = 400_000
+_REMEMBERED_MERGES = 500_000
 
 
 def count_prefix_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -54,7 +62,7 @@ def count_prefix_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         return {"doc_id": batch["doc_id"], "text": batch["text"], "prefix_tokens": counts}
 
     schema = "doc_id long, text string, prefix_tokens array<int>"
-    counted = map_batches(texts_of(docs), count, schema)
+    counted = map_batches(texts_of(docs), count, schema, CHUNKED_BATCH_BYTES)
     return counted.withColumn("n_tokens", tokens_in_prefix(F.size("prefix_tokens")))
 
 
@@ -75,95 +83,134 @@ def truncated_to(budget: Column | int) -> Column:
     return F.left("text", longest_prefix_within(budget))
 
 
-class _PrefixCounter:
-    """The recurrence for one vocabulary. Tokens are numbered as made: 256 bytes, then merges."""
+class _Merges(dict):
+    """For `left << 32 | token`: the first token that BPE makes of `token` and the text before it.
 
-    def __init__(self, definition: str):
-        parsed = json.loads(definition)
+    That text alone ends in `left`. While it was being merged it ended in the right half of `left`,
+    before that in the half's right half, and so on. `token` can take one of these only by a merge
+    that comes before the one that used it up; the entry is 0 if there is none. Tokens are numbered
+    as they are made, the 256 bytes first, and entries are worked out when first asked for.
+    """
+
+    def __init__(self, model: dict):
         numbers = {chr(character): byte for byte, character in byte_characters().items()}
-        self._merged: dict[tuple[int, int], int] = {}
-        self._sizes, self._right_halves = [1] * 256, [-1] * 256
-        for merge in parsed["model"]["merges"]:
+        self._pairs: dict[tuple[int, int], int] = {}
+        self.sizes, self._right_halves = [1] * 256, [-1] * 256
+        for merge in model["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            if left + right in numbers or parsed["model"].get("ignore_merges"):
+            if left + right in numbers or model.get("ignore_merges"):
                 raise ValueError("prefix counts need exactly one way to make each token")
-            self._merged[numbers[left], numbers[right]] = numbers[left + right] = len(self._sizes)
-            self._sizes.append(len(left + right))
+            self._pairs[numbers[left], numbers[right]] = numbers[left + right] = len(self.sizes)
+            self.sizes.append(len(left + right))
             self._right_halves.append(numbers[right])
 
+    def __missing__(self, key: int) -> int:
+        left, token = divmod(key, 1 << 32)
+        earliest, used_up = 0, len(self.sizes)
+        while left >= 0:
+            merged = self._pairs.get((left, token), used_up)
+            if merged < used_up:
+                earliest = merged
+            left, used_up = self._right_halves[left], left
+        if len(self) >= _REMEMBERED_MERGES:
+            self.clear()
+        self[key] = earliest
+        return earliest
+
+
+class _PrefixCounter:
+    """The prefix counts of pieces, of the chunks that they make, and of whole texts."""
+
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        self._merges = _Merges(parsed["model"])
         specials = sorted((token["content"] for token in parsed["added_tokens"]), reverse=True)
         any_special = "|".join(map(re.escape, specials)) or "(?!)"
         self._around_specials = re.compile(f"({any_special})").split
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._joined = lru_cache(_CACHED_PAIRS)(self._join)
-        self._of_piece = lru_cache(_CACHED_PIECES)(self._count_piece)
+        self._is_irregular = re.compile(rf"\s\s|'[rvl]|{any_special}").search
 
     def of_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The counts of each text: those within each chunk, on top of the chunks before it."""
+        """The counts of each text.
+
+        As a rule a prefix splits into the same pieces as the whole text, so the counts of a chunk
+        are those of its pieces, one on top of the other. The few other chunks are redone.
+        """
         chunks = cut_into_chunks(texts)
-        within = np.fromiter(chain.from_iterable(map(self._of_chunk, chunks.distinct)), np.int32)
-        lengths = np.fromiter(map(len, chunks.distinct), np.int32)
-        counts, bounds = flat_values(as_lists(within, bounds_of(lengths)).take(chunks.order))
-        before = bounds_of(counts[bounds[1:] - 1])
-        in_text = before[:-1] - np.repeat(before[chunks.bounds[:-1]], np.diff(chunks.bounds))
-        return as_lists(counts + np.repeat(in_text, np.diff(bounds)), bounds[chunks.bounds])
-
-    def _of_chunk(self, chunk: str) -> list[int]:
+        distinct = chunks.distinct.to_numpy(zero_copy_only=False)
+        split = pa.array(map(split_pieces, distinct), pa.list_(pa.string()))
+        pieces = split.flatten().dictionary_encode()
+        of_pieces = self._of_pieces(pieces.dictionary).take(pieces.indices)
+        of_chunks = _stacked(of_pieces, bounds_of(split.value_lengths().to_numpy()))
+        counts, bounds = (part.copy() for part in flat_values(of_chunks))
+        for n in compress(range(len(split)), map(self._is_irregular, distinct)):
+            counts[bounds[n] : bounds[n + 1]] = self._of_irregular(distinct[n])
+        return _stacked(as_lists(counts, bounds).take(chunks.order), chunks.bounds)
+
+    def _of_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """In sorted order, each piece starts from the table that the one before it left."""
+        order = pc.sort_indices(pieces).to_numpy()
+        encoded = pieces.take(order).cast(pa.binary())
+        counts = np.array(self._by_byte(encoded.to_numpy(zero_copy_only=False)), np.int32)
+        data, bounds = flat_bytes(encoded)
+        ends_character = np.roll(data, -1) & 0xC0 != 0x80
+        by_character = as_lists(counts[ends_character], bounds_of(ends_character)[bounds])
+        return by_character.take(np.argsort(order))
+
+    def _by_byte(self, pieces: Iterable[bytes]) -> list[int]:
+        """The recurrence: a new byte swallows what it can on its left, to make the last token."""
+        merges, sizes = self._merges, self._merges.sizes
+        found, last, counts, previous = [], [0], [0], b""
+        for piece in pieces:
+            end = 0
+            for byte, before in zip(piece, previous):
+                if byte != before:
+                    break
+                end += 1
+            del last[end + 1 :], counts[end + 1 :]
+            for token in piece[end:]:
+                start, end = end, end + 1
+                while start and (larger := merges[last[start] | token]):
+                    token, start = larger, end - sizes[larger]
+                last.append(token << 32)
+                counts.append(counts[start] + 1)
+            found += counts[1:]
+            previous = piece
+        return found
+
+    def _of_irregular(self, chunk: str) -> list[int]:
         """A special token is ordinary text until its last character."""
         *parts, rest = self._around_specials(chunk)
         counts, total = [], 0
         for plain, special in zip(parts[::2], parts[1::2]):
             unfinished = self._of_plain(plain + special[:-1], total)
-            total = (unfinished[len(plain) - 1] if plain else total) + 1
+            total = (self._of_plain(plain, total) or [total])[-1] + 1
             counts += [*unfinished, total]
         return counts + self._of_plain(rest, total)
 
     def _of_plain(self, text: str, total: int) -> list[int]:
-        """A prefix splits into the same pieces as the whole text, with two exceptions."""
+        """The counts on top of `total`, minding the two ways in which a prefix splits otherwise."""
         counts: list[int] = []
         previous, previous_total = "", total
-        for piece in self._pieces(text):
-            own = self._of_piece(piece)
-            counts += [total + count for count in own] if total else own
+        for piece in split_pieces(text):
+            by_byte = self._by_byte([piece.encode()])
+            counts += [total + by_byte[n - 1] for n in accumulate(len(c.encode()) for c in piece)]
             if previous.isspace() and piece[0].isspace():
                 # White space gives its last character to the next piece only once more follows.
-                pieces = self._pieces(previous + piece[0])
-                counts[-len(own)] = previous_total + sum(self._of_piece(p)[-1] for p in pieces)
+                shorter = (self._by_byte([p.encode()]) for p in split_pieces(previous + piece[0]))
+                counts[-len(piece)] = previous_total + sum(found[-1] for found in shorter)
             elif piece in ("'re", "'ve", "'ll"):
                 # Half of a contraction is an apostrophe and a word.
                 counts[-2] = total + 2
-            previous, previous_total, total = piece, total, total + own[-1]
+            previous, previous_total, total = piece, total, total + by_byte[-1]
         return counts
 
-    def _count_piece(self, piece: str) -> tuple[int, ...]:
-        """Each new byte swallows what it can on its left, and what results is the last token."""
-        data, joined, sizes = piece.encode(), self._joined, self._sizes
-        last, counts = [-1], [0]
-        for end, token in enumerate(data, 1):
-            start = end - 1
-            while start and (larger := joined(last[start], token)):
-                token, start = larger, end - sizes[larger]
-            last.append(token)
-            counts.append(counts[start] + 1)
-        if len(data) == len(piece):
-            return tuple(counts[1:])
-        following = data[1:] + b" "
-        return tuple([n for n, byte in zip(counts[1:], following) if byte & 0xC0 != 0x80])
-
-    def _join(self, left: int, token: int) -> int:
-        """The first token that BPE makes of `token` and the text before it, or 0 if none.
-
-        That text alone ends in `left`. While it was being merged it ended in the right half of
-        `left`, before that in the half's right half, and so on. `token` can take one of these
-        only by a merge that comes before the one that used it up.
-        """
-        earliest, used_up = 0, len(self._sizes)
-        while left >= 0:
-            merged = self._merged.get((left, token), used_up)
-            if merged < used_up:
-                earliest = merged
-            left, used_up = self._right_halves[left], left
-        return earliest
+
+def _stacked(parts: pa.ListArray, wholes: np.ndarray) -> pa.ListArray:
+    """Join the counts of the parts between consecutive bounds, each on top of those before it."""
+    counts, bounds = flat_values(parts)
+    before = bounds_of(counts[bounds[1:] - 1])
+    within_whole = before[:-1] - np.repeat(before[wholes[:-1]], np.diff(wholes))
+    return as_lists(counts + np.repeat(within_whole, np.diff(bounds)), bounds[wholes])
 
 
 @lru_cache(maxsize=1)

@@ -9,12 +9,14 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from depositlens.llm.workers import as_binary, flat_bytes
@@ -25,6 +27,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The definition is broadcast.
 MAX_VOCABULARY_BYTES = 64 << 20
 
+# The larger a batch, the more of its chunks are repeats.
+CHUNKED_BATCH_BYTES = 8 << 20
+
+_find_pieces = regex.compile(SPLIT_PATTERN).findall
+_find_beyond_latin = re.compile(r"[^\x00-\u036f\u1e00-\u1eff\u2000-\u205f]").search
+_SPLITTER = pre_tokenizers.ByteLevel(add_prefix_space=False)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in the folder, by default that named by `TOKENIZER_DIR`."""
@@ -76,14 +85,25 @@ def _from_ranks(content: str) -> str:
         if token[:cut] in ranks and token[cut:] in ranks
     ]
     tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.pre_tokenizer = _SPLITTER
     return tokenizer.to_str()
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of `SPLIT_PATTERN`, exactly as the library finds them.
+
+    Which characters are letters depends on the version of Unicode, except in the Latin blocks,
+    which are full. Only for those is the faster `regex` sure to agree.
+    """
+    if _find_beyond_latin(text):
+        return [text[start:end] for _, (start, end) in _SPLITTER.pre_tokenize_str(text)]
+    return _find_pieces(text)
+
+
 class Chunks(NamedTuple):
     """Texts as sequences of chunks: text `i` is `distinct[order[bounds[i]:bounds[i + 1]]]`."""
 
-    distinct: list[str]
+    distinct: pa.Array
     order: pa.Array
     bounds: np.ndarray
 
@@ -95,16 +115,29 @@ def cut_into_chunks(texts: pa.Array) -> Chunks:
     and recur, so a batch needs the costly work only once for each distinct one.
     """
     data, text_bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_white_space_endings()[data[spaces - 2], data[spaces - 1]]
+    is_cut = _is_safe_cut(data)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = as_binary(data, cuts).dictionary_encode()
-    distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+    distinct = chunks.dictionary.cast(pa.string())
     return Chunks(distinct, chunks.indices, np.searchsorted(cuts, text_bounds))
 
 
+def join_chunks(chunks: pa.Array, most: int) -> list[str]:
+    """The chunks in order, up to `most` of them joined wherever that changes no token."""
+    data, bounds = flat_bytes(chunks)
+    stays = ~_is_safe_cut(data)[bounds]
+    stays[::most] = True
+    return as_binary(data, bounds[stays]).cast(pa.string()).to_pylist()
+
+
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[spaces] = ~_white_space_endings()[data[spaces - 2], data[spaces - 1]]
+    return is_safe
+
+
 @cache
 def _white_space_endings() -> np.ndarray:
     """For any two bytes, whether UTF-8 text that ends in them may end in white space."""

@@ -11,7 +11,8 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +75,22 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(work, batches), schema, batch_bytes)
 
 
+def map_column(
+    spark: SparkSession, work: Callable[..., Columns], schema: str
+) -> Callable[..., Column]:
+    """Like `map_batches`, as a function from columns to a struct, for rows that go on whole."""
+    ship_package(spark)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), [str(n) for n in range(len(columns))])
+        results = (work(*part.columns) for part in _halved(batch, BATCH_BYTES))
+        batches = [pa.RecordBatch.from_pydict(result, arrow_schema) for result in results]
+        return pa.Table.from_batches(batches, arrow_schema).to_struct_array().combine_chunks()
+
+    return F.arrow_udf(run, schema)
+
+
 def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > limit:
         yield from _halved(batch.slice(0, batch.num_rows // 2), limit)
