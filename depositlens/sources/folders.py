@@ -6,6 +6,7 @@ They go through Hadoop, so they work on every file system that the session can r
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +17,26 @@ def _locate(spark: SparkSession, path: str):
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in sorted order."""
+    """The paths that match a glob pattern, in sorted order. They leave the JVM as one text."""
     file_system, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    if not found:
+        return []
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found)
+    return sorted(paths.mkString("\0").split("\0"))
+
+
+def file_version(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """A file as `inputFiles` names it, with its size and the time of its last change."""
+    file_system, location = _locate(spark, unquote(uri))
+    status = file_system.getFileStatus(location)
+    return uri, status.getLen(), status.getModificationTime()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark assumes for it, for use outside the JVM."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depositlens.sources.folders import is_file, matching_paths
-from depositlens.sources.schemas import LEDGER_MONTH, TABLE_SCHEMAS, check_columns, ddl
+from depositlens.sources.folders import file_version, is_file, matching_paths
+from depositlens.sources.schemas import LEDGER_MONTH, TABLE_SCHEMAS, Schema, check_columns, ddl
+
+# Stands in a ledger's folder if the library itself partitioned it by `LEDGER_MONTH`.
+BY_MONTH_MARKER = "_PARTITIONED_BY_TXN_MONTH"
+
+FILE: Schema = {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,11 +22,30 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's declared columns, and the month if it is a ledger partitioned by month."""
-    schema = TABLE_SCHEMAS[name]
-    table = spark.read.schema(ddl(schema)).parquet(table_path(data_dir, name))
-    months = [LEDGER_MONTH] if LEDGER_MONTH in table.columns else []
-    return table.select(*schema, *months)
+    """A table's declared columns. One that its files lack raises a `SchemaError`.
+
+    A ledger also keeps its month column if it is marked as partitioned by that. A column that only
+    has the name could mean anything, and filtering on it would lose rows.
+    """
+    schema, path = TABLE_SCHEMAS[name], table_path(data_dir, name)
+    table = spark.read.schema(ddl(schema)).parquet(path)
+    if files := table._jdf.inputFiles():
+        present = _stored_columns(spark, path, file_version(spark, files[0]))
+        check_columns(name, {column: kind for column, kind in schema.items() if column in present})
+    is_by_month = LEDGER_MONTH in table.columns and is_file(spark, f"{path}/{BY_MONTH_MARKER}")
+    return table.select(*schema, *[LEDGER_MONTH] * is_by_month)
+
+
+@lru_cache(maxsize=64)
+def _stored_columns(spark: SparkSession, path: str, version: tuple) -> frozenset[str]:
+    """Reading a schema takes a Spark job, so it is kept until the files' `version` changes."""
+    return frozenset(map(str.lower, spark.read.parquet(path).columns))
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `FILE` columns of each of a table's files, none of which is opened."""
+    listing = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return listing.select(*(f"_metadata.{column}" for column in FILE))
 
 
 def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -31,7 +55,7 @@ def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def verify_table(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail unless the files hold the declared columns; a plain read fills gaps with nulls."""
+    """Fail unless the files hold the declared columns under exactly the declared types."""
     check_columns(name, dict(spark.read.parquet(table_path(data_dir, name)).dtypes))
 
 
@@ -89,9 +113,15 @@ class BankTables:
         return self.table("report_requests")
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> BankTables:
-    """The tables in a data folder."""
-    return BankTables(spark, partial(read_table, spark, data_dir))
+# What a batch job reads: a data folder, or tables from anywhere else.
+Source = str | BankTables
+
+
+def open_tables(spark: SparkSession, source: Source) -> BankTables:
+    """The tables in a data folder. Tables that are open already are returned as they are."""
+    if isinstance(source, BankTables):
+        return source
+    return BankTables(spark, partial(read_table, spark, source))
 
 
 def stream_tables(spark: SparkSession, data_dir: str, max_batch_bytes: int) -> BankTables:
