@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from depositlens.functions.columns import ColumnLike, as_column
 from depositlens.functions.dates import DateLike, as_date, date_literal, month_end
 
+# As many bits as a bigint has room for without its sign.
+_PAGE_DAYS = 63
+
 
 class Calendar(ABC):
     """Report dates in ascending order, from `first` to `last`."""
@@ -86,7 +90,11 @@ class MonthEnds(Calendar):
 
 
 class ListedDates(Calendar):
-    """Any set of dates. A day's slot is found by bisection."""
+    """Any set of dates.
+
+    The days from the first date on are cut into pages. A page has a bit for each listed day, and
+    the number of dates on earlier pages, so a slot takes two lookups in generated code.
+    """
 
     def __init__(self, dates: Iterable[DateLike]):
         self.dates = sorted(set(map(as_date, dates)))
@@ -98,18 +106,23 @@ class ListedDates(Calendar):
         return len(self.dates)
 
     def slot_of(self, moment: ColumnLike) -> Column:
-        day = F.to_date(moment)
-        dates = self._as_array()
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(dates, further) < day, further).otherwise(passed)
-
-        strides = [1 << bit for bit in reversed(range(len(self).bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        # The page after the last is empty, and stands for all later days.
+        pages = [0] * ((self.last - self.first).days // _PAGE_DAYS + 2)
+        for listed in self.dates:
+            page, bit = divmod((listed - self.first).days, _PAGE_DAYS)
+            pages[page] |= 1 << bit
+        earlier = accumulate(map(int.bit_count, pages), initial=0)
+
+        offset = F.greatest(F.datediff(F.to_date(moment), date_literal(self.first)), F.lit(0))
+        page = F.least(F.floor(offset / _PAGE_DAYS), F.lit(len(pages) - 1)).cast("int")
+        days_before = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % _PAGE_DAYS) - 1
+        listed_before = F.get(_array_of(pages, "bigint"), page).bitwiseAND(days_before)
+        return F.get(_array_of(earlier, "int"), page) + F.bit_count(listed_before)
 
     def date_of(self, slot: ColumnLike = "slot") -> Column:
-        return F.get(self._as_array(), as_column(slot))
+        return F.get(_array_of(self.dates, "date"), as_column(slot))
+
 
-    def _as_array(self) -> Column:
-        return F.split(F.lit(",".join(map(str, self.dates))), ",").cast("array<date>")
+def _array_of(values: Iterable[object], kind: str) -> Column:
+    """A constant array. As one text, it costs a single call to the JVM however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")

@@ -98,12 +98,16 @@ def test_month_ends_cross_years_and_leap_days():
     assert ends == [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29), date(2025, 2, 28)]
 
 
+WIDE = ["0001-01-01", *(str(date(2023, 11, 1) + timedelta(n)) for n in range(70)), "9999-12-31"]
+
+
 @pytest.mark.parametrize(
     ("calendar", "dates"),
     [
         (Days("2024-02-28", "2024-03-01"), ["2024-02-28", "2024-02-29", "2024-03-01"]),
         (MonthEnds("2023-11-05", "2024-01-01"), ["2023-11-30", "2023-12-31", "2024-01-31"]),
         (ListedDates(["2024-03-05", "2023-12-31", "2024-03-05"]), ["2023-12-31", "2024-03-05"]),
+        (ListedDates(WIDE), WIDE),
     ],
 )
 def test_a_day_falls_in_the_slot_of_the_next_report_date(spark, calendar, dates):
