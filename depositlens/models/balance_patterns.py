@@ -11,10 +11,10 @@ from depositlens.defaults import CLOSING, OPENING
 from depositlens.functions.calendars import Days
 from depositlens.functions.dates import DateLike, period
 from depositlens.functions.money import REPORT_RATES, Rates, or_zero, wide
-from depositlens.operators.timelines import balance_spans
+from depositlens.operators.timelines import balance_steps, over_slots, with_slot_count
 from depositlens.plans.book import PAIR
 from depositlens.sources.scratch import materialize
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 # No account is taken to be smaller than this many VND, so that small change never scores high.
 _LEAST_SIZE_VND = 1e6
@@ -28,7 +28,7 @@ _PARKED_SCORE = 3
 
 def unusual_balance_scores(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     days_before: int = 180,
@@ -41,7 +41,8 @@ def unusual_balance_scores(
     spread comes from their quartiles, so a few parked days disturb neither. An account that seldom
     moves borrows the spread of the whole book. `score` is the departure in such spreads, negative
     for a dip. `is_parked` marks a high score of whose excess at least half is gone again within
-    `days_after` days. An account with no earlier day has no pattern, and gives no row.
+    `days_after` days. Before its first row an account holds 0, so every balance gets a score and
+    money parked in a new account stands out. `history_days` counts the days since that row.
     """
     dates = sorted(set(period(opening, closing).values()))
     low, usual, high = (F.col("quartiles")[index] for index in range(3))
@@ -82,7 +83,7 @@ def _profiles(ledger: DataFrame, dates: list[date], days_before: int, days_after
     """Each pair's daily balances before, on and after each of the sorted report dates."""
     days = Days(dates[0] - timedelta(days_before), dates[-1] + timedelta(days_after))
     today = F.col("report_slot")
-    balance = or_zero("balance")
+    balance, is_open = or_zero("balance"), F.col("is_open")
 
     def days_within(first: int, last: int) -> Column:
         """How many of a span's days lie `first` to `last` days after the report date."""
@@ -91,16 +92,29 @@ def _profiles(ledger: DataFrame, dates: list[date], days_before: int, days_after
 
     history = days_within(-days_before, -1)
     return (
-        balance_spans(ledger, PAIR, days)
+        with_slot_count(_from_nothing(balance_steps(ledger, PAIR, days)), PAIR, days)
         .withColumn("report_slot", F.explode(F.lit([(day - days.first).days for day in dates])))
         .where(days_within(-days_before, days_after) > 0)
         .groupBy(*PAIR, days.date_of(today).alias("report_date"))
         .agg(
-            F.sum(history).cast("int").alias("history_days"),
+            F.sum(history * is_open.cast("int")).cast("int").alias("history_days"),
             (F.count_if(history > 0) - 1).alias("moves"),
             F.percentile(balance.cast("double"), [0.25, 0.5, 0.75], history).alias("quartiles"),
-            F.max(F.when(days_within(0, 0) > 0, balance)).alias("balance"),
+            F.max(F.when(is_open & (days_within(0, 0) > 0), balance)).alias("balance"),
             F.min(F.when(days_within(1, days_after) > 0, balance)).alias("lowest_after"),
         )
-        .where(F.col("history_days") > 0)
+        .where(F.col("balance").isNotNull())
+    )
+
+
+def _from_nothing(steps: DataFrame) -> DataFrame:
+    """Put before each pair's steps one with no balance, in which it is not yet `is_open`."""
+    is_first = F.row_number().over(over_slots(PAIR)) == 1
+    stages = F.when(is_first, F.lit([False, True])).otherwise(F.lit([True]))
+    is_open = F.col("is_open")
+    return (
+        steps.withColumn("stages", stages)
+        .withColumn("is_open", F.explode("stages"))
+        .withColumn("slot", F.when(is_open, F.col("slot")).otherwise(-1))
+        .withColumn("balance", F.when(is_open, F.col("balance")))
     )

@@ -12,12 +12,12 @@ from depositlens.functions.dates import DateLike
 from depositlens.functions.money import REPORT_RATES, Rates
 from depositlens.plans.book import PRODUCTS, positions
 from depositlens.sources.scratch import materialize
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def depositor_clusters(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     as_of: DateLike = CLOSING,
     count: int = 5,
     rates: Rates = REPORT_RATES,

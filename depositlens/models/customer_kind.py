@@ -10,14 +10,14 @@ from depositlens.functions.money import REPORT_RATES, Rates, is_home, or_zero
 from depositlens.models.classifier import shrunk_log_odds, with_probability
 from depositlens.operators.joins import lookup
 from depositlens.plans.book import INDIVIDUAL, ORGANISATION
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 _SATURDAY = 5
 _OFFICE_HOURS = (8, 16)
 
 
 def customer_kind_model(
-    spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Estimate for each customer with ledger rows the probability that it is an organisation.
 

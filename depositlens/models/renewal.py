@@ -11,7 +11,7 @@ from depositlens.functions.money import REPORT_RATES, Rates, is_home, or_zero
 from depositlens.models.classifier import shrunk_log_odds, with_probability
 from depositlens.operators.joins import lookup
 from depositlens.plans.contracts.renewals import renewable, start_and_maturity_events
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 # Sizes are measured against this, which also stands in for a missing amount.
 _TYPICAL_VND = 3e7
@@ -19,7 +19,7 @@ _TYPICAL_VND = 3e7
 
 def renewal_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     as_of: DateLike = CLOSING,
     months_ahead: int = 6,
     rates: Rates = REPORT_RATES,

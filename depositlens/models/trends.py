@@ -10,14 +10,14 @@ from depositlens.functions.calendars import MonthEnds
 from depositlens.functions.dates import DateLike, month_end
 from depositlens.operators.timelines import balance_series
 from depositlens.plans.book import PAIR
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 _LEAST_TREND_POINTS = 3
 
 
 def balance_trend_forecast(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     as_of: DateLike = CLOSING,
     months_back: int = 12,
     months_ahead: int = 6,

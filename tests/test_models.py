@@ -7,13 +7,15 @@ import numpy as np
 import pytest
 
 from depositlens import open_tables
-from depositlens.defaults import CLOSING
+from depositlens.defaults import CLOSING, OPENING
 from depositlens.models.balance_patterns import unusual_balance_scores
 from depositlens.models.clusters import depositor_clusters
 from depositlens.models.customer_kind import customer_kind_model
 from depositlens.models.renewal import renewal_model
 from depositlens.models.trends import balance_trend_forecast
+from depositlens.plans.book import PAIR
 from depositlens.plans.customers.depositors import customer_positions
+from depositlens.plans.ledger.balances import latest_per_account_currency
 from tests.support.books import WORKED_EXAMPLE, ledger_rows, write_book
 from tests.support.comparing import bag, rows_of, run_sql
 
@@ -184,3 +186,23 @@ def test_every_score_is_a_finite_number(spark, small_book):
     scores = unusual_balance_scores(spark, small_book).toArrow().to_pandas()
     assert np.isfinite(scores.score).all() and scores.is_parked.notna().all()
     assert not scores.duplicated(["report_date", "account_id", "currency"]).any()
+
+
+def test_every_balance_is_scored(spark, odd_book):
+    scores = unusual_balance_scores(spark, odd_book)
+    for day in (OPENING, CLOSING):
+        balances = latest_per_account_currency(spark, odd_book, day).select(*PAIR)
+        assert bag(scores.where(scores.report_date == day).select(*PAIR)) == bag(balances)
+
+
+def test_money_parked_in_a_new_account_is_flagged(spark, tmp_path):
+    opened = {"same day": "2024-06-30", "two days": "2024-06-28", "stays": "2024-06-30"}
+    ledger = [(account, "VND", day, 50 * 10**9) for account, day in opened.items()]
+    ledger += [(account, "VND", "2024-07-01", 0) for account in ("same day", "two days", "later")]
+    data_dir = write_book(tmp_path, {"demand_ledger": ledger_rows(*ledger)})
+    scores = unusual_balance_scores(spark, data_dir)
+    assert sorted(rows_of(scores.select("account_id", "history_days", "is_parked"))) == [
+        ("same day", 0, True),
+        ("stays", 0, False),
+        ("two days", 2, True),
+    ]
