@@ -21,14 +21,18 @@ from depositlens.sources.scratch import materialize
 MAX_SLICES = 50_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
+_CERTAIN_DRAWS = 500
+# The part of `monotonically_increasing_id` that numbers the rows of a partition.
+_ROW_BITS = (1 << 33) - 1
 
 
 class SlicedWindow:
     """A window partitioned by `keys` (which may be none) and ordered by `order`, nulls first.
 
-    Creating it counts and samples `like`, a frame that is distributed like the rows to come, to
-    place the cuts. The sample affects only the balance of the work and never a result. Rows that
-    tie in `order` stay in one slice, so the order should tell rows apart.
+    Creating it samples `like`, a frame that is distributed like the rows to come, to place the
+    cuts. The sample affects only the balance of the work and never a result. Rows that tie in
+    `order` stay in one slice, so the order should tell rows apart. The rows are then read and
+    shuffled once, and the values to hand across come from that same shuffle.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -39,7 +43,9 @@ class SlicedWindow:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with their `_slice`. Functions applied to these in turn share one shuffle."""
-        return rows if "_slice" in rows.columns else self._with_slice(self._with_cuts(rows, "left"))
+        if "_slice" in rows.columns:
+            return rows
+        return self._with_slice(self._with_cuts(rows)).repartition(*self.keys, "_slice")
 
     def running_sum(
         self, rows: DataFrame, value: ColumnLike, name: str, *, descending: bool = False
@@ -81,10 +87,9 @@ class SlicedWindow:
 
     def _choose_cuts(self, like: DataFrame) -> DataFrame:
         """One row per key that fills more than a slice, with its sorted array of `_cuts`."""
-        sample_size = (self._max_cuts + 1) * _SAMPLES_PER_SLICE
         positions = like.select(*self.keys, F.struct(*self.order).alias("position"))
-        sample = positions.sample(min(1.0, sample_size / max(like.count(), 1)), seed=0)
-        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("position"))
+        sample = _weighted_sample(positions, (self._max_cuts + 1) * _SAMPLES_PER_SLICE)
+        rank = F.sum("weight").over(Window.partitionBy(*self.keys).orderBy("position"))
         return (
             sample.withColumn("slice_no", F.floor(rank / _SAMPLES_PER_SLICE))
             .where(F.col("slice_no").between(1, self._max_cuts))
@@ -94,16 +99,21 @@ class SlicedWindow:
             .agg(F.sort_array(F.collect_set("start")).alias("_cuts"))
         )
 
-    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add the `_cuts` of each row's key. An inner join keeps only the keys that are cut."""
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        """Add the `_cuts` of each row's key."""
         if not self.keys:
             return rows.withColumn("_cuts", self._cuts.scalar())
-        return lookup(rows, F.broadcast(self._cuts), self.keys, how, match_nulls=True)
+        return lookup(rows, F.broadcast(self._cuts), self.keys, match_nulls=True)
+
+    def _of_cut_keys(self, rows: DataFrame) -> DataFrame:
+        """An inner join, because the optimizer would move a semi-join below the shared shuffle."""
+        if not self.keys:
+            return rows
+        cut_keys = F.broadcast(self._cuts.select(*self.keys))
+        return lookup(rows, cut_keys, self.keys, "inner", match_nulls=True)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Trade `_cuts` for `_slice`, the number of cuts at or before the row."""
-        if "_slice" in rows.columns:
-            return rows.drop("_cuts")
         position = F.struct(*self.order).cast(self._cuts.schema["_cuts"].dataType.elementType)
         rows = rows.withColumns({"_slice": F.lit(0), "_position": position})
         # A bisection, unrolled so that it stays within generated code.
@@ -129,11 +139,33 @@ class SlicedWindow:
         """
         direction = F.desc if descending else F.asc
         slice_keys = [*self.keys, "_slice"]
-        cut_rows = self._with_slice(self._with_cuts(rows, "inner"))
-        summaries = cut_rows.groupBy(*slice_keys).agg(summary.alias("summary"))
-        slices = Window.partitionBy(*self.keys).orderBy(direction("_slice"))
+        sliced = self.sliced(rows)
+        # Slices are ordered by their first rows. As that takes every column, this branch needs the
+        # very same shuffle as the window, and Spark runs it once for both.
+        others = [name for name in sliced.columns if name not in (*slice_keys, *self.order)]
+        first_row = F.min(F.struct(*self.order, *others)).alias("first_row")
+        per_slice = self._of_cut_keys(sliced).groupBy(*slice_keys)
+        summaries = per_slice.agg(summary.alias("summary"), first_row)
+        slices = Window.partitionBy(*self.keys).orderBy(direction("first_row"))
         carried = summaries.select(*slice_keys, carry(F.col("summary"), slices).alias("_carry"))
         return (
-            lookup(self.sliced(rows), F.broadcast(carried), slice_keys, match_nulls=True),
+            lookup(sliced, F.broadcast(carried), slice_keys, match_nulls=True),
             Window.partitionBy(*slice_keys).orderBy(*map(direction, self.order)),
         )
+
+
+def _weighted_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most about `size` rows whose `weight`s add up to about `size`, from a single pass.
+
+    A fixed rate would need the number of rows first. Instead, a partition's later rows are drawn
+    ever more rarely and weigh that much more. The draws, whose weights tell the number of rows, are
+    then thinned.
+    """
+    weight = F.col("weight")
+    row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    weighted = rows.withColumn("weight", F.greatest(row_no / _CERTAIN_DRAWS, F.lit(1.0)))
+    draws = materialize(weighted.where(F.rand(seed=0) * weight < 1), "window-sample")
+    (row_count,) = draws.select(F.sum(weight)).first()
+    scaled = draws.withColumn("weight", weight * size / (row_count or 1))
+    thinned = scaled.where(F.rand(seed=1 << 40) < weight)
+    return thinned.withColumn("weight", F.greatest(weight, F.lit(1.0)))

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.functions.calendars import Days
-from depositlens.functions.money import or_zero, wide
+from depositlens.functions.money import add_totals, or_zero, sum_where, wide
 from depositlens.operators.joins import join_many, lookup
 from depositlens.operators.rows import append
-from depositlens.operators.timelines import balance_steps, change_in, over_slots, so_far
+from depositlens.operators.timelines import balance_steps, change_in, so_far
 from depositlens.plans.book import PAIR, account_holders
-from depositlens.sources.tables import BankTables, open_tables
+from depositlens.sources.tables import BankTables, Source, open_tables
 
 _OWNER = ("customer_id", "currency")
+_TOTALS = ("account_count", "prior_balance")
 
 
-def balance_at_contract_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_at_contract_start(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each term contract, its owner's demand balance just before the day it was placed.
 
     The balance is summed over the owner's accounts in the contract's currency. If it `covered` the
@@ -26,17 +27,25 @@ def balance_at_contract_start(spark: SparkSession, data_dir: str) -> DataFrame:
     days = Days()
     eve = F.when(F.col("start_date").isNotNull(), days.slot_of("start_date") - 1)
     placed = tables.term.withColumn("slot", eve)
-    eves = placed.select(*_OWNER, "slot").dropna()
+    eves = placed.select(*_OWNER, "slot").dropna().distinct()
 
-    # Contracts and balance changes share one timeline per owner, with a row per day, so an owner's
-    # contracts are never paired with its accounts or their transactions.
-    totals = ("account_count", "prior_balance")
+    # Contracts and balances share one timeline per owner, with a row per day.
+    changes, levels = _accounts_by_owner(tables, eves, days)
+    is_level = F.col("is_level")
     timeline = (
-        append(eves.withColumn("is_eve", F.lit(True)), _changes_by_owner(tables, eves, days))
+        append(
+            eves.withColumn("is_eve", F.lit(True)),
+            changes.withColumn("is_level", F.lit(False)),
+            levels.withColumn("is_level", F.lit(True)),
+        )
         .groupBy(*_OWNER, "slot")
-        .agg(F.max("is_eve").alias("is_eve"), *(F.sum(name).alias(name) for name in totals))
-        .withColumns({name: F.sum(name).over(so_far(_OWNER)) for name in totals})
-        .where("is_eve")
+        .agg(
+            F.max("is_eve").alias("is_eve"),
+            *(sum_where(name, is_level).alias(name) for name in _TOTALS),
+            *(sum_where(name, ~is_level).alias(f"{name}_change") for name in _TOTALS),
+        )
+        .withColumns({n: add_totals(n, F.sum(f"{n}_change").over(so_far(_OWNER))) for n in _TOTALS})
+        .where(F.col("is_eve") & (F.col("account_count") > 0))
     )
     return lookup(placed, timeline, [*_OWNER, "slot"]).select(
         "contract_id",
@@ -46,19 +55,53 @@ def balance_at_contract_start(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _changes_by_owner(tables: BankTables, eves: DataFrame, days: Days) -> DataFrame:
-    """By how much each day moved an owner's `account_count` and `prior_balance`."""
-    changes = balance_steps(tables.ledger, PAIR, days).select(
-        *PAIR,
-        "slot",
-        (F.row_number().over(over_slots(PAIR)) == 1).cast("int").alias("account_count"),
-        change_in("balance", PAIR).alias("prior_balance"),
+def _accounts_by_owner(
+    tables: BankTables, eves: DataFrame, days: Days
+) -> tuple[DataFrame, DataFrame]:
+    """What each account adds to an owner's totals, in whichever of two forms takes fewer rows.
+
+    A quiet account gives its changes, one per day that it moved, however many contracts the owner
+    has. A busy one gives its level on each of the owner's eves, so many holders of one account do
+    not each get its whole history.
+    """
+    asked = eves.groupBy(*_OWNER).agg(F.count("*").alias("eve_count"))
+    wanted = lookup(account_holders(tables.customers), asked, ["customer_id"], "inner")
+    histories = _histories(lookup(tables.ledger, wanted.select(*PAIR), PAIR, "left_semi"), days)
+    held = lookup(wanted, histories, PAIR, "inner")
+    is_quiet = F.size("history") <= F.col("eve_count")
+
+    steps = held.where(is_quiet).select(*_OWNER, F.posexplode("history").alias("number", "step"))
+    changes = steps.select(
+        *_OWNER,
+        "step.slot",
+        (F.col("number") == 0).cast("int").alias("account_count"),
+        F.col("step.change").alias("prior_balance"),
     )
-    asked = eves.groupBy(*_OWNER).agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
-    accounts = lookup(account_holders(tables.customers), asked, ["customer_id"], "inner")
-    # What precedes an owner's first contract folds into one day; what follows the last is moot.
-    return (
-        join_many(changes, accounts, PAIR)
-        .where(F.col("slot") <= F.col("last"))
-        .withColumn("slot", F.greatest("slot", "first"))
+
+    probes = join_many(eves, held.where(~is_quiet).select("customer_id", *PAIR), _OWNER)
+    found = lookup(probes, histories, PAIR, "inner").withColumn("step", _step_in_force())
+    levels = found.select(
+        *_OWNER,
+        "slot",
+        F.col("step").isNotNull().cast("int").alias("account_count"),
+        F.col("step.balance").alias("prior_balance"),
     )
+    return changes, levels
+
+
+def _histories(ledger: DataFrame, days: Days) -> DataFrame:
+    """Each pair's `history` in order. It has a step per day at most, however busy the account."""
+    steps = balance_steps(ledger, PAIR, days).withColumn("change", change_in("balance", PAIR))
+    history = F.sort_array(F.collect_list(F.struct("slot", "balance", "change")))
+    return steps.groupBy(*PAIR).agg(history.alias("history"))
+
+
+def _step_in_force() -> Column:
+    """The last step of `history` at or before `slot`, by bisection; null if there is none."""
+
+    def advance(last: Column, bit: Column) -> Column:
+        further = last + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get("history", further)["slot"] <= F.col("slot"), further).otherwise(last)
+
+    bits = F.sequence(F.ceil(F.log2(F.size("history"))).cast("int"), F.lit(0))
+    return F.get("history", F.aggregate(bits, F.lit(-1), advance))

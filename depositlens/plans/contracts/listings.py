@@ -19,30 +19,32 @@ from depositlens.functions.money import REPORT_RATES, Rates, add_totals, sum_mon
 from depositlens.operators.joins import zero_fill
 from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import CONTRACT_PRODUCTS, contract_products, contracts, home_and_foreign
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 # The upper limits, included, of the remaining-term buckets 1 to 5, in days.
 LADDER_LIMITS = (7, 30, 90, 180, 365)
 
 
-def contract_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_register(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All savings and term contracts in one list, unchanged, each marked with its product."""
     return contracts(open_tables(spark, data_dir))
 
 
-def contracts_active_at(spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING) -> DataFrame:
+def contracts_active_at(
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING
+) -> DataFrame:
     """The savings and term contracts that count at a date, unchanged."""
     return contracts(open_tables(spark, data_dir)).where(is_active(as_of))
 
 
 def listed_foreign_contracts(
-    spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """The contracts in listed foreign currencies, which a change of the rates would revalue."""
     return contracts(open_tables(spark, data_dir)).where(F.col("currency").isin(*rates.foreign))
 
 
-def contract_terms(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATES) -> DataFrame:
+def contract_terms(spark: SparkSession, data_dir: Source, rates: Rates = REPORT_RATES) -> DataFrame:
     """Every contract's agreed term in days and its value in VND."""
     return contracts(open_tables(spark, data_dir)).select(
         "product",
@@ -52,7 +54,7 @@ def contract_terms(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RAT
     )
 
 
-def contract_status(spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING) -> DataFrame:
+def contract_status(spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING) -> DataFrame:
     """Whether each contract counts at a date, and if not, why."""
     status = (
         F.when(is_ever_active().isNull(), "undated")
@@ -67,7 +69,7 @@ def contract_status(spark: SparkSession, data_dir: str, as_of: DateLike = CLOSIN
 
 def active_contracts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -89,7 +91,7 @@ def active_contracts(
 
 
 def contract_totals_by_customer(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """The active contracts of each owner in VND. Contracts without an owner form one group."""
     return (
@@ -103,7 +105,7 @@ def contract_totals_by_customer(
 
 
 def contract_totals_by_currency(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Section II by single currency: savings, term and both together, in VND."""
     amount = rates.to_vnd("amount")
@@ -113,7 +115,7 @@ def contract_totals_by_currency(
 
 
 def maturity_ladder(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """When the active savings and term money falls due, by the buckets of `LADDER_LIMITS`."""
     remaining = F.datediff("maturity_date", date_literal(as_of))
@@ -135,7 +137,7 @@ def maturity_ladder(
 
 def monetary_unit_sample(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     as_of: DateLike = CLOSING,
     interval_vnd: int = 1_000_000_000,
     rates: Rates = REPORT_RATES,

@@ -10,7 +10,7 @@ from depositlens.operators.graphs import chain_roots
 from depositlens.operators.rows import one_row_each
 from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import contracts
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def renewable(contracts: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def start_and_maturity_events(contracts: DataFrame) -> DataFrame:
     return contracts.select("*", ends)
 
 
-def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewal_chains(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Trace every contract back through its renewals, to show how long money really stays.
 
     Within a product, customer and currency, the contracts that mature on a day are paired in order

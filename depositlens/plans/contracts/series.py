@@ -22,12 +22,12 @@ from depositlens.operators.timelines import (
     so_far,
 )
 from depositlens.plans.book import contract_products, contracts, home_and_foreign
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def daily_contract_totals(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     first: DateLike = HISTORY_START,
     last: DateLike = HISTORY_END,
     rates: Rates = REPORT_RATES,
@@ -52,7 +52,7 @@ def daily_contract_totals(
 
 def contract_rollforward(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     first: DateLike = HISTORY_START,
     last: DateLike = HISTORY_END,
     rates: Rates = REPORT_RATES,
@@ -84,7 +84,7 @@ def contract_rollforward(
     )
 
 
-def funded_spells(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATES) -> DataFrame:
+def funded_spells(spark: SparkSession, data_dir: Source, rates: Rates = REPORT_RATES) -> DataFrame:
     """Each customer's unbroken periods of having a contract, with the peak amount in each.
 
     A contract that starts on the day another matures continues the spell.
@@ -119,7 +119,7 @@ def funded_spells(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATE
 
 
 def saver_cohort_retention(
-    spark: SparkSession, data_dir: str, last: DateLike = HISTORY_END
+    spark: SparkSession, data_dir: Source, last: DateLike = HISTORY_END
 ) -> DataFrame:
     """For savers grouped by the month of their first contract, how many save at each month end."""
     months = MonthEnds(date.min, last)

@@ -1,6 +1,7 @@
 """The plans have the shape that large and skewed data needs."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from depositlens.catalog import all_jobs
 from depositlens.operators.joins import join_many, zero_fill
 from depositlens.operators.windows import MAX_SLICES, SlicedWindow
 from depositlens.plans.ledger.transactions import transactions_by_recency
-from tests.support.books import ledger_rows, write_book
-from tests.support.comparing import bag
+from tests.support.books import ledger_rows, numbered, write_book
+from tests.support.comparing import assert_matches_sql, bag
+from tests.support.metrics import work_of
 
 JOBS = all_jobs()
 
@@ -119,3 +121,29 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, configure, tmp_pat
     numbered = transactions_by_recency(spark, write_book(tmp_path, {"demand_ledger": copies}))
     assert largest_share(numbered, "recency") < 0.2
     assert sorted(numbered.toArrow()["recency"].to_pylist()) == list(range(1, 10_001))
+
+
+@pytest.mark.parametrize(
+    ("name", "listing"),
+    [("transactions_by_recency", "ledger_in_vnd"), ("monetary_unit_sample", "contract_register")],
+)
+def test_sliced_windows_read_their_input_twice_and_a_sample(spark, large_book, name, listing):
+    rows = JOBS[listing](spark, large_book).count()
+    assert work_of(spark, lambda: JOBS[name](spark, large_book)).read < 2 * rows + 10_000
+
+
+@pytest.mark.parametrize("hot", ["account", "owner"])
+def test_contracts_are_never_paired_with_the_days_of_accounts(spark, tmp_path, configure, hot):
+    configure(NO_BROADCAST)
+    days = [date(2023, 1, 1) + timedelta(n) for n in range(730)]
+    holders = [(n, "hot") if hot == "account" else ("hot", n) for n in range(2000)]
+    moves = [(holders[n][1], "VND", day, n) for n, day in enumerate(days)]
+    placed = [(holders[n % 2000][0], "VND", 300, days[n * 7 % 730], None) for n in range(4000)]
+    book = {
+        "customers": [(*holder, None, None, None) for holder in holders],
+        "demand_ledger": ledger_rows(*moves),
+        "term_deposits": numbered(*placed),
+    }
+    job, data_dir = JOBS["balance_at_contract_start"], write_book(tmp_path, book)
+    assert work_of(spark, lambda: job(spark, data_dir)).shuffled < 10 * sum(map(len, book.values()))
+    assert_matches_sql(job(spark, data_dir), job, data_dir)
