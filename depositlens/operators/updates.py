@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.operators.joins import zero_fill
+from depositlens.operators.matching import with_matching_names
 
 
 def update_where(rows: DataFrame, where: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -31,3 +32,21 @@ def update_from(
     filled = zero_fill(rows, facts, keys, {f"_new_{name}": a for name, a in aggregates.items()})
     assignments = {name: F.col(f"_new_{name}") for name in aggregates}
     return update_where(filled, where, assignments).select(*rows.columns)
+
+
+def update_from_match(
+    rows: DataFrame,
+    facts: DataFrame,
+    text: str,
+    name: str,
+    aggregates: Mapping[str, Column],
+    where: Column,
+) -> DataFrame:
+    """Like `update_from`, with the facts whose `name` occurs in the row's `text`.
+
+    Of several names that occur the longest counts, and of those the first in order.
+    """
+    matched = with_matching_names(rows, text, facts.select(name))
+    keyed = matched.withColumn("_name", F.get("matching_names", 0))
+    facts = facts.withColumn("_name", F.col(name))
+    return update_from(keyed, facts, ["_name"], aggregates, where).select(*rows.columns)

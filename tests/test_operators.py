@@ -13,7 +13,7 @@ from depositlens.operators.joins import join_many, left_join_many, lookup, zero_
 from depositlens.operators.matching import with_matching_names
 from depositlens.operators.rows import inline_rows
 from depositlens.operators.snapshots import latest
-from depositlens.operators.updates import update_from, update_where
+from depositlens.operators.updates import update_from, update_from_match, update_where
 from depositlens.operators.windows import SlicedWindow
 from tests.support.comparing import bag, rows_of
 
@@ -139,3 +139,11 @@ def test_chains_of_any_length_are_traced_to_their_roots(spark):
 def test_links_that_form_a_cycle_are_refused(spark):
     with pytest.raises(ValueError, match="cycle"):
         chain_roots(inline_rows(spark, ["node", "parent"], [(1, 2), (2, 3), (3, 1)]))
+
+
+def test_update_from_the_longest_name_in_a_label(spark):
+    labels = [("State Ltd", 1), ("Ltd", 1), ("Other", 1), (None, 1), ("Ltd", -1)]
+    facts = inline_rows(spark, ["name", "x"], [("Ltd", 2), ("Ltd", 3), ("St_te Ltd", 7), (None, 9)])
+    rows, total = inline_rows(spark, ["label", "total"], labels), {"total": F.sum("x")}
+    updated = update_from_match(rows, facts, "label", "name", total, F.col("total") > 0)
+    assert bag(updated) == bag([("State Ltd", 7), ("Ltd", 5), ("Other", 0), (None, 0), ("Ltd", -1)])
