@@ -24,6 +24,11 @@ def append(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def distinct_values(rows: DataFrame, column: str) -> set:
+    """Collect the values of a column that names months, partitions or files rather than data."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
+
+
 def one_row_each(*variants: Mapping[str, Column]) -> Column:
     """A generator for `select` that turns each row into one row per variant of some columns."""
     return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))

@@ -1,18 +1,23 @@
 """Running the report for a queue of requests.
 
-All open requests share one pass over the tables: the lines are computed once for each date that
-any of them names, and every request then picks up its two dates.
+Thousands of open requests share one pass over the tables: the lines are computed once for each
+date that any of them names, and every request then picks up its two dates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depositlens.functions.calendars import ListedDates
 from depositlens.functions.dates import parse_date
-from depositlens.functions.money import REPORT_RATES, Rates
+from depositlens.functions.money import REPORT_RATES, Rates, or_zero, unrounded_percent
 from depositlens.operators.joins import lookup
+from depositlens.operators.rows import append
+from depositlens.operators.totals import total_of_lines
 from depositlens.plans.report.corrected import line_history, with_headers_and_shares
 from depositlens.plans.report.layout import (
     LINE_KEY,
@@ -24,9 +29,12 @@ from depositlens.plans.report.layout import (
 from depositlens.sources.schemas import TABLE_SCHEMAS
 from depositlens.sources.scratch import materialize
 from depositlens.sources.store import StoredTable, store_or_scratch
-from depositlens.sources.tables import BankTables, open_tables
+from depositlens.sources.tables import BankTables, Source, open_tables
 
 _PERIODS = ("opening", "closing")
+_DATE_PAIRS_PER_PASS = 5000
+# A printed figure has 18 digits, two of them decimals.
+_TOO_LARGE = 10**16
 
 
 def stored_reports(spark: SparkSession, store_dir: str) -> StoredTable:
@@ -43,29 +51,29 @@ def rejected_requests(spark: SparkSession, store_dir: str) -> StoredTable:
 
 
 def report_batch_run(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, store_dir: str | None = None, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Run and store the report for every queued pair of dates, and return its section totals.
 
-    Requests that are already in the store are left as they are. The others are added in one
-    commit, so a request is never stored twice or in part.
+    Requests that are already in the store are left as they are, and a store takes only the rates
+    that it started with. A request is never stored twice or in part. One with a bad date, or with a
+    figure of over 18 digits, is listed with its reason and holds up no other.
     """
     store_dir = store_or_scratch(spark, store_dir)
     tables = open_tables(spark, data_dir)
     reports = stored_reports(spark, store_dir)
+    reports.pin_parameters(rates=rates)
 
     judged = _with_reason(tables.requests)
-    rejected_requests(spark, store_dir).replace(judged.where(F.col("reason") != ""))
-    waiting = (
-        judged.where(F.col("reason") == "")
-        .select("request_id", *(parse_date(f"{p}_date").alias(f"{p}_date") for p in _PERIODS))
-        .join(reports.read(), "request_id", "left_anti")
-    )
-    # However long the queue, it cannot name more dates than the calendar has.
-    named_dates = waiting.select(F.explode(F.array("opening_date", "closing_date"))).distinct()
-    if dates := [day for (day,) in named_dates.collect()]:
-        reports.add(_reports_for(waiting, _lines_by_date(tables, ListedDates(dates), rates)))
-
+    valid = judged.where(F.col("reason") == "")
+    dates = {f"{p}_date": parse_date(f"{p}_date") for p in _PERIODS}
+    waiting = valid.join(reports.read(), "request_id", "left_anti").withColumns(dates)
+    for requests, calendar in _passes(waiting):
+        reports.add(_reports_for(requests, _lines_by_date(tables, calendar, rates)))
+
+    unprinted = valid.join(reports.read(), "request_id", "left_anti")
+    too_large = unprinted.withColumn("reason", F.lit("a figure overflows 18 digits"))
+    rejected_requests(spark, store_dir).replace(append(judged.where("reason != ''"), too_large))
     totals = reports.read().where("is_total")
     return totals.select("request_id", "section_no", "opening_amount", "closing_amount")
 
@@ -81,10 +89,33 @@ def _with_reason(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", F.concat_ws("; ", *faults))
 
 
+def _passes(requests: DataFrame) -> Iterator[tuple[DataFrame, ListedDates]]:
+    """The requests in groups, each with its dates, which become a constant of bounded size."""
+    pair = ["opening_date", "closing_date"]
+    count = math.ceil(requests.select(*pair).distinct().count() / _DATE_PAIRS_PER_PASS)
+    for number in range(count):
+        group = requests.where(F.pmod(F.hash(*pair), F.lit(count)) == number)
+        if dates := group.select(F.explode(F.array(*pair))).distinct().collect():
+            yield group, ListedDates(day for (day,) in dates)
+
+
+def _without_overflowing_dates(lines: DataFrame) -> DataFrame:
+    """The lines of those slots in which every amount, total and percentage can be printed."""
+    amount, total = F.abs("total_vnd"), F.abs("section_total")
+    share = or_zero(unrounded_percent(amount, total))
+    fits = (F.greatest(amount, total) < _TOO_LARGE) & (share < _TOO_LARGE)
+    return (
+        lines.withColumn("section_total", total_of_lines("total_vnd", ["slot", "section_no"]))
+        .withColumn("all_fit", F.every(fits).over(Window.partitionBy("slot")))
+        .where("all_fit")
+    )
+
+
 def _lines_by_date(tables: BankTables, calendar: ListedDates, rates: Rates) -> DataFrame:
-    """Every line of the report with its printed `amount` and `pct` at each `date`."""
+    """Every line with its printed `amount` and `pct` at each `date` that can be printed."""
     history = line_history(tables, calendar, rates)
     lines = lookup(history, in_print_order(blank_form(tables)), LINE_KEY, match_nulls=True)
+    lines = _without_overflowing_dates(lines)
     printed = with_headers_and_shares(lines, ["total_vnd"], by=["slot"]).select(
         calendar.date_of().alias("date"),
         "line_no",

@@ -10,9 +10,9 @@ from depositlens.defaults import CLOSING, OPENING
 from depositlens.functions.dates import DateLike, month_end, period
 from depositlens.functions.money import REPORT_RATES, Rates
 from depositlens.operators.rows import append
-from depositlens.operators.snapshots import later_than, up_to
 from depositlens.plans.report import corrected
-from depositlens.plans.storage.balances import BALANCES, complete_months, month_end_snapshots
+from depositlens.plans.storage.balances import BALANCES, refresh_snapshots
+from depositlens.plans.storage.ledger_files import LedgerFiles
 from depositlens.sources.store import store_or_scratch
 from depositlens.sources.tables import open_tables
 
@@ -27,19 +27,20 @@ def report_from_snapshots(
 ) -> DataFrame:
     """The deposit report from the last month-end snapshot by each date plus the days since.
 
-    A missing snapshot is built first. After that, a report at month ends does not read the ledger
-    at all, and one at other dates reads a month per date. A row that arrives late for a stored
-    month is not seen until the backfill rebuilds it, so published figures stay as they were.
+    The two snapshots are first built, or brought up to date with the ledger files that have
+    arrived since, so the figures are always those of `deposit_report`. Beyond those files, a report
+    at month ends reads none of the ledger, and one at other dates reads a month per date.
     """
-    tables = open_tables(spark, data_dir)
-    snapshots = month_end_snapshots(spark, store_or_scratch(spark, store_dir))
     closes = {day: _last_close(day) for day in period(opening, closing).values()}
-    complete_months(snapshots, tables, closes.values())
+    store_dir = store_or_scratch(spark, store_dir)
+    ledger = LedgerFiles(spark, data_dir, store_dir)
+    snapshots = refresh_snapshots(ledger, store_dir, closes.values())
 
     # A snapshot holds real ledger rows, so together with the later ones it can stand in for all.
-    since = (up_to(later_than(tables.ledger, end), day) for day, end in closes.items() if end < day)
-    ledger = append(snapshots.read(closes.values()), *since).select(*BALANCES)
-    return corrected.report(tables.with_ledger(ledger), opening, closing, rates)
+    since = (ledger.rows_between(end, day) for day, end in closes.items() if end < day)
+    stand_in = append(snapshots.read(closes.values()), *since).select(*BALANCES)
+    tables = open_tables(spark, data_dir).with_ledger(stand_in)
+    return corrected.report(tables, opening, closing, rates)
 
 
 def _last_close(day: date) -> date:

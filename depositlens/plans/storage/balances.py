@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from depositlens.defaults import CLOSING, HISTORY_END, HISTORY_START
 from depositlens.functions.calendars import ListedDates, MonthEnds
-from depositlens.functions.dates import Cutoff, DateLike, month_end, month_start
+from depositlens.functions.dates import Cutoff, DateLike, date_literal, month_start
 from depositlens.functions.money import AMOUNT, sum_money
 from depositlens.operators.joins import lookup
-from depositlens.operators.snapshots import RECENCY, latest
+from depositlens.operators.rows import append, distinct_values
+from depositlens.operators.snapshots import RECENCY, latest, up_to
 from depositlens.operators.timelines import balance_series
 from depositlens.plans.book import PAIR
+from depositlens.plans.storage.ledger_files import LedgerFiles
 from depositlens.sources.schemas import Schema
+from depositlens.sources.scratch import materialize
 from depositlens.sources.store import DatedTable, StoredTable, store_or_scratch
-from depositlens.sources.tables import BankTables, open_tables
+from depositlens.sources.tables import FILE, Source, open_tables
 
 BALANCES: Schema = {
     "account_id": "string",
@@ -34,17 +37,57 @@ def month_end_snapshots(spark: SparkSession, store_dir: str) -> DatedTable:
     return DatedTable(spark, f"{store_dir}/month_end_balances", schema, "month_end")
 
 
-def rebuild_months(snapshots: DatedTable, ledger: DataFrame, months: Iterable[DateLike]) -> None:
-    """Store the snapshots of some months in one pass over the ledger, leaving all others alone."""
-    calendar = ListedDates(map(month_end, months))
-    series = balance_series(ledger, PAIR, calendar).withColumn("month_end", calendar.date_of())
-    snapshots.replace(series, calendar.dates)
+def refresh_snapshots(
+    ledger: LedgerFiles, store_dir: str, months: Collection[date], *, rebuild: bool = False
+) -> DatedTable:
+    """Make the snapshots of some month ends agree with the ledger as it is now.
 
-
-def complete_months(snapshots: DatedTable, tables: BankTables, months: Iterable[date]) -> None:
-    """Store the snapshots of those month ends that are still missing."""
-    if missing := set(months) - snapshots.folders().keys():
-        rebuild_months(snapshots, tables.ledger, missing)
+    The store records the ledger files that each month has taken in. Files that came since are read
+    on their own, whatever their rows' times, and only the months that they change are written
+    again. A missing month starts from the snapshot before it. A month is built anew if one of its
+    files has changed or gone, since rows may have gone with it. `rebuild` trusts nothing stored.
+    """
+    spark = ledger.rows.sparkSession
+    snapshots = month_end_snapshots(spark, store_dir)
+    coverage = StoredTable(spark, f"{store_dir}/month_end_files", {"month_end": "date", **FILE})
+    months, files, taken_in = set(months), ledger.files, coverage.read()
+    outdated = distinct_values(taken_in.join(files, list(FILE), "left_anti"), "month_end")
+    sound = set() if rebuild else distinct_values(taken_in, "month_end") - outdated
+
+    due = files.withColumn("month_end", F.explode(F.array(*map(date_literal, months))))
+    unseen = due.join(taken_in, due.columns, "left_anti").where(F.col("month_end").isin(sound))
+    behind, missing = distinct_values(unseen, "month_end"), months - sound
+    if behind:
+        _take_in(snapshots, ledger.rows_in(unseen), behind)
+    if missing:
+        rows = ledger.rows
+        if base := max((month for month in sound if month < min(missing)), default=None):
+            seen = taken_in.where(F.col("month_end") == base)
+            late = up_to(ledger.rows_in(files.join(seen, list(FILE), "left_anti")), base)
+            since = ledger.rows_between(base, max(missing))
+            rows = append(snapshots.read([base]), late, since).select(*BALANCES)
+        snapshots.replace(_at_month_ends(rows, missing), missing)
+    if behind or missing:
+        coverage.replace(append(taken_in.where(~F.col("month_end").isin(months)), due))
+    return snapshots
+
+
+def _at_month_ends(ledger: DataFrame, months: Collection[date]) -> DataFrame:
+    calendar = ListedDates(months)
+    return balance_series(ledger, PAIR, calendar).withColumn("month_end", calendar.date_of())
+
+
+def _take_in(snapshots: DatedTable, arrived: DataFrame, months: Collection[date]) -> None:
+    """Rewrite those stored months in which an arrived row is newer than the stored one."""
+    keys = ["month_end", *PAIR]
+    offered = materialize(_at_month_ends(arrived, months), "arrived-balances")
+    stored = snapshots.read(distinct_values(offered, "month_end"))
+    stored = stored.select(*keys, F.struct(*RECENCY).alias("stored"))
+    is_newer = F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored"))
+    newer = lookup(offered, stored, keys, match_nulls=True).where(is_newer)
+    if changed := distinct_values(newer, "month_end"):
+        both = append(snapshots.read(changed), offered.where(F.col("month_end").isin(changed)))
+        snapshots.replace(latest(both, keys), changed)
 
 
 def month_end_snapshot_backfill(
@@ -55,18 +98,16 @@ def month_end_snapshot_backfill(
     last: DateLike = HISTORY_END,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Store the month-end snapshots that are missing, and return control totals for all of them.
+    """Bring the stored month-end snapshots up to date, and return control totals for all of them.
 
-    With `rebuild`, the months from `first` to `last` are built again, to take in late rows.
-    `carried_count` counts the balances that did not move in their month.
+    Only the months that are missing, or that new ledger rows change, are written. With `rebuild`,
+    all from `first` to `last` are built again from the whole ledger. `carried_count` counts the
+    balances that did not move in their month.
     """
-    snapshots = month_end_snapshots(spark, store_or_scratch(spark, store_dir))
     months = MonthEnds(first, last).dates
-    tables = open_tables(spark, data_dir)
-    if rebuild:
-        rebuild_months(snapshots, tables.ledger, months)
-    else:
-        complete_months(snapshots, tables, months)
+    store_dir = store_or_scratch(spark, store_dir)
+    ledger = LedgerFiles(spark, data_dir, store_dir)
+    snapshots = refresh_snapshots(ledger, store_dir, months, rebuild=rebuild)
     return (
         snapshots.read(months)
         .groupBy("month_end", "currency")
@@ -97,7 +138,7 @@ def merge_ledger_rows(balances: StoredTable, ledger: DataFrame) -> None:
 
 def balance_snapshot_merge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     store_dir: str | None = None,
     loaded_through: DateLike = CLOSING,
 ) -> DataFrame:

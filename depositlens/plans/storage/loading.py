@@ -9,9 +9,17 @@ from depositlens.functions.dates import month_start
 from depositlens.functions.money import sum_money, wide
 from depositlens.operators.joins import zero_fill
 from depositlens.operators.rows import append, inline_rows
+from depositlens.sources.folders import create_file
 from depositlens.sources.schemas import LEDGER_MONTH, TABLE_SCHEMAS
-from depositlens.sources.store import CommitFolders, store_or_scratch
-from depositlens.sources.tables import BankTables, open_tables, table_path, verify_table
+from depositlens.sources.store import FULL, CommitFolders, store_or_scratch
+from depositlens.sources.tables import (
+    BY_MONTH_MARKER,
+    BankTables,
+    Source,
+    open_tables,
+    table_path,
+    verify_table,
+)
 
 SOURCE_TABLES = (
     "demand_ledger",
@@ -45,9 +53,10 @@ def load_bank_tables(spark: SparkSession, data_dir: str, store_dir: str | None =
     for name in SOURCE_TABLES:
         verify_table(spark, data_dir, name)
     source = open_tables(spark, data_dir)
-    with _loads(spark, store_or_scratch(spark, store_dir)).committing(is_full=True) as folder:
+    with _loads(spark, store_or_scratch(spark, store_dir)).committing(FULL) as folder:
         for name in SOURCE_TABLES:
             _writer(source, name).parquet(table_path(folder, name))
+        create_file(spark, f"{table_path(folder, 'demand_ledger')}/{BY_MONTH_MARKER}")
     return control_totals(open_tables(spark, folder))
 
 
@@ -94,7 +103,7 @@ def _value_counts(tables: BankTables, name: str, column: str) -> DataFrame:
     )
 
 
-def table_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_completeness(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Read every source table in full, and count its rows and those that have no null."""
     tables = open_tables(spark, data_dir)
     counts = []

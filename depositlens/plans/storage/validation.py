@@ -13,7 +13,7 @@ from depositlens.operators.joins import lookup, zero_fill
 from depositlens.plans.book import contracts, is_individual, with_type_count
 from depositlens.sources.schemas import CONTRACTS, LEDGER
 from depositlens.sources.store import StoredTable, store_or_scratch
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 # Source systems write a day in 1900 when they do not know the time.
 _FIRST_REAL_YEAR = 1901
@@ -43,7 +43,7 @@ def faulty_contracts(spark: SparkSession, store_dir: str) -> StoredTable:
 
 
 def ledger_validation(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: Source, store_dir: str | None = None
 ) -> DataFrame:
     """Split the ledger into usable and quarantined rows, and count the verdicts per load month.
 
@@ -70,7 +70,7 @@ def ledger_validation(
 
 
 def contract_validation(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, store_dir: str | None = None, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Store and list the contracts that the report would drop, misprice or fail to attribute."""
     tables = open_tables(spark, data_dir)
@@ -90,7 +90,7 @@ def contract_validation(
     return faulty.read().select("product", "contract_id", "fault", "customer_id")
 
 
-def customer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_validation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count the customer records that make sections III and IV count money twice or not at all."""
     tables = open_tables(spark, data_dir)
     customer = F.col("customer_id")

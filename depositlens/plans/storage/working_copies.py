@@ -13,7 +13,7 @@ from depositlens.plans.book import is_individual
 from depositlens.plans.customers.records import customers_with_savings
 from depositlens.sources.schemas import CONTRACTS
 from depositlens.sources.store import StoredTable, store_or_scratch
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def restated_contracts(spark: SparkSession, store_dir: str) -> StoredTable:
@@ -34,7 +34,7 @@ def restate_in_vnd(contracts: DataFrame, as_of: DateLike, rates: Rates) -> DataF
 
 def restate_foreign_contracts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     store_dir: str | None = None,
     as_of: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -71,7 +71,7 @@ def roll_individuals(table: StoredTable, savings: DataFrame, to: DateLike, rates
 
 def roll_savings_forward(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     store_dir: str | None = None,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,6 +22,10 @@ from depositlens.sources.folders import create_file, matching_paths
 from depositlens.sources.schemas import Schema, conform, ddl, no_rows
 from depositlens.sources.scratch import new_folder
 
+# A write holds the full contents of its table, or a part to add to them.
+FULL = "full"
+PART = "part"
+
 _MARKER = "_COMMITTED"
 _DATE_MARKER = "_DATE"
 
@@ -31,10 +36,10 @@ def store_or_scratch(spark: SparkSession, store_dir: str | None) -> str:
 
 
 class Commit(NamedTuple):
-    """A finished write: the full contents of its table, or a part to add to them."""
+    """A finished write. It stands for all writes `since` a number, through its own `number`."""
 
     number: int
-    is_full: bool
+    since: int
     folder: str
 
 
@@ -55,18 +60,30 @@ class CommitFolders:
         return next(self.newest_first(), None)
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the table now, from the newest back to the last full one."""
-        live = []
-        for commit in self.newest_first():
-            live.append(commit)
-            if commit.is_full:
-                break
+        """The writes that make up the table now, newest first. Superseded ones are not opened."""
+        live: list[Commit] = []
+        for number in sorted(self._numbered_folders(), reverse=True):
+            if not live or number < live[-1].since:
+                live += self._commits_numbered(number)[:1]
         return live
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a housekeeping job to remove."""
-        first_live = min((commit.number for commit in self.live_commits()), default=0)
-        return [path for number, path in self._numbered_folders().items() if number < first_live]
+        live = self.live_commits()
+        return [
+            path
+            for number, path in self._numbered_folders().items()
+            if any(commit.since <= number < commit.number for commit in live)
+        ]
+
+    def pin_parameters(self, **parameters: object) -> None:
+        """Refuse to resume with other parameters than those behind the figures already stored."""
+        digest = sha256(repr(sorted(parameters.items())).encode()).hexdigest()
+        pinned = matching_paths(self.spark, f"{self.path}/_parameters/*")
+        if not pinned:
+            create_file(self.spark, f"{self.path}/_parameters/{digest}")
+        elif not pinned[0].endswith(digest):
+            raise ValueError(f"{self.path} was built with other {' or '.join(parameters)}")
 
     def next_number(self) -> int:
         """The number after that of the last finished write; 0 if there is none."""
@@ -74,10 +91,12 @@ class CommitFolders:
         return last.number + 1 if last else 0
 
     @contextmanager
-    def committing(self, *, is_full: bool, number: int | None = None) -> Iterator[str]:
-        """Yield a new folder to fill, and commit it unless the block raises."""
+    def committing(self, kind: str, number: int | None = None) -> Iterator[str]:
+        """Yield a new folder to fill, and commit it unless the block raises.
+
+        `kind` is `FULL`, `PART`, or the number of the earliest write that this one replaces.
+        """
         number = self.next_number() if number is None else number
-        kind = "full" if is_full else "part"
         folder = f"{self.path}/commit_no={number}/attempt={kind}-{uuid4().hex}"
         yield folder
         create_file(self.spark, f"{folder}/{_MARKER}")
@@ -87,9 +106,12 @@ class CommitFolders:
         return {int(_value_in(folder)): folder for folder in folders}
 
     def _commits_numbered(self, number: int) -> list[Commit]:
-        """At most two: a compaction comes before the part whose number it shares."""
-        folders = _marked_folders(self.spark, f"{self.path}/commit_no={number}", _MARKER)
-        return [Commit(number, _value_in(folder).startswith("full"), folder) for folder in folders]
+        """Compactions come before the part whose number they share, the widest first."""
+        commits = []
+        for folder in _marked_folders(self.spark, f"{self.path}/commit_no={number}", _MARKER):
+            kind = _kind_of(folder)
+            commits.append(Commit(number, int({FULL: 0, PART: number}.get(kind, kind)), folder))
+        return sorted(commits)
 
 
 class _ParquetCommits(CommitFolders):
@@ -142,39 +164,42 @@ class StoredTable(_ParquetCommits):
         `narrow` picks rows by key or partition before their versions are compared, so that only
         the wanted rows are shuffled.
         """
-        live = self.live_commits()
-        if not live:
-            return no_rows(self.spark, self.schema)
-        rows = narrow(self._scan([commit.folder for commit in live]))
-        if self.keys and len(live) > 1:
-            values = [name for name in self.schema if name not in self.keys]
-            newest = (F.max_by(name, "commit_no").alias(name) for name in values)
-            rows = rows.groupBy(*self.keys).agg(*newest)
-        return rows.select(*self.schema)
+        return self._merged(self.live_commits(), narrow)
 
     def added_by(self, number: int) -> DataFrame:
         """The rows that one `add` wrote."""
-        folders = [commit.folder for commit in self._commits_numbered(number) if not commit.is_full]
-        return self._scan(folders).drop("commit_no")
+        folders = (commit.folder for commit in self._commits_numbered(number))
+        return self._scan([part for part in folders if _kind_of(part) == PART]).drop("commit_no")
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, number, is_full=True)
+        self._commit(rows, FULL, number)
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Append `rows`, or upsert them if the table has keys."""
-        self._commit(rows, number, is_full=False)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit, so that reads skip the older ones."""
-        live = self.live_commits()
-        if len(live) > 1:
-            with self.committing(is_full=True, number=live[0].number) as folder:
-                self._write(self.read().hint("rebalance", *self.partition_by), folder)
+        self._commit(rows, PART, number)
+
+    def compact(self, newest: int | None = None) -> None:
+        """Rewrite all live commits, or that many of the newest, as one."""
+        commits = self.live_commits()[:newest]
+        if len(commits) > 1:
+            with self.committing(str(commits[-1].since), commits[0].number) as folder:
+                merged = self._merged(commits, lambda rows: rows)
+                self._write(merged.hint("rebalance", *self.partition_by), folder)
+
+    def _merged(self, commits: list[Commit], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not commits:
+            return no_rows(self.spark, self.schema)
+        rows = narrow(self._scan([commit.folder for commit in commits]))
+        if self.keys and len(commits) > 1:
+            values = [name for name in self.schema if name not in self.keys]
+            newest = (F.max_by(name, "commit_no").alias(name) for name in values)
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(*self.schema)
 
-    def _commit(self, rows: DataFrame, number: int | None, *, is_full: bool) -> None:
+    def _commit(self, rows: DataFrame, kind: str, number: int | None) -> None:
         if number is None or number >= self.next_number():
-            with self.committing(is_full=is_full, number=number) as folder:
+            with self.committing(kind, number) as folder:
                 self._write(rows, folder)
 
 
@@ -203,7 +228,7 @@ class DatedTable(_ParquetCommits):
 
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make `rows` the contents of `dates`. A date without rows is stored as empty."""
-        with self.committing(is_full=False) as folder:
+        with self.committing(PART) as folder:
             self._write(rows, folder)
             for day in set(dates):
                 create_file(self.spark, f"{folder}/{self.date_column}={day}/{_DATE_MARKER}")
@@ -217,3 +242,7 @@ def _marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
 def _value_in(folder: str) -> str:
     """The value in the name of a `key=value` folder."""
     return folder.rpartition("=")[2]
+
+
+def _kind_of(folder: str) -> str:
+    return _value_in(folder).partition("-")[0]

@@ -2,8 +2,9 @@
 
 The job stores each posting as a *step* that also names the posting before it, and closes every
 account's chain of steps with an open one at the end of time. A new row therefore always falls
-within a stored step, which holds both of its neighbours. A batch reads only the months from its
-earliest row on, and writes only the steps that it adds or changes.
+within a stored step, which holds both of its neighbours. That step ends in the row's own month or
+in the next in which the account has steps, which a small index tells. A batch reads only those
+months, however old its rows, and writes only the steps that it adds or changes.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from depositlens.functions.dates import month_start
 from depositlens.functions.money import AMOUNT, REPORT_RATES, WIDE_AMOUNT, Rates
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
+from depositlens.operators.snapshots import postings
 from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import PAIR
 from depositlens.sources.scratch import materialize
 from depositlens.sources.store import StoredTable, store_or_scratch
-from depositlens.streaming.feeds import CATCH_UP, Pace, consume, feeds, pin_parameters, upsert
+from depositlens.streaming.feeds import CATCH_UP, Pace, add_batch, consume, feeds, stored_matches
 
 _POSTING = (*PAIR, "txn_ts")
 _STEP = {
@@ -49,6 +51,12 @@ def posting_steps(spark: SparkSession, store_dir: str) -> StoredTable:
     return StoredTable(spark, path, schema, keys=keys, partition_by=["txn_month"])
 
 
+def step_months(spark: SparkSession, store_dir: str) -> StoredTable:
+    """The sorted `months` in which each account and currency has steps."""
+    schema = {"account_id": "string", "currency": "string", "months": "array<date>"}
+    return StoredTable(spark, f"{store_dir}/step_months", schema, keys=PAIR)
+
+
 def stream_balance_drop_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -62,14 +70,19 @@ def stream_balance_drop_alerts(
     Returns the alerts that stand once all rows are in.
     """
     store_dir = store_or_scratch(spark, store_dir)
-    steps = posting_steps(spark, store_dir)
+    steps, index = posting_steps(spark, store_dir), step_months(spark, store_dir)
     alerts = balance_alerts(spark, store_dir)
-    pin_parameters(alerts, least_drop_vnd=least_drop_vnd, rates=rates)
+    alerts.pin_parameters(least_drop_vnd=least_drop_vnd, rates=rates)
+    if index.next_number() < alerts.next_number():
+        raise RuntimeError(f"{index.path} is incomplete, so the stream cannot resume in this store")
 
     def raise_and_withdraw(batch: DataFrame, batch_no: int) -> None:
-        judged = _with_verdicts(_changed_steps(batch, steps), least_drop_vnd, rates)
-        steps.add(judged.hint("rebalance", "txn_month"), batch_no)
-        upsert(alerts, steps.added_by(batch_no).where("is_alert OR was_alert"), batch_no)
+        arrived = materialize(postings(batch, PAIR), "arrived")
+        spans = materialize(_spans(arrived, index), "spans")
+        changed = _changed_steps(arrived, _neighbours(spans, steps))
+        add_batch(steps, _with_verdicts(changed, least_drop_vnd, rates), batch_no)
+        add_batch(index, spans.where("NOT months <=> stored_months"), batch_no)
+        add_batch(alerts, steps.added_by(batch_no).where("is_alert OR was_alert"), batch_no)
 
     feed = feeds(spark, data_dir, pace).ledger.dropna(subset=["account_id", "txn_ts", "balance"])
     consume(feed.select(*_POSTING, "balance"), raise_and_withdraw, alerts, pace)
@@ -83,14 +96,27 @@ def _with_verdicts(changed: DataFrame, least_drop_vnd: int, rates: Rates) -> Dat
     return changed.withColumns({"drop_vnd": drop, "is_alert": F.coalesce(is_alert, F.lit(False))})
 
 
-def _changed_steps(batch: DataFrame, steps: StoredTable) -> DataFrame:
-    """The steps that are new or different once the batch's rows stand among the stored postings."""
-    known = append(batch.withColumn("ends_step", F.lit(True)), _neighbours(batch, steps))
+def _spans(arrived: DataFrame, index: StoredTable) -> DataFrame:
+    """Per arrived pair: its first and last time, and its `arrived`, `stored` and all `months`."""
+    spans = arrived.groupBy(*PAIR).agg(
+        F.min("txn_ts").alias("since"),
+        F.max("txn_ts").alias("until"),
+        F.collect_set(month_start("txn_ts")).alias("arrived_months"),
+    )
+    stored = stored_matches(index, arrived, PAIR).withColumnRenamed("months", "stored_months")
+    before = F.coalesce("stored_months", F.array(month_start(F.expr(_END_OF_TIME))))
+    months = F.sort_array(F.array_union(before, "arrived_months"))
+    return lookup(spans, stored, PAIR, match_nulls=True).withColumn("months", months)
+
+
+def _changed_steps(arrived: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The steps that are new or different once the arrived postings stand among the stored ones."""
+    both = append(arrived.withColumn("ends_step", F.lit(True)), neighbours)
     merged = (F.max(name).alias(name) for name in ("balance", "ends_step", "stored", "was_alert"))
-    postings = materialize(known.groupBy(*_POSTING).agg(*merged), "postings")
+    known = materialize(both.groupBy(*_POSTING).agg(*merged), "postings")
     return (
-        SlicedWindow(postings, PAIR, ["txn_ts"])
-        .lag(postings, F.struct("txn_ts", "balance"), "previous")
+        SlicedWindow(known, PAIR, ["txn_ts"])
+        .lag(known, F.struct("txn_ts", "balance"), "previous")
         .withColumns(
             {
                 "previous_ts": F.col("previous.txn_ts"),
@@ -102,24 +128,23 @@ def _changed_steps(batch: DataFrame, steps: StoredTable) -> DataFrame:
     )
 
 
-def _neighbours(batch: DataFrame, steps: StoredTable) -> DataFrame:
-    """The postings at both ends of each stored step that the batch's rows span.
+def _neighbours(spans: DataFrame, steps: StoredTable) -> DataFrame:
+    """The postings at both ends of each stored step within which a row may have arrived.
 
     The one that `ends_step` carries the step as `stored`. The other is there only to be the
     previous posting of whatever follows it. A pair without stored steps gets its open end.
     """
     time, previous_time = F.col("txn_ts"), F.col("previous_ts")
-    spans = batch.groupBy(*PAIR).agg(F.min(time).alias("since"), F.max(time).alias("until"))
-
-    def from_span_on(stored: DataFrame) -> DataFrame:
-        (first_month,) = batch.select(month_start(F.min(time))).first()
-        recent = stored.where(F.col("txn_month") >= F.lit(first_month))
-        return lookup(recent, spans, PAIR, "inner", match_nulls=True).where(time >= F.col("since"))
-
-    # Old versions of a step may reach further back, so only current ones are tested at that end.
-    later = steps.read(from_span_on)
-    spanned = lookup(later, spans, PAIR, match_nulls=True).where(
-        previous_time.isNull() | (previous_time <= F.col("until"))
+    month = F.col("txn_month")
+    next_month = F.get(F.filter("stored_months", lambda stored: stored > month), 0)
+    reached = (
+        spans.withColumn("txn_month", F.explode("arrived_months"))
+        .withColumn("txn_month", F.explode(F.array(month, next_month)))
+        .where(F.array_contains("stored_months", month))
+    )
+    nearby = stored_matches(steps, reached, [*PAIR, "txn_month"])
+    spanned = lookup(nearby, spans.select(*PAIR, "since", "until"), PAIR, match_nulls=True).where(
+        (time >= F.col("since")) & (previous_time.isNull() | (previous_time <= F.col("until")))
     )
     ends_step = F.col("ends_step")
     both_ends = spanned.withColumn("ends_step", F.explode(F.lit([False, True]))).select(
@@ -131,7 +156,6 @@ def _neighbours(batch: DataFrame, steps: StoredTable) -> DataFrame:
         (ends_step & F.col("is_alert")).alias("was_alert"),
     )
 
-    stored_pairs = later.where(time == F.expr(_END_OF_TIME)).select(*PAIR)
-    new_pairs = lookup(spans, stored_pairs, PAIR, "left_anti", match_nulls=True)
+    new_pairs = spans.where(F.col("stored_months").isNull())
     open_ends = new_pairs.selectExpr(*PAIR, f"{_END_OF_TIME} AS txn_ts", "true AS ends_step")
     return append(both_ends.where(time.isNotNull()), open_ends)

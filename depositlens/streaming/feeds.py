@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.operators.joins import lookup
-from depositlens.sources.folders import create_file, matching_paths
+from depositlens.operators.rows import distinct_values
+from depositlens.sources.folders import matching_paths
 from depositlens.sources.store import StoredTable
 from depositlens.sources.tables import BankTables, stream_tables
 
-_MAX_LIVE_COMMITS = 50
+_COMMITS_PER_SIZE = 7
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,6 @@ def feeds(spark: SparkSession, data_dir: str, pace: Pace) -> BankTables:
     return stream_tables(spark, data_dir, pace.max_batch_bytes)
 
 
-def pin_parameters(output: StoredTable, **parameters: object) -> None:
-    """Refuse to resume with other parameters than those behind the figures already stored."""
-    digest = sha256(repr(sorted(parameters.items())).encode()).hexdigest()
-    pinned = matching_paths(output.spark, f"{output.path}/_parameters/*")
-    if not pinned:
-        create_file(output.spark, f"{output.path}/_parameters/{digest}")
-    elif not pinned[0].endswith(digest):
-        raise ValueError(f"{output.path} was built with other {' or '.join(parameters)}")
-
-
 def consume(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -74,12 +64,13 @@ def consume(
 def stored_matches(table: StoredTable, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their `keys` with an arrived row; nulls match.
 
-    Only the partitions that the arrived rows fall in are read.
+    Only the partitions that the arrived rows fall in are read. `arrived` is read twice for that,
+    so it should be materialized.
     """
 
     def narrow(stored: DataFrame) -> DataFrame:
         for name in table.partition_by:
-            values = {value for (value,) in arrived.select(name).distinct().collect()}
+            values = distinct_values(arrived, name)
             is_touched = F.col(name).isin(values - {None})
             stored = stored.where(is_touched | F.isnull(name) if None in values else is_touched)
         return lookup(stored, arrived.select(*keys), keys, "left_semi", match_nulls=True)
@@ -87,8 +78,16 @@ def stored_matches(table: StoredTable, arrived: DataFrame, keys: Sequence[str])
     return table.read(narrow)
 
 
-def upsert(table: StoredTable, changed: DataFrame, batch_no: int) -> None:
-    """Add a batch to a table that is small enough to be compacted every now and then."""
-    table.add(changed, batch_no)
-    if len(table.live_commits()) > _MAX_LIVE_COMMITS:
-        table.compact()
+def add_batch(table: StoredTable, rows: DataFrame, batch_no: int) -> None:
+    """Append or upsert a batch, and merge the newest commits once too many are of one size.
+
+    Sizes are counted in batches and grow eightfold, like the digits of a counter. After a million
+    batches a read opens under 50 commits, and no row has been rewritten more than six times.
+    """
+    table.add(rows.hint("rebalance", *table.partition_by) if table.partition_by else rows, batch_no)
+    while True:
+        newest = table.live_commits()[: _COMMITS_PER_SIZE + 1]
+        sizes = [commit.number - commit.since for commit in newest]
+        if len(newest) <= _COMMITS_PER_SIZE or sizes[-1] > sizes[0]:
+            return
+        table.compact(len(newest))

@@ -15,8 +15,9 @@ from depositlens.operators.snapshots import latest
 from depositlens.plans.book import PAIR
 from depositlens.plans.storage.balances import BALANCES
 from depositlens.sources.schemas import LEDGER
+from depositlens.sources.scratch import materialize
 from depositlens.sources.store import StoredTable, store_or_scratch
-from depositlens.streaming.feeds import CATCH_UP, Pace, consume, feeds, stored_matches, upsert
+from depositlens.streaming.feeds import CATCH_UP, Pace, add_batch, consume, feeds, stored_matches
 
 # Rows that agree in these are deliveries of one transaction.
 _TRANSACTION = ("txn_id", *PAIR, "txn_ts", "balance")
@@ -41,14 +42,11 @@ def stream_ledger_landing(
     landed = landed_ledger(spark, store_or_scratch(spark, store_dir))
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        arrived = (
-            batch.groupBy(*_TRANSACTION)
-            .agg(F.min("loaded_ts").alias("loaded_ts"))
-            .withColumn("txn_month", month_start("txn_ts"))
-        )
+        distinct = batch.groupBy(*_TRANSACTION).agg(F.min("loaded_ts").alias("loaded_ts"))
+        arrived = materialize(distinct.withColumn("txn_month", month_start("txn_ts")), "arrived")
         known = stored_matches(landed, arrived, _TRANSACTION).select(*_TRANSACTION)
         new = lookup(arrived, known, _TRANSACTION, "left_anti", match_nulls=True)
-        landed.add(new.hint("rebalance", "txn_month"), batch_no)
+        add_batch(landed, new, batch_no)
 
     consume(feeds(spark, data_dir, pace).ledger, land, landed, pace)
     return (
@@ -76,7 +74,7 @@ def stream_latest_balance(
     """
     balances = current_balances(spark, store_or_scratch(spark, store_dir))
     changed = latest(feeds(spark, data_dir, pace).ledger, PAIR)
-    consume(changed, partial(upsert, balances), balances, pace, output_mode="update")
+    consume(changed, partial(add_batch, balances), balances, pace, output_mode="update")
     return balances.read()
 
 
@@ -110,9 +108,9 @@ def stream_daily_balance_range(
             | dict.fromkeys(_DAY_BALANCES, F.col("balance"))
             | dict.fromkeys(("first_ts", "last_ts"), F.col("txn_ts"))
         )
-        arrived = _merge_ranges(single_rows)
+        arrived = materialize(_merge_ranges(single_rows), "arrived")
         revised = _merge_ranges(append(arrived, stored_matches(ranges, arrived, _DAY)))
-        ranges.add(revised.hint("rebalance", "txn_month"), batch_no)
+        add_batch(ranges, revised, batch_no)
 
     consume(feeds(spark, data_dir, pace).ledger, revise, ranges, pace)
     return ranges.read().select(*_DAY, *_DAY_BALANCES)

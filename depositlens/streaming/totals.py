@@ -25,15 +25,7 @@ from depositlens.operators.totals import share_of_lines
 from depositlens.plans.book import PAIR, contracts
 from depositlens.sources.store import StoredTable, store_or_scratch
 from depositlens.sources.tables import open_tables
-from depositlens.streaming.feeds import (
-    CATCH_UP,
-    Pace,
-    consume,
-    feeds,
-    pin_parameters,
-    stored_matches,
-    upsert,
-)
+from depositlens.streaming.feeds import CATCH_UP, Pace, add_batch, consume, feeds, stored_matches
 
 _PERIODS = ("opening", "closing")
 _CLASS = ("product", "customer_kind", "type_code")
@@ -67,12 +59,12 @@ def stream_demand_by_currency(
     store_dir, dates = store_or_scratch(spark, store_dir), period(opening, closing)
     lines = demand_lines(spark, store_dir)
     contributions = _contributions(spark, store_dir)
-    pin_parameters(lines, dates=dates, rates=rates)
+    lines.pin_parameters(dates=dates, rates=rates)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         arrived = snapshot(batch, PAIR, dates)
         revised = _revised_contributions(arrived, stored_matches(contributions, arrived, PAIR))
-        upsert(contributions, revised, batch_no)
+        add_batch(contributions, revised, batch_no)
         lines.replace(_moved_lines(lines.read(), contributions.added_by(batch_no), rates), batch_no)
 
     consume(feeds(spark, data_dir, pace).ledger, publish, lines, pace)
@@ -124,7 +116,7 @@ def stream_contracts_by_customer_class(
     class if the owner is unknown.
     """
     totals = contract_class_totals(spark, store_or_scratch(spark, store_dir))
-    pin_parameters(totals, as_of=as_date(as_of), rates=rates)
+    totals.pin_parameters(as_of=as_date(as_of), rates=rates)
     customers = open_tables(spark, data_dir).customers
     classes = customers.select("customer_id", "customer_kind", "type_code").distinct()
     measures = {"contract_count": F.count("*"), "amount_vnd": sum_money(rates.to_vnd("amount"))}

@@ -1,14 +1,20 @@
 """What the storing jobs write, and how they behave when run again or stopped."""
 
+import os
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from depositlens import REPORT_RATES, deposit_report, open_tables
+from depositlens import REPORT_RATES, Rates, deposit_report, open_tables
 from depositlens.defaults import CLOSING
 from depositlens.plans.book import balances_at
-from depositlens.plans.ledger.transactions import balance_history, balance_validity_intervals
+from depositlens.plans.ledger.transactions import (
+    balance_history,
+    balance_validity_intervals,
+    ledger_up_to,
+)
+from depositlens.plans.report import batch
 from depositlens.plans.report.batch import rejected_requests, report_batch_run, stored_reports
 from depositlens.plans.report.incremental import report_from_snapshots
 from depositlens.plans.report.layout import REPORT_SCHEMA
@@ -17,6 +23,7 @@ from depositlens.sources.schemas import SchemaError
 from depositlens.sources.tables import table_path
 from tests.support.books import WORKED_EXAMPLE, add_file, ledger_rows, write_book
 from tests.support.comparing import assert_matches_sql, bag, rows_of
+from tests.support.metrics import work_of
 from tests.support.stopping import stopped_at
 
 
@@ -54,6 +61,21 @@ def test_partitioned_inputs_are_read_with_their_declared_columns(spark, worked_b
     assert bag(open_tables(spark, str(tmp_path)).term) == bag(term)
 
 
+@pytest.mark.parametrize("month", ["last_day(txn_ts)", "trunc(loaded_ts, 'month')"])
+def test_a_foreign_month_partition_loses_no_rows(spark, worked_book, tmp_path, month):
+    ledger = open_tables(spark, worked_book).ledger.selectExpr("*", f"{month} AS txn_month")
+    ledger.write.partitionBy("txn_month").parquet(table_path(str(tmp_path), "demand_ledger"))
+    found, expected = (ledger_up_to(spark, d, "2024-03-15") for d in (str(tmp_path), worked_book))
+    assert bag(found) == bag(expected)
+
+
+def test_a_missing_column_stops_any_job(spark, worked_book, tmp_path):
+    renamed = open_tables(spark, worked_book).ledger.withColumnRenamed("balance", "amount")
+    renamed.write.parquet(table_path(f"{tmp_path}/a folder", "demand_ledger"))
+    with pytest.raises(SchemaError, match="demand_ledger: balance is missing"):
+        ledger_up_to(spark, f"{tmp_path}/a folder")
+
+
 def test_validation_splits_the_ledger_and_a_rerun_adds_nothing(spark, odd_book, store_dir):
     for _ in range(2):
         validation.ledger_validation(spark, odd_book, store_dir)
@@ -111,6 +133,69 @@ def test_batch_restart_finishes_open_requests_and_keeps_finished_ones(spark, tmp
     assert demand[2] - demand[1] == 5
 
 
+def test_an_overflowing_request_blocks_no_other(spark, tmp_path, store_dir, monkeypatch):
+    monkeypatch.setattr(batch, "_DATE_PAIRS_PER_PASS", 2)
+    ledger = ledger_rows(
+        ("A", "VND", "2024-01-01", 7),
+        ("B", "USD", "2024-02-01", 10**12),
+        ("B", "USD", "2024-03-01", 10**11),
+        ("A", "VND", "2024-03-01", 1 - 25 * 10**14),
+    )
+    requests = [(month, "2023-12-31", f"2024-0{month}-15") for month in (1, 2, 3)]
+    data_dir = write_book(tmp_path, {"demand_ledger": ledger, "report_requests": requests})
+    totals = report_batch_run(spark, data_dir, store_dir)
+    assert rows_of(totals.where("section_no = 1")) == [(1, 1, 0, 7)]
+    rejected = rejected_requests(spark, store_dir).read().select("request_id", "reason")
+    assert dict(rows_of(rejected)) == dict.fromkeys((2, 3), "a figure overflows 18 digits")
+
+    with pytest.raises(ValueError, match="other rates"):
+        report_batch_run(spark, data_dir, store_dir, Rates({"USD": 1}, fallback=1))
+
+
+def test_snapshots_follow_a_growing_ledger(spark, tmp_path, store_dir):
+    backfill = balances.month_end_snapshot_backfill
+    snapshots = balances.month_end_snapshots(spark, store_dir)
+    data_dir = write_book(tmp_path, {"demand_ledger": ledger_rows(("A", "VND", "2024-06-10", 100))})
+    backfill(spark, data_dir, store_dir)
+
+    def months_rewritten_by(time, balance):
+        before = snapshots.folders()
+        add_file(data_dir, "demand_ledger", [(9, "A", "VND", time, balance, "2024-08-10")])
+        assert_matches_sql(backfill(spark, data_dir, store_dir), backfill, data_dir)
+        return sorted(day.month for day, _ in snapshots.folders().items() - before.items())
+
+    assert months_rewritten_by("2024-08-10", 900) == [8, 9, 10, 11, 12]
+    assert months_rewritten_by("2024-04-02", 5) == [4, 5]
+    assert months_rewritten_by("2024-06-01", 6) == []
+
+    add_file(data_dir, "demand_ledger", ledger_rows(("late", "VND", "2023-02-02", 30)))
+    for opening in ("2024-06-30", "2024-08-20"):
+        report = report_from_snapshots(spark, data_dir, store_dir, opening, "2024-09-15").collect()
+        assert report == deposit_report(spark, data_dir, opening, "2024-09-15").collect()
+        assert report[0].closing_amount == 930
+
+
+def test_snapshots_of_a_replaced_ledger_are_built_anew(spark, odd_book, worked_book, store_dir):
+    backfill = balances.month_end_snapshot_backfill
+    backfill(spark, odd_book, store_dir)
+    assert_matches_sql(backfill(spark, worked_book, store_dir), backfill, worked_book)
+
+
+def test_a_new_month_starts_from_the_snapshot_before_it(spark, tmp_path, store_dir):
+    backfill = balances.month_end_snapshot_backfill
+    history = ledger_rows(*((n % 5, "VND", "2024-03-01", n) for n in range(5000)))
+    data_dir = write_book(tmp_path, {"demand_ledger": history})
+    backfill(spark, data_dir, store_dir, last="2024-11-30")
+
+    arrived = ledger_rows((1, "VND", "2024-12-05", 1), ("late", "VND", "2024-01-01", 2))
+    add_file(data_dir, "demand_ledger", arrived)
+    december = date(2024, 12, 31)
+    work = work_of(spark, lambda: backfill(spark, data_dir, store_dir, december, december))
+    assert work.read < 500
+    stored = balances.month_end_snapshots(spark, store_dir).read([december]).drop("month_end")
+    assert bag(stored) == bag(balances_at(open_tables(spark, data_dir), december))
+
+
 def test_backfill_completes_missing_months_only(spark, odd_book, store_dir):
     backfill = balances.month_end_snapshot_backfill
     snapshots = balances.month_end_snapshots(spark, store_dir)
@@ -153,7 +238,9 @@ def test_stored_snapshots_spare_the_closed_months(spark, worked_book, store_dir)
     # Every month but the open one is corrupted on purpose, so reading any of them would fail.
     for file in Path(loaded.removeprefix("file:")).glob("demand_ledger.parquet/*/*.parquet"):
         if file.parent.name != "txn_month=2024-05-01":
-            file.write_text("not a Parquet file")
+            status = file.stat()
+            file.write_bytes(bytes(status.st_size))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
     expected = rows_of(deposit_report(spark, worked_book, *dates))
     assert rows_of(report_from_snapshots(spark, loaded, store_dir, *dates)) == expected
 

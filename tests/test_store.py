@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depositlens.operators.rows import inline_rows
 from depositlens.sources.scratch import materialize, scratch_root
-from depositlens.sources.store import DatedTable, StoredTable
+from depositlens.sources.store import FULL, DatedTable, StoredTable
 from tests.support.comparing import bag
 
 SCHEMA = {"key": "string", "value": "int"}
@@ -55,7 +55,7 @@ def test_replayed_write_is_skipped(spark, store_dir, rows):
 def test_failed_write_leaves_the_old_table(spark, store_dir, rows):
     table = StoredTable(spark, store_dir, SCHEMA)
     table.replace(rows(("a", 1)))
-    with pytest.raises(InterruptedError), table.committing(is_full=True) as folder:
+    with pytest.raises(InterruptedError), table.committing(FULL) as folder:
         rows(("half written", 2)).write.parquet(folder)
         raise InterruptedError
     assert bag(table.read()) == bag([("a", 1)])

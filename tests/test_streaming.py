@@ -1,15 +1,18 @@
 """The streams reach the batch answer however rows are ordered, batched and interrupted."""
 
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 
 from depositlens import open_tables
+from depositlens.sources.store import StoredTable
 from depositlens.streaming import feeds
 from depositlens.streaming.alerts import balance_alerts, posting_steps, stream_balance_drop_alerts
 from depositlens.streaming.feeds import Pace
 from depositlens.streaming.ledger import (
     current_balances,
+    daily_ranges,
     landed_ledger,
     stream_daily_balance_range,
     stream_latest_balance,
@@ -22,6 +25,7 @@ from depositlens.streaming.totals import (
 )
 from tests.support.books import add_file, awkward_book, ledger_rows, write_book
 from tests.support.comparing import assert_matches_sql, bag, rows_of
+from tests.support.metrics import work_of
 from tests.support.stopping import stopped_at
 
 FEEDS = ("demand_ledger", "savings_deposits", "term_deposits")
@@ -111,6 +115,47 @@ def test_a_late_row_does_not_rewrite_the_history_after_it(spark, tmp_path, store
     ]
 
 
+def test_a_very_old_row_does_not_read_the_history(spark, tmp_path, store_dir):
+    days = [date(2022, 1, 1) + timedelta(n) for n in range(1000)]
+    add_file(tmp_path, "demand_ledger", ledger_rows(*(("A", "USD", day, 1) for day in days)))
+    stream_balance_drop_alerts(spark, str(tmp_path), store_dir)
+
+    add_file(tmp_path, "demand_ledger", ledger_rows(("A", "USD", "1900-01-01", 9000)))
+    work = work_of(spark, lambda: stream_balance_drop_alerts(spark, str(tmp_path), store_dir))
+    assert 31 < work.read < 150
+    assert balance_alerts(spark, store_dir).read().first().txn_ts.date() == days[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_ledger_landing, landed_ledger),
+        (stream_daily_balance_range, daily_ranges),
+        (stream_balance_drop_alerts, posting_steps),
+    ],
+)
+def test_monthly_tables_are_compacted_by_their_jobs(
+    spark, tmp_path, store_dir, monkeypatch, job, table
+):
+    monkeypatch.setattr(feeds, "_COMMITS_PER_SIZE", 1)
+    ledger = awkward_book(seed=4)["demand_ledger"]
+    data_dir = write_book(tmp_path, {"demand_ledger": ledger[::3]})
+    for part in (1, 2):
+        add_file(data_dir, "demand_ledger", ledger[part::3])
+    assert_matches_sql(job(spark, data_dir, store_dir, pace=FILE_BY_FILE), job, data_dir)
+    assert [commit[:2] for commit in table(spark, store_dir).live_commits()] == [(2, 2), (1, 0)]
+
+
+def test_live_commits_count_like_digits(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "_COMMITS_PER_SIZE", 1)
+    table = StoredTable(spark, store_dir, {"id": "bigint"})
+    for number in range(11):
+        feeds.add_batch(table, spark.range(number, number + 1, numPartitions=1), number)
+        assert len(table.live_commits()) == (number + 1).bit_count()
+    assert bag(table.read()) == bag(spark.range(11))
+    assert len(table.superseded_folders()) == 8
+
+
 def test_section_one_is_published_after_every_batch(spark, tmp_path, store_dir):
     def amounts_after(time, balance):
         add_file(tmp_path, "demand_ledger", ledger_rows(("A", "VND", time, balance)))
@@ -149,7 +194,7 @@ def test_a_table_without_its_progress_is_not_resumed(spark, worked_book, store_d
 
 
 def test_long_feed_compacts_its_table(spark, tmp_path, store_dir, monkeypatch):
-    monkeypatch.setattr(feeds, "_MAX_LIVE_COMMITS", 2)
+    monkeypatch.setattr(feeds, "_COMMITS_PER_SIZE", 2)
     for day in (3, 1, 4, 2):
         add_file(tmp_path, "demand_ledger", ledger_rows(("A", "VND", f"2024-01-0{day}", day)))
     balances = stream_latest_balance(spark, str(tmp_path), store_dir, FILE_BY_FILE)
