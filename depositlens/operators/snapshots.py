@@ -89,6 +89,18 @@ def postings(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     return timed.groupBy(*keys, "txn_ts").agg(F.max("balance").alias("balance"))
 
 
+def break_ties(ledger: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """Of the rows of a key that share a time, only the one with the greatest `sequence`.
+
+    As the stand-in of `BankTables.with_ledger`, this makes any job follow a sequence number, such
+    as `txn_id`, where it would otherwise take the greater balance.
+    """
+    moment, deciding = [*keys, "txn_ts"], [sequence, "balance"]
+    others = [name for name in ledger.columns if name not in (*moment, *deciding)]
+    last = F.max(F.struct(*deciding, *others)).alias("last")
+    return ledger.groupBy(*moment).agg(last).select(*moment, "last.*").select(*ledger.columns)
+
+
 def _latest_by(day: DateLike, cutoff: Cutoff, order: Sequence[str]) -> Column:
     return F.max(F.when(cutoff.admits("txn_ts", day), F.struct(*order)))
 

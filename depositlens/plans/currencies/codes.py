@@ -14,10 +14,10 @@ from depositlens.operators.rows import append, inline_rows
 from depositlens.operators.snapshots import latest, up_to
 from depositlens.operators.totals import grand_total, share_of_lines
 from depositlens.plans.book import DEMAND, PAIR, contracts, holdings
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
-def currencies_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def currencies_in_use(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every currency code that occurs under each product, exactly as it is written."""
     tables = open_tables(spark, data_dir)
     demand = tables.ledger.withColumn("product", F.lit(DEMAND))
@@ -25,7 +25,7 @@ def currencies_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_currency_totals(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """The rate card: each listed currency with its rate and all the money held in it."""
     card = inline_rows(spark, ["currency", "vnd_rate"], list(rates.listed.items()))
@@ -38,7 +38,7 @@ def listed_currency_totals(
 
 
 def contract_currency_shares(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Each product and currency's active contracts against the total of section II."""
     totals = (
@@ -52,7 +52,7 @@ def contract_currency_shares(
 
 
 def fallback_rate_impact(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """The money in unlisted currencies, at par and at the fallback rate, against its product."""
     return (
@@ -66,7 +66,7 @@ def fallback_rate_impact(
 
 
 def loose_currency_totals(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Demand deposits per currency when codes ignore case and trailing spaces.
 

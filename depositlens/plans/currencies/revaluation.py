@@ -19,7 +19,7 @@ from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
 from depositlens.plans.book import contracts, holdings
 from depositlens.sources.scratch import materialize
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def _usable_quotes(quotes: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _usable_quotes(quotes: DataFrame) -> DataFrame:
 
 def dated_rate_revaluation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -68,7 +68,7 @@ def dated_rate_revaluation(
 
 
 def contracts_at_historical_rates(
-    spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Value every contract in VND at the rate in force on the day it was placed.
 

@@ -22,23 +22,23 @@ from depositlens.plans.book import (
     balances_at,
     contracts,
 )
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 _RECORD = ("customer_id", "account_id")
 
 
-def individual_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def individual_customers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The customer records behind section IV: those whose kind is exactly that of an individual."""
     return open_tables(spark, data_dir).customers.where(F.col("customer_kind") == INDIVIDUAL)
 
 
-def customers_with_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_with_type(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every customer record with the number and name of its enterprise type, if it has one."""
     tables = open_tables(spark, data_dir)
     return lookup(tables.customers.select(*_RECORD, "type_code"), tables.types, ["type_code"])
 
 
-def customers_named_after_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_named_after_type(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For records with a listed type, whether the customer's name contains the type's name."""
     tables = open_tables(spark, data_dir)
     return lookup(tables.customers, tables.types, ["type_code"], "inner").select(
@@ -46,7 +46,7 @@ def customers_named_after_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def type_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_suggestions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find enterprise type names in customer names, to suggest missing types and flag wrong ones.
 
     `best_name` is the longest name found, and `agrees` whether it is that of the record's type.
@@ -67,7 +67,7 @@ def type_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_with_contracts(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING
 ) -> DataFrame:
     """Every customer record with each of its active term contracts, or once if it has none."""
     tables = open_tables(spark, data_dir)
@@ -76,7 +76,7 @@ def customers_with_contracts(
 
 
 def customers_with_balance(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Every customer record with the balance of its payment account at a date, in VND."""
     tables = open_tables(spark, data_dir)
@@ -87,7 +87,7 @@ def customers_with_balance(
 
 
 def customers_with_savings(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Every customer record with its active savings in VND, which are 0 rather than missing."""
     tables = open_tables(spark, data_dir)
@@ -100,7 +100,7 @@ def customers_with_savings(
 
 
 def individual_totals(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """What each individual's record adds to section IV: its savings plus its account's balances."""
     savers = customers_with_savings(spark, data_dir, as_of, rates)
@@ -115,7 +115,7 @@ def individual_totals(
 
 
 def same_currency_holdings(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING
 ) -> DataFrame:
     """For each demand balance of a customer, their savings and term money in the same currency.
 

@@ -31,14 +31,14 @@ from depositlens.plans.book import (
     home_and_foreign,
 )
 from depositlens.sources.scratch import materialize
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 # The upper limits, excluded, of size bands 2 to 4, in VND.
 BAND_LIMITS = (10_000_000, 100_000_000, 1_000_000_000)
 
 
 def latest_per_account_currency(
-    spark: SparkSession, data_dir: str, opening: DateLike = OPENING, closing: DateLike = CLOSING
+    spark: SparkSession, data_dir: Source, opening: DateLike = OPENING, closing: DateLike = CLOSING
 ) -> DataFrame:
     """Every account's balance in each of its currencies at the opening and the closing date."""
     dates = period(opening, closing)
@@ -51,7 +51,9 @@ def latest_per_account_currency(
     )
 
 
-def latest_per_account(spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING) -> DataFrame:
+def latest_per_account(
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING
+) -> DataFrame:
     """Each account's last ledger row in any currency, under the legacy cutoff at 00:00."""
     ledger = up_to(open_tables(spark, data_dir).ledger, as_of, Cutoff.MIDNIGHT)
     return latest(ledger, ["account_id"], [*RECENCY, "currency"]).select(*PAIR, *RECENCY)
@@ -59,7 +61,7 @@ def latest_per_account(spark: SparkSession, data_dir: str, as_of: DateLike = CLO
 
 def balance_changes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -83,7 +85,7 @@ def balance_changes(
 
 def balance_band_migration(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -116,7 +118,7 @@ def balance_band_migration(
 
 def dormant_accounts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     as_of: DateLike = CLOSING,
     idle_days: int = 180,
     rates: Rates = REPORT_RATES,
@@ -140,7 +142,7 @@ def dormant_accounts(
 
 def cutoff_differences(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -162,7 +164,7 @@ def cutoff_differences(
 
 
 def ambiguous_latest_balances(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING
 ) -> DataFrame:
     """Accounts whose latest transactions share a time but disagree on the balance.
 
@@ -196,7 +198,7 @@ def ambiguous_latest_balances(
 
 
 def account_currency_split(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """The accounts behind section I: what each adds to the VND and the foreign-currency line."""
     balances = balances_at(open_tables(spark, data_dir), as_of)
@@ -204,7 +206,7 @@ def account_currency_split(
 
 
 def accounts_in_whole_vnd(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Each account's value rounded to the whole VND that can be paid out, and what that adds."""
     whole = money("demand_vnd", scale=0)

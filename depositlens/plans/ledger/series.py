@@ -21,12 +21,12 @@ from depositlens.operators.timelines import (
     so_far,
 )
 from depositlens.plans.book import PAIR, home_and_foreign
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def daily_demand_totals(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     first: DateLike = HISTORY_START,
     last: DateLike = HISTORY_END,
     rates: Rates = REPORT_RATES,
@@ -45,7 +45,7 @@ def daily_demand_totals(
 
 
 def average_daily_balance(
-    spark: SparkSession, data_dir: str, opening: DateLike = OPENING, closing: DateLike = CLOSING
+    spark: SparkSession, data_dir: Source, opening: DateLike = OPENING, closing: DateLike = CLOSING
 ) -> DataFrame:
     """Each account's average, lowest and highest end-of-day balance between two report dates.
 
@@ -71,7 +71,7 @@ def average_daily_balance(
 
 def late_posting_restatement(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     first: DateLike = HISTORY_START,
     last: DateLike = HISTORY_END,
     rates: Rates = REPORT_RATES,

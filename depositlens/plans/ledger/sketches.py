@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.functions.dates import month_start
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 GRAINS = ["month", "quarter", "year"]
 
@@ -19,13 +19,13 @@ _HLL_LOG_BUCKETS = 14
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def _accounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def _accounts_by_month(spark: SparkSession, data_dir: Source) -> DataFrame:
     ledger = open_tables(spark, data_dir).ledger
     known = ledger.where(F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull())
     return known.select("account_id", month_start("txn_ts").alias("month_start"))
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_accounts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate how many different accounts transact per month, quarter and year.
 
     The ledger is sketched once, by month. Longer periods are unions of those sketches.
@@ -43,7 +43,9 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_accounts(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+def approx_busiest_accounts(
+    spark: SparkSession, data_dir: Source, share: float = 0.002
+) -> DataFrame:
     """Find the accounts that produce a large share of each month's ledger rows.
 
     Every account with at least `share` of a month's rows is listed, and none with less than half

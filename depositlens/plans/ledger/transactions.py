@@ -16,12 +16,12 @@ from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import PAIR
 from depositlens.sources.schemas import LEDGER
 from depositlens.sources.store import StoredTable, store_or_scratch
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def ledger_up_to(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     as_of: DateLike = CLOSING,
     cutoff: Cutoff = Cutoff.END_OF_DAY,
 ) -> DataFrame:
@@ -29,7 +29,7 @@ def ledger_up_to(
     return up_to(open_tables(spark, data_dir).ledger, as_of, cutoff).select(*LEDGER)
 
 
-def ledger_in_vnd(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATES) -> DataFrame:
+def ledger_in_vnd(spark: SparkSession, data_dir: Source, rates: Rates = REPORT_RATES) -> DataFrame:
     """Every ledger row with its balance in VND, and whether that took the fallback rate."""
     return open_tables(spark, data_dir).ledger.select(
         "txn_id",
@@ -41,7 +41,7 @@ def ledger_in_vnd(spark: SparkSession, data_dir: str, rates: Rates = REPORT_RATE
 
 
 def period_activity(
-    spark: SparkSession, data_dir: str, opening: DateLike = OPENING, closing: DateLike = CLOSING
+    spark: SparkSession, data_dir: Source, opening: DateLike = OPENING, closing: DateLike = CLOSING
 ) -> DataFrame:
     """Per account, the ledger rows that the later report date sees and the earlier does not."""
     earlier, later = sorted(period(opening, closing).values())
@@ -68,7 +68,7 @@ def transactions_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("account_id", "recency", *columns)
 
 
-def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_turnover(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Monthly statements: money in and out, derived from the steps between resulting balances.
 
     A null balance counts as 0, and so does the balance before an account's first transaction.
@@ -98,7 +98,7 @@ def balance_history(spark: SparkSession, store_dir: str) -> StoredTable:
 
 
 def balance_validity_intervals(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: Source, store_dir: str | None = None
 ) -> DataFrame:
     """Store the ledger as intervals of constant balance, so any instant is one range lookup.
 

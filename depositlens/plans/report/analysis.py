@@ -16,7 +16,7 @@ from depositlens.plans.book import holdings
 from depositlens.plans.report.corrected import filled_form, line_history
 from depositlens.plans.report.layout import LINE_KEY, Section, blank_form, in_print_order
 from depositlens.plans.report.membership import CUSTOMER_SECTIONS, HOLDER, claims, members
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 # Demand deposits are compared with individuals, and contracts with organisations.
 BASE_SECTION = {1: 4, 2: 3, 3: 2, 4: 1}
@@ -24,7 +24,7 @@ BASE_SECTION = {1: 4, 2: 3, 3: 2, 4: 1}
 
 def section_subtotals(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -37,7 +37,7 @@ def section_subtotals(
 
 
 def cross_section_ratio(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Each section's total as a percentage of that of the section it is paired with."""
     section = F.col("section_no")
@@ -50,7 +50,7 @@ def cross_section_ratio(
 
 def monthly_type_trend(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     first: DateLike = HISTORY_START,
     last: DateLike = HISTORY_END,
     rates: Rates = REPORT_RATES,
@@ -69,7 +69,7 @@ def monthly_type_trend(
 
 
 def section_reconciliation(
-    spark: SparkSession, data_dir: str, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING, rates: Rates = REPORT_RATES
 ) -> DataFrame:
     """Why III + IV differs from I + II: the money that they count never, once or several times.
 
@@ -96,7 +96,7 @@ def section_reconciliation(
     )
 
 
-def records_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_per_line(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every detail line of sections III and IV with the customer records behind it, or zeros."""
     tables = open_tables(spark, data_dir)
     counts = {"record_count": F.count("*"), "customer_count": F.count_distinct("customer_id")}
@@ -105,7 +105,7 @@ def records_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_no", "item", *counts)
 
 
-def record_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_line_labels(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each customer record with the label of every report line that it counts on."""
     tables = open_tables(spark, data_dir)
     form = blank_form(tables, CUSTOMER_SECTIONS, headers=False)

@@ -3,7 +3,7 @@
 The legacy rules differ from the corrected ones as follows.
 
 * A date is cut off at its start, so the transactions of the report day are missed.
-* Currencies other than the listed ones are dropped in I and II, and taken at par in III and IV.
+* Currencies other than VND, USD and EUR are dropped in I and II, and taken at par in III and IV.
 * In I, a currency's sum is multiplied by its number of balances at the other date.
 * In II, USD and EUR have a line each under one label.
 * III and IV take an account's latest row in any currency, unconverted, once per active contract.
@@ -72,6 +72,7 @@ from depositlens.sources.tables import BankTables
 
 OTHER_DATE = {"opening": "closing", "closing": "opening"}
 
+_FOREIGN = ("USD", "EUR")
 _SCHEMA = {**REPORT_SCHEMA, "opening_amount": WIDE_AMOUNT, "closing_amount": WIDE_AMOUNT}
 
 
@@ -91,9 +92,14 @@ def section_lines(
     return lines.select("place", "item", "opening_amount", "closing_amount")
 
 
+def listed_only(rates: Rates) -> Rates:
+    """The rates of I and II. The legacy rules list no further currency, whatever rates it has."""
+    return Rates({code: rates.foreign.get(code, rates.fallback) for code in _FOREIGN}, fallback=0)
+
+
 def at_par(rates: Rates) -> Rates:
     """The rates of III and IV, which leave unlisted currencies unconverted."""
-    return replace(rates, fallback=1)
+    return replace(listed_only(rates), fallback=1)
 
 
 def times_joined(row_count: Column | str) -> Column:
@@ -183,9 +189,9 @@ def _line_totals(
     """The `opening` and `closing` totals by line key. The parts share one shuffle of the ledger."""
     parts = []
     if Section.DEMAND in sections:
-        parts.append(_demand_totals(tables, dates, rates))
+        parts.append(_demand_totals(tables, dates, listed_only(rates)))
     if Section.CONTRACTS in sections:
-        parts.append(_contract_totals(tables, dates, rates))
+        parts.append(_contract_totals(tables, dates, listed_only(rates)))
     if customer_sections := [section for section in CUSTOMER_SECTIONS if section in sections]:
         parts.append(_customer_totals(tables, dates, at_par(rates), customer_sections))
     return append(*parts)
@@ -200,9 +206,8 @@ def _demand_totals(tables: BankTables, dates: NamedDates, rates: Rates) -> DataF
             *(F.count(name).alias(f"{name}_count") for name in dates),
         )
     )
-    listed_only = replace(rates, fallback=0)
     inflated = {
-        name: sum_money(listed_only.to_vnd(name) * times_joined(f"{other}_count"))
+        name: sum_money(rates.to_vnd(name) * times_joined(f"{other}_count"))
         for name, other in OTHER_DATE.items()
     }
     totals = by_currency.groupBy(currency_line().alias("line_code")).agg(*named(inflated))

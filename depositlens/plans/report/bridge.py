@@ -7,7 +7,6 @@ repair adds to the line once all earlier ones are repaired.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,7 +41,7 @@ from depositlens.plans.report.layout import (
 )
 from depositlens.plans.report.membership import members
 from depositlens.sources.scratch import materialize
-from depositlens.sources.tables import BankTables, open_tables
+from depositlens.sources.tables import BankTables, Source, open_tables
 
 # Defects in how the form is filled, in the order of their repair.
 FORM_DEFECTS = (
@@ -68,7 +67,7 @@ _STAGES = ("unrepaired", *(f"without_{defect}" for defect in COUNTING_DEFECTS))
 
 def report_defect_attribution(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = CLOSING,
     closing: DateLike = OPENING,
     rates: Rates = REPORT_RATES,
@@ -201,7 +200,7 @@ def _demand_stages(balances: DataFrame, rates: Rates) -> DataFrame:
         F.sum("day_end.balance").alias("day_end"),
     )
     at_other_date = total_of_lines("balance_count", ["currency"]) - F.col("balance_count")
-    listed = replace(rates, fallback=0).to_vnd("midnight")
+    listed = as_written.listed_only(rates).to_vnd("midnight")
     amounts = [
         listed * as_written.times_joined(at_other_date),
         *[listed] * 3,
@@ -212,8 +211,9 @@ def _demand_stages(balances: DataFrame, rates: Rates) -> DataFrame:
 
 
 def _contract_stages(active: DataFrame, rates: Rates) -> DataFrame:
-    amounts = [replace(rates, fallback=0).to_vnd("amount")] * 4 + [rates.to_vnd("amount")] * 2
-    line_code = F.when(rates.lists(), F.col("currency")).otherwise(FOREIGN_LINE)
+    listed = as_written.listed_only(rates)
+    amounts = [listed.to_vnd("amount")] * 4 + [rates.to_vnd("amount")] * 2
+    line_code = F.when(listed.lists(), F.col("currency")).otherwise(FOREIGN_LINE)
     return active.select(_staged(F.lit(Section.CONTRACTS.value), line_code, amounts))
 
 

@@ -16,7 +16,7 @@ from depositlens.functions.money import REPORT_RATES, Rates, money
 from depositlens.plans.report import as_written, corrected
 from depositlens.plans.report.layout import HEADINGS, Section, blank_form, in_print_order
 from depositlens.plans.report.membership import CUSTOMER_SECTIONS
-from depositlens.sources.tables import BankTables, open_tables
+from depositlens.sources.tables import BankTables, Source, open_tables
 
 Mode = Literal["corrected", "as_written"]
 MODES = {"corrected": corrected.report, "as_written": as_written.report}
@@ -37,7 +37,7 @@ def build_report(
 
 def deposit_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -52,7 +52,7 @@ def deposit_report(
 
 def deposit_report_as_written(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = CLOSING,
     closing: DateLike = OPENING,
     rates: Rates = REPORT_RATES,
@@ -63,7 +63,7 @@ def deposit_report_as_written(
 
 def report_for_print(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -74,7 +74,7 @@ def report_for_print(
     return report.withColumnsRenamed(HEADINGS)
 
 
-def report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_layout(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The report's empty form: the fixed lines and one line per enterprise type, numbered."""
     form = in_print_order(blank_form(open_tables(spark, data_dir)))
     return form.select("line_no", "section", "item").orderBy("line_no")
@@ -82,7 +82,7 @@ def report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_by_product(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -94,7 +94,7 @@ def report_by_product(
 
 def report_by_customer_class(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -106,7 +106,7 @@ def report_by_customer_class(
 
 def demand_by_currency(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -118,7 +118,7 @@ def demand_by_currency(
 
 def term_by_currency(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -130,7 +130,7 @@ def term_by_currency(
 
 def deposits_by_enterprise_type(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -142,7 +142,7 @@ def deposits_by_enterprise_type(
 
 def individual_deposits(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,
     rates: Rates = REPORT_RATES,
@@ -154,7 +154,7 @@ def individual_deposits(
 
 def demand_by_currency_as_written(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = CLOSING,
     closing: DateLike = OPENING,
     rates: Rates = REPORT_RATES,
@@ -167,7 +167,7 @@ def demand_by_currency_as_written(
 
 def term_by_currency_as_written(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = CLOSING,
     closing: DateLike = OPENING,
     rates: Rates = REPORT_RATES,
@@ -181,7 +181,7 @@ def term_by_currency_as_written(
 
 def deposits_by_enterprise_type_as_written(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = CLOSING,
     closing: DateLike = OPENING,
     rates: Rates = REPORT_RATES,
@@ -194,7 +194,7 @@ def deposits_by_enterprise_type_as_written(
 
 def individual_deposits_as_written(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     opening: DateLike = CLOSING,
     closing: DateLike = OPENING,
     rates: Rates = REPORT_RATES,

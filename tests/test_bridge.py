@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from depositlens import Rates
 from depositlens.defaults import CLOSING, OPENING
 from depositlens.plans.report.bridge import (
     COUNTING_DEFECTS,
@@ -74,3 +75,12 @@ def test_name_matching_is_charged_only_to_section_three(spark, sample_book):
     bridge = report_defect_attribution(spark, sample_book).where("name_matching != 0").collect()
     assert any(row.item.startswith("III.") for row in bridge)
     assert all(row.item.startswith("III.") or row.line_no == 8 for row in bridge)
+
+
+def test_a_newly_listed_currency_is_still_unlisted_in_the_legacy_rules(spark, worked_book):
+    rates = Rates({"USD": 25_400, "EUR": 33_000, "JPY": 170}, fallback=20_000)
+    bridge = report_defect_attribution(spark, worked_book, OPENING, CLOSING, rates)
+    header = bridge.where("line_no = 4 AND period_name = 'opening'").first()
+    assert {name: header[name] for name in DEFECTS if header[name]} == {"unlisted_currencies": 8500}
+    legacy = deposit_report_as_written(spark, worked_book, OPENING, CLOSING, rates).collect()
+    assert header.as_written_amount == legacy[3].opening_amount == 10_000_000 + 200 * 25_400

@@ -5,8 +5,11 @@ from decimal import Decimal
 import pytest
 
 from depositlens import BankTables, Rates, build_report, core_banking_tables, open_tables
+from depositlens.operators.snapshots import break_ties
+from depositlens.plans.book import PAIR
 from depositlens.plans.report import jobs
 from depositlens.plans.report.analysis import cross_section_ratio, section_reconciliation
+from depositlens.plans.report.bridge import report_defect_attribution
 from depositlens.sources.core_banking import SOURCE_NAMES
 from tests.support.books import WORKED_EXAMPLE, ledger_rows, numbered, write_book
 from tests.support.comparing import rows_of
@@ -91,8 +94,19 @@ def test_report_runs_on_tables_as_the_database_names_them(spark, worked_book):
     for name, (source, columns) in SOURCE_NAMES.items():
         as_text = (f"string({ours}) AS {theirs}" for ours, theirs in columns.items())
         database[source] = files.table(name).selectExpr(*as_text)
-    report = build_report(core_banking_tables(spark, database.get), OPENING, CLOSING, "as_written")
+    tables = core_banking_tables(spark, database.get)
+    report = build_report(tables, OPENING, CLOSING, "as_written")
     assert rows_of(report.drop("section")) == stated(AS_WRITTEN)
+    bridges = [rows_of(report_defect_attribution(spark, each)) for each in (tables, worked_book)]
+    assert bridges[0] == bridges[1]
+
+
+def test_a_sequence_number_may_break_ties_instead_of_the_balance(spark, tmp_path):
+    ledger = ledger_rows(*(("A", "VND", "2024-01-01", balance) for balance in (5, 9, 7)))
+    tables = open_tables(spark, write_book(tmp_path, {"demand_ledger": ledger}))
+    in_sequence = tables.with_ledger(break_ties(tables.ledger, PAIR, "txn_id"))
+    assert closing_amounts(jobs.demand_by_currency(spark, tables)) == [9, 0]
+    assert closing_amounts(jobs.demand_by_currency(spark, in_sequence)) == [7, 0]
 
 
 def test_other_rates_reprice_foreign_money(spark, worked_book):
