@@ -40,7 +40,7 @@ class Examples:
 def labelled_examples(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_terms: int, max_postings: int
 ) -> Examples:
-    """Sample the labelled texts and choose their vocabulary. Only the bounded result is collected."""
+    """Sample the labelled texts and choose their vocabulary. What is collected is bounded."""
     sample = stage(_sample(docs, labels, max_examples), "examples")
     candidates = _telling_terms(sample).limit(max_terms * _CANDIDATES_PER_TERM).toArrow()
     vocabulary = pa.array([*candidates["term"].to_pylist(), ANY_WORD])

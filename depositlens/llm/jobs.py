@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def check_sql(job: Callable[..., DataFrame]) -> str:
+    """The DuckDB statement in `sql/<job name>.sql`, to which the tests hold the job."""
+    return (files(__package__) / "sql" / f"{job.__name__}.sql").read_text("utf-8")
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, with its length in characters."""
     articles = extract_main_text(read_corpus_table(spark, data_dir, "pages"))

@@ -48,7 +48,7 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeHash:
-    """`tables` hash tables of `blocks` lattices each, in which a vector visits `1 + probes` cells."""
+    """Hash `tables` of `blocks` lattices each, in which a vector visits `1 + probes` cells."""
 
     scale: float
     blocks: int

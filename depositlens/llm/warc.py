@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ from depositlens.llm.staging import broadcast_if_few, stage
 from depositlens.llm.warc_records import WarcError, page_record, payload_of, split_records
 from depositlens.llm.workers import BATCH_BYTES, Columns, map_partitions
 from depositlens.operators.joins import lookup
+from depositlens.sources.folders import qualified
 
 INDEX_SUFFIX = ".idx.jsonl"
 
@@ -60,6 +61,7 @@ def write_archives(
     as `about:blank`, and other columns are ignored. An archive is closed once it has reached
     `archive_bytes`. Returns the manifest (`path`, `records`), which is empty if the table is.
     """
+    folder = qualified(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
@@ -97,6 +99,7 @@ def normalise_archives(archives: DataFrame, folder: str, *, level: int = 1) -> D
     damaged archive keeps the records before the damage and says what was wrong in `error`. Null
     paths are skipped and repeated ones read once.
     """
+    folder = qualified(archives.sparkSession, folder)
     sources = stage(archives.select("path").dropna().distinct(), "archives")
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -209,7 +212,10 @@ def _in_batches(rows: Iterator[dict]) -> Iterator[Columns]:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if urlparse(path).scheme else (fs.LocalFileSystem(), path)
+    """Spark takes the characters of a path literally, where Arrow expects them escaped."""
+    if not urlparse(path).scheme:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
 
 
 def _open(path: str) -> pa.NativeFile:
