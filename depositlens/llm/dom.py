@@ -39,6 +39,21 @@ class Element:
     parent: Element | None
     children: list[Element | str] = field(default_factory=list)
 
+    @property
+    def below(self) -> list[Element]:
+        """The children that are elements."""
+        return [child for child in self.children if isinstance(child, Element)]
+
+    @property
+    def loose_chars(self) -> int:
+        """The characters that lie directly in the element."""
+        return sum(len(child.strip()) for child in self.children if isinstance(child, str))
+
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        """The tag and class, which elements made by one template have in common."""
+        return self.tag, self.attributes.get("class")
+
 
 def parse(html: str) -> list[Element]:
     """All elements in page order, so parents precede children. The first is the body.

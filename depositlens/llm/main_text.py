@@ -5,14 +5,13 @@ Every element gets a density: characters per tag, scaled down by its share of li
 whose children's densities have the greatest sum is the heart of the article. The least density on
 its path to the body is the threshold that further parts of the article must reach.
 
-Density cannot tell a long reader comment or a legal notice from an article. Where the markup says
-that an element is such furniture, its text counts as link text, and it is never printed.
+Density cannot tell a long reader comment or a legal notice from an article. Where its markup or its
+shape marks an element as such furniture, its text counts as link text, and it is never printed.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,29 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, parse
+from depositlens.llm.furniture import is_named_furniture, is_unseen
 from depositlens.llm.workers import Columns, map_batches
 
-# Elements that show no prose, and the tags, roles and class words that mark page furniture.
-_UNSEEN_TAGS = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template "
-    "textarea title video".split()
-)
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
-)
-# Class names such as `has-sidebar` or `tag-cookies` describe an element without naming it.
-_DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 _WHOLES = ("article", "body", "main")
+_POSTS = ("article", "div", "li")
+_BYLINE_CHARS = 60
+_HEADLINE_BONUS = 2
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 _UNNAMED_PART_SHARE = 0.5
@@ -65,6 +48,10 @@ class _Measures:
     holds_headline: bool = False
     holds_main: bool = False
 
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
 
 _Page = dict[Element, _Measures]
 
@@ -90,6 +77,7 @@ def main_text(html: str) -> str:
     """The article of one page."""
     page = _count_text(parse(html))
     _mark_furniture(page)
+    _mark_threads(page)
     _measure_density(page)
     blocks = (" ".join(block.split()) for part in _parts(page) for block in _blocks(part, page))
     return "\n".join(filter(None, blocks))
@@ -111,11 +99,11 @@ def _count_text(elements: list[Element]) -> _Page:
     page = {element: _Measures() for element in elements}
     for element in elements[1:]:
         own, above = page[element], page[element.parent]
-        own.unseen = above.unseen or _is_unseen(element)
+        own.unseen = above.unseen or is_unseen(element)
         own.in_article = above.in_article or element.tag == "article"
     page = {element: own for element, own in page.items() if not own.unseen}
     for element, own in reversed(page.items()):
-        own.chars += sum(len(text.strip()) for text in element.children if isinstance(text, str))
+        own.chars += element.loose_chars
         if element.parent:
             above = page[element.parent]
             above.chars += own.chars
@@ -124,49 +112,45 @@ def _count_text(elements: list[Element]) -> _Page:
     return page
 
 
-def _is_unseen(element: Element) -> bool:
-    style = (element.attributes.get("style") or "").replace(" ", "").lower()
-    return (
-        element.tag in _UNSEEN_TAGS
-        or "hidden" in element.attributes
-        or "display:none" in style
-        or "visibility:hidden" in style
-    )
-
-
 def _mark_furniture(page: _Page) -> None:
     """Believe the markup, except of an element that wraps the article, as some forms do."""
     (_, body), *others = page.items()
     for element, own in others:
         wraps = own.holds_main or (own.holds_headline and 2 * own.chars > body.chars)
         wraps = wraps and element.tag not in ("header", "nav")
-        named = not wraps and _is_named_furniture(element, own.in_article)
+        named = not wraps and is_named_furniture(element, own.in_article)
         own.furniture = page[element.parent].furniture or named
 
 
-def _is_named_furniture(element: Element, in_article: bool) -> bool:
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
-        return True
-    # Within a listing, a class such as `comment` only colours the code.
-    if not element.attributes or element.tag == "main" or element.parent.tag in ("code", "pre"):
+def _mark_threads(page: _Page) -> None:
+    """Unnamed comments: after a paragraph, siblings of one kind that each open with a byline."""
+    follows_prose = False
+    for element, own in page.items():
+        if follows_prose and not own.furniture and len(element.children) > 1:
+            posts = [child for child in element.below if child in page and child.tag in _POSTS]
+            is_uniform = len(posts) > 1 and len({post.kind for post in posts}) == 1
+            if is_uniform and not own.holds_headline and all(_is_post(p, page) for p in posts):
+                for post in posts:
+                    page[post].furniture = True
+        is_prose = element.tag == "p" and own.chars > _BYLINE_CHARS
+        follows_prose |= not own.furniture and (is_prose or element.loose_chars > _BYLINE_CHARS)
+
+
+def _is_post(element: Element, page: _Page) -> bool:
+    """A short opening that is no heading or plain paragraph, and then a block of text."""
+    parts = [child for child in element.below if child in page and page[child].chars]
+    if len(parts) < 2 or page[parts[0]].chars > _BYLINE_CHARS or parts[0].tag in HEADINGS:
         return False
-    # The id of a heading or paragraph is usually made from its words.
-    keys = ("class",) if element.tag in HEADINGS or element.tag == "p" else ("class", "id")
-    names = _DESCRIBING_CLASS.sub("", " ".join(element.attributes.get(key) or "" for key in keys))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return (
-        element.attributes.get("role") in _FURNITURE_ROLES
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or ("header" in words and not in_article)
-    )
+    # An item of an article's own list may well open with a term in bold.
+    is_term = element.tag == "li" and parts[0].tag in ("b", "strong")
+    is_sentence = parts[0].kind == ("p", None) and not parts[0].below
+    return not is_term and not is_sentence and any(part.tag in BLOCKS for part in parts[1:])
 
 
 def _measure_density(page: _Page) -> None:
     """Fill in links, densities and density sums. Lists of links turn out to be furniture here."""
     for element, own in reversed(page.items()):
-        is_menu = own.links >= _MENU_LINKS and own.link_chars > _MENU_LINK_SHARE * own.chars
-        if is_menu and _is_link_list(element):
-            own.furniture = True
+        own.furniture |= own.link_chars > _MENU_LINK_SHARE * own.chars and _is_menu(element, page)
         is_link = own.furniture or (element.tag == "a" and "href" in element.attributes)
         if is_link:
             own.link_chars = own.chars
@@ -184,57 +168,93 @@ def _measure_density(page: _Page) -> None:
             page[element.parent].density_sum += own.density
         # Text that lies loose in a container counts like a paragraph of it.
         if element.tag in CONTAINERS or element.tag == "td":
-            loose = sum(len(text.strip()) for text in element.children if isinstance(text, str))
-            own.density_sum += composite_density(loose, 0, 1, 0, link_share)
+            own.density_sum += composite_density(element.loose_chars, 0, 1, 0, link_share)
 
 
-def _is_link_list(element: Element) -> bool:
+def _is_menu(element: Element, page: _Page) -> bool:
+    """Whether an element that is mostly links is a list of them, or a box with no prose in it."""
     if element.tag in ("ul", "ol"):
-        return True
-    return element.tag == "div" and all(child.tag not in BLOCKS for child in _below(element))
-
-
-def _below(element: Element) -> list[Element]:
-    return [child for child in element.children if isinstance(child, Element)]
+        return page[element].links >= _MENU_LINKS
+    if element.tag not in ("div", "section") or page[element].holds_headline:
+        return False
+    beside_links = (child for child in element.below if child in page and page[child].plain_chars)
+    is_captioned = element.loose_chars <= _BYLINE_CHARS
+    return is_captioned and all(child.tag in HEADINGS for child in beside_links)
 
 
 def _parts(page: _Page) -> list[Element]:
     """The subtrees that make up the article, in page order."""
-    prose = (element for element, own in page.items() if not own.furniture)
-    path = [max(prose, key=lambda element: page[element].density_sum)]
+    path = [max(_candidates(page), key=lambda element: _merit(element, page))]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(page[element].density for element in path)
 
     # A paragraph, list or table is only ever a piece of the container or article around it.
     heart = next((element for element in path if element.tag == "article"), None)
-    heart = heart or next(element for element in path if _is_container(element))
+    heart = heart or _unwrapped(next(element for element in path if _is_container(element)), page)
     while heart.tag not in _WHOLES and page[heart.parent].chars == page[heart].chars:
         heart = heart.parent
     if heart.tag in _WHOLES:
         return [heart]
-    siblings = (child for child in _below(heart.parent) if child in page)
+    siblings = (child for child in heart.parent.below if child in page)
     return [part for part in siblings if part is heart or _continues(heart, part, page, threshold)]
 
 
+def _candidates(page: _Page) -> Iterator[Element]:
+    """The elements that are not furniture, within the main content if the page declares that."""
+    prose = [element for element, own in page.items() if not own.furniture]
+    declared = set()
+    for element in prose:
+        own = page[element]
+        is_landmark = element.tag == "main" or (element.tag == "article" and own.holds_headline)
+        if element.parent in declared or (is_landmark and own.plain_chars):
+            declared.add(element)
+    return (element for element in prose if element in declared or not declared)
+
+
+def _merit(element: Element, page: _Page) -> float:
+    """The density sum, which counts for more in the element that the headline opens."""
+    own = page[element]
+    is_headed = own.holds_headline and any(child.tag == "h1" for child in element.below)
+    return own.density_sum * (_HEADLINE_BONUS if is_headed and element.parent else 1)
+
+
+def _unwrapped(heart: Element, page: _Page) -> Element:
+    """A wrapper can outweigh a short article by the boxes around it. Go down to the article then.
+
+    It is a box of several blocks that has the headline or most of the text, beside no paragraphs
+    and no other such box of its class.
+    """
+    while heart.tag != "article" and not heart.loose_chars:
+        filled = [child for child in heart.below if child in page and page[child].plain_chars]
+        if not filled or not all(child.tag in CONTAINERS for child in filled):
+            break
+        box = max(filled, key=lambda child: page[child].plain_chars)
+        leads = page[box].holds_headline or 2 * page[box].plain_chars > page[heart].plain_chars
+        alike = [child for child in filled if child.kind == box.kind and page[child].tags > 1]
+        if not leads or box not in alike or (len(alike) > 1 and box.attributes.get("class")):
+            break
+        heart = box
+    return heart
+
+
 def _continues(heart: Element, sibling: Element, page: _Page, threshold: float) -> bool:
     """Whether a sibling is a headline, a loose paragraph or a further section of the article."""
     if sibling.tag in HEADINGS or sibling.tag == heart.tag == "section":
         return page[sibling].density > 0
     if page[sibling].density < threshold:
         return False
-    if sibling.tag in TEXT_BLOCKS and sibling.tag != "td":
+    if sibling.tag in TEXT_BLOCKS and sibling.tag not in ("td", "tr"):
         return heart.parent.tag != "body"
-    name = sibling.attributes.get("class")
-    alike = sibling.tag == heart.tag and name == heart.attributes.get("class")
     sizeable = page[sibling].density_sum >= _UNNAMED_PART_SHARE * page[heart].density_sum
-    return alike and (bool(name) or sizeable)
+    is_part = bool(heart.attributes.get("class")) or (sizeable and page[sibling].tags > 1)
+    return sibling.kind == heart.kind and is_part
 
 
 def _is_container(element: Element) -> bool:
     """Whether the element lays out blocks, as the cells of a layout table also do."""
     if element.tag == "td":
-        return sum(child.tag in BLOCKS or child.tag == "br" for child in _below(element)) > 1
+        return sum(child.tag in BLOCKS or child.tag == "br" for child in element.below) > 1
     return element.tag in CONTAINERS
 
 

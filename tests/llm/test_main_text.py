@@ -33,6 +33,12 @@ LAYOUTS = {
         {STORY}</div><div><p>{ASIDE}</p><ul>{LINKS}</ul></div></div><div>{ASIDE}</div>""",
     "unnamed comments": f"""<div class="a"><h1>Headline</h1>{STORY}</div><div class="b">
         {f'<div><a href="/u">name</a><p>{ASIDE}</p><a href="/r">answer</a></div>' * 6}</div>""",
+    "long unnamed comments": f"""<div><h1>Headline</h1>{STORY}<div><h3>Readers say</h3>
+        {f'<div><b>name</b><p>{TIRADE}</p></div>' * 9}</div></div>""",
+    "many unnamed boxes": f"""{f'<div>{ASIDE}</div>' * 12}<div class="x3ad9f"><h1>Headline</h1>
+        {STORY}<div><a href="/buy">{ASIDE}</a></div></div>""",
+    "paragraphs as divs": f"""<ul>{LINKS}</ul><div><div>Headline</div>
+        {STORY.replace('p>', 'div>')}</div><div>{ASIDE}</div>""",
     "long comments": f"""<main><h1>Headline</h1>{STORY}<section id="comments">
         {f'<article><p>{TIRADE}</p></article>' * 3}</section></main>""",
     "furniture inside": f"""<article><h1>Headline</h1>{HALVES[0]}<div class="ad">{ASIDE}</div>
