@@ -55,8 +55,8 @@ def drop_near_duplicates(
     classes = _classify(docs, shingle_words, threshold, miss_rate)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "document"))["document"]
     keepers = classes.groupBy("root").agg(first.alias("document"))
-    kept = keyed_rows(docs).join(keepers, "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    distinct = keyed_rows(docs).dropDuplicates(["document"])
+    return distinct.join(keepers, "document").select("row.*")
 
 
 def similarity_sketches(sets: Hashes, size: int) -> np.ndarray:

@@ -10,6 +10,8 @@ range are equally full. Each slice is numbered on its own, from the count of the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +23,20 @@ _SLICES_PER_PARTITION = 8
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, *, source: str = "source", key: str = "doc_id", seed: int = 0
+    rows: DataFrame,
+    shards: int,
+    *,
+    source: str = "source",
+    keys: Sequence[str] = ("doc_id", "text"),
+    seed: int = 0,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its gapless `slot` in that shard, from 0.
 
-    Shards differ by at most one row. The result depends on the rows and the seed, and not on how
-    they are partitioned. A null source is a source of its own. Rows with a null or repeated key
-    are ordered by their content, and repeated rows each get a slot. Other columns are carried
-    along whatever they hold, but those named `shard` or `slot` are replaced. An empty table gives
-    an empty one.
+    Shards differ by at most one row. The seed and the `keys` decide the shuffle, and not how the
+    rows are partitioned. A null source is a source of its own, and null keys are values like any
+    other. Rows that tie in all keys are ordered by their content, and repeated rows each get a
+    slot. Other columns are carried along whatever they hold, but those named `shard` or `slot` are
+    replaced. An empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -38,7 +45,7 @@ def assign_shards(
 
     # The prefix keeps a null source apart from every other while letting it join.
     stratum = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    draw = _uniform(seed, F.col(key))
+    draw = _uniform(seed, *keys)
     shuffled = rows.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         stratum.alias("stratum"),
@@ -78,9 +85,9 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     in_order.write.partitionBy("shard", "part").parquet(path)
 
 
-def _uniform(seed: int, value: Column) -> Column:
-    """A number in [0, 1) that the seed and the value decide."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(1 << 53)
+def _uniform(seed: int, *columns: str) -> Column:
+    """A number in [0, 1) that the seed and the columns decide."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
 def _slice_of(fraction: Column, slices: int) -> Column:
@@ -89,7 +96,7 @@ def _slice_of(fraction: Column, slices: int) -> Column:
 
 def _fraction(seed: int) -> Column:
     """The fractional rank. Each source has its own phase, or all small ones would meet at 1/2."""
-    return (F.col("rank") + _uniform(seed, F.col("stratum"))) / F.col("total")
+    return (F.col("rank") + _uniform(seed, "stratum")) / F.col("total")
 
 
 def _with_start(counts: DataFrame, *keys: str) -> DataFrame:
