@@ -19,7 +19,6 @@ from tokenizers import Tokenizer
 
 from depositlens.llm.documents import texts_of
 from depositlens.llm.vocabulary import (
-    CHUNKED_BATCH_BYTES,
     byte_characters,
     cut_into_chunks,
     join_chunks,
@@ -39,13 +38,16 @@ _CHUNKS_PER_CALL = 64
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary_file: str, *, round_trip: bool = False) -> DataFrame:
     """For each document: `doc_id`, its token `ids`, and each token's `starts` and `ends`.
 
     The offsets count characters, with the end excluded. Tokens that share a character each span
     the whole of it. Nothing is added, padded or truncated, however long the text. A rank file has
     no special tokens; those of a `.json` file are recognised in the text. A null or empty text
     has no tokens. Null ids stay null, repeated rows repeat, and other columns are ignored.
+
+    `round_trip` adds `data`, the bytes that the ids decode to. That takes one Python worker per
+    task, where a following `decode_ids` would take a second.
     """
     definition = docs.sparkSession.sparkContext.broadcast(load_definition(vocabulary_file))
 
@@ -54,10 +56,14 @@ def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         ids, bounds = codec.encode(batch["text"])
         starts, ends = _character_offsets(batch["text"], codec.sizes[ids], bounds)
         per_token = {"ids": ids, "starts": starts, "ends": ends}
-        return {"doc_id": batch["doc_id"]} | {k: as_lists(v, bounds) for k, v in per_token.items()}
+        columns = {name: as_lists(values, bounds) for name, values in per_token.items()}
+        if round_trip:
+            columns["data"] = codec.decode(columns["ids"])
+        return {"doc_id": batch["doc_id"], **columns}
 
     schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-    return map_batches(texts_of(docs), encode, schema, CHUNKED_BATCH_BYTES)
+    schema += ", data binary" if round_trip else ""
+    return map_batches(texts_of(docs), encode, schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str, *, errors: str = "replace") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.llm import warc
-from depositlens.llm.byte_bpe import decode_ids, encode_texts
+from depositlens.llm.byte_bpe import encode_texts
 from depositlens.llm.decontamination import measure_contamination
 from depositlens.llm.embedding_duplicates import embedding_duplicate_classes
 from depositlens.llm.main_text import extract_main_text
@@ -140,7 +140,7 @@ def document_token_counts(
 def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document: its `ids`, their count, and digests of both directions."""
     vocabulary = tokenizer_file(ENCODING_VOCABULARY, tokenizer_dir)
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_texts(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -27,9 +27,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The definition is broadcast.
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# The larger a batch, the more of its chunks are repeats.
-CHUNKED_BATCH_BYTES = 8 << 20
-
 _find_pieces = regex.compile(SPLIT_PATTERN).findall
 _find_beyond_latin = re.compile(r"[^\x00-\u036f\u1e00-\u1eff\u2000-\u205f]").search
 _SPLITTER = pre_tokenizers.ByteLevel(add_prefix_space=False)

@@ -18,7 +18,7 @@ SOURCE = """CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL WHEN id %
 
 @pytest.fixture
 def docs(spark):
-    return spark.range(5003, numPartitions=3).selectExpr("id AS doc_id", SOURCE)
+    return spark.range(5003, numPartitions=3).selectExpr("id doc_id", SOURCE, "'same' text")
 
 
 def assert_gapless_and_equal(places, shards):
@@ -28,8 +28,8 @@ def assert_gapless_and_equal(places, shards):
 
 
 def test_every_shard_has_the_mixture(docs):
-    rows = rows_of(assign_shards(docs, 16))
-    assert sorted(row[:2] for row in rows) == rows_of(docs)
+    rows = rows_of(assign_shards(docs, 16).drop("text"))
+    assert sorted(row[:2] for row in rows) == rows_of(docs.drop("text"))
     assert_gapless_and_equal([row[2:] for row in rows], 16)
     counts = Counter(row[1:3] for row in rows)
     for source, total in Counter(row[1] for row in rows).items():
