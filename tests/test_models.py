@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from depositlens import open_tables
-from depositlens.defaults import CLOSING, OPENING
+from depositlens.defaults import CLOSING
 from depositlens.models.balance_patterns import unusual_balance_scores
 from depositlens.models.clusters import depositor_clusters
 from depositlens.models.customer_kind import customer_kind_model
@@ -189,10 +189,10 @@ def test_every_score_is_a_finite_number(spark, small_book):
 
 
 def test_every_balance_is_scored(spark, odd_book):
-    scores = unusual_balance_scores(spark, odd_book)
-    for day in (OPENING, CLOSING):
-        balances = latest_per_account_currency(spark, odd_book, day).select(*PAIR)
-        assert bag(scores.where(scores.report_date == day).select(*PAIR)) == bag(balances)
+    period_name = f"if(report_date = '{CLOSING}', 'closing', 'opening')"
+    scored = unusual_balance_scores(spark, odd_book).selectExpr(period_name, *PAIR)
+    balances = latest_per_account_currency(spark, odd_book).select("period_name", *PAIR)
+    assert bag(scored) == bag(balances)
 
 
 def test_money_parked_in_a_new_account_is_flagged(spark, tmp_path):
