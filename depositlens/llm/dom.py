@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Groups of HTML elements, by how they nest and whether they break the flow of text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -29,13 +30,31 @@ _IMPLIED_ENDS = {
 }
 _PARAGRAPH_END = (("p",), ("button", "noscript", "object", "svg", "template"))
 
+# Whatever is left open runs to the end of the page, as in a browser. So no match is ever tried
+# twice, whereas the standard library's parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<!-- (?: -?> | .*? (?: --!?> | \Z ) )
+      | < (?P<closing> /? ) (?P<tag> [a-zA-Z][^\s/>]*+ )
+        (?P<attributes> (?: [^>=]++ | = \s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+      | <[!?/] [^>]*+ >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Eight digits are beyond Unicode already, and thousands of them would not convert to a number.
+_LONG_REFERENCE = re.compile(r"(?<=&#)(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
     """An element with its child elements and texts in page order."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: Element | None
     children: list[Element | str] = field(default_factory=list)
 
@@ -58,45 +77,58 @@ class Element:
 def parse(html: str) -> list[Element]:
     """All elements in page order, so parents precede children. The first is the body.
 
-    Character references are decoded and comments dropped. Missing end tags are implied and stray
-    ones ignored. What a page has in its head, or after its end, is put into the body.
+    Character references are decoded. Comments, and the content of scripts, styles, text areas and
+    titles, are dropped. Missing end tags are implied and stray ones ignored. What a page has in its
+    head, or after its end, is put into the body.
     """
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    builder.close()
+    builder, position = _TreeBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
+    while found := _MARKUP.search(html, position):
+        builder.add_text(html[position : found.start()])
+        position, tag = found.end(), (found["tag"] or "").lower()
+        if found["closing"]:
+            builder.close(tag)
+        elif tag:
+            builder.open(tag, _attributes(found["attributes"]))
+            if _SELF_CLOSING.search(found["attributes"][-2:]):
+                builder.close(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    builder.add_text(html[position:])
     return builder.elements
 
 
-class _TreeBuilder(HTMLParser):
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
+
+
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("body", {}, None)]
         self._open = self.elements[:]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _FRAME:
             return
         if tag in BLOCKS and self._depths["p"]:
             self._end(*_PARAGRAPH_END)
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
-        element = Element(tag, dict(attrs), self._open[-1])
+        element = Element(tag, attributes, self._open[-1])
         self._open[-1].children.append(element)
         self.elements.append(element)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
             self._open.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         self._end(tuple(HEADINGS) if tag in HEADINGS else (tag,), ())
 
-    def handle_data(self, data: str) -> None:
-        self._open[-1].children.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do; the base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"\1", text))
+        if text:
+            self._open[-1].children.append(text)
 
     def _end(self, tags: tuple[str, ...], shields: tuple[str, ...]) -> None:
         """End the innermost open one of `tags` and all within it, unless a shield is within it."""

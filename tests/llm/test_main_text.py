@@ -73,6 +73,17 @@ def test_blocks_are_decoded_and_tidied():
     assert main_text(page) == "Fish & chips ☺ <b> here\none\ntwo\nsaid\ntwice\nover"
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<a b='", "<!--", "<![", "<script>", "</"])
+def test_markup_that_never_ends_takes_linear_time(unfinished):
+    assert main_text("<p>kept</p>" + unfinished * 200_000) == "kept"
+
+
+def test_brackets_and_references_in_odd_places():
+    page = f"""<P title="a > b" data-x='<p>'>1 < 2<svg/> <a href=/x/>&#{"0" * 9000}65;</a>
+        <SCRIPT>if (a<b) "<!--"</script >&#{"9" * 9000};<!-->!<span CLASS=ad>buy</span>"""
+    assert main_text(page) == "1 < 2 A \N{REPLACEMENT CHARACTER}!"
+
+
 def test_density_follows_the_formula_and_falls_with_links():
     expected = 100 / 4 * math.log(100 / 20 * 4 / 2, math.log(100 / 80 * 20 + 0.1 * 100 + math.e))
     assert composite_density(100, 20, 4, 2, 0.1) == pytest.approx(expected)
