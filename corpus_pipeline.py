@@ -36,12 +36,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document goes only if nothing is left of it; one that was null or empty before stays.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("whole")))
-    shortened = F.col("whole").withField("text", F.col("text"))
-    if count_type := dict(docs.dtypes).get("n_chars"):
-        shortened = shortened.withField("n_chars", F.length("text").cast(count_type))
-    is_intact = F.size("removed") == 0
-    row = F.when(is_intact, F.col("whole")).otherwise(shortened)
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others))
+    is_intact, row = F.size("removed") == 0, F.col("others").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(is_intact, F.col("others.n_chars")).otherwise(F.length("text"))
+        row = row.withField("n_chars", n_chars)
     return cut.where(is_intact | (F.col("text") != "")).select(row.alias("row")).select("row.*")
 
 
