@@ -35,7 +35,7 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add `doc_id` and `text` to a table that has one row for each of some `document` keys."""
     wanted = stage(wanted, "wanted-documents")
     keys = broadcast_if_few(wanted.select("document"))
-    found = keyed_texts(docs).join(keys, "document", "left_semi")
+    found = lookup(keyed_texts(docs), keys, ["document"], "left_semi")
     return found.dropDuplicates(["document"]).join(wanted, "document")
 
 
@@ -43,13 +43,14 @@ def shared_values(occurrences: DataFrame, column: str) -> DataFrame:
     """The values of a numeric column that occur under several `doc_id`s, with the `earliest`."""
     ends = F.min(_precedence()).alias("earliest"), F.max(_precedence()).alias("latest")
     shared = occurrences.groupBy(column).agg(*ends).where("earliest < latest")
-    return broadcast_if_few(stage(shared.drop("latest"), f"shared-{column}s"))
+    return stage(shared.drop("latest"), f"shared-{column}")
 
 
-def later_occurrences(occurrences: DataFrame, column: str) -> DataFrame:
-    """The rows whose value also occurs under a lesser `doc_id`. A null id is the greatest."""
-    shared = lookup(occurrences, shared_values(occurrences, column), [column], "inner")
-    return shared.where(_precedence() > F.col("earliest"))
+def with_is_repeat(occurrences: DataFrame, column: str) -> DataFrame:
+    """Add whether a row's value also occurs under a lesser `doc_id`. A null id is the greatest."""
+    found = lookup(occurrences, shared_values(occurrences, column), [column])
+    is_repeat = F.coalesce(_precedence() > F.col("earliest"), F.lit(False))
+    return found.withColumn("is_repeat", is_repeat).drop("earliest")
 
 
 def _precedence() -> Column:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depositlens.llm.documents import keyed_texts, later_occurrences, with_texts
+from depositlens.llm.documents import keyed_texts, with_is_repeat, with_texts
 from depositlens.llm.shingles import GOLDEN, Hashes, hashed_words, scramble, shingle_sets
 from depositlens.llm.similar_sets import SKETCH_SCHEMA, Banding, classify_sets
 from depositlens.llm.workers import Columns, bounds_of, map_batches
@@ -58,7 +58,7 @@ def repeated_paragraphs(
 
     schema = f"document long, doc_id long, line int, start int, end int, {SKETCH_SCHEMA}"
     paragraphs = classify_sets(map_batches(keyed_texts(docs), sketch, schema), fetch, threshold)
-    return later_occurrences(paragraphs, "root").select("document", "start", "end").distinct()
+    return with_is_repeat(paragraphs, "root").where("is_repeat").select("document", "start", "end")
 
 
 def minhash_sketches(sets: Hashes, size: int) -> np.ndarray:

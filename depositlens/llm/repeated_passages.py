@@ -49,7 +49,9 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     paragraphs = repeated_paragraphs(docs, min_words, shingle_words, threshold, miss_rate)
-    cuts = stage(merge_ranges(paragraphs.unionByName(repeated_runs(docs, min_words))), "cuts")
+    # Copies of one row share their key, and their ranges must not pile up under it.
+    ranges = paragraphs.unionByName(repeated_runs(docs, min_words)).distinct()
+    cuts = stage(merge_ranges(ranges), "cuts")
 
     cut = map_column(docs.sparkSession, _cut_texts, _CUT_TYPE)
     affected = F.when(F.col("ranges").isNotNull(), F.col("row.text"))

@@ -2,61 +2,82 @@
 
 Listing every run would make a row of every word. Instead each run is represented by its anchor, the
 least hash among its shorter runs (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal runs
-have equal anchors and neighbouring runs mostly share theirs, so only about one word in eighteen is
-shuffled. Then only the runs whose anchor occurs in several documents are listed and compared.
+have equal anchors, and neighbouring runs mostly share theirs. A row therefore stands for a whole
+*stretch* of runs with one anchor, about eighteen of them, and the search narrows in three steps:
+
+1. A stretch whose anchor no other document has holds no repeat.
+2. A stretch that an earlier document has as a whole is a repeat throughout.
+3. The stretches that still share their anchor lie at the edges of repeats. Only their runs are
+   listed and compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depositlens.llm.documents import keyed_texts, later_occurrences, shared_values, with_texts
-from depositlens.llm.shingles import Hashes, hashed_words, over_runs, run_hashes, starts_run
+from depositlens.llm.documents import keyed_texts, shared_values, with_is_repeat, with_texts
+from depositlens.llm.shingles import hashed_words, joined_hashes, over_runs, run_hashes, starts_run
 from depositlens.llm.staging import stage
-from depositlens.llm.workers import Columns, map_batches
+from depositlens.llm.workers import Columns, bounds_of, map_batches
 from depositlens.operators.joins import lookup
+from depositlens.operators.rows import append
+
+_PLACE = "document long, doc_id long, start int"
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """The `document` and word range [`start`, `end`) of each run of `length` words to remove."""
-    anchor_length = (length + 2) // 3
-
-    def anchors_of(words: Hashes) -> np.ndarray:
-        short_runs = run_hashes(words, anchor_length).view(np.int64)
-        return over_runs(short_runs, length - anchor_length + 1, np.minimum)
-
-    def list_anchors(batch: pa.RecordBatch) -> Columns:
-        words = hashed_words(batch["text"])
-        anchors, is_run = anchors_of(words), starts_run(words, length)
-        is_new = (anchors != np.roll(anchors, 1)) | (_positions(words) == 0)
-        return _owners(batch, words, is_run & is_new) | {"anchor": anchors[is_run & is_new]}
-
-    def list_runs(batch: pa.RecordBatch) -> Columns:
-        words = hashed_words(batch["text"])
-        is_shared = pc.is_in(anchors_of(words), batch["shared"].flatten())
-        chosen = starts_run(words, length) & is_shared.to_numpy(zero_copy_only=False)
-        runs = run_hashes(words, length)[chosen].view(np.int64)
-        return _owners(batch, words, chosen) | {"run": runs, "start": _positions(words)[chosen]}
-
-    owner = "document long, doc_id long"
-    anchors = map_batches(keyed_texts(docs), list_anchors, f"{owner}, anchor long")
-    anchors = stage(anchors, "anchors")
-    shared = lookup(anchors, shared_values(anchors, "anchor"), ["anchor"], "left_semi")
-    suspects = shared.groupBy("document").agg(F.collect_set("anchor").alias("shared"))
-    runs = map_batches(with_texts(suspects, docs), list_runs, f"{owner}, run long, start int")
-    repeats = later_occurrences(stage(runs, "runs"), "run")
-    return repeats.select("document", "start", (F.col("start") + length).alias("end"))
-
-
-def _positions(words: Hashes) -> np.ndarray:
-    """Each word's number within its text."""
-    return np.arange(len(words.values), dtype=np.int32) - np.repeat(words.bounds[:-1], words.sizes)
-
-
-def _owners(batch: pa.RecordBatch, words: Hashes, chosen: np.ndarray) -> dict[str, pa.Array]:
-    owners = words.owners[chosen]
-    return {"document": batch["document"].take(owners), "doc_id": batch["doc_id"].take(owners)}
+    """`document` and word ranges [`start`, `end`) covering all repeated `length`-word runs."""
+    stretches = map_batches(
+        keyed_texts(docs),
+        lambda batch: _list_stretches(batch, length),
+        f"{_PLACE}, run_count int, anchor long, stretch long",
+    )
+    stretches = stage(stretches, "stretches")
+    suspects = with_is_repeat(stage(_sharing_anchors(stretches), "suspects"), "stretch")
+
+    edges = _sharing_anchors(suspects.where(~F.col("is_repeat"))).groupBy("document")
+    edges = edges.agg(F.collect_set(F.struct("start", "run_count")).alias("edges"))
+    runs = map_batches(
+        with_texts(edges, docs), lambda batch: _list_runs(batch, length), f"{_PLACE}, run long"
+    )
+    runs = with_is_repeat(stage(runs, "runs"), "run").withColumn("run_count", F.lit(1))
+    end = F.col("start") + F.col("run_count") + length - 1
+    return append(suspects, runs).where("is_repeat").select("document", "start", end.alias("end"))
+
+
+def _sharing_anchors(stretches: DataFrame) -> DataFrame:
+    return lookup(stretches, shared_values(stretches, "anchor"), ["anchor"], "left_semi")
+
+
+def _list_stretches(batch: pa.RecordBatch, length: int) -> Columns:
+    """A stretch's hash is the sum of those of its runs."""
+    words, short = hashed_words(batch["text"]), (length + 2) // 3
+    short_runs, starts = run_hashes(words, short), np.flatnonzero(starts_run(words, length))
+    anchors = over_runs(short_runs, length - short + 1, np.minimum)[starts]
+    runs = over_runs(short_runs, length, joined_hashes, covered=short)[starts]
+    owners = words.owners[starts]
+    positions = starts - words.bounds[owners]
+    firsts = np.flatnonzero((anchors != np.roll(anchors, 1)) | (positions == 0))
+    return _places(batch, owners[firsts], positions[firsts]) | {
+        "run_count": np.diff(firsts, append=len(runs)),
+        "anchor": anchors[firsts].view(np.int64),
+        "stretch": np.add.reduceat(runs, firsts).view(np.int64),
+    }
+
+
+def _list_runs(batch: pa.RecordBatch, length: int) -> Columns:
+    """Every run of each document's `edges`."""
+    words, edges = hashed_words(batch["text"]), batch["edges"]
+    starts, counts = (field.to_numpy() for field in edges.flatten().flatten())
+    owners = np.arange(len(edges)).repeat(edges.value_lengths().to_numpy()).repeat(counts)
+    positions = np.arange(counts.sum()) + np.repeat(starts - bounds_of(counts)[:-1], counts)
+    runs = run_hashes(words, length)[words.bounds[owners] + positions]
+    return _places(batch, owners, positions) | {"run": runs.view(np.int64)}
+
+
+def _places(batch: pa.RecordBatch, owners: np.ndarray, positions: np.ndarray) -> dict:
+    ids = {name: batch[name].take(owners) for name in ("document", "doc_id")}
+    return ids | {"start": positions}

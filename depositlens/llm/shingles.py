@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -69,18 +70,25 @@ def hashed_words(texts: pa.Array) -> Hashes:
     return found.where(found.values != xxh3_64_intdigest(b""))
 
 
-def over_runs(values: np.ndarray, length: int, combine) -> np.ndarray:
-    """Fold each run of `length` values by doubling. Runs that pass the end give nothing of use."""
-    covered = 1
+def over_runs(values: np.ndarray, length: int, combine: Callable, covered: int = 1) -> np.ndarray:
+    """Widen values that each stand for a run of `covered` words to runs of `length`, by doubling.
+
+    Runs that pass the end of their text give nothing of use.
+    """
     while covered < length:
         step = min(covered, length - covered)
         values, covered = combine(values, np.roll(values, -step)), covered + step
     return values
 
 
+def joined_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The hashes of ordered pairs of hashes."""
+    return scramble(first * GOLDEN + second)
+
+
 def run_hashes(words: Hashes, length: int) -> np.ndarray:
     """For each word, the hash of the `length` words from it on."""
-    return over_runs(words.values, length, lambda first, last: scramble(first * GOLDEN + last))
+    return over_runs(words.values, length, joined_hashes)
 
 
 def starts_run(words: Hashes, length: int) -> np.ndarray:

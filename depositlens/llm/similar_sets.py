@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.llm.linking import linked_components, with_roots
-from depositlens.llm.shingles import GOLDEN, Hashes, scramble
+from depositlens.llm.shingles import Hashes, joined_hashes, scramble
 from depositlens.llm.staging import broadcast_if_few, stage
 from depositlens.llm.workers import Columns, flat_values
 from depositlens.operators.joins import lookup
@@ -48,7 +48,7 @@ class Banding:
         """The columns of `SKETCH_SCHEMA`, from one row of `sketches` for each set."""
         buckets = scramble(np.arange(1, self.bands + 1, dtype=np.uint64))
         for row in range(self.rows):
-            buckets = scramble(buckets * GOLDEN + sketches[:, row :: self.rows])
+            buckets = joined_hashes(buckets, sketches[:, row :: self.rows])
         per_set = Hashes(buckets.ravel(), np.arange(len(sketches) + 1) * self.bands)
         return {
             "n_shingles": sets.sizes,
