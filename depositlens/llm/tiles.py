@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depositlens.llm.workers import Columns, ship_package
+from depositlens.llm.workers import Columns, prepare_workers
 from depositlens.operators.joins import lookup
 
 # A block holds about this many members, and fewer if their arrays are long.
@@ -41,7 +41,7 @@ def compare_in_tiles(
     `summarise` gets a tile's nodes and the symmetric matrix of their links. Every pair of a group
     is in exactly one such matrix, unless both are settled.
     """
-    ship_package(members.sparkSession)
+    prepare_workers(members.sparkSession)
 
     def compare(tile: pa.Table) -> pa.Table:
         nodes, blocks, settled = (tile[name].to_numpy() for name in ("node", "block", "settled"))

@@ -23,11 +23,25 @@ Columns = Mapping[str, Any]
 
 BATCH_BYTES = 4 << 20
 
+# Spark ends a batch once it has passed this setting, so it is asked for a little less.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SENT_BYTES = BATCH_BYTES * 15 // 16
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the executors with the library, and with small batches unless the user chose a size.
+
+    A batch of Spark's default size lies several times over in memory outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SENT_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application.
 
     A library that was loaded from an archive came by `--py-files`, and is there already.
@@ -54,7 +68,7 @@ def map_partitions(
 
     `work` never sees more than `batch_bytes` at once, unless a single row is larger.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +93,7 @@ def map_column(
     spark: SparkSession, work: Callable[..., Columns], schema: str
 ) -> Callable[..., Column]:
     """Like `map_batches`, as a function from columns to a struct, for rows that go on whole."""
-    ship_package(spark)
+    prepare_workers(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(*columns: pa.Array) -> pa.Array:
