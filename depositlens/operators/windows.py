@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depositlens.functions.columns import ColumnLike, as_column
@@ -132,7 +132,7 @@ class SlicedWindow:
         summary: Column,
         carry: Callable[[Column, WindowSpec], Column],
         descending: bool,
-    ) -> tuple[DataFrame, WindowSpec]:
+    ) -> tuple[DataFrame, Observation, WindowSpec]:
         """The rows with the `_carry` from earlier slices, and the window over one slice.
 
         `summary` aggregates a slice, and `carry` combines the summaries over a key's slices.
@@ -164,8 +164,9 @@ def _weighted_sample(rows: DataFrame, size: int) -> DataFrame:
     weight = F.col("weight")
     row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
     weighted = rows.withColumn("weight", F.greatest(row_no / _CERTAIN_DRAWS, F.lit(1.0)))
-    draws = materialize(weighted.where(F.rand(seed=0) * weight < 1), "window-sample")
-    (row_count,) = draws.select(F.sum(weight)).first()
-    scaled = draws.withColumn("weight", weight * size / (row_count or 1))
+    seen = Observation()
+    drawn = weighted.where(F.rand(seed=0) * weight < 1).observe(seen, F.sum(weight).alias("rows"))
+    draws = materialize(drawn, "window-sample")
+    scaled = draws.withColumn("weight", weight * size / (seen.get["rows"] or 1))
     thinned = scaled.where(F.rand(seed=1 << 40) < weight)
     return thinned.withColumn("weight", F.greatest(weight, F.lit(1.0)))
