@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal, InvalidOperation
 from typing import get_type_hints
 
@@ -23,17 +23,20 @@ FORMATS = ("parquet", "csv", "json", "orc")
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Check the input schemas, run the job that is named, and print or write its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, output_format, show = map(options.pop, ("job", "output", "format", "show"))
+    options = build_parser().parse_args(arguments)
     spark = build_session()
-    data_dir = options["data_dir"]
-    for name in present_tables(spark, data_dir):
-        verify_table(spark, data_dir, name)
-    result = job(spark, **options)
+    for name in present_tables(spark, options.data_dir):
+        verify_table(spark, options.data_dir, name)
+    run(**vars(options))
+
+
+def run(job: Job, output: str | None, format: str, show: int, **options: object) -> None:
+    """Run a job with its parsed options, and print or write its result."""
+    result = job(build_session(), **options)
     if output is None:
         result.show(show, truncate=False)
     else:
-        export(result, output, output_format)
+        export(result, output, format)
 
 
 def export(result: DataFrame, path: str, output_format: str) -> None:
@@ -47,11 +50,15 @@ def export(result: DataFrame, path: str, output_format: str) -> None:
     writer.save(path)
 
 
-def build_parser() -> ArgumentParser:
-    """The parser for all jobs."""
-    parser = ArgumentParser(prog="depositlens", description="Deposit reporting on Spark.")
+def build_parser(
+    jobs: Mapping[str, Job] | None = None,
+    program: str = "depositlens",
+    purpose: str = "Deposit reporting on Spark.",
+) -> ArgumentParser:
+    """The parser for some jobs, by default all those on the bank's tables."""
+    parser = ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -69,7 +76,8 @@ def _add_options(command: ArgumentParser, job: Job) -> None:
     types = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag = f"--{name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, **_OPTIONS[types[name]])
+        option = _OPTIONS.get(name) or _OPTIONS[types[name]]
+        command.add_argument(flag, default=parameter.default, **option)
     command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
     command.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="of --output")
     command.add_argument(
@@ -118,7 +126,7 @@ def _option(
     return {"type": checked, "metavar": metavar, "help": text}
 
 
-# How a job's parameter of each type is given on the command line.
+# How a job's parameter of each type, or name, is given on the command line.
 _OPTIONS = {
     bool: {"action": "store_true"},
     int: _option(int, "N"),
@@ -128,5 +136,6 @@ _OPTIONS = {
     Rates: _option(_rates, "CODE=RATE,...", "changes to the fixed rates: USD=25400,fallback=1"),
     Pace: _option(_pace, "NAME=N,...", "max_batch_bytes, and poll_seconds to keep running"),
     Mode: {"choices": MODES, "help": "default: %(default)s"},
-    str | None: _option(str, "FOLDER", "where to keep tables and resume; default: a new folder"),
+    str | None: _option(str, "FOLDER"),
+    "store_dir": _option(str, "FOLDER", "where to keep tables and resume; default: a new folder"),
 }
