@@ -63,10 +63,11 @@ def assign_shards(
         .withColumn("slice", _slice_of(F.col("fraction"), slices))
     )
 
+    starts = _interleaved_slices(sizes.repartition(partitions, "stratum", "slice"), slices, seed)
     by_fraction = Window.partitionBy("slice").orderBy("fraction", "stratum")
     placed = (
         ranked.withColumn("within", F.row_number().over(by_fraction) - 1)
-        .join(F.broadcast(_interleaved_slices(sizes, slices, seed)), "slice")
+        .join(F.broadcast(starts), "slice")
         .withColumn("position", F.col("start") + F.col("within"))
         .withColumn("shard", F.expr(f"int(position * {shards} div total)"))
         .withColumn("slot", F.expr(f"position - (shard * total + {shards - 1}) div {shards}"))
