@@ -102,7 +102,8 @@ def map_column(
         batches = [pa.RecordBatch.from_pydict(result, arrow_schema) for result in results]
         return pa.Table.from_batches(batches, arrow_schema).to_struct_array().combine_chunks()
 
-    return F.arrow_udf(run, schema)
+    # Otherwise a later filter on the result is given a copy of the call, and a worker of its own.
+    return F.arrow_udf(run, schema).asNondeterministic()
 
 
 def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
