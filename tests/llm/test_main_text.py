@@ -99,7 +99,7 @@ def test_odd_pages(spark, tmp_path):
         (5, "<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         (6, "<![odd[x]]><p class>a<p id=''>b", "a\nb"),
         (7, "<p>line</p>" * 30_000, "\n".join(["line"] * 30_000)),
-        (8, "<article><p>a<p>tie<p>won</article><article><p>a<p>tie<p>off", "a\ntie\nwon"),
+        (8, f"<article>{'<p>one' * 20}</article><article>{'<p>two' * 20}", "\n".join(["one"] * 20)),
     ] * 2
     data_dir = write_corpus(spark, tmp_path, pages=[(id_, None, page) for id_, page, _ in cases])
     expected = [(id_, None, text, len(text)) for id_, _, text in cases]
