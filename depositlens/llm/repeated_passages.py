@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depositlens.llm.documents import keyed_rows
 from depositlens.llm.repeated_paragraphs import repeated_paragraphs
 from depositlens.llm.repeated_runs import repeated_runs
-from depositlens.llm.staging import stage
+from depositlens.llm.staging import broadcast_if_few, stage
 from depositlens.llm.word_ranges import merge_ranges
 from depositlens.llm.workers import Columns, map_column
 
@@ -53,20 +53,25 @@ def remove_repeated_passages(
     ranges = paragraphs.unionByName(repeated_runs(docs, min_words)).distinct()
     cuts = stage(merge_ranges(ranges), "cuts")
 
+    # Most rows have nothing to cut. They never enter Python, nor a shuffle if the others are few.
+    rows, affected = keyed_rows(docs.drop("removed")), broadcast_if_few(cuts.select("document"))
+    intact = rows.join(affected, "document", "left_anti").select("row", F.array().alias("removed"))
     cut = map_column(docs.sparkSession, _cut_texts, _CUT_TYPE)
-    affected = F.when(F.col("ranges").isNotNull(), F.col("row.text"))
-    rows = keyed_rows(docs.drop("removed")).join(cuts, "document", "left")
-    rows = rows.withColumn("cut", cut(affected, "ranges"))
-    shortened = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
-    return rows.withColumn("row", shortened).select("row.*", "cut.removed")
+    shortened = (
+        rows.join(affected, "document", "left_semi")
+        .join(cuts, "document")
+        .withColumn("cut", cut("row.text", "ranges"))
+        .select(F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.removed")
+    )
+    return shortened.union(intact).select("row.*", "removed")
 
 
 def _cut_texts(texts: pa.Array, word_ranges: pa.Array) -> Columns:
     remains, removed = [], []
     for text, ranges in zip(texts.to_pylist(), word_ranges.to_pylist()):
-        spans = list(_character_spans(text, ranges)) if ranges else []
+        spans = list(_character_spans(text, ranges))
         edges = [0, *(edge for span in spans for edge in span), None]
-        remains.append(text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        remains.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
         removed.append(spans)
     return {"text": remains, "removed": removed}
 
