@@ -75,6 +75,8 @@ def map_partitions(
         parts = (part for batch in batches for part in _halved(batch, batch_bytes))
         for columns in work(parts):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker outlives the task, and would hold its peak while the JVM needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
