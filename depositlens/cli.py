@@ -137,5 +137,7 @@ _OPTIONS = {
     Pace: _option(_pace, "NAME=N,...", "max_batch_bytes, and poll_seconds to keep running"),
     Mode: {"choices": MODES, "help": "default: %(default)s"},
     str | None: _option(str, "FOLDER"),
+    "database": _option(str, "NAME", "of the session's catalog; default: named after the store"),
+    "sequence": _option(str, "COLUMN"),
     "store_dir": _option(str, "FOLDER", "where to keep tables and resume; default: a new folder"),
 }

@@ -50,6 +50,11 @@ def period(opening: DateLike, closing: DateLike) -> dict[str, date]:
     return {"opening": as_date(opening), "closing": as_date(closing)}
 
 
+def distinct_dates(days: Iterable[DateLike]) -> dict[str, date]:
+    """Each of the days once, in order and under a column name, for results with a row per date."""
+    return {f"day_{number}": day for number, day in enumerate(sorted(set(map(as_date, days))))}
+
+
 def month_end(day: DateLike, months_later: int = 0) -> date:
     """The last day of the month that lies `months_later` months after that of `day`."""
     day = as_date(day)

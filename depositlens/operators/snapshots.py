@@ -13,12 +13,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depositlens.functions.columns import ColumnLike
 from depositlens.functions.dates import Cutoff, DateLike, NamedDates, as_date, date_literal
+from depositlens.functions.money import or_zero
 from depositlens.sources.schemas import LEDGER_MONTH
 
 # The later time wins, then the greater balance. Null is less than any value.
 RECENCY = ("txn_ts", "balance")
 
+TIE_PICKS = ("sequence", "low", "high")
+
 
 def up_to(ledger: DataFrame, day: DateLike, cutoff: Cutoff = Cutoff.END_OF_DAY) -> DataFrame:
     """The rows that count on `day`. Rows without a time never count.
@@ -101,7 +105,31 @@ def break_ties(ledger: DataFrame, keys: Sequence[str], sequence: str) -> DataFra
     return ledger.groupBy(*moment).agg(last).select(*moment, "last.*").select(*ledger.columns)
 
 
-def _latest_by(day: DateLike, cutoff: Cutoff, order: Sequence[str]) -> Column:
+def tied_balances(
+    ledger: DataFrame, keys: Sequence[str], dates: NamedDates, sequence: str
+) -> DataFrame:
+    """Like `snapshot`, with a struct of `TIE_PICKS` among the balances at the latest time.
+
+    These are the balance of the row with the greatest `sequence`, the least and the greatest. A
+    null balance counts as 0, but loses to any other between rows of equal sequence.
+    """
+    balance = or_zero("balance")
+
+    def picks(day: DateLike) -> Column:
+        def winner(*order: Column) -> Column:
+            return _latest_by(day, Cutoff.END_OF_DAY, ["txn_ts", *order])["balance"]
+
+        return F.struct(
+            winner(F.col(sequence).alias("sequence"), F.col("balance")).alias("sequence"),
+            (-winner((-balance).alias("balance"))).alias("low"),
+            winner(balance.alias("balance")).alias("high"),
+        )
+
+    per_date = (picks(day).alias(name) for name, day in dates.items())
+    return up_to(ledger, _last_of(dates)).groupBy(*keys).agg(*per_date)
+
+
+def _latest_by(day: DateLike, cutoff: Cutoff, order: Sequence[ColumnLike]) -> Column:
     return F.max(F.when(cutoff.admits("txn_ts", day), F.struct(*order)))
 
 

@@ -81,9 +81,22 @@ def filled_form(
 ) -> DataFrame:
     """The form with each detail line's amount under each date's name. Headers hold 0."""
     held = holdings(tables, dates, _products_read_by(sections))
-    totals = _sum_by_line(tables, held, list(dates), rates, sections)
+    return form_of_holdings(tables, held, list(dates), rates, sections, headers=headers)
+
+
+def form_of_holdings(
+    tables: BankTables,
+    held: DataFrame,
+    amounts: Sequence[str],
+    rates: Rates,
+    sections: Collection[Section] = ALL_SECTIONS,
+    *,
+    headers: bool = True,
+) -> DataFrame:
+    """Like `filled_form`, for any unconverted `amounts` of rows shaped like `holdings`."""
+    totals = _sum_by_line(tables, held, amounts, rates, sections)
     lines = lookup(blank_form(tables, sections, headers=headers), totals, LINE_KEY)
-    return lines.withColumns({name: wide(or_zero(name)) for name in dates})
+    return lines.withColumns({name: wide(or_zero(name)) for name in amounts})
 
 
 def line_history(

@@ -52,6 +52,7 @@ def unabridged_plans(configure):
         "top_movers",
         "balance_at_contract_start",
         "approx_balance_quantiles",
+        "report_tie_break_range",
     ],
 )
 def test_ledger_is_scanned_once_and_every_join_has_keys(spark, sample_book, configure, name):
