@@ -4,6 +4,7 @@ from depositlens.functions.dates import Cutoff
 from depositlens.functions.money import REPORT_RATES, Rates
 from depositlens.plans.report.jobs import build_report, deposit_report
 from depositlens.session import build_session
+from depositlens.sources.catalog_tables import catalog_tables
 from depositlens.sources.core_banking import core_banking_tables
 from depositlens.sources.tables import BankTables, open_tables
 
@@ -14,6 +15,7 @@ __all__ = [
     "Rates",
     "build_report",
     "build_session",
+    "catalog_tables",
     "core_banking_tables",
     "deposit_report",
     "open_tables",

@@ -60,7 +60,7 @@ TABLE_SCHEMAS: Mapping[str, Schema] = {
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it under another type."""
+    """A table is missing, lacks a declared column or holds it under another type."""
 
 
 def ddl(schema: Schema) -> str:
