@@ -16,6 +16,11 @@ from depositlens.sources.tables import FILE, open_tables, table_files
 _SPANS = {**FILE, "first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz"}
 
 
+def rows_in_files(table: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of some files, whose names are collected; Spark's planner holds them anyway."""
+    return table.where(F.col("_metadata.file_path").isin(distinct_values(files, "file_path")))
+
+
 class LedgerFiles:
     """The ledger's present `files` and `rows`. The store remembers each file's span of times.
 
@@ -39,9 +44,8 @@ class LedgerFiles:
         self._spans = known
 
     def rows_in(self, files: DataFrame) -> DataFrame:
-        """The rows of some files, whose names are collected; Spark's planner holds them anyway."""
-        paths = distinct_values(files, "file_path")
-        return self.rows.where(F.col("_metadata.file_path").isin(paths))
+        """The rows of some of the `files`."""
+        return rows_in_files(self.rows, files)
 
     def rows_between(self, after: date, through: date) -> DataFrame:
         """The rows from the end of one day to the end of another, from the files that have any."""

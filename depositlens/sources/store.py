@@ -114,7 +114,7 @@ class CommitFolders:
         return sorted(commits)
 
 
-class _ParquetCommits(CommitFolders):
+class ParquetCommits(CommitFolders):
     """Commits that each hold rows of one schema."""
 
     def __init__(
@@ -136,7 +136,7 @@ class _ParquetCommits(CommitFolders):
         return reader.parquet(*folders).select(*schema)
 
 
-class StoredTable(_ParquetCommits):
+class StoredTable(ParquetCommits):
     """A table that is replaced or added to.
 
     With `keys`, an added row takes the place of the stored row with the same keys (nulls match),
@@ -203,7 +203,7 @@ class StoredTable(_ParquetCommits):
                 self._write(rows, folder)
 
 
-class DatedTable(_ParquetCommits):
+class DatedTable(ParquetCommits):
     """A table with one folder per date, in which each date is read and replaced on its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, date_column: str):
