@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depositlens.operators.joins import zero_fill
+from depositlens.operators.joins import lookup
 from depositlens.operators.matching import with_matching_names
 
 
@@ -24,14 +24,15 @@ def update_from(
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
     where: Column,
+    default: object = 0,
 ) -> DataFrame:
     """Set columns to aggregates of the facts with the row's keys, on rows that meet `where`.
 
-    A row that meets `where` and has no facts gets 0.
+    A row that meets `where` and has no facts gets `default`.
     """
-    filled = zero_fill(rows, facts, keys, {f"_new_{name}": a for name, a in aggregates.items()})
-    assignments = {name: F.col(f"_new_{name}") for name in aggregates}
-    return update_where(filled, where, assignments).select(*rows.columns)
+    new = facts.groupBy(*keys).agg(*(a.alias(f"_new_{name}") for name, a in aggregates.items()))
+    assignments = {name: F.coalesce(f"_new_{name}", F.lit(default)) for name in aggregates}
+    return update_where(lookup(rows, new, keys), where, assignments).select(*rows.columns)
 
 
 def update_from_match(
@@ -41,12 +42,15 @@ def update_from_match(
     name: str,
     aggregates: Mapping[str, Column],
     where: Column,
+    default: object = 0,
 ) -> DataFrame:
     """Like `update_from`, with the facts whose `name` occurs in the row's `text`.
 
-    Of several names that occur the longest counts, and of those the first in order.
+    Of several names that occur the longest counts, and of those the first in order. Only the
+    texts of rows that meet `where` are searched.
     """
-    matched = with_matching_names(rows, text, facts.select(name))
+    searched = rows.withColumn("_text", F.when(where, F.col(text)))
+    matched = with_matching_names(searched, "_text", facts.select(name))
     keyed = matched.withColumn("_name", F.get("matching_names", 0))
     facts = facts.withColumn("_name", F.col(name))
-    return update_from(keyed, facts, ["_name"], aggregates, where).select(*rows.columns)
+    return update_from(keyed, facts, ["_name"], aggregates, where, default).select(*rows.columns)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from depositlens.defaults import CLOSING, OPENING
 from depositlens.functions.dates import DateLike, date_literal, is_active
 from depositlens.functions.money import HOME_CURRENCY, REPORT_RATES, WIDE_AMOUNT, Rates, sum_money
-from depositlens.operators.updates import update_from, update_where
-from depositlens.plans.book import is_individual
+from depositlens.operators.updates import update_from, update_from_match, update_where
+from depositlens.plans.book import ORGANISATION, is_individual, with_type_count
 from depositlens.plans.customers.records import customers_with_savings
 from depositlens.sources.schemas import CONTRACTS
 from depositlens.sources.store import StoredTable, store_or_scratch
@@ -83,3 +83,43 @@ def roll_savings_forward(
     table.replace(at_opening.withColumn("as_of_date", date_literal(opening)))
     roll_individuals(table, open_tables(spark, data_dir).savings, closing, rates)
     return table.read()
+
+
+def retyped_customers(spark: SparkSession, store_dir: str) -> StoredTable:
+    """The working copy of the customer records."""
+    names = ("customer_id", "account_id", "customer_kind", "customer_name")
+    schema = dict.fromkeys([*names, "old_type_code", "type_code", "outcome"], "string")
+    return StoredTable(spark, f"{store_dir}/retyped_customers", schema)
+
+
+def fill_types_from_names(records: DataFrame, types: DataFrame) -> DataFrame:
+    """Give organisations without a listed type the one in their name, and set `outcome`."""
+    is_target = (F.col("customer_kind") == ORGANISATION) & (F.col("type_count") == 0)
+    updated = update_from_match(
+        with_type_count(records, types).withColumn("old_type_code", F.col("type_code")),
+        types.dropna(subset="type_code"),
+        "customer_name",
+        "type_name",
+        {"type_code": F.min("type_code")},
+        is_target,
+        default=None,
+    )
+    searched = F.when(F.isnull("type_code"), "unmatched").otherwise("filled")
+    outcome = F.when(is_target, searched).otherwise("kept")
+    return updated.withColumn("outcome", outcome).drop("type_count")
+
+
+def repair_enterprise_types(
+    spark: SparkSession, data_dir: Source, store_dir: str | None = None
+) -> DataFrame:
+    """Store a copy of the customers in which organisations' missing types come from their names.
+
+    An organisation whose type code is null or unlisted is `filled` with the code of the longest
+    type name in its own name; ties go to the first name and then the first code. In type names,
+    % stands for any text and _ for one character. If no name occurs, the record is `unmatched`
+    and its code null. All other records are `kept`. Repeating the update changes no code.
+    """
+    tables = open_tables(spark, data_dir)
+    working_copy = retyped_customers(spark, store_or_scratch(spark, store_dir))
+    working_copy.replace(fill_types_from_names(tables.customers, tables.types))
+    return working_copy.read().drop("customer_name")

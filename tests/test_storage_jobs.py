@@ -21,7 +21,7 @@ from depositlens.plans.report.layout import REPORT_SCHEMA
 from depositlens.plans.storage import balances, loading, validation, working_copies
 from depositlens.sources.schemas import SchemaError
 from depositlens.sources.tables import table_path
-from tests.support.books import WORKED_EXAMPLE, add_file, ledger_rows, write_book
+from tests.support.books import WORKED_EXAMPLE, add_file, ledger_rows, numbered, write_book
 from tests.support.comparing import assert_matches_sql, bag, rows_of
 from tests.support.metrics import work_of
 from tests.support.stopping import stopped_at
@@ -277,3 +277,28 @@ def test_history_answers_an_as_of_lookup(spark, odd_book, store_dir):
     found = history.where(f"valid_from <= {instant} AND (valid_to IS NULL OR valid_to > {instant})")
     expected = balances_at(open_tables(spark, odd_book), CLOSING).drop("txn_ts")
     assert bag(found.select(expected.columns)) == bag(expected)
+
+
+def test_types_are_filled_from_names_and_a_repeat_changes_no_code(spark, tmp_path, store_dir):
+    types = numbered(("L", "Ltd"), ("Z", "Ltd _ne"), ("O", "Ltd _ne"), (None, "Big Ltd one"))
+    records = [
+        ("longest", None, "DN", None, "Big Ltd one"),
+        ("unlisted", None, "DN", "??", "Small Ltd"),
+        ("other case", None, "DN", "??", "small ltd"),
+        ("listed", None, "DN", "Z", "Small Ltd"),
+        ("no kind", None, None, "??", "Small Ltd"),
+    ]
+    book = write_book(tmp_path, {"customers": records, "enterprise_types": types})
+    repaired = working_copies.repair_enterprise_types(spark, book, store_dir)
+    assert bag(repaired.drop("account_id", "customer_kind")) == bag(
+        [
+            ("longest", None, "O", "filled"),
+            ("unlisted", "??", "L", "filled"),
+            ("other case", "??", None, "unmatched"),
+            ("listed", "Z", "Z", "kept"),
+            ("no kind", "??", "??", "kept"),
+        ]
+    )
+    stored = working_copies.retyped_customers(spark, store_dir).read()
+    again = working_copies.fill_types_from_names(stored, open_tables(spark, book).types)
+    assert bag(again["customer_id", "type_code"]) == bag(stored["customer_id", "type_code"])
