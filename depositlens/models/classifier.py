@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,5 +39,8 @@ def with_probability(
         return prepared.select(*rows.columns, F.lit((positives + 1) / (examples + 2)).alias(name))
 
     model = LogisticRegression(regParam=_RIDGE_PENALTY).fit(prepared.dropna(subset="label"))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(prepared).select(*rows.columns, probability.alias(name))
+    # `model.transform` would send the model to the tasks, and with it the session that its training
+    # summary holds. Spark 4.1 cannot serialize a session that has used an `Observation`.
+    terms = (F.col("_inputs")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return prepared.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))

@@ -5,10 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from depositlens import open_tables
 from depositlens.defaults import CLOSING
 from depositlens.models.balance_patterns import unusual_balance_scores
+from depositlens.models.classifier import with_probability
 from depositlens.models.clusters import depositor_clusters
 from depositlens.models.customer_kind import customer_kind_model
 from depositlens.models.renewal import renewal_model
@@ -61,6 +64,14 @@ def area_under_curve(scores, outcomes):
     return pairs_in_order / (positives * negatives)
 
 
+def test_a_classifier_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scored = with_probability(spark.range(21), [F.col("id")], F.col("id") > 10, "chance")
+    chances = [chance for _, chance in sorted(rows_of(scored))]
+    assert chances == sorted(chances)
+    assert 0 < chances[0] < chances[10] < 0.5 < chances[11] < chances[20] < 1
+
+
 def test_renewal_model_beats_term_and_base_rate(spark, large_book):
     contracts = run_sql(MATURING_CONTRACTS, large_book).to_pandas()
     scored = renewal_model(spark, large_book).toArrow().to_pandas().merge(contracts)
