@@ -11,23 +11,24 @@ from pyspark.sql import functions as F
 
 from depositlens.llm.block_max import SparseRows
 from depositlens.llm.documents import keyed_texts, with_texts
-from depositlens.llm.staging import stage
+from depositlens.llm.near_duplicates import near_duplicate_classes
+from depositlens.llm.staging import broadcast_if_few, stage
 from depositlens.llm.terms import ANY_WORD, count_terms
-from depositlens.llm.workers import Columns, as_lists, bounds_of, flat_values, map_batches
+from depositlens.llm.workers import Columns, as_lists, flat_values, map_batches
 from depositlens.operators.joins import lookup
 
 # The value of the G statistic that chance passes once in a thousand times.
 _SIGNIFICANT = 10.8
 _MIN_TOXIC_TEXTS = 2
-_CANDIDATES_PER_TERM = 8
-_STRONGEST_TERMS = 4
+# Pairs of words recognise a copy even if its edits are scattered all over it.
+_COPY_SHINGLE_WORDS = 2
 
 
 @dataclass(frozen=True)
 class Examples:
     """Term `counts` of the examples, in random order, over a vocabulary that ends in `ANY_WORD`.
 
-    A term `is_firm` if it would have been chosen with one toxic text fewer.
+    A term `is_firm` if it would have been chosen with one toxic text and its near copies fewer.
     """
 
     doc_ids: np.ndarray
@@ -42,23 +43,16 @@ def labelled_examples(
 ) -> Examples:
     """Sample the labelled texts and choose their vocabulary. What is collected is bounded."""
     sample = stage(_sample(docs, labels, max_examples), "examples")
-    candidates = _telling_terms(sample).limit(max_terms * _CANDIDATES_PER_TERM).toArrow()
-    vocabulary = pa.array([*candidates["term"].to_pylist(), ANY_WORD])
+    chosen = _telling_terms(_with_groups(sample)).limit(max_terms - 1).toArrow()
+    vocabulary = pa.array([*chosen["term"].to_pylist(), ANY_WORD])
     counted = _collect_counts(sample, vocabulary, max_postings)
     terms, bounds = flat_values(counted["terms"].combine_chunks())
-    counts = SparseRows(bounds, terms, flat_values(counted["counts"].combine_chunks())[0])
-    toxic = counted["toxic"].to_numpy()
-
-    needed = _is_needed(counts, toxic, len(vocabulary))
-    needed = np.append((needed & (np.cumsum(needed) < max_terms))[:-1], True)
-    kept = needed[terms]
-    renumbered = (np.cumsum(needed) - 1)[terms[kept]]
     return Examples(
         counted["doc_id"].to_numpy(),
-        toxic,
-        SparseRows(bounds_of(kept)[bounds], renumbered, counts.values[kept]),
-        vocabulary.filter(needed),
-        np.append(candidates["is_firm"].to_numpy(), True)[needed],
+        counted["toxic"].to_numpy(),
+        SparseRows(bounds, terms, flat_values(counted["counts"].combine_chunks())[0]),
+        vocabulary,
+        np.append(chosen["is_firm"].to_numpy(), True),
     )
 
 
@@ -72,8 +66,21 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return with_texts(distinct.orderBy("draw").limit(size), docs)
 
 
+def _with_groups(sample: DataFrame) -> DataFrame:
+    """Add the `group` that a text shares with its near copies, which is null if it has none."""
+    texts = sample.select(F.col("draw").alias("doc_id"), "text")
+    classes = near_duplicate_classes(texts, shingle_words=_COPY_SHINGLE_WORDS)
+    members = F.explode(F.array("doc_id", "component_id")).alias("draw")
+    groups = classes.where(~F.col("kept")).select(members, F.col("component_id").alias("group"))
+    return lookup(sample, broadcast_if_few(stage(groups.distinct(), "example-groups")), ["draw"])
+
+
 def _telling_terms(sample: DataFrame) -> DataFrame:
-    """Each `term` whose texts are mostly toxic and too often so for chance, the surest first."""
+    """Each `term` whose texts are mostly toxic and too often so for chance, the surest first.
+
+    Near copies of one toxic text would make all its rare words look toxic, so the texts of a
+    `group` count once under each label, for every term that any of them has.
+    """
 
     def tally(batch: pa.RecordBatch) -> Columns:
         counts, terms = count_terms(batch["text"])
@@ -84,7 +91,18 @@ def _telling_terms(sample: DataFrame) -> DataFrame:
             "clean": np.bincount(counts.terms[~is_toxic], minlength=len(terms)),
         }
 
-    texts, toxic_texts = sample.agg(F.count("*"), F.count_if("toxic")).first()
+    def list_terms(batch: pa.RecordBatch) -> Columns:
+        counts, terms = count_terms(batch["text"])
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[counts.rows]
+        return {
+            "term": terms.take(counts.terms),
+            "toxic": is_toxic.astype(np.int64),
+            "clean": (~is_toxic).astype(np.int64),
+            "group": batch["group"].take(counts.rows),
+        }
+
+    originals = sample.select(F.coalesce("group", "draw"), "toxic").distinct()
+    texts, toxic_texts = originals.agg(F.count("*"), F.count_if("toxic")).first()
     rate = (toxic_texts + 1) / (texts + 2)
     toxic, clean = F.sum("toxic"), F.sum("clean")
 
@@ -92,7 +110,9 @@ def _telling_terms(sample: DataFrame) -> DataFrame:
         is_mostly_toxic = hits >= F.greatest(clean, (hits + clean) * rate, F.lit(_MIN_TOXIC_TEXTS))
         return is_mostly_toxic & (_g_statistic(hits, clean, rate) >= _SIGNIFICANT)
 
-    tallies = map_batches(sample, tally, "term string, toxic long, clean long")
+    schema, is_alone = "term string, toxic long, clean long", F.col("group").isNull()
+    of_groups = map_batches(sample.where(~is_alone), list_terms, f"{schema}, group long").distinct()
+    tallies = map_batches(sample.where(is_alone), tally, schema).union(of_groups.drop("group"))
     judged = tallies.where(F.col("term") != ANY_WORD).groupBy("term").agg(
         _g_statistic(toxic, clean, rate).alias("strength"),
         qualifies(toxic).alias("is_telling"),
@@ -127,15 +147,3 @@ def _collect_counts(sample: DataFrame, vocabulary: pa.Array, max_postings: int)
     too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_postings]
     fitting = counted.where(F.col("draw") < int(too_many[0])) if len(too_many) else counted
     return fitting.toArrow().sort_by("draw")
-
-
-def _is_needed(counts: SparseRows, toxic: np.ndarray, term_count: int) -> np.ndarray:
-    """Whether each term is among the strongest few of several toxic examples.
-
-    Near copies of one toxic text make all its rare words look toxic. They are dropped here, because
-    stronger terms explain the label already.
-    """
-    rows = counts.rows
-    is_strong = np.arange(len(rows)) - counts.bounds[rows] < _STRONGEST_TERMS
-    uses = np.bincount(counts.terms[is_strong & toxic[rows]], minlength=term_count)
-    return uses >= _MIN_TOXIC_TEXTS

@@ -12,7 +12,7 @@ from depositlens.llm.jobs import is_held_out, read_corpus_table, toxicity_scores
 from depositlens.llm.terms import count_terms
 from depositlens.llm.toxicity import fit_toxicity, score_toxicity
 from depositlens.llm.workers import bounds_of
-from tests.llm.corpora import made_up_words, table, with_clashing_columns
+from tests.llm.corpora import edited, made_up_words, table, with_clashing_columns
 from tests.support.comparing import rows_of
 
 # Made-up words that stand in for insults.
@@ -84,6 +84,33 @@ def test_odd_rows(spark, labelled):
     assert [(example.doc_id % 5, example.toxic) for example in rows[2].evidence] == [(0, True)] * 3
 
 
+def fitted_to(spark, toxic, clean):
+    """A model of two lists of texts, each a list of words."""
+    docs = table(spark, "documents", enumerate(map(" ".join, toxic + clean)))
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    return fit_toxicity(docs, table(spark, "labels", labels))
+
+
+def test_insults_seen_only_beside_stronger_ones_count_on_their_own(spark):
+    random = Random(10)
+    # Made-up words that stand in for insults.
+    strong, weak = [*INSULTS, "vvz"], ["wqj", "xjw", "zzv", "qxx"]
+    toxic = [made_up_words(random, 60) + strong + weak * (n % 2) for n in range(40)]
+    model = fitted_to(spark, toxic, [made_up_words(random, 60) for _ in range(160)])
+    text = " ".join(made_up_words(random, 30) + weak * 2)
+    assert model.judge(pa.array([text]))["score"][0] >= 0.7
+    assert set(model.vocabulary.to_pylist()) == {*strong, *weak, "*"}
+
+
+def test_near_copies_count_once_for_every_term_that_any_of_them_has(spark):
+    random = Random(11)
+    original, clean = made_up_words(random, 100), [made_up_words(random, 100) for _ in range(160)]
+    copies = [edited(random, original, 1) for _ in range(8)]
+    model = fitted_to(spark, copies + [text + INSULTS for text in clean[:3]], clean)
+    assert set(model.vocabulary.to_pylist()) == {*INSULTS, "*"}
+    assert len(model.doc_ids) == 171
+
+
 def test_the_model_keeps_to_its_bounds(labelled):
     model = fit_toxicity(*labelled, max_examples=120, max_terms=3, max_postings=100)
     assert 50 < len(model.doc_ids) < 100 and len(model.vocabulary) == 3
