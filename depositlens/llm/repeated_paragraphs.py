@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,37 +13,44 @@ from pyspark.sql import functions as F
 from depositlens.llm.documents import keyed_texts, with_is_repeat, with_texts
 from depositlens.llm.shingles import GOLDEN, Hashes, hashed_words, scramble, shingle_sets
 from depositlens.llm.similar_sets import SKETCH_SCHEMA, Banding, classify_sets
-from depositlens.llm.workers import Columns, bounds_of, map_batches
+from depositlens.llm.word_ranges import merge_ranges
+from depositlens.llm.workers import Columns, bounds_of, map_batches, map_partitions
 
 # Short bands keep the sketch small. Unrelated paragraphs share so few shingles that they suffice.
 _ROWS_PER_BAND = 4
+# The sketch of a short line is far larger than the line, so a batch is sketched in portions.
+_LINES_AT_ONCE = 1 << 15
 
 
 def repeated_paragraphs(
     docs: DataFrame, min_words: int, shingle_words: int, threshold: float, miss_rate: float
 ) -> DataFrame:
-    """The `document` and word range [`start`, `end`) of each paragraph to remove.
+    """The `document` and word range [`start`, `end`) of each run of paragraphs to remove.
 
-    Lines of at least `min_words` words are linked if the Jaccard index of their shingles reaches
-    the threshold. Of each component, only the paragraphs of its earliest document stay.
+    Lines of any length are linked if the Jaccard index of their shingles reaches the threshold. In
+    each component, the paragraphs outside its earliest document are repeats. Consecutive repeats
+    go if they have at least `min_words` words together; blank lines do not part them.
     """
     banding = Banding.tuned(threshold, _ROWS_PER_BAND, miss_rate)
 
-    def sketch(batch: pa.RecordBatch) -> Columns:
-        lines = pc.split_pattern(batch["text"], "\n")
-        words, texts = hashed_words(lines.flatten()), lines.value_parent_indices().to_numpy()
-        first_lines = bounds_of(lines.value_lengths().to_numpy())[texts]
-        starts = words.bounds[:-1] - words.bounds[first_lines]
-        is_long = words.sizes >= min_words
-        sets = shingle_sets(words.of_texts(is_long), shingle_words)
-        return {
-            "document": batch["document"].take(texts[is_long]),
-            "doc_id": batch["doc_id"].take(texts[is_long]),
-            "line": (np.arange(len(texts)) - first_lines)[is_long],
-            "start": starts[is_long],
-            "end": (starts + words.sizes)[is_long],
-            **banding.columns(sets, minhash_sketches(sets, banding.size)),
-        }
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            lines = pc.split_pattern(batch["text"], "\n")
+            words, texts = hashed_words(lines.flatten()), lines.value_parent_indices().to_numpy()
+            first_lines = bounds_of(lines.value_lengths().to_numpy())[texts]
+            starts = words.bounds[:-1] - words.bounds[first_lines]
+            numbers, has_words = np.arange(len(texts)), words.sizes > 0
+            for portion in np.unique(numbers[has_words] // _LINES_AT_ONCE):
+                is_due = has_words & (numbers // _LINES_AT_ONCE == portion)
+                sets = shingle_sets(words.of_texts(is_due), shingle_words)
+                yield {
+                    "document": batch["document"].take(texts[is_due]),
+                    "doc_id": batch["doc_id"].take(texts[is_due]),
+                    "line": (numbers - first_lines)[is_due],
+                    "start": starts[is_due],
+                    "end": (starts + words.sizes)[is_due],
+                    **banding.columns(sets, minhash_sketches(sets, banding.size)),
+                }
 
     def load(batch: pa.RecordBatch) -> Columns:
         lines, wanted = pc.split_pattern(batch["text"], "\n"), batch["wanted"].flatten()
@@ -57,8 +66,12 @@ def repeated_paragraphs(
         return map_batches(texts, load, "node long, payload array<long>")
 
     schema = f"document long, doc_id long, line int, start int, end int, {SKETCH_SCHEMA}"
-    paragraphs = classify_sets(map_batches(keyed_texts(docs), sketch, schema), fetch, threshold)
-    return with_is_repeat(paragraphs, "root").where("is_repeat").select("document", "start", "end")
+    paragraphs = classify_sets(map_partitions(keyed_texts(docs), sketch, schema), fetch, threshold)
+    repeats = with_is_repeat(paragraphs, "root").where("is_repeat")
+    # Copies of one row share their key, and their ranges must not pile up under it.
+    merged = merge_ranges(repeats.select("document", "start", "end").distinct())
+    runs = merged.select("document", F.inline("ranges"))
+    return runs.where(F.col("end") - F.col("start") >= min_words)
 
 
 def minhash_sketches(sets: Hashes, size: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Cutting passages that repeat across documents, so that the corpus keeps each of them once.
 
 Paragraph MinHash banding finds the paragraphs that repeat with or without edits. A passage pasted
-into the middle of a paragraph, or made of many short lines, is no paragraph of its own, so a second
+into the middle of a paragraph, or broken into other lines, has no paragraphs to match, so a second
 pass adds the verbatim runs of the same least length.
 """
 
@@ -35,12 +35,12 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every row with repeats cut from its `text`, and the `removed` character spans of the old one.
 
-    A paragraph is a line. One of at least `min_words` words goes if links with a Jaccard index of
-    at least `threshold` lead from it to a paragraph of a document with a lesser id. Banding
-    overlooks about `miss_rate` of the links exactly at the threshold. Any run of `min_words` words
-    that such a document has too, judged by a 64-bit hash, goes as well. Words lie between ASCII
-    white space, and A to Z count as lower case. Shorter repeats, and repeats within one document,
-    stay.
+    A paragraph is a line. It is a repeat if links with a Jaccard index of at least `threshold` lead
+    from it to a paragraph of a document with a lesser id, and consecutive repeats go if they have
+    at least `min_words` words together. Banding overlooks about `miss_rate` of the links exactly at
+    the threshold. Any run of `min_words` words that such a document has too, judged by a 64-bit
+    hash, goes as well. Words lie between ASCII white space, and A to Z count as lower case. Shorter
+    repeats, and repeats within one document, stay.
 
     A null or blank text is left as it is. Rows with equal ids never remove anything from each
     other, and a null id counts as the greatest. Other columns are carried along, but one named

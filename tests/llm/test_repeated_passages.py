@@ -1,5 +1,6 @@
 """Repeated passages are cut exactly where a plain comparison of all of them says."""
 
+from itertools import groupby
 from random import Random
 
 from depositlens.llm.jobs import texts_without_repeats
@@ -23,7 +24,7 @@ def plainly_cut(texts, least):
     for doc, text in enumerate(texts):
         start = 0
         for line in map(plain_words, text.split("\n")):
-            if len(line) >= least:
+            if line:
                 paragraphs.append((doc, range(start, start + len(line)), plain_shingles(line, 5)))
             start += len(line)
         words = plain_words(text)
@@ -31,9 +32,14 @@ def plainly_cut(texts, least):
             if first_seen.setdefault(tuple(words[start : start + least]), doc) < doc:
                 gone.update((doc, place) for place in range(start, start + least))
     firsts = plain_components([shingles for *_, shingles in paragraphs], are_similar)
-    for (doc, places, _), first in zip(paragraphs, firsts):
-        if paragraphs[first][0] < doc:
-            gone.update((doc, place) for place in places)
+    marked = [
+        (doc, paragraphs[first][0] < doc, places)
+        for (doc, places, _), first in zip(paragraphs, firsts)
+    ]
+    for (doc, is_repeat), run in groupby(marked, key=lambda paragraph: paragraph[:2]):
+        covered = [(doc, place) for *_, places in run for place in places]
+        if is_repeat and len(covered) >= least:
+            gone.update(covered)
     return [
         [word for place, word in enumerate(plain_words(text)) if (doc, place) not in gone]
         for doc, text in enumerate(texts)
@@ -59,6 +65,23 @@ def test_cuts_are_those_of_the_plain_rule(spark):
         assert text == original
 
 
+def test_the_least_length_holds_for_a_run_of_short_paragraphs(spark):
+    random = Random(8)
+    title, body, close, own = (made_up_words(random, count) for count in (4, 43, 3, 6))
+
+    def text_of(*lines):
+        return "\n\n".join(map(" ".join, lines))
+
+    texts = [
+        text_of(title, body, close),
+        text_of(title, ["first", *body[1:]], close, ["end"]),
+        text_of(title, body[1:], close),
+        text_of(title, ["second", *body[1:]], own, close),
+    ]
+    cut = sorted(rows_of(remove_repeated_passages(table(spark, "documents", enumerate(texts)))))
+    assert [text for _, text, _ in cut] == [texts[0], "end", *texts[2:]]
+
+
 def test_odd_rows(spark, tmp_path):
     random = Random(7)
     words, long = made_up_words(random, 80), " ".join(made_up_words(random, 100_000))
