@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.llm.block_max import BlockMaxIndex, SparseRows
@@ -32,7 +32,6 @@ _EVIDENCE = 3
 _ANY_WORD_WEIGHT = 0.3
 # A vote weighs 1 / (distance + this), and a vote of weight 1 for "clean" is always added.
 _DISTANCE_OFFSET = 0.1
-_CALIBRATION_EXAMPLES = 10_000
 
 
 @dataclass(frozen=True)
@@ -96,8 +95,8 @@ def fit_toxicity(
     model = ToxicityModel(
         examples.vocabulary, weights, index, examples.doc_ids, examples.toxic, neighbours
     )
-    shares = _left_out_shares(model, examples)
-    return replace(model, curve=_fit_curve(shares, examples.toxic[: len(shares)]))
+    shares = _left_out_shares(docs.sparkSession, model, examples)
+    return replace(model, curve=_fit_curve(shares, examples.toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,21 +140,33 @@ def _unit_vectors(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
     return counts._replace(values=values / np.sqrt(np.bincount(rows, values**2))[rows])
 
 
-def _left_out_shares(model: ToxicityModel, examples: Examples) -> np.ndarray:
-    """The toxic share of each of the first examples, as if it had not been among them.
+def _left_out_shares(spark: SparkSession, model: ToxicityModel, examples: Examples) -> np.ndarray:
+    """The `_left_out_share` of every example, in their order, searched for on the executors."""
+    shared = spark.sparkContext.broadcast((model, examples))
+
+    def vote(batch: pa.RecordBatch) -> Columns:
+        shares = [_left_out_share(*shared.value, row) for row in batch["id"].to_pylist()]
+        return {"id": batch["id"], "share": shares}
+
+    votes = map_batches(spark.range(examples.counts.row_count), vote, "id long, share double")
+    try:
+        return votes.toArrow().sort_by("id")["share"].to_numpy()
+    finally:
+        shared.unpersist()
+
+
+def _left_out_share(model: ToxicityModel, examples: Examples, row: int) -> float:
+    """The toxic share of one example, as if it had not been among them.
 
     A toxic example also loses the terms that would not have been chosen without it.
     """
-    shares = []
-    for row in range(min(examples.counts.row_count, _CALIBRATION_EXAMPLES)):
-        terms, counts = examples.counts.row(row)
-        known = examples.is_firm[terms] | ~examples.toxic[row]
-        alone = SparseRows(np.array([0, known.sum()]), terms[known], counts[known])
-        vector = _unit_vectors(alone, model.term_weights).row(0)
-        rows, cosines = model.index.nearest(*vector, model.neighbours + 1)
-        others = np.flatnonzero(rows != row)[: model.neighbours]
-        shares.append(model.toxic_share(rows[others], cosines[others]))
-    return np.array(shares)
+    terms, counts = examples.counts.row(row)
+    known = examples.is_firm[terms] | ~examples.toxic[row]
+    alone = SparseRows(np.array([0, known.sum()]), terms[known], counts[known])
+    vector = _unit_vectors(alone, model.term_weights).row(0)
+    rows, cosines = model.index.nearest(*vector, model.neighbours + 1)
+    others = np.flatnonzero(rows != row)[: model.neighbours]
+    return model.toxic_share(rows[others], cosines[others])
 
 
 def _fit_curve(shares: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -111,6 +111,12 @@ def test_near_copies_count_once_for_every_term_that_any_of_them_has(spark):
     assert len(model.doc_ids) == 171
 
 
+def test_the_curve_is_fitted_to_every_example(spark):
+    model = fitted_to(spark, [], [[str(n)] for n in range(12_000)])
+    # With only clean examples, Platt scaling gives 1 / (examples + 2).
+    assert model.judge(pa.array(["plain"]))["score"][0] == pytest.approx(1 / 12_002)
+
+
 def test_the_model_keeps_to_its_bounds(labelled):
     model = fit_toxicity(*labelled, max_examples=120, max_terms=3, max_postings=100)
     assert 50 < len(model.doc_ids) < 100 and len(model.vocabulary) == 3
