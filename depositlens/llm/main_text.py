@@ -30,6 +30,7 @@ _HEADLINE_BONUS = 2
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 _UNNAMED_PART_SHARE = 0.5
+_TABLE_PARTS = ("table", "tbody", "td", "tfoot", "th", "thead", "tr")
 
 
 @dataclass(slots=True)
@@ -194,10 +195,12 @@ def _parts(page: _Page) -> list[Element]:
     heart = heart or _unwrapped(next(element for element in path if _is_container(element)), page)
     while heart.tag not in _WHOLES and page[heart.parent].chars == page[heart].chars:
         heart = heart.parent
-    if heart.tag in _WHOLES:
-        return [heart]
-    siblings = (child for child in heart.parent.below if child in page)
-    return [part for part in siblings if part is heart or _continues(heart, part, page, threshold)]
+    parts, reached = {heart}, heart
+    while reached.tag not in _WHOLES:
+        beside = (part for part in reached.parent.below if part in page and part is not reached)
+        parts.update(part for part in beside if _continues(heart, part, page, threshold))
+        reached = reached.parent
+    return [element for element in page if element in parts]
 
 
 def _candidates(page: _Page) -> Iterator[Element]:
@@ -238,17 +241,28 @@ def _unwrapped(heart: Element, page: _Page) -> Element:
     return heart
 
 
-def _continues(heart: Element, sibling: Element, page: _Page, threshold: float) -> bool:
-    """Whether a sibling is a headline, a loose paragraph or a further section of the article."""
-    if sibling.tag in HEADINGS or sibling.tag == heart.tag == "section":
-        return page[sibling].density > 0
-    if page[sibling].density < threshold:
+def _continues(heart: Element, part: Element, page: _Page, threshold: float) -> bool:
+    """Whether an element beside the heart, or beside one of its ancestors, is of the article."""
+    if part.parent is heart.parent and (part.tag in HEADINGS or part.tag == heart.tag == "section"):
+        return page[part].density > 0
+    return page[part].density >= threshold and not _is_stray(heart, part, page)
+
+
+def _is_stray(heart: Element, part: Element, page: _Page) -> bool:
+    """Unnamed furniture, such as a motto: bare text in the page's frame or in a layout table."""
+    own, body = page[part], next(iter(page.values()))
+    in_frame = part.parent.tag in _TABLE_PARTS or page[part.parent].chars == body.chars
+    sizeable = own.tags > 1 and own.density_sum >= _UNNAMED_PART_SHARE * page[heart].density_sum
+    if not in_frame or sizeable or part.attributes.get("class"):
+        return False
+    if part.tag in TEXT_BLOCKS and part.tag not in _TABLE_PARTS and part.parent.tag != "body":
         return False
-    if sibling.tag in TEXT_BLOCKS and sibling.tag not in ("td", "tr"):
-        return heart.parent.tag != "body"
-    sizeable = page[sibling].density_sum >= _UNNAMED_PART_SHARE * page[heart].density_sum
-    is_part = bool(heart.attributes.get("class")) or (sizeable and page[sibling].tags > 1)
-    return sibling.kind == heart.kind and is_part
+    within = part.below
+    for element in within:
+        if element.tag in BLOCKS and element.tag not in _TABLE_PARTS:
+            return False
+        within.extend(element.below)
+    return True
 
 
 def _is_container(element: Element) -> bool:

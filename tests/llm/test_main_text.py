@@ -66,6 +66,17 @@ def test_a_further_part_must_reach_the_threshold_of_the_body_path():
     assert main_text(f"<ul>{LINKS}</ul>{parts}<div>{ASIDE}</div>").split("\n") == PARAGRAPHS * 6
 
 
+@pytest.mark.parametrize(
+    "lead", ['<div class="lead">{}</div>', "<div><p>{}</p></div>", "<section><p>{}</p></section>"]
+)
+@pytest.mark.parametrize("wrapper", ["{}", f"<div>{{}}<ul>{LINKS}</ul></div>"], ids=["by", "above"])
+def test_a_dense_part_is_kept_whatever_its_class_and_level(lead, wrapper):
+    body = wrapper.format(f'<div class="body">{STORY * 5}</div>')
+    thin = f'<div class="end">{"<i></i>" * 30}thin</div>'
+    page = f"<ul>{LINKS}</ul>{lead.format(PARAGRAPHS[2])}{body}{thin}<div>{ASIDE}</div>"
+    assert main_text(page).split("\n") == [PARAGRAPHS[2], *PARAGRAPHS * 5]
+
+
 def test_blocks_are_decoded_and_tidied():
     page = """<article><p>  Fish &amp;\n\t<b>chi</b>ps &#x263A;&nbsp;&lt;b&gt; <a href="/">here</a>
         </p><p> </p><ul><li>one<li>two</ul>
