@@ -18,6 +18,9 @@ JOBS = (
     jobs.token_round_trip,
     jobs.training_shards,
     jobs.archived_pages,
+    jobs.spelling_variants,
+    jobs.phrase_collocations,
+    jobs.source_mixture,
 )
 
 

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole tables of a data folder, one result per input row."""
+"""Each corpus operator applied to the whole tables of a data folder."""
 
 from __future__ import annotations
 
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from depositlens.llm import warc
 from depositlens.llm.byte_bpe import encode_texts
+from depositlens.llm.collocations import mine_collocations
 from depositlens.llm.decontamination import measure_contamination
+from depositlens.llm.documents import document_key
 from depositlens.llm.embedding_duplicates import embedding_duplicate_classes
 from depositlens.llm.main_text import extract_main_text
+from depositlens.llm.mixing import cycled_weights, mix_sources, word_count
 from depositlens.llm.near_duplicates import near_duplicate_classes
 from depositlens.llm.repeated_passages import remove_repeated_passages
 from depositlens.llm.sharding import assign_shards
+from depositlens.llm.spelling_variants import group_spelling_variants, letter_runs
 from depositlens.llm.staging import stage
 from depositlens.llm.token_counts import count_prefix_tokens
 from depositlens.llm.toxicity import REJECTION_SCORE, ToxicityModel, fit_toxicity, score_toxicity
@@ -28,6 +32,7 @@ from depositlens.sources.tables import table_path
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -182,3 +187,27 @@ def archived_pages(spark: SparkSession, data_dir: str, store_dir: str | None = N
     payloads = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = lookup(revisits.select("page_id", "record_type", "holder"), payloads, ["holder"])
     return append(responses, resolved).drop("holder")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents with the commoner spelling that it is a variant of."""
+    return group_spelling_variants(letter_runs(read_corpus_table(spark, data_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, top: int = 2000) -> DataFrame:
+    """The phrases of two to four words that hold together best in each language."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"), top=top)
+
+
+def source_mixture(
+    spark: SparkSession, data_dir: str, epochs: float = 1.5, max_epochs: int = 2
+) -> DataFrame:
+    """The words `taken` from each document by a mix whose sources weigh 5, 2 and 1 in turn."""
+    sized = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", "source", document_key().alias("document"), word_count("text").alias("size")
+    )
+    sized = stage(sized, "sizes")
+    weights = cycled_weights(sized, SOURCE_WEIGHTS)
+    mixed = mix_sources(sized, weights, epochs=epochs, max_epochs=max_epochs, keys=["document"])
+    taken = (F.col("repeats") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "repeats")
