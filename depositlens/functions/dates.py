@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from calendar import monthrange
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, timedelta
 from enum import Enum
 from functools import reduce
 from operator import or_
@@ -67,6 +67,23 @@ def month_start(moment: ColumnLike) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def epoch_micros(moment: ColumnLike) -> Column:
+    """A time as microseconds since 1970, on a clock whose days all have 24 hours."""
+    elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def micros(span: timedelta) -> int:
+    """The length of a span in the unit of `epoch_micros`."""
+    return span // timedelta(microseconds=1)
+
+
+def interval_number(moment: ColumnLike, width: timedelta) -> Column:
+    """Which of the consecutive intervals of a width holds the time. The first of 1970 is 0."""
+    elapsed, length = epoch_micros(moment), F.lit(micros(width))
+    return F.call_function("div", elapsed - F.pmod(elapsed, length), length)
+
+
 class Cutoff(Enum):
     """The last instant of a report date at which a transaction still counts."""
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +26,9 @@ from depositlens.plans.report.membership import HOLDER, claims
 from depositlens.plans.storage.loading import SOURCE_TABLES
 from depositlens.sources.catalog_tables import (
     catalog_tables,
-    create_database,
     publish,
     register_tables,
+    store_database,
 )
 from depositlens.sources.schemas import Schema, conform
 from depositlens.sources.store import DatedTable, store_or_scratch
@@ -63,8 +62,7 @@ def catalog_report_lineage(
     keeps those of others. For inputs that are in a catalog already, call `publish_lineage`.
     """
     store_dir = store_or_scratch(spark, store_dir)
-    database = database or f"depositlens_{sha256(store_dir.encode()).hexdigest()[:16]}"
-    create_database(spark, database, f"{store_dir}/database")
+    database = store_database(spark, store_dir, database)
     inputs = register_tables(spark, data_dir, database, SOURCE_TABLES)
     target = f"{database}.report_lineage"
     return publish_lineage(spark, inputs, target, store_dir, [opening, closing], rates)

@@ -7,11 +7,12 @@ redirecting a table removes none of them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
 from depositlens.sources.folders import matching_paths, qualified
-from depositlens.sources.schemas import SchemaError, ddl
+from depositlens.sources.schemas import Schema, SchemaError, ddl
 from depositlens.sources.store import DatedTable
 from depositlens.sources.tables import BankTables, table_path
 
@@ -29,6 +30,13 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
     )
 
 
+def store_database(spark: SparkSession, store_dir: str, name: str | None = None) -> str:
+    """The database for a store's tables, created if need be. By default it is named after it."""
+    name = name or f"depositlens_{sha256(store_dir.encode()).hexdigest()[:16]}"
+    create_database(spark, name, f"{store_dir}/database")
+    return name
+
+
 def register_tables(
     spark: SparkSession, data_dir: str, database: str, inputs: Iterable[str]
 ) -> dict[str, str]:
@@ -67,20 +75,29 @@ def publish(table: DatedTable, name: str) -> None:
     A reader sees a date's old rows or its new ones, never a mixture. Every stored date is
     pointed at anew, which also repairs a catalog that a stopped run left behind.
     """
-    spark = table.spark
+    layout = f"PARTITIONED BY ({table.date_column})"
+    declare_table(table.spark, name, table.schema, layout, table.path)
+    for day, folder in table.folders().items():
+        point_partition(table.spark, name, f"{table.date_column} = '{day}'", folder)
+
+
+def declare_table(spark: SparkSession, name: str, schema: Schema, layout: str, path: str) -> None:
+    """Declare a Parquet table with the clauses of a `layout`, unless an earlier run did."""
     if not _is_declared(spark, name, _PUBLISHED):
         spark.sql(
-            f"CREATE TABLE IDENTIFIER({{name}}) ({ddl(table.schema)}) USING parquet"
-            f" PARTITIONED BY ({table.date_column}) COMMENT {{comment}} LOCATION {{folder}}",
+            f"CREATE TABLE IDENTIFIER({{name}}) ({ddl(schema)}) USING parquet {layout}"
+            " COMMENT {comment} LOCATION {folder}",
             name=name,
             comment=_PUBLISHED,
-            folder=qualified(spark, table.path),
+            folder=qualified(spark, path),
         )
-    for day, folder in table.folders().items():
-        partition = f"PARTITION ({table.date_column} = '{day}')"
-        for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
-            statement = f"ALTER TABLE IDENTIFIER({{name}}) {change} LOCATION {{folder}}"
-            spark.sql(statement, name=name, folder=folder)
+
+
+def point_partition(spark: SparkSession, name: str, partition: str, folder: str) -> None:
+    """Make a folder the content of a table's partition, such as `day = '2024-06-30'`."""
+    for change in (f"ADD IF NOT EXISTS PARTITION ({partition})", f"PARTITION ({partition}) SET"):
+        statement = f"ALTER TABLE IDENTIFIER({{name}}) {change} LOCATION {{folder}}"
+        spark.sql(statement, name=name, folder=folder)
 
 
 def _is_declared(spark: SparkSession, name: str, comment: str) -> bool:

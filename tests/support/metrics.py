@@ -7,6 +7,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Work(NamedTuple):
@@ -35,3 +36,15 @@ def work_of(spark: SparkSession, job: Callable[[], DataFrame]) -> Work:
         sum(stage.inputRecords() for stage in stages),
         sum(stage.shuffleWriteRecords() for stage in stages),
     )
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after running."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
+def largest_share(result: DataFrame, column: str) -> float:
+    """The share of the rows that the busiest task produced in computing `column`."""
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(column)).collect()
+    return max(task[1] for task in tasks) / sum(task[1] for task in tasks)

@@ -12,7 +12,7 @@ from depositlens.operators.windows import MAX_SLICES, SlicedWindow
 from depositlens.plans.ledger.transactions import transactions_by_recency
 from tests.support.books import ledger_rows, numbered, write_book
 from tests.support.comparing import assert_matches_sql, bag
-from tests.support.metrics import work_of
+from tests.support.metrics import final_plan, largest_share, work_of
 
 JOBS = all_jobs()
 
@@ -23,18 +23,6 @@ UNMERGED_PARTITIONS = {
 }
 
 
-def final_plan(result):
-    """The physical plan as it stands after running."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
-
-
-def largest_share(result, column):
-    """The share of the rows that the busiest task produced in computing `column`."""
-    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(column)).collect()
-    return max(task[1] for task in tasks) / sum(task[1] for task in tasks)
-
-
 @pytest.fixture(autouse=True)
 def unabridged_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
