@@ -32,20 +32,31 @@ class SlicedWindow:
     Creating it samples `like`, a frame that is distributed like the rows to come, to place the
     cuts. The sample affects only the balance of the work and never a result. Rows that tie in
     `order` stay in one slice, so the order should tell rows apart. The rows are then read and
-    shuffled once, and the values to hand across come from that same shuffle.
+    shuffled once, and the values to hand across come from that same shuffle. Where slices are
+    costly, `min_rows` keeps them from getting much smaller than that.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0
+    ):
         self.keys, self.order = list(keys), list(order)
         partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._max_cuts = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) - 1
-        self._cuts = materialize(self._choose_cuts(like), "window-cuts")
+        self._cuts = materialize(self._choose_cuts(like, min_rows), "window-cuts")
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with their `_slice`. Functions applied to these in turn share one shuffle."""
         if "_slice" in rows.columns:
             return rows
-        return self._with_slice(self._with_cuts(rows)).repartition(*self.keys, "_slice")
+        return self.with_slice(rows).repartition(*self.keys, "_slice")
+
+    def with_slice(self, rows: DataFrame, *place: ColumnLike) -> DataFrame:
+        """Add, without a shuffle, the `_slice` of each row or of another `place` in its order."""
+        return self._with_slice(self._with_cuts(rows), place or self.order)
+
+    def cuts(self) -> DataFrame:
+        """For each `_slice` of a key but its last, the `_cut` at which the next one starts."""
+        return self._cuts.select(*self.keys, F.posexplode("_cuts").alias("_slice", "_cut"))
 
     def running_sum(
         self, rows: DataFrame, value: ColumnLike, name: str, *, descending: bool = False
@@ -85,10 +96,11 @@ class SlicedWindow:
         neighbour = F.coalesce(F.lag(boxed).over(window), "_carry")
         return sliced.select(*rows.columns, neighbour["value"].alias(name))
 
-    def _choose_cuts(self, like: DataFrame) -> DataFrame:
+    def _choose_cuts(self, like: DataFrame, min_rows: int) -> DataFrame:
         """One row per key that fills more than a slice, with its sorted array of `_cuts`."""
         positions = like.select(*self.keys, F.struct(*self.order).alias("position"))
-        sample = _weighted_sample(positions, (self._max_cuts + 1) * _SAMPLES_PER_SLICE)
+        size = (self._max_cuts + 1) * _SAMPLES_PER_SLICE
+        sample = _weighted_sample(positions, size, (self._max_cuts + 1) * min_rows)
         rank = F.sum("weight").over(Window.partitionBy(*self.keys).orderBy("position"))
         return (
             sample.withColumn("slice_no", F.floor(rank / _SAMPLES_PER_SLICE))
@@ -112,9 +124,9 @@ class SlicedWindow:
         cut_keys = F.broadcast(self._cuts.select(*self.keys))
         return lookup(rows, cut_keys, self.keys, "inner", match_nulls=True)
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
+    def _with_slice(self, rows: DataFrame, place: Sequence[ColumnLike]) -> DataFrame:
         """Trade `_cuts` for `_slice`, the number of cuts at or before the row."""
-        position = F.struct(*self.order).cast(self._cuts.schema["_cuts"].dataType.elementType)
+        position = F.struct(*place).cast(self._cuts.schema["_cuts"].dataType.elementType)
         rows = rows.withColumns({"_slice": F.lit(0), "_position": position})
         # A bisection, unrolled so that it stays within generated code.
         passed = F.col("_slice")
@@ -154,12 +166,12 @@ class SlicedWindow:
         )
 
 
-def _weighted_sample(rows: DataFrame, size: int) -> DataFrame:
+def _weighted_sample(rows: DataFrame, size: int, full_count: int) -> DataFrame:
     """At most about `size` rows whose `weight`s add up to about `size`, from a single pass.
 
     A fixed rate would need the number of rows first. Instead, a partition's later rows are drawn
     ever more rarely and weigh that much more. The draws, whose weights tell the number of rows, are
-    then thinned.
+    then thinned. Fewer rows than `full_count` give a sample that is smaller in proportion.
     """
     weight = F.col("weight")
     row_no = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
@@ -167,6 +179,6 @@ def _weighted_sample(rows: DataFrame, size: int) -> DataFrame:
     seen = Observation()
     drawn = weighted.where(F.rand(seed=0) * weight < 1).observe(seen, F.sum(weight).alias("rows"))
     draws = materialize(drawn, "window-sample")
-    scaled = draws.withColumn("weight", weight * size / (seen.get["rows"] or 1))
+    scaled = draws.withColumn("weight", weight * size / max(seen.get["rows"] or 1, full_count))
     thinned = scaled.where(F.rand(seed=1 << 40) < weight)
     return thinned.withColumn("weight", F.greatest(weight, F.lit(1.0)))
