@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.operators.joins import lookup
-from depositlens.operators.rows import distinct_values
+from depositlens.operators.rows import append, distinct_values
 from depositlens.sources.folders import matching_paths
 from depositlens.sources.store import StoredTable
 from depositlens.sources.tables import BankTables, stream_tables
@@ -78,6 +78,17 @@ def stored_matches(table: StoredTable, arrived: DataFrame, keys: Sequence[str])
     return table.read(narrow)
 
 
+def revisions(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ, with their other columns as the structs `new` and `old`.
+
+    Each side holds a key at most once, and its struct is null where it lacks the key.
+    """
+    values = F.struct(*(name for name in new.columns if name not in keys))
+    both = append(new.select(*keys, values.alias("new")), old.select(*keys, values.alias("old")))
+    paired = both.groupBy(*keys).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    return paired.where(~F.col("new").eqNullSafe(F.col("old")))
+
+
 def add_batch(table: StoredTable, rows: DataFrame, batch_no: int) -> None:
     """Append or upsert a batch, and merge the newest commits once too many are of one size.
 
