@@ -50,3 +50,10 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
