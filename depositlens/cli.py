@@ -6,6 +6,7 @@ import inspect
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal, InvalidOperation
+from pathlib import Path
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -112,6 +113,14 @@ def _cutoff(text: str) -> Cutoff:
     return Cutoff[text.upper()]
 
 
+def _secret(path: str) -> str:
+    """A secret on the command line itself would show in the list of processes."""
+    try:
+        return Path(path).read_text("utf-8").rstrip("\r\n")
+    except OSError as error:
+        raise ValueError(f"cannot read the secret: {error.strerror}") from None
+
+
 def _option(
     parse: Callable[[str], object], metavar: str, text: str = "default: %(default)s"
 ) -> dict[str, object]:
@@ -137,7 +146,9 @@ _OPTIONS = {
     Pace: _option(_pace, "NAME=N,...", "max_batch_bytes, and poll_seconds to keep running"),
     Mode: {"choices": MODES, "help": "default: %(default)s"},
     str | None: _option(str, "FOLDER"),
+    "copy_dir": _option(str, "FOLDER", "the data folder of the copy; default: the store's"),
     "database": _option(str, "NAME", "of the session's catalog; default: named after the store"),
+    "secret": _option(_secret, "FILE", "a file that holds the secret; default: a public one"),
     "sequence": _option(str, "COLUMN"),
     "store_dir": _option(str, "FOLDER", "where to keep tables and resume; default: a new folder"),
 }

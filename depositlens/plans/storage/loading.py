@@ -52,14 +52,18 @@ def load_bank_tables(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     for name in SOURCE_TABLES:
         verify_table(spark, data_dir, name)
-    source = open_tables(spark, data_dir)
     with _loads(spark, store_or_scratch(spark, store_dir)).committing(FULL) as folder:
-        for name in SOURCE_TABLES:
-            _writer(source, name).parquet(table_path(folder, name))
-        create_file(spark, f"{table_path(folder, 'demand_ledger')}/{BY_MONTH_MARKER}")
+        write_tables(open_tables(spark, data_dir), folder)
     return control_totals(open_tables(spark, folder))
 
 
+def write_tables(source: BankTables, folder: str) -> None:
+    """Write the five source tables as a new data folder, with the ledger by month."""
+    for name in SOURCE_TABLES:
+        _writer(source, name).parquet(table_path(folder, name))
+    create_file(source.spark, f"{table_path(folder, 'demand_ledger')}/{BY_MONTH_MARKER}")
+
+
 def _writer(source: BankTables, name: str) -> DataFrameWriter:
     if name != "demand_ledger":
         return source.table(name).write
