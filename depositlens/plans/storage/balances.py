@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depositlens.defaults import CLOSING, HISTORY_END, HISTORY_START
 from depositlens.functions.calendars import ListedDates, MonthEnds
-from depositlens.functions.dates import Cutoff, DateLike, date_literal, month_start
+from depositlens.functions.dates import Cutoff, DateLike, month_start
 from depositlens.functions.money import AMOUNT, sum_money
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append, distinct_values
@@ -18,9 +18,10 @@ from depositlens.operators.snapshots import RECENCY, latest, up_to
 from depositlens.operators.timelines import balance_series
 from depositlens.plans.book import PAIR
 from depositlens.plans.storage.ledger_files import LedgerFiles
-from depositlens.sources.schemas import Schema
+from depositlens.sources.folders import create_file, matching_paths
+from depositlens.sources.schemas import Schema, ddl
 from depositlens.sources.scratch import materialize
-from depositlens.sources.store import DatedTable, StoredTable, store_or_scratch
+from depositlens.sources.store import PART, DatedTable, StoredTable, store_or_scratch
 from depositlens.sources.tables import FILE, Source, open_tables
 
 BALANCES: Schema = {
@@ -30,45 +31,76 @@ BALANCES: Schema = {
     "balance": AMOUNT,
 }
 
+_COVERS = "_COVERS"
 
-def month_end_snapshots(spark: SparkSession, store_dir: str) -> DatedTable:
+
+class MonthEndSnapshots(DatedTable):
+    """Balances by `month_end`, and the ledger files that each month has taken in.
+
+    A commit lists the ledger's files once and names the months that agree with them, beside the
+    rows of those that it rewrites. So wherever a job stops, no month holds an unrecorded file.
+    """
+
+    def unseen_files(self, files: DataFrame) -> dict[date, DataFrame | None]:
+        """For each month whose files are all still among `files`, the others; None if none are."""
+        unseen, decided = {}, set()
+        for commit in self.newest_first():
+            markers = matching_paths(self.spark, f"{commit.folder}/{_COVERS}=*")
+            months = {date.fromisoformat(path.rpartition("=")[2]) for path in markers} - decided
+            decided |= months
+            if not months:
+                continue
+            taken_in = self.spark.read.schema(ddl(FILE)).parquet(f"{commit.folder}/source_files")
+            if taken_in.join(files, list(FILE), "left_anti").isEmpty():
+                new = files.join(taken_in, list(FILE), "left_anti")
+                unseen |= dict.fromkeys(months, None if new.isEmpty() else new)
+        return unseen
+
+    def record(
+        self, parts: Sequence[DataFrame], rewritten: set[date], files: DataFrame, covered: set[date]
+    ) -> None:
+        """Store the rows of the `rewritten` months, and that the `covered` ones have the files."""
+        with self.committing(PART) as folder:
+            if rewritten:
+                self._write_dates(append(*parts), rewritten, folder)
+            files.write.parquet(f"{folder}/source_files")
+            for month in covered:
+                create_file(self.spark, f"{folder}/{_COVERS}={month}")
+
+
+def month_end_snapshots(spark: SparkSession, store_dir: str) -> MonthEndSnapshots:
     """Every account's balance in each of its currencies at each stored `month_end`."""
     schema = {"month_end": "date", **BALANCES}
-    return DatedTable(spark, f"{store_dir}/month_end_balances", schema, "month_end")
+    return MonthEndSnapshots(spark, f"{store_dir}/month_end_balances", schema, "month_end")
 
 
 def refresh_snapshots(
     ledger: LedgerFiles, store_dir: str, months: Collection[date], *, rebuild: bool = False
 ) -> DatedTable:
-    """Make the snapshots of some month ends agree with the ledger as it is now.
+    """Make the snapshots of some month ends agree with the ledger as it is now, in one commit.
 
     The store records the ledger files that each month has taken in. Files that came since are read
     on their own, whatever their rows' times, and only the months that they change are written
     again. A missing month starts from the snapshot before it. A month is built anew if one of its
     files has changed or gone, since rows may have gone with it. `rebuild` trusts nothing stored.
     """
-    spark = ledger.rows.sparkSession
-    snapshots = month_end_snapshots(spark, store_dir)
-    coverage = StoredTable(spark, f"{store_dir}/month_end_files", {"month_end": "date", **FILE})
-    months, files, taken_in = set(months), ledger.files, coverage.read()
-    outdated = distinct_values(taken_in.join(files, list(FILE), "left_anti"), "month_end")
-    sound = set() if rebuild else distinct_values(taken_in, "month_end") - outdated
-
-    due = files.withColumn("month_end", F.explode(F.array(*map(date_literal, months))))
-    unseen = due.join(taken_in, due.columns, "left_anti").where(F.col("month_end").isin(sound))
-    behind, missing = distinct_values(unseen, "month_end"), months - sound
+    snapshots = month_end_snapshots(ledger.rows.sparkSession, store_dir)
+    unseen = {} if rebuild else snapshots.unseen_files(ledger.files)
+    behind = {month for month in months if unseen.get(month) is not None}
+    missing, parts, changed = set(months) - unseen.keys(), [], set()
     if behind:
-        _take_in(snapshots, ledger.rows_in(unseen), behind)
+        arrived = ledger.rows_in(append(*{unseen[month] for month in behind}))
+        rows, changed = _taken_in(snapshots, arrived, behind)
+        parts.append(rows)
     if missing:
         rows = ledger.rows
-        if base := max((month for month in sound if month < min(missing)), default=None):
-            seen = taken_in.where(F.col("month_end") == base)
-            late = up_to(ledger.rows_in(files.join(seen, list(FILE), "left_anti")), base)
+        if base := max((month for month in unseen if month < min(missing)), default=None):
+            late = [] if unseen[base] is None else [up_to(ledger.rows_in(unseen[base]), base)]
             since = ledger.rows_between(base, max(missing))
-            rows = append(snapshots.read([base]), late, since).select(*BALANCES)
-        snapshots.replace(_at_month_ends(rows, missing), missing)
-    if behind or missing:
-        coverage.replace(append(taken_in.where(~F.col("month_end").isin(months)), due))
+            rows = append(snapshots.read([base]), *late, since).select(*BALANCES)
+        parts.append(_at_month_ends(rows, missing))
+    if parts:
+        snapshots.record(parts, changed | missing, ledger.files, behind | missing)
     return snapshots
 
 
@@ -77,17 +109,19 @@ def _at_month_ends(ledger: DataFrame, months: Collection[date]) -> DataFrame:
     return balance_series(ledger, PAIR, calendar).withColumn("month_end", calendar.date_of())
 
 
-def _take_in(snapshots: DatedTable, arrived: DataFrame, months: Collection[date]) -> None:
-    """Rewrite those stored months in which an arrived row is newer than the stored one."""
+def _taken_in(
+    snapshots: DatedTable, arrived: DataFrame, months: Collection[date]
+) -> tuple[DataFrame, set[date]]:
+    """The new rows of the stored months in which an arrived row is the newer, and those months."""
     keys = ["month_end", *PAIR]
     offered = materialize(_at_month_ends(arrived, months), "arrived-balances")
     stored = snapshots.read(distinct_values(offered, "month_end"))
     stored = stored.select(*keys, F.struct(*RECENCY).alias("stored"))
     is_newer = F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored"))
     newer = lookup(offered, stored, keys, match_nulls=True).where(is_newer)
-    if changed := distinct_values(newer, "month_end"):
-        both = append(snapshots.read(changed), offered.where(F.col("month_end").isin(changed)))
-        snapshots.replace(latest(both, keys), changed)
+    changed = distinct_values(newer, "month_end")
+    both = append(snapshots.read(changed), offered.where(F.col("month_end").isin(changed)))
+    return latest(both, keys), changed
 
 
 def month_end_snapshot_backfill(

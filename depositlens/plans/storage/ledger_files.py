@@ -8,17 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.functions.dates import Cutoff
-from depositlens.operators.rows import append, distinct_values
+from depositlens.operators.rows import append
 from depositlens.operators.snapshots import later_than, up_to
 from depositlens.sources.store import StoredTable
 from depositlens.sources.tables import FILE, open_tables, table_files
 
 _SPANS = {**FILE, "first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz"}
 
+_MAX_NAMED_FILES = 500
+_MAX_BROADCAST_FILES = 5_000_000
+
 
 def rows_in_files(table: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows of some files, whose names are collected; Spark's planner holds them anyway."""
-    return table.where(F.col("_metadata.file_path").isin(distinct_values(files, "file_path")))
+    """The rows of some files.
+
+    A few files are named in a filter. For more, Spark skips the files that are older or newer than
+    all of them, and the rest are joined by a 64-bit hash of their names.
+    """
+    path = F.col("_metadata.file_path")
+    named = files.select("file_path").take(_MAX_NAMED_FILES + 1)
+    if len(named) <= _MAX_NAMED_FILES:
+        return table.where(path.isin([name for (name,) in named]))
+    changed = F.unix_micros("file_modification_time")
+    count, oldest, newest = files.agg(F.count("*"), F.min(changed), F.max(changed)).first()
+    keys = files.groupBy(F.xxhash64("file_path").alias("file_key")).count()
+    keys = F.broadcast(keys) if count <= _MAX_BROADCAST_FILES else keys
+    as_old = table.where(F.unix_micros("_metadata.file_modification_time").between(oldest, newest))
+    return as_old.join(keys, F.xxhash64(path) == F.col("file_key"), "left_semi")
 
 
 class LedgerFiles:

@@ -229,9 +229,12 @@ class DatedTable(ParquetCommits):
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make `rows` the contents of `dates`. A date without rows is stored as empty."""
         with self.committing(PART) as folder:
-            self._write(rows, folder)
-            for day in set(dates):
-                create_file(self.spark, f"{folder}/{self.date_column}={day}/{_DATE_MARKER}")
+            self._write_dates(rows, dates, folder)
+
+    def _write_dates(self, rows: DataFrame, dates: Iterable[date], folder: str) -> None:
+        self._write(rows, folder)
+        for day in set(dates):
+            create_file(self.spark, f"{folder}/{self.date_column}={day}/{_DATE_MARKER}")
 
 
 def _marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:

@@ -1,6 +1,7 @@
 """What the storing jobs write, and how they behave when run again or stopped."""
 
 import os
+from contextlib import nullcontext
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from depositlens.plans.report import batch
 from depositlens.plans.report.batch import rejected_requests, report_batch_run, stored_reports
 from depositlens.plans.report.incremental import report_from_snapshots
 from depositlens.plans.report.layout import REPORT_SCHEMA
-from depositlens.plans.storage import balances, loading, validation, working_copies
+from depositlens.plans.storage import balances, ledger_files, loading, validation, working_copies
 from depositlens.sources.schemas import SchemaError
 from depositlens.sources.tables import table_path
 from tests.support.books import WORKED_EXAMPLE, add_file, ledger_rows, numbered, write_book
@@ -175,6 +176,36 @@ def test_snapshots_follow_a_growing_ledger(spark, tmp_path, store_dir):
         assert report[0].closing_amount == 930
 
 
+@pytest.mark.parametrize("stop", ["ledger_files", "month_end_balances", None])
+def test_a_file_corrected_after_a_stop_leaves_no_trace(spark, tmp_path, store_dir, stop):
+    def report():
+        return report_from_snapshots(spark, data_dir, store_dir).collect()
+
+    data_dir = write_book(tmp_path, {"demand_ledger": ledger_rows(("A", "VND", "2023-06-10", 100))})
+    report()
+    add_file(data_dir, "demand_ledger", ledger_rows(("A", "VND", "2024-03-01", 7000)))
+    with stopped_at(f"{stop}/commit_no=1") if stop else nullcontext():
+        report()
+
+    corrected = {"demand_ledger": ledger_rows(("A", "VND", "2024-03-01", 70))}
+    write_book(tmp_path / "corrected", corrected)
+    content = (tmp_path / "corrected/demand_ledger.parquet/part-000.parquet").read_bytes()
+    (tmp_path / "demand_ledger.parquet/part-001.parquet").write_bytes(content)
+    lines = report()
+    assert (lines, lines[0].closing_amount) == (deposit_report(spark, data_dir).collect(), 70)
+
+
+def test_many_files_are_picked_without_naming_them(spark, tmp_path, store_dir, monkeypatch):
+    monkeypatch.setattr(ledger_files, "_MAX_NAMED_FILES", 2)
+    for day in range(1, 10):
+        add_file(tmp_path, "demand_ledger", ledger_rows(("A", "VND", f"2024-01-0{day}", day)))
+    ledger = ledger_files.LedgerFiles(spark, str(tmp_path), store_dir)
+    picked = ledger.rows_in(ledger.files.where("file_path RLIKE 'part-00[1357]'")).select("balance")
+    assert sorted(rows_of(picked)) == [(2,), (4,), (6,), (8,)]
+    assert "part-001" not in picked._jdf.queryExecution().optimizedPlan().toString()
+    assert ledger.rows_between(date(2024, 1, 2), date(2024, 1, 7)).count() == 5
+
+
 def test_snapshots_of_a_replaced_ledger_are_built_anew(spark, odd_book, worked_book, store_dir):
     backfill = balances.month_end_snapshot_backfill
     backfill(spark, odd_book, store_dir)
