@@ -65,13 +65,18 @@ def test_job_matches_its_sql(comparisons, name, case):
     comparisons[name, case].result()
 
 
-def test_only_estimates_models_and_the_bridge_have_no_sql():
+def test_only_jobs_that_sql_over_one_book_cannot_state_have_none():
     assert all_jobs().keys() - STATED_JOBS.keys() == {
         "approx_active_accounts",
         "approx_balance_quantiles",
         "approx_busiest_accounts",
+        "approx_depositor_churn",
         "customer_kind_model",
         "depositor_clusters",
+        "export_ledger_extracts",
+        "import_ledger_extracts",
+        "internal_transfer_matching",
+        "reconcile_ledger_copy",
         "renewal_model",
         "report_defect_attribution",
         "unusual_balance_scores",
