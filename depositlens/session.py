@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An Arrow batch of the default size lies several times over in memory outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3840k",
     "spark.ui.enabled": "false",
 }
 
