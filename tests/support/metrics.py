@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 
 class Work(NamedTuple):
-    """Rows read from files, and rows written to shuffles."""
+    """Rows read from files, and the rows and bytes written to shuffles."""
 
     read: int
     shuffled: int
+    shuffled_bytes: int
 
 
 def work_of(spark: SparkSession, job: Callable[[], DataFrame]) -> Work:
@@ -35,6 +36,7 @@ def work_of(spark: SparkSession, job: Callable[[], DataFrame]) -> Work:
     return Work(
         sum(stage.inputRecords() for stage in stages),
         sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
     )
 
 
