@@ -13,7 +13,8 @@ A phrase is thus a pair of numbers, those of the phrases without its last and wi
 word. Nothing is hashed, so counts are exact. Both halves of a frequent phrase are frequent, so none
 is lost.
 
-A stored row holds all occurrences in one piece, so that no split of a file can part neighbours.
+Joined occurrences overlap, each ending in the number that the next begins with. A stored row holds
+a whole chain of them, so each number is stored once and no split of a file can part neighbours.
 """
 
 from __future__ import annotations
@@ -24,21 +25,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.llm.staging import stage
-from depositlens.llm.workers import Columns, as_lists, map_partitions
+from depositlens.llm.workers import (
+    Columns,
+    as_binary,
+    as_lists,
+    bounds_of,
+    flat_bytes,
+    map_batches,
+    map_partitions,
+)
 from depositlens.operators.joins import lookup
 
 UNKNOWN_LANGUAGE = "und"
 MAX_BROADCAST_BYTES = 64 << 20
 
-# The characters that end a piece.
-_PIECE_ENDS = ".,;:!?\n\v\f\r"
+# A to Z become lower case, a tab a space, and each character that ends a piece a comma.
+_FOLDING = bytes.maketrans(
+    ascii_uppercase.encode() + b"\t.;:!?\n\v\f\r", ascii_lowercase.encode() + b" ,,,,,,,,,"
+)
 # What a row of a broadcast takes besides its texts.
 _ROW_BYTES = 96
-_RELATION = "piece long, occurrences array<struct<position: int, head: long, tail: long>>"
+_CHAINS = "piece long, start int, ids array<long>"
 
 
 class FrequentPhrases(NamedTuple):
@@ -61,9 +73,11 @@ def frequent_phrases(
     Frequent groups that measure at most `max_broadcast_bytes` are broadcast, and the relation then
     keeps its order. Otherwise it is shuffled to them and sorted again, with the same result.
     """
-    words = F.posexplode(F.array_remove(F.split("text", " "), "")).alias("position", "word")
-    relation, keys = _pieces(docs).select("piece", "lang", words), ["lang", "word"]
-    counts = stage(relation.groupBy(*keys).count(), "word-counts")
+    pieces, keys = _pieces(docs), ["lang", "word"]
+    words = F.posexplode(F.split("text", " ")).alias("position", "word")
+    relation = pieces.select("piece", "lang", words)
+    counts = map_batches(pieces.drop("piece"), _count_words, "lang string, word string, count long")
+    counts = stage(counts.groupBy(*keys).agg(F.sum("count").alias("count")), "word-counts")
     groups = _frequent(counts, min_count)
     no_cuts = F.array().cast("array<long>")
     by_length = [
@@ -73,8 +87,8 @@ def frequent_phrases(
     ]
     while len(by_length) < max_words:
         kept = _occurrences_of(groups, relation, keys, max_broadcast_bytes)
-        longer = stage(map_partitions(kept, merge_adjacent, _RELATION), "occurrences")
-        relation, keys = longer.select("piece", F.inline("occurrences")), ["head", "tail"]
+        chains = stage(map_partitions(kept, merge_adjacent, _CHAINS), "occurrences")
+        relation, keys = _unchained(chains), ["head", "tail"]
         groups = _frequent(relation.groupBy(*keys).count(), min_count)
         by_length.append(stage(_spelled_out(groups, by_length[-1]), "phrases"))
     return FrequentPhrases(counts.groupBy("lang").agg(F.sum("count").alias("n")), by_length)
@@ -86,12 +100,27 @@ def merge_adjacent(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     A place holds one row at most, so the right-hand cursor is always one row ahead of the left.
     """
     for pieces, positions, ids in _whole_pieces(batches):
-        left = np.flatnonzero((pieces[1:] == pieces[:-1]) & (positions[1:] == positions[:-1] + 1))
-        fields = positions[left], ids[left], ids[left + 1]
-        joined = pa.StructArray.from_arrays(fields, ["position", "head", "tail"])
-        firsts = np.flatnonzero(np.diff(pieces[left], prepend=-1))
-        bounds = np.append(firsts, len(left))
-        yield {"piece": pieces[left][firsts], "occurrences": as_lists(joined, bounds)}
+        joins = (pieces[1:] == pieces[:-1]) & (positions[1:] == positions[:-1] + 1)
+        is_head, is_tail = np.append(joins, False), np.append(False, joins)
+        is_chained, starts_chain = is_head | is_tail, is_head & ~is_tail
+        bounds = bounds_of(is_chained)[np.append(starts_chain, True)]
+        yield {
+            "piece": pieces[starts_chain],
+            "start": positions[starts_chain],
+            "ids": as_lists(ids[is_chained], bounds),
+        }
+
+
+def _unchained(chains: DataFrame) -> DataFrame:
+    """The `piece`, `position`, `head` and `tail` of each occurrence."""
+    offset = F.col("offset")
+    offsets = F.explode(F.sequence(F.lit(0), F.size("ids") - 2))
+    return chains.withColumn("offset", offsets).select(
+        "piece",
+        (F.col("start") + offset).alias("position"),
+        F.get("ids", offset).alias("head"),
+        F.get("ids", offset + 1).alias("tail"),
+    )
 
 
 def _whole_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -110,15 +139,38 @@ def _whole_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray
 
 def _pieces(docs: DataFrame) -> DataFrame:
     """The relation of single words: each `piece` with its `lang`, and its words as a `text`."""
-    folded = F.translate(
-        "text",
-        f"{ascii_uppercase}\t{_PIECE_ENDS}",
-        f"{ascii_lowercase} " + "," * len(_PIECE_ENDS),
-    )
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    pieces = docs.select(lang, F.explode_outer(F.split(folded, ",")).alias("text"))
-    filled = pieces.where(F.col("text") != "")
-    return stage(filled.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    texts = docs.select(lang, "text").where(F.col("text") != "")
+    pieces = map_batches(texts, _split_into_pieces, "lang string, text string")
+    return stage(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+
+
+def _split_into_pieces(batch: pa.RecordBatch) -> Columns:
+    """The pieces that have words, with a single space between those."""
+    data, bounds = flat_bytes(batch["text"])
+    pieces = pc.split_pattern(as_binary(data.tobytes().translate(_FOLDING), bounds), b",")
+    split = pc.split_pattern(pieces.flatten(), b" ")
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    words = as_lists(split.flatten().filter(is_word), bounds_of(is_word)[split.offsets.to_numpy()])
+    has_words = words.value_lengths().to_numpy() > 0
+    return {
+        "lang": batch["lang"].take(pieces.value_parent_indices().filter(has_words)),
+        "text": pc.binary_join(words, b" ").filter(has_words).view(pa.string()),
+    }
+
+
+def _count_words(batch: pa.RecordBatch) -> Columns:
+    words = pc.split_pattern(batch["text"], " ")
+    langs, spellings = batch["lang"].dictionary_encode(), words.flatten().dictionary_encode()
+    of_words = np.repeat(langs.indices.to_numpy(), words.value_lengths().to_numpy())
+    cells = of_words.astype(np.int64) * len(spellings.dictionary) + spellings.indices.to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    lang, word = np.divmod(cells, len(spellings.dictionary))
+    return {
+        "lang": langs.dictionary.take(lang),
+        "word": spellings.dictionary.take(word),
+        "count": counts,
+    }
 
 
 def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
@@ -129,7 +181,7 @@ def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
 def _occurrences_of(
     groups: DataFrame, relation: DataFrame, keys: Sequence[str], max_broadcast_bytes: int
 ) -> DataFrame:
-    """The `piece`, `position` and group `id` of the groups' occurrences, in the relation's order."""
+    """The `piece`, `position` and `id` of the groups' occurrences, in the relation's order."""
     texts = (F.octet_length(name) for name, kind in groups.dtypes if kind == "string")
     (size,) = groups.agg(F.sum(sum(texts, F.lit(_ROW_BYTES).cast("long")))).first()
     groups, place = groups.select(*keys, "id"), ["piece", "position"]
