@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from depositlens.sources.folders import create_file
-from depositlens.sources.scratch import new_folder
+from depositlens.sources.shipping import ship_package
 
 Columns = Mapping[str, Any]
 
@@ -27,35 +22,16 @@ BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SENT_BYTES = BATCH_BYTES * 15 // 16
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts: WeakSet = WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Supply the executors with the library, and with small batches unless the user chose a size.
+    """Supply the executors with the library, and with small batches unless a size is chosen.
 
-    A batch of Spark's default size lies several times over in memory outside the JVM's heap.
+    A batch of Spark's default size lies several times over in memory outside the JVM's heap. The
+    library's own sessions choose a size when they are built, so only another is ever changed.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _SENT_BYTES)
-    _ship_package(spark)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application.
-
-    A library that was loaded from an archive came by `--py-files`, and is there already.
-    """
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    path = f"{new_folder(spark, _PACKAGE.name)}.zip"
-    create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
+    ship_package(spark)
 
 
 def map_partitions(
