@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depositlens.llm.staging import broadcast_if_few, stage
-from depositlens.operators.joins import lookup
+from depositlens.llm.staging import sift, sparse_lookup, stage
 
 _AFTER_ALL_IDS = (1 << 63) - 1
 
@@ -34,21 +33,20 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add `doc_id` and `text` to a table that has one row for each of some `document` keys."""
     wanted = stage(wanted, "wanted-documents")
-    keys = broadcast_if_few(wanted.select("document"))
-    found = lookup(keyed_texts(docs), keys, ["document"], "left_semi")
+    found, _ = sift(keyed_texts(docs), wanted, "document")
     return found.dropDuplicates(["document"]).join(wanted, "document")
 
 
-def shared_values(occurrences: DataFrame, column: str) -> DataFrame:
-    """The values of a numeric column that occur under several `doc_id`s, with the `earliest`."""
+def shared_values(occurrences: DataFrame, column: str, *measures: Column) -> DataFrame:
+    """The numbers that occur under several `doc_id`s, with the `earliest` and any measures."""
     ends = F.min(_precedence()).alias("earliest"), F.max(_precedence()).alias("latest")
-    shared = occurrences.groupBy(column).agg(*ends).where("earliest < latest")
+    shared = occurrences.groupBy(column).agg(*ends, *measures).where("earliest < latest")
     return stage(shared.drop("latest"), f"shared-{column}")
 
 
 def with_is_repeat(occurrences: DataFrame, column: str) -> DataFrame:
     """Add whether a row's value also occurs under a lesser `doc_id`. A null id is the greatest."""
-    found = lookup(occurrences, shared_values(occurrences, column), [column])
+    found = sparse_lookup(occurrences, shared_values(occurrences, column), column)
     is_repeat = F.coalesce(_precedence() > F.col("earliest"), F.lit(False))
     return found.withColumn("is_repeat", is_repeat).drop("earliest")
 

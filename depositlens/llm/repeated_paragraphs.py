@@ -10,9 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depositlens.llm.documents import keyed_texts, with_is_repeat, with_texts
-from depositlens.llm.shingles import GOLDEN, Hashes, hashed_words, scramble, shingle_sets
+from depositlens.llm.documents import keyed_texts, shared_values, with_is_repeat, with_texts
+from depositlens.llm.shingles import (
+    GOLDEN,
+    Hashes,
+    hashed_words,
+    joined_hashes,
+    scramble,
+    shingle_sets,
+)
 from depositlens.llm.similar_sets import SKETCH_SCHEMA, Banding, classify_sets
+from depositlens.llm.staging import sparse_lookup, stage
 from depositlens.llm.word_ranges import merge_ranges
 from depositlens.llm.workers import Columns, bounds_of, map_batches, map_partitions
 
@@ -27,9 +35,10 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """The `document` and word range [`start`, `end`) of each run of paragraphs to remove.
 
-    Lines of any length are linked if the Jaccard index of their shingles reaches the threshold. In
-    each component, the paragraphs outside its earliest document are repeats. Consecutive repeats
-    go if they have at least `min_words` words together; blank lines do not part them.
+    Lines of any length are linked if the Jaccard index of their shingles reaches the threshold. A
+    passage is consecutive lines, blank ones aside, that have `min_words` words if each counts as
+    the longest of its component. It is a repeat if an earlier document has a passage of the same
+    components in the same order. Adjoining repeats go if they have `min_words` words of their own.
     """
     banding = Banding.tuned(threshold, _ROWS_PER_BAND, miss_rate)
 
@@ -67,13 +76,45 @@ def repeated_paragraphs(
 
     schema = f"document long, doc_id long, line int, start int, end int, {SKETCH_SCHEMA}"
     paragraphs = classify_sets(map_partitions(keyed_texts(docs), sketch, schema), fetch, threshold)
-    repeats = with_is_repeat(paragraphs, "root").where("is_repeat")
+    repeats = with_is_repeat(_passages(paragraphs, min_words), "passage").where("is_repeat")
     # Copies of one row share their key, and their ranges must not pile up under it.
     merged = merge_ranges(repeats.select("document", "start", "end").distinct())
     runs = merged.select("document", F.inline("ranges"))
     return runs.where(F.col("end") - F.col("start") >= min_words)
 
 
+def _passages(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """The word range and hash of each shortest `passage` of lines that other documents have too."""
+    longest = F.max(F.col("end") - F.col("start")).alias("words")
+    shared = sparse_lookup(paragraphs, shared_values(paragraphs, "root", longest), "root", "inner")
+    lines = F.sort_array(F.collect_set(F.struct("start", "end", "root", "words"))).alias("lines")
+    passages = map_batches(
+        shared.groupBy("document", "doc_id").agg(lines),
+        lambda batch: _shortest_passages(batch, min_words),
+        "document long, doc_id long, start int, end int, passage long",
+    )
+    return stage(passages, "passages")
+
+
+def _shortest_passages(batch: pa.RecordBatch, min_words: int) -> Columns:
+    """The shortest passage from each line and that up to each. Those cover every longer one."""
+    starts, ends, roots, words = (field.to_numpy() for field in batch["lines"].flatten().flatten())
+    owners, lines = batch["lines"].value_parent_indices().to_numpy(), np.arange(len(starts))
+    stretches = np.cumsum((starts != np.roll(ends, 1)) | (owners != np.roll(owners, 1)))
+    reached = np.cumsum(words, dtype=np.int64)
+    first = np.append(lines, np.searchsorted(reached - words, reached - min_words, "right") - 1)
+    last = np.append(np.searchsorted(reached, reached - words + min_words), lines)
+    bounds = np.stack([first, last])[:, (first >= 0) & (last < len(lines))]
+    first, last = np.unique(bounds[:, stretches[bounds[0]] == stretches[bounds[1]]], axis=1)
+
+    roots, hashes = roots.view(np.uint64), np.ones(len(first), np.uint64)
+    for step in range((last - first).max(initial=0) + 1):
+        going = np.flatnonzero(first + step <= last)
+        hashes[going] = joined_hashes(hashes[going], roots[first[going] + step])
+    ids = {name: batch[name].take(owners[first]) for name in ("document", "doc_id")}
+    return ids | {"start": starts[first], "end": ends[last], "passage": hashes.view(np.int64)}
+
+
 def minhash_sketches(sets: Hashes, size: int) -> np.ndarray:
     """For each set, none of them empty, its least shingle under each of `size` random orders.
 

@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+from threading import Lock
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depositlens.operators.joins import lookup
+from depositlens.operators.rows import append
 from depositlens.sources.scratch import materialize
 
 # Rows of a few numbers each, so a broadcast of this many takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
+# A Bloom filter of this many 64-bit words lets one stranger in twenty pass at five million keys.
+_FILTER_WORDS = 1 << 19
+_BITS_PER_KEY = 3
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session, the value of the setting that each write in progress found, oldest first.
+_found_settings: WeakKeyDictionary = WeakKeyDictionary()
+_changing_setting = Lock()
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -19,13 +34,8 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     Otherwise every shuffle of a long job stays on the executors' disks until it is collected as
     garbage, although nothing reads it again.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_few(staged: DataFrame) -> DataFrame:
@@ -35,3 +45,46 @@ def broadcast_if_few(staged: DataFrame) -> DataFrame:
     returned as it is and joined by a shuffle, with the same result.
     """
     return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
+
+
+def sift(rows: DataFrame, staged: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in a staged table, and those whose key surely is not.
+
+    This shuffles none of the rows. They pass a Bloom filter of fixed size, which is broadcast. The
+    more keys there are, the more rows it leaves in doubt.
+    """
+    code, one = F.xxhash64(key), F.lit(1).cast("long")
+    word = F.pmod(code, _FILTER_WORDS).alias("_word")
+    places = (F.pmod(F.shiftright(code, 32 + 6 * n), 64).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    words = stage(staged.groupBy(word).agg(F.bit_or(mask).alias("_bits")), "filter")
+    tested = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+
+def sparse_lookup(rows: DataFrame, staged: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner `lookup` in a staged table of fixed-width rows that few of the rows match.
+
+    If the table is too large to broadcast, only the rows that `sift` leaves in doubt are shuffled.
+    """
+    if staged.count() <= MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(staged), [key], how)
+    doubtful, unmatched = sift(rows, staged, key)
+    joined = lookup(doubtful, staged, [key], how)
+    return joined if how == "inner" else append(joined, unmatched)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark offers this only for a whole session. The last write to end restores the setting."""
+    with _changing_setting:
+        found = _found_settings.setdefault(spark, [])
+        found.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _changing_setting:
+            spark.conf.set(_SHUFFLE_CLEANUP, found.pop())

@@ -1,6 +1,7 @@
 """Repeated passages are cut exactly where a plain comparison of all of them says."""
 
-from itertools import groupby
+from collections import Counter
+from itertools import combinations, groupby
 from random import Random
 
 from depositlens.llm.jobs import texts_without_repeats
@@ -32,10 +33,15 @@ def plainly_cut(texts, least):
             if first_seen.setdefault(tuple(words[start : start + least]), doc) < doc:
                 gone.update((doc, place) for place in range(start, start + least))
     firsts = plain_components([shingles for *_, shingles in paragraphs], are_similar)
-    marked = [
-        (doc, paragraphs[first][0] < doc, places)
-        for (doc, places, _), first in zip(paragraphs, firsts)
-    ]
+    longest, first_passages, repeated = Counter(), {}, set()
+    for (_, places, _), first in zip(paragraphs, firsts):
+        longest[first] = max(longest[first], len(places))
+    for start, end in combinations(range(len(paragraphs) + 1), 2):
+        doc, passage = paragraphs[start][0], tuple(firsts[start:end])
+        if paragraphs[end - 1][0] == doc and sum(map(longest.get, passage)) >= least:
+            if first_passages.setdefault(passage, doc) < doc:
+                repeated.update(range(start, end))
+    marked = [(doc, n in repeated, places) for n, (doc, places, _) in enumerate(paragraphs)]
     for (doc, is_repeat), run in groupby(marked, key=lambda paragraph: paragraph[:2]):
         covered = [(doc, place) for *_, places in run for place in places]
         if is_repeat and len(covered) >= least:
@@ -82,6 +88,19 @@ def test_the_least_length_holds_for_a_run_of_short_paragraphs(spark):
     assert [text for _, text, _ in cut] == [texts[0], "end", *texts[2:]]
 
 
+def test_short_lines_go_only_if_one_earlier_document_has_them_in_that_order(spark):
+    random = Random(9)
+    votes, halves = "\n".join(random.choices(["yes", "no"], k=60)), made_up_words(random, 60)
+    first, second = " ".join(halves[:30]), " ".join(halves[30:])
+    texts = ["Poll\nyes\nno", votes, first, second, f"{first}\n{second}", f"again\n{votes}"]
+    cut = sorted(rows_of(remove_repeated_passages(table(spark, "documents", enumerate(texts)))))
+    assert [text for _, text, _ in cut] == [*texts[:5], "again"]
+
+
+def test_an_empty_table_gives_an_empty_one(spark):
+    assert remove_repeated_passages(table(spark, "documents", [])).count() == 0
+
+
 def test_odd_rows(spark, tmp_path):
     random = Random(7)
     words, long = made_up_words(random, 80), " ".join(made_up_words(random, 100_000))
