@@ -4,6 +4,8 @@
    This joins up a group of copies of any size with one comparison per member and pivot.
 2. Where the nodes around a pivot still lie in several components, two of them may be alike although
    neither is like the pivot. Those groups are compared in tiles, the largest component settled.
+3. A crowd of unlike nodes, such as a common template brings together, would make those tiles
+   quadratic. If there is an exact way to give its nodes finer buckets, they are grouped anew first.
 
 So any two nodes that share a bucket end in one component or were verified to differ. No bucket is
 capped.
@@ -19,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depositlens.llm.staging import broadcast_if_few, stage
-from depositlens.llm.tiles import block_share, compare_in_tiles
+from depositlens.llm.staging import broadcast_if_few, sparse_lookup, stage
+from depositlens.llm.tiles import block_share, compare_in_tiles, tile_loads
 from depositlens.llm.workers import Columns
 from depositlens.operators.graphs import connected_components
 from depositlens.operators.joins import lookup
@@ -37,28 +39,28 @@ class Similarity(Protocol):
 
 
 def linked_components(
-    buckets: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity
+    buckets: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    similarity: Similarity,
+    finer_buckets: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each linked `node` with its `root`, the least of its component. Roots get no row.
 
-    `buckets` has a row for each `node` and `bucket`. `fetch` is given the nodes that share a bucket
-    with another, usually few, and returns one (`node`, `payload`) row for each.
+    `buckets` has a row for each `node`, which is not negative, and `bucket`. `fetch` is given the
+    nodes that share a bucket with another, usually few, and returns one (`node`, `payload`) row for
+    each. `finer_buckets` turns some of those rows into buckets that miss no link among them.
     """
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    pivots = stage(ends.where("pivot < last").drop("last"), "pivots")
-    around = lookup(buckets, broadcast_if_few(pivots), ["bucket"], "inner").where("node != pivot")
-    stars = stage(around.select("pivot", "node").distinct(), "stars")
+    stars = _stars(buckets)
     nodes = stars.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     payloads = stage(fetch(nodes), "payloads")
 
     verified = stage(_verified(stars, payloads, similarity), "verified")
     roots = connected_components(verified.where("is_link").select("pivot", "node"))
+    groups = _divided_groups(verified, roots)
+    if finer_buckets:
+        groups = _without_crowds(groups, roots, payloads, finer_buckets)
     missed = compare_in_tiles(
-        _divided_groups(verified, roots),
-        payloads,
-        similarity.link_matrix,
-        _spanning_links,
-        "node long, root long",
+        groups, payloads, similarity.link_matrix, _spanning_links, "node long, root long"
     )
     missed = stage(missed, "missed-links")
     return roots if missed.isEmpty() else connected_components(roots.unionByName(missed))
@@ -66,10 +68,18 @@ def linked_components(
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the `root` of each row's `node`, which is the node itself unless `roots` lists it."""
-    rooted = lookup(rows, broadcast_if_few(roots), ["node"])
+    rooted = sparse_lookup(rows, roots, "node")
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
+def _stars(buckets: DataFrame) -> DataFrame:
+    """Each `node` with the `pivot` of each of its buckets, unless it is that itself."""
+    ends = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    pivots = stage(ends.where("pivot < last").drop("last"), "pivots")
+    around = sparse_lookup(buckets, pivots, "bucket", "inner").where("node != pivot")
+    return stage(around.select("pivot", "node").distinct(), "stars")
+
+
 def _verified(stars: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
     members = payloads.join(broadcast_if_few(stars), "node")
     pairs = lookup(members, payloads.toDF("pivot", "pivot_payload"), ["pivot"], "inner")
@@ -89,6 +99,28 @@ def _divided_groups(verified: DataFrame, roots: DataFrame) -> DataFrame:
     return stage(members, "divided-groups")
 
 
+def _without_crowds(
+    groups: DataFrame,
+    roots: DataFrame,
+    payloads: DataFrame,
+    finer_buckets: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Put finer groups in the place of those with several open blocks, if that is less work."""
+    crowds = stage(tile_loads(groups).where("open_blocks > 1"), "crowds")
+    if crowds.isEmpty():
+        return groups
+    nodes = lookup(groups, crowds, ["group"], "left_semi").select("node", "share").distinct()
+    nodes = stage(nodes, "crowded-nodes")
+    stars = _stars(finer_buckets(sparse_lookup(payloads, nodes, "node", "inner")))
+    members = stars.select("pivot", F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    finer = _divided_groups(members.join(nodes, "node"), roots)
+    before, after = (loads.agg(F.sum("load")).first()[0] for loads in (crowds, tile_loads(finer)))
+    if (after or 0) >= before:
+        return groups
+    others = lookup(groups, crowds, ["group"], "left_anti")
+    return others.unionByName(finer.withColumn("group", F.bitwise_not("group")))
+
+
 def _spanning_links(nodes: np.ndarray, links: np.ndarray) -> Columns:
     """At most one link per node, which together connect what the matrix connects."""
     ends, roots = np.array(np.nonzero(np.triu(links))), np.arange(len(nodes))

@@ -37,7 +37,7 @@ def near_duplicate_classes(
 
     A null or blank text has no shingles and no links. Each row counts on its own: rows that tie
     for the least id are all `kept`, and a null id is the least only among nulls. Other columns are
-    ignored, and an empty table gives an empty one.
+    ignored, texts may be of any length, and an empty table gives an empty one.
     """
     classes = _classify(docs, shingle_words, threshold, miss_rate)
     least = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from depositlens.llm.documents import keyed_rows
 from depositlens.llm.repeated_paragraphs import repeated_paragraphs
 from depositlens.llm.repeated_runs import repeated_runs
-from depositlens.llm.staging import broadcast_if_few, stage
+from depositlens.llm.staging import sift, stage
 from depositlens.llm.word_ranges import merge_ranges
 from depositlens.llm.workers import Columns, map_column
+from depositlens.operators.joins import lookup
 
 _WORD = re.compile(r"\S+", re.ASCII)
 _CUT_TYPE = "text string, removed array<struct<start: int, end: int>>"
@@ -35,16 +36,16 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every row with repeats cut from its `text`, and the `removed` character spans of the old one.
 
-    A paragraph is a line. It is a repeat if links with a Jaccard index of at least `threshold` lead
-    from it to a paragraph of a document with a lesser id, and consecutive repeats go if they have
-    at least `min_words` words together. Banding overlooks about `miss_rate` of the links exactly at
-    the threshold. Any run of `min_words` words that such a document has too, judged by a 64-bit
-    hash, goes as well. Words lie between ASCII white space, and A to Z count as lower case. Shorter
-    repeats, and repeats within one document, stay.
+    A paragraph is a line, and lines are alike if links with a Jaccard index of at least `threshold`
+    lead from one to the other. Banding overlooks about `miss_rate` of the links exactly at the
+    threshold. Consecutive lines go if they are like consecutive lines of one document with a lesser
+    id, and have at least `min_words` words together. Any run of `min_words` words that such a
+    document has too, judged by a 64-bit hash, goes as well. Words lie between ASCII white space,
+    and A to Z count as lower case. Shorter repeats, and repeats within one document, stay.
 
     A null or blank text is left as it is. Rows with equal ids never remove anything from each
     other, and a null id counts as the greatest. Other columns are carried along, but one named
-    `removed` is replaced. An empty table gives an empty one.
+    `removed` is replaced. Texts may be of any length, and an empty table gives an empty one.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -53,25 +54,23 @@ def remove_repeated_passages(
     ranges = paragraphs.unionByName(repeated_runs(docs, min_words)).distinct()
     cuts = stage(merge_ranges(ranges), "cuts")
 
-    # Most rows have nothing to cut. They never enter Python, nor a shuffle if the others are few.
-    rows, affected = keyed_rows(docs.drop("removed")), broadcast_if_few(cuts.select("document"))
-    intact = rows.join(affected, "document", "left_anti").select("row", F.array().alias("removed"))
+    # Most rows have nothing to cut, and enter neither Python nor a shuffle.
+    doubtful, intact = sift(keyed_rows(docs.drop("removed")), cuts, "document")
     cut = map_column(docs.sparkSession, _cut_texts, _CUT_TYPE)
     shortened = (
-        rows.join(affected, "document", "left_semi")
-        .join(cuts, "document")
+        lookup(doubtful, cuts, ["document"])
         .withColumn("cut", cut("row.text", "ranges"))
         .select(F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.removed")
     )
-    return shortened.union(intact).select("row.*", "removed")
+    return shortened.union(intact.select("row", F.array())).select("row.*", "removed")
 
 
 def _cut_texts(texts: pa.Array, word_ranges: pa.Array) -> Columns:
     remains, removed = [], []
     for text, ranges in zip(texts.to_pylist(), word_ranges.to_pylist()):
-        spans = list(_character_spans(text, ranges))
+        spans = list(_character_spans(text, ranges)) if ranges else []
         edges = [0, *(edge for span in spans for edge in span), None]
-        remains.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        remains.append(text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
         removed.append(spans)
     return {"text": remains, "removed": removed}
 

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from depositlens.llm.documents import keyed_texts, shared_values, with_is_repeat, with_texts
 from depositlens.llm.shingles import hashed_words, joined_hashes, over_runs, run_hashes, starts_run
-from depositlens.llm.staging import stage
+from depositlens.llm.staging import sparse_lookup, stage
 from depositlens.llm.workers import Columns, bounds_of, map_batches
-from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
 
 _PLACE = "document long, doc_id long, start int"
@@ -49,7 +48,8 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _sharing_anchors(stretches: DataFrame) -> DataFrame:
-    return lookup(stretches, shared_values(stretches, "anchor"), ["anchor"], "left_semi")
+    shared = shared_values(stretches, "anchor").select("anchor")
+    return sparse_lookup(stretches, shared, "anchor", "inner")
 
 
 def _list_stretches(batch: pa.RecordBatch, length: int) -> Columns:

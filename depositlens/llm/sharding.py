@@ -36,7 +36,7 @@ def assign_shards(
     rows are partitioned. A null source is a source of its own, and null keys are values like any
     other. Rows that tie in all keys are ordered by their content, and repeated rows each get a
     slot. Other columns are carried along whatever they hold, but those named `shard` or `slot` are
-    replaced. An empty table gives an empty one.
+    replaced. A very long text is a row like any other, and an empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

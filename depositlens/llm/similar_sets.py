@@ -9,12 +9,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depositlens.llm.linking import linked_components, with_roots
 from depositlens.llm.shingles import Hashes, joined_hashes, scramble
-from depositlens.llm.staging import broadcast_if_few, stage
+from depositlens.llm.staging import sparse_lookup, stage
 from depositlens.llm.workers import Columns, flat_values
 from depositlens.operators.joins import lookup
 
@@ -71,6 +71,22 @@ class Jaccard:
         shared = F.size(F.array_intersect(left, right)).cast("long")
         return self._reaches(shared, F.size(left).cast("long") + F.size(right))
 
+    def rarest_shingles(self, payloads: DataFrame) -> DataFrame:
+        """A `bucket` for each of a `node`'s rarest shingles. Sets that are alike share one.
+
+        This is the prefix filter (Chaudhuri, Ganti and Kaushik, 2006): a set may leave out its
+        commonest shingles as long as those alone are too few for a link. A template that many sets
+        have in common is thereby left out, unless it is enough to link them.
+        """
+        size = F.size("payload").cast("long").alias("size")
+        shingles = payloads.select("node", size, F.explode("payload").alias("bucket"))
+        shared = shingles.groupBy("bucket").count().where("count > 1")
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+        place = F.row_number().over(commonest_first).cast("long")
+        ranked = lookup(shingles, shared, ["bucket"], "inner").withColumn("place", place)
+        rarest = ranked.where(F.col("place") * self._whole >= F.col("size") * self._part)
+        return stage(rarest.select("node", "bucket"), "rarest-shingles")
+
     def link_matrix(self, payloads: pa.ListArray) -> np.ndarray:
         """The test for all pairs, by multiplying the matrix of memberships with its transpose.
 
@@ -120,14 +136,16 @@ def classify_sets(
     units = stage(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches")
     equal = units.where("n_shingles > 0").groupBy("fingerprint")
     ends = equal.agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    firsts = broadcast_if_few(stage(ends.where("first < last").drop("last"), "equal-sets"))
-    marked, representative = lookup(units, firsts, ["fingerprint"]), F.coalesce("first", "node")
+    firsts = stage(ends.where("first < last").drop("last"), "equal-sets")
+    marked = sparse_lookup(units, firsts, "fingerprint")
+    representative, similarity = F.coalesce("first", "node"), Jaccard(threshold)
 
     distinct = marked.where((F.col("node") == representative) & (F.col("n_shingles") > 0))
     roots = linked_components(
         distinct.select("node", F.explode("buckets").alias("bucket")),
-        lambda nodes: fetch(units.join(nodes, "node", "left_semi")),
-        Jaccard(threshold),
+        lambda nodes: fetch(sparse_lookup(units, stage(nodes, "colliding"), "node", "inner")),
+        similarity,
+        similarity.rarest_shingles,
     )
     classified = with_roots(marked.withColumn("node", representative), roots)
-    return classified.drop("node", "first", "fingerprint", "buckets")
+    return stage(classified.drop("node", "first", "fingerprint", "buckets"), "classes")

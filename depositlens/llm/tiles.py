@@ -28,6 +28,14 @@ def block_share(payload: Column) -> Column:
     return F.greatest(F.ceil(F.size(payload) / _VALUES_PER_MEMBER), F.lit(1))
 
 
+def tile_loads(members: DataFrame) -> DataFrame:
+    """Each `group`'s `open_blocks`, and as its `load` about how many members its tiles hold."""
+    unsettled = F.sum(F.when(~F.col("settled"), F.col("share")))
+    open_blocks = F.ceil(unsettled / BLOCK_MEMBERS)
+    load = F.sum("share") * open_blocks
+    return members.groupBy("group").agg(open_blocks.alias("open_blocks"), load.alias("load"))
+
+
 def compare_in_tiles(
     members: DataFrame,
     payloads: DataFrame,

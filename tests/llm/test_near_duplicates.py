@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from depositlens.llm import tiles
+from depositlens.llm import linking, tiles
 from depositlens.llm.jobs import near_duplicate_documents
 from depositlens.llm.linking import linked_components
 from depositlens.llm.near_duplicates import near_duplicate_classes, similarity_sketches
@@ -63,6 +63,24 @@ def test_classes_are_those_of_all_pairs_even_in_tiny_tiles(spark, monkeypatch):
     assert bag(near_duplicate_classes(table(spark, "documents", enumerate(texts)))) == bag(expected)
 
 
+def test_a_shared_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    random, loads = Random(6), []
+    template = made_up_words(random, 60)
+    texts = [template + made_up_words(random, 40) for _ in range(1500)]
+    texts += [text[:-1] for text in texts]
+
+    def measure_and_compare(groups, *arguments):
+        loads.append(tiles.tile_loads(groups).agg({"open_blocks": "max"}).first()[0])
+        return tiles.compare_in_tiles(groups, *arguments)
+
+    monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 32)
+    monkeypatch.setattr(linking, "compare_in_tiles", measure_and_compare)
+    classes = near_duplicate_classes(table(spark, "documents", enumerate(map(" ".join, texts))))
+    found = sorted(rows_of(classes.select("doc_id", "component_id")))
+    assert found == [(n, n % 1500) for n in range(3000)]
+    assert loads == [1]
+
+
 def test_links_are_found_behind_an_unlike_pivot(spark):
     sets = [(0, [99]), (1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [1, 2, 3]), (4, [7]), (5, [7])]
     payloads = spark.createDataFrame(sets, "node long, payload array<long>")
