@@ -24,7 +24,8 @@ def measure_contamination(
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is
     not listed, and a repeated id is listed once. Every document row gets a row of its own, whether
-    its id is null or repeats. Other columns are ignored, and either table may be empty.
+    its id is null or repeats. Texts may be of any length. Other columns are ignored, and either
+    table may be empty.
     """
     measures = _measure(docs, benchmark, window, percent, slop)
     return lookup(keyed_texts(docs).drop("text"), measures, ["document"]).select(
@@ -49,7 +50,7 @@ def _measure(
     docs: DataFrame, benchmark: DataFrame, window: int, percent: int, slop: int
 ) -> DataFrame:
     """The measures of each `document` that has words; null where nothing is hit."""
-    index, windows = PositionalIndex.build(docs), _windows(benchmark, window)
+    index, windows = PositionalIndex.build(docs, term_groups=1), _windows(benchmark, window)
     matches = index.search(windows, slop=slop).withColumn("key", F.xxhash64("phrase"))
     matches = stage(matches.select("document", "key", "start", "end"), "matches")
 
@@ -57,7 +58,7 @@ def _measure(
     sources = windows.select(F.xxhash64("phrase").alias("key"), "item_id").distinct()
     items = lookup(matches.select("document", "key").distinct(), sources, ["key"], "inner")
     items = items.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    measures = index.word_counts().join(hits.join(items, "document"), "document", "left")
+    measures = index.lengths.join(hits.join(items, "document"), "document", "left")
     return measures.withColumn("contaminated", 100 * F.col("n_hit") >= percent * F.col("n_words"))
 
 

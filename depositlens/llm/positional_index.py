@@ -5,6 +5,9 @@ never gathered, so a word may be as frequent as it likes. A search joins only th
 phrase's rarest words. Subtracting a word's offset in the phrase from its positions gives the places
 where the phrase could start, and those lists are intersected. The few places left are then checked
 against the words themselves, which also makes hashed terms harmless.
+
+The postings are stored in groups of terms, with the length of each list and document beside them.
+A search chooses its lists by those lengths, and then reads just their groups, once.
 """
 
 from __future__ import annotations
@@ -12,17 +15,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.llm.documents import keyed_texts, with_texts
-from depositlens.llm.staging import broadcast_if_few, stage
+from depositlens.llm.staging import broadcast_if_few, sparse_lookup, stage
 from depositlens.operators.joins import lookup
+from depositlens.operators.rows import distinct_values
 from depositlens.sources.scratch import new_folder
 
 # Runs of ASCII digits, ASCII lower-case letters and anything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_POSTINGS_SCHEMA = "term int, document long, position int"
+_PARTS = {
+    "postings": "term int, document long, position int, term_group int",
+    "terms": "term int, term_group int, count long",
+    "lengths": "document long, n_words long",
+}
 
 
 def words_of(text: str) -> Column:
@@ -33,29 +41,44 @@ def words_of(text: str) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """The stored `postings` of every word of the `docs`."""
+    """The stored `postings` of every word of the `docs`.
+
+    `terms` has the `count` of each term, and `lengths` the `n_words` of each `document` with any.
+    """
 
     docs: DataFrame
     postings: DataFrame
+    terms: DataFrame
+    lengths: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
-        """Write the postings to a new folder, by default a scratch one. This needs no shuffle."""
-        path = path or new_folder(docs.sparkSession, "postings")
+    def build(
+        cls, docs: DataFrame, path: str | None = None, term_groups: int = 64
+    ) -> PositionalIndex:
+        """Write the index to a new folder, by default a scratch one. No posting is shuffled.
+
+        Each task sorts its postings into the `term_groups`. A single group saves that sort, and
+        suits an index that is searched once for words from all over the vocabulary.
+        """
+        spark, path = docs.sparkSession, path or new_folder(docs.sparkSession, "index")
         words = F.posexplode(words_of("text")).alias("position", "word")
         tokens = keyed_texts(docs).select("document", words)
-        tokens.select(F.hash("word").alias("term"), "document", "position").write.parquet(path)
+        postings = tokens.select(F.hash("word").alias("term"), "document", "position")
+        if term_groups == 1:
+            postings.write.parquet(f"{path}/postings/term_group=0")
+        else:
+            grouped = postings.withColumn("term_group", F.pmod("term", term_groups))
+            grouped.write.partitionBy("term_group").parquet(f"{path}/postings")
+        postings = _read_part(spark, path, "postings")
+        postings.groupBy("term", "term_group").count().write.parquet(f"{path}/terms")
+        n_words = (F.max("position").cast("long") + 1).alias("n_words")
+        postings.groupBy("document").agg(n_words).write.parquet(f"{path}/lengths")
         return cls.open(docs, path)
 
     @classmethod
     def open(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """The index that `build` wrote for these documents, to search it again."""
-        return cls(docs, docs.sparkSession.read.schema(_POSTINGS_SCHEMA).parquet(path))
-
-    def word_counts(self) -> DataFrame:
-        """`n_words` for each `document` that has any."""
-        count = F.max("position").cast("long") + 1
-        return self.postings.groupBy("document").agg(count.alias("n_words"))
+        return cls(docs, *(_read_part(docs.sparkSession, path, part) for part in _PARTS))
 
     def search(self, phrases: DataFrame, *, slop: int = 0, lists: int = 3) -> DataFrame:
         """Every occurrence of each `phrase`, an array of words as `words_of` gives them.
@@ -87,24 +110,33 @@ class PositionalIndex:
         """Per phrase `key`: `term<n>` and `offset<n>` of its rarest words, if all words occur."""
         terms = phrases.select("key", F.posexplode("phrase").alias("offset", "word"))
         terms = terms.withColumn("term", F.hash("word"))
-        counted = lookup(terms, self.postings.groupBy("term").count(), ["term"])
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms")
+        counted = lookup(terms, self.terms, ["term"])
+        listed = F.collect_list(F.struct("count", "offset", "term", "term_group"))
+        by_rarity = F.sort_array(listed).alias("terms")
         ranked = counted.groupBy("key").agg(by_rarity).where(F.col("terms")[0]["count"] > 0)
         chosen = (
             F.element_at("terms", F.least(F.lit(n + 1), F.size("terms")))[name].alias(f"{name}{n}")
             for n in range(lists)
             for name in ("term", "offset")
         )
-        return stage(ranked.select("key", *chosen), "rarest-terms")
+        wanted = F.slice("terms", 1, lists).alias("wanted")
+        return stage(ranked.select("key", *chosen, wanted), "rarest-terms")
+
+    def _read_lists(self, terms: DataFrame) -> DataFrame:
+        """The postings of some terms. The files of other groups are not opened."""
+        terms = stage(terms.select("term", "term_group").distinct(), "wanted-terms")
+        groups = self.postings.where(F.col("term_group").isin(distinct_values(terms, "term_group")))
+        lists = sparse_lookup(groups.drop("term_group"), terms.select("term"), "term", "inner")
+        return stage(lists, "lists")
 
     def _intersect(self, rarest: DataFrame, lists: int, slop: int) -> DataFrame:
         """The (`key`, `document`, `start`) places that all of a phrase's chosen lists allow."""
-        postings = self.postings
+        postings = self._read_lists(rarest.select(F.inline("wanted")))
         if slop:
             # Where the word would stand if none, or any number, of the others came before it.
             earlier = F.sequence(F.col("position") - slop, F.col("position"))
             postings = postings.withColumn("position", F.explode(earlier))
-        leading = broadcast_if_few(rarest.withColumnRenamed("term0", "term"))
+        leading = broadcast_if_few(rarest.drop("wanted").withColumnRenamed("term0", "term"))
         places = lookup(postings, leading, ["term"], "inner").where("position >= offset0")
         places = places.withColumn("start", F.col("position") - F.col("offset0"))
         for n in range(1, lists):
@@ -115,6 +147,10 @@ class PositionalIndex:
         return places.select("key", "document", "start")
 
 
+def _read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    return spark.read.schema(_PARTS[part]).parquet(f"{path}/{part}")
+
+
 def _match_end(slop: int) -> Column:
     """Where the `phrase` ends if it occurs in the `words` from `start`, else null."""
     phrase, start, length = F.col("phrase"), F.col("start"), F.size("phrase")

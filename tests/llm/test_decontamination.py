@@ -10,6 +10,7 @@ from depositlens.llm.jobs import benchmark_contamination
 from depositlens.llm.positional_index import PositionalIndex
 from tests.llm.corpora import assert_matches_sql, made_up_words, table, write_corpus
 from tests.support.comparing import bag, rows_of
+from tests.support.metrics import work_of
 
 
 def scanned_matches(words, phrase, slop):
@@ -45,6 +46,21 @@ def test_search_of_a_reopened_index_finds_what_a_scan_finds(spark, tmp_path, slo
     assert bag(found) == bag(expected)
 
 
+def test_a_search_reads_the_postings_at_most_once_and_one_phrase_few_of_them(spark, tmp_path):
+    random = Random(4)
+    vocabulary = made_up_words(random, 500)
+    texts = [random.choices(vocabulary, k=2000) for _ in range(50)]
+    docs = table(spark, "documents", enumerate(map(" ".join, texts)))
+    index = PositionalIndex.build(docs, str(tmp_path / "index"))
+
+    def rows_read(*phrases):
+        asked = spark.createDataFrame([(phrase,) for phrase in phrases], "phrase array<string>")
+        return work_of(spark, lambda: index.search(asked)).read
+
+    assert rows_read(texts[7][100:113]) < 100_000 / 8
+    assert rows_read(*(text[:3] for text in texts[:25])) < 100_000 * 1.4
+
+
 def test_contamination_rule_on_odd_rows(spark, tmp_path):
     random = Random(3)
     item, filler = made_up_words(random, 15), made_up_words(random, 248)
