@@ -73,6 +73,24 @@ class Element:
         """The tag and class, which elements made by one template have in common."""
         return self.tag, self.attributes.get("class")
 
+    def subtree(self) -> list[Element]:
+        """The element and all elements within it, level by level."""
+        found = [self]
+        for element in found:
+            found.extend(element.below)
+        return found
+
+    def text(self) -> str:
+        """All text within the element, in page order."""
+        pending: list[Element | str] = [self]
+        pieces = []
+        while pending:
+            if isinstance(item := pending.pop(), str):
+                pieces.append(item)
+            else:
+                pending += item.children[::-1]
+        return "".join(pieces)
+
 
 def parse(html: str) -> list[Element]:
     """All elements in page order, so parents precede children. The first is the body.

@@ -11,9 +11,9 @@ _UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
@@ -22,6 +22,15 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share side sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# Words that only say where a piece of furniture stands or what form it takes.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box container header left links list main posts right section "
+    "site top wrap wrapper".split()
+)
+
+# What the text of an element weighs if all its names are those of furniture, and if only some are.
+SUSPECT = 0.02
+DOUBTFUL = 0.25
 
 # Class names such as `has-sidebar` or `tag-cookies` describe an element without naming it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|tag|\S*\b(?:has|no|with))[-_]\S+")
@@ -41,20 +50,39 @@ def is_unseen(element: Element) -> bool:
     )
 
 
-def is_named_furniture(element: Element, in_article: bool) -> bool:
-    """Whether the tag, role, class or id says so. A header within an article belongs to it."""
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
-        return True
-    # Within a listing, a class such as `comment` only colours the code.
-    if not element.attributes or element.tag == "main" or element.parent.tag in ("code", "pre"):
-        return False
-    # The id of a heading or paragraph is usually made from its words.
-    keys = ("class",) if element.tag in HEADINGS or element.tag == "p" else ("class", "id")
-    names = " ".join(element.attributes.get(key) or "" for key in keys)
-    names = _GENERATED_NAME.sub("", _DESCRIBING_CLASS.sub("", names))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+def is_declared_furniture(element: Element, in_article: bool) -> bool:
+    """Whether the tag or role says so. A header within an article belongs to it."""
     return (
-        element.attributes.get("role") in _FURNITURE_ROLES
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or ("header" in words and not in_article)
+        element.tag in _FURNITURE_TAGS
+        or (element.tag == "header" and not in_article)
+        or element.attributes.get("role") in _FURNITURE_ROLES
     )
+
+
+def name_weight(element: Element, in_article: bool) -> float:
+    """1, or less if a class or the id suggests furniture. A form may well hold a whole page."""
+    if "form" in (element.tag, element.attributes.get("role")):
+        return DOUBTFUL
+    # Within a listing, a class such as `comment` only colours the code.
+    if not element.attributes or element.tag == "main" or element.parent.tag in ("code", "pre"):
+        return 1.0
+    names = [_words_of(name) for name in element.attributes.get("class", "").split()]
+    own_name = _words_of(element.attributes.get("id", ""))
+    if own_name and not _is_title(own_name, element):
+        names.append(own_name)
+    suggestive = _FURNITURE_WORDS if in_article else _FURNITURE_WORDS | {"header"}
+    verdicts = [not words.isdisjoint(suggestive) for words in names]
+    return 1.0 if not any(verdicts) else SUSPECT if all(verdicts) else DOUBTFUL
+
+
+def _words_of(name: str) -> set[str]:
+    name = _GENERATED_NAME.sub("", _DESCRIBING_CLASS.sub("", name))
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _is_title(words: set[str], element: Element) -> bool:
+    """Whether an id, such as `side-effects`, is probably made from the words of a heading."""
+    if element.tag in HEADINGS or element.tag == "p":
+        return True
+    is_headed = element.tag == "section" or any(c.tag in HEADINGS for c in element.below[:1])
+    return is_headed and not words <= _FURNITURE_WORDS | _LAYOUT_WORDS

@@ -3,15 +3,20 @@
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 Every element gets a density: characters per tag, scaled down by its share of links. The element
 whose children's densities have the greatest sum is the heart of the article. The least density on
-its path to the body is the threshold that further parts of the article must reach.
+its path to the body is the threshold that further parts of the article, and boxes within it, must
+reach.
 
-Density cannot tell a long reader comment or a legal notice from an article. Where its markup or its
-shape marks an element as such furniture, its text counts as link text, and it is never printed.
+Density cannot tell a long reader comment or a legal notice from an article. So where its name or
+its shape suggests such furniture, an element's text weighs less. The densest subtree under those
+weights clears itself and its ancestors of suspicion, whatever they are called. The text of the
+other suspects then counts as link text, and is never printed.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,17 +25,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depositlens.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, parse
-from depositlens.llm.furniture import is_named_furniture, is_unseen
+from depositlens.llm.furniture import SUSPECT, is_declared_furniture, is_unseen, name_weight
 from depositlens.llm.workers import Columns, map_batches
 
+# Without any links the formula would cancel the characters, and count only tags.
+MIN_LINK_SHARE = 0.05
+
 _WHOLES = ("article", "body", "main")
 _POSTS = ("article", "div", "li")
-_BYLINE_CHARS = 60
+_SIGNATURES = ("address", "cite", "time")
+_STRUCTURES = HEADINGS | {"blockquote", "dl", "figure", "ol", "pre", "table", "ul"}
 _HEADLINE_BONUS = 2
+_LANDMARK_BONUS = 4
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 _UNNAMED_PART_SHARE = 0.5
 _TABLE_PARTS = ("table", "tbody", "td", "tfoot", "th", "thead", "tr")
+# Words in the heading of a thread of comments.
+_THREAD_TITLE = re.compile(r"(?i)\b(?:[ck]omm?ent|discussion|readers|repl(?:y|ies)|responses)")
 
 
 @dataclass(slots=True)
@@ -42,12 +54,18 @@ class _Measures:
     tags: int = 0
     links: int = 0
     density: float = 0.0
+    loose_density: float = 0.0
     density_sum: float = 0.0
+    weight: float = 1.0
     unseen: bool = False
     furniture: bool = False
+    only_looks_posted: bool = False
     in_article: bool = False
+    in_main: bool = False
     holds_headline: bool = False
     holds_main: bool = False
+    holds_prose: bool = False
+    holds_structure: bool = False
 
     @property
     def plain_chars(self) -> int:
@@ -63,7 +81,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks come in page order, one per line, with character references decoded and each run of
     white space as one space. A null or empty page, or one that is all furniture, has an empty
     text. Pages may be malformed and of any length or depth; of equal subtrees the first wins.
-    Null ids and urls stay null, repeated rows repeat, and other columns are ignored.
+    Null ids and urls stay null, repeated rows repeat, and other columns are ignored. An empty table
+    gives an empty one.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
@@ -80,7 +99,10 @@ def main_text(html: str) -> str:
     _mark_furniture(page)
     _mark_threads(page)
     _measure_density(page)
-    blocks = (" ".join(block.split()) for part in _parts(page) for block in _blocks(part, page))
+    if any(own.weight < 1 for own in page.values()):
+        _settle_suspicions(page)
+        _measure_density(page)
+    blocks = (" ".join(block.split()) for block in _blocks(_parts(page), page))
     return "\n".join(filter(None, blocks))
 
 
@@ -102,6 +124,7 @@ def _count_text(elements: list[Element]) -> _Page:
         own, above = page[element], page[element.parent]
         own.unseen = above.unseen or is_unseen(element)
         own.in_article = above.in_article or element.tag == "article"
+        own.in_main = above.in_main or element.tag == "main"
     page = {element: own for element, own in page.items() if not own.unseen}
     for element, own in reversed(page.items()):
         own.chars += element.loose_chars
@@ -114,62 +137,91 @@ def _count_text(elements: list[Element]) -> _Page:
 
 
 def _mark_furniture(page: _Page) -> None:
-    """Believe the markup, except of an element that wraps the article, as some forms do."""
+    """Believe tags and roles, except of an element that wraps the article. Names set a weight."""
     (_, body), *others = page.items()
     for element, own in others:
         wraps = own.holds_main or (own.holds_headline and 2 * own.chars > body.chars)
-        wraps = wraps and element.tag not in ("header", "nav")
-        named = not wraps and is_named_furniture(element, own.in_article)
-        own.furniture = page[element.parent].furniture or named
+        if not wraps or element.tag in ("header", "nav"):
+            own.furniture = is_declared_furniture(element, own.in_article)
+            own.weight = name_weight(element, own.in_article)
+        own.furniture |= page[element.parent].furniture
 
 
 def _mark_threads(page: _Page) -> None:
-    """Unnamed comments: after a paragraph, siblings of one kind that each open with a byline."""
+    """Lower the weight of unnamed comments: after prose, siblings of one kind with a byline each.
+
+    The steps of a guide have that shape too. So unless the bylines are signed, or a heading speaks
+    of comments, the siblings only look posted, and stay if they turn out to lie in the article.
+    """
     follows_prose = False
     for element, own in page.items():
         if follows_prose and not own.furniture and len(element.children) > 1:
             posts = [child for child in element.below if child in page and child.tag in _POSTS]
             is_uniform = len(posts) > 1 and len({post.kind for post in posts}) == 1
-            if is_uniform and not own.holds_headline and all(_is_post(p, page) for p in posts):
-                for post in posts:
-                    page[post].furniture = True
-        is_prose = element.tag == "p" and own.chars > _BYLINE_CHARS
-        follows_prose |= not own.furniture and (is_prose or element.loose_chars > _BYLINE_CHARS)
+            if is_uniform and not own.holds_headline:
+                _weigh_thread(element, [_byline(post, page) for post in posts], page)
+        is_prose = own.chars if element.tag == "p" else element.tag == "div" and element.loose_chars
+        follows_prose |= not own.furniture and bool(is_prose)
 
 
-def _is_post(element: Element, page: _Page) -> bool:
-    """A short opening that is no heading or plain paragraph, and then a block of text."""
-    parts = [child for child in element.below if child in page and page[child].chars]
-    if len(parts) < 2 or page[parts[0]].chars > _BYLINE_CHARS or parts[0].tag in HEADINGS:
-        return False
+def _byline(post: Element, page: _Page) -> Element | None:
+    """An opening that is no heading or plain paragraph, before blocks with more text than it."""
+    parts = [child for child in post.below if child in page and page[child].chars]
+    if len(parts) < 2 or 2 * page[parts[0]].chars > page[post].chars or parts[0].tag in HEADINGS:
+        return None
     # An item of an article's own list may well open with a term in bold.
-    is_term = element.tag == "li" and parts[0].tag in ("b", "strong")
+    is_term = post.tag == "li" and parts[0].tag in ("b", "strong")
     is_sentence = parts[0].kind == ("p", None) and not parts[0].below
-    return not is_term and not is_sentence and any(part.tag in BLOCKS for part in parts[1:])
+    has_body = any(part.tag in BLOCKS for part in parts[1:])
+    return parts[0] if has_body and not is_term and not is_sentence else None
+
+
+def _weigh_thread(thread: Element, bylines: list[Element | None], page: _Page) -> None:
+    if not all(bylines):
+        return
+    is_signed = all(
+        any(part.tag in _SIGNATURES or "href" in part.attributes for part in byline.subtree())
+        for byline in bylines
+    )
+    titles = (child.text() for child in thread.below if child.tag in HEADINGS)
+    is_evident = is_signed or any(map(_THREAD_TITLE.search, titles))
+    openings = [byline.text().strip() for byline in bylines]
+    is_own_list = all(text.endswith("?") or str(n) in text for n, text in enumerate(openings, 1))
+    if is_evident or not is_own_list:
+        for own in (page[byline.parent] for byline in bylines):
+            own.only_looks_posted, own.weight = own.weight == 1 and not is_evident, SUSPECT
 
 
 def _measure_density(page: _Page) -> None:
     """Fill in links, densities and density sums. Lists of links turn out to be furniture here."""
+    for own in page.values():
+        own.link_chars = own.tags = own.links = 0
+        own.holds_prose = own.holds_structure = False
     for element, own in reversed(page.items()):
         own.furniture |= own.link_chars > _MENU_LINK_SHARE * own.chars and _is_menu(element, page)
         is_link = own.furniture or (element.tag == "a" and "href" in element.attributes)
         if is_link:
             own.link_chars = own.chars
+        own.holds_structure |= element.tag in _STRUCTURES and own.chars > 0
+        own.holds_prose |= own.plain_chars > own.link_chars and _is_paragraph(element, page)
         if element.parent:
             above = page[element.parent]
             above.link_chars += own.link_chars
             above.tags += own.tags + 1
             above.links += own.links + is_link
+            above.holds_prose |= own.holds_prose and not is_link
+            above.holds_structure |= own.holds_structure and not is_link
     body = next(iter(page.values()))
-    link_share = max(body.link_chars, 1) / max(body.chars, 1)
+    link_share = max(body.link_chars / max(body.chars, 1), MIN_LINK_SHARE)
     for element, own in page.items():
         own.density = composite_density(own.chars, own.link_chars, own.tags, own.links, link_share)
+        # Text that lies loose in a container counts like a paragraph of it.
+        if element.tag in CONTAINERS or element.tag == "td":
+            own.loose_density = composite_density(element.loose_chars, 0, 1, 0, link_share)
+        own.density_sum = own.loose_density
         if element.parent:
             own.furniture |= page[element.parent].furniture
             page[element.parent].density_sum += own.density
-        # Text that lies loose in a container counts like a paragraph of it.
-        if element.tag in CONTAINERS or element.tag == "td":
-            own.density_sum += composite_density(element.loose_chars, 0, 1, 0, link_share)
 
 
 def _is_menu(element: Element, page: _Page) -> bool:
@@ -179,47 +231,87 @@ def _is_menu(element: Element, page: _Page) -> bool:
     if element.tag not in ("div", "section") or page[element].holds_headline:
         return False
     beside_links = (child for child in element.below if child in page and page[child].plain_chars)
-    is_captioned = element.loose_chars <= _BYLINE_CHARS
-    return is_captioned and all(child.tag in HEADINGS for child in beside_links)
+    # Furniture counts as link text, and must not take the text around it along.
+    has_furniture = any(page[child].furniture for child in element.below if child in page)
+    is_bare = not (has_furniture and element.loose_chars)
+    return is_bare and all(child.tag in HEADINGS for child in beside_links)
+
+
+def _is_paragraph(element: Element, page: _Page) -> bool:
+    """A block of text, or a container that is used as one: it has text and no empty elements."""
+    if element.tag not in CONTAINERS:
+        return element.tag in TEXT_BLOCKS
+    shown = (child for child in element.below if child in page and child.tag != "br")
+    return element.loose_chars > 0 and all(page[child].chars for child in shown)
+
+
+def _settle_suspicions(page: _Page) -> None:
+    """Find the heart under the lowered weights, and make furniture of the suspects off its path."""
+    weights = {}
+    for element, own in page.items():
+        weights[element] = own.weight * weights.get(element.parent, 1)
+    chars, sums = dict.fromkeys(page, 0.0), dict.fromkeys(page, 0.0)
+    for element, own in reversed(page.items()):
+        chars[element] += element.loose_chars * weights[element]
+        sums[element] += own.loose_density * weights[element]
+        if element.parent and own.chars:
+            chars[element.parent] += chars[element]
+            sums[element.parent] += own.density * chars[element] / own.chars
+    # A notice or a field is one block, and an article has several.
+    rivals = (e for e in page if weights[e] == 1 or (page[e].holds_prose and _has_blocks(e)))
+    path = _densest_path({element: sums[element] for element in rivals}, page)
+
+    cleared, in_article = set(path), {next(filter(_is_container, path))}
+    in_article.update(element for element in path if element.tag == "article")
+    for element, own in page.items():
+        if element.parent in in_article:
+            in_article.add(element)
+        is_excused = element in cleared or (own.only_looks_posted and element in in_article)
+        own.furniture |= own.weight < 1 and not is_excused
+
 
+def _densest_path(sums: dict[Element, float], page: _Page) -> list[Element]:
+    """From the element with the greatest density sum up to the body.
 
-def _parts(page: _Page) -> list[Element]:
-    """The subtrees that make up the article, in page order."""
-    path = [max(_candidates(page), key=lambda element: _merit(element, page))]
+    A sum counts for more in the element that the headline opens, and in the declared main content.
+    """
+
+    def merit(element: Element) -> float:
+        own = page[element]
+        is_headed = own.holds_headline and any(child.tag == "h1" for child in element.below)
+        bonus = _HEADLINE_BONUS if is_headed and element.parent else 1
+        return sums[element] * bonus * (_LANDMARK_BONUS if own.in_main or own.in_article else 1)
+
+    path = [max((element for element in sums if not page[element].furniture), key=merit)]
     while path[-1].parent:
         path.append(path[-1].parent)
+    return path
+
+
+def _parts(page: _Page) -> list[Element | str]:
+    """The subtrees that make up the article, in page order. Thin boxes in them become furniture."""
+    path = _densest_path({element: own.density_sum for element, own in page.items()}, page)
     threshold = min(page[element].density for element in path)
+    for element, own in page.items():
+        is_thin = element.tag in CONTAINERS and own.density < threshold
+        own.furniture |= is_thin and not (own.holds_prose or own.holds_structure)
 
-    # A paragraph, list or table is only ever a piece of the container or article around it.
-    heart = next((element for element in path if element.tag == "article"), None)
-    heart = heart or _unwrapped(next(element for element in path if _is_container(element)), page)
+    # A paragraph, list or table is only ever a piece of the container around it.
+    heart = _unwrapped(next(filter(_is_container, path)), page)
     while heart.tag not in _WHOLES and page[heart.parent].chars == page[heart].chars:
         heart = heart.parent
-    parts, reached = {heart}, heart
+    parts, reached = deque([heart]), heart
     while reached.tag not in _WHOLES:
-        beside = (part for part in reached.parent.below if part in page and part is not reached)
-        parts.update(part for part in beside if _continues(heart, part, page, threshold))
+        kept = [
+            part
+            for part in reached.parent.children
+            if part is reached or _continues(heart, part, page, threshold)
+        ]
+        place = kept.index(reached)
+        parts.extendleft(reversed(kept[:place]))
+        parts.extend(kept[place + 1 :])
         reached = reached.parent
-    return [element for element in page if element in parts]
-
-
-def _candidates(page: _Page) -> Iterator[Element]:
-    """The elements that are not furniture, within the main content if the page declares that."""
-    prose = [element for element, own in page.items() if not own.furniture]
-    declared = set()
-    for element in prose:
-        own = page[element]
-        is_landmark = element.tag == "main" or (element.tag == "article" and own.holds_headline)
-        if element.parent in declared or (is_landmark and own.plain_chars):
-            declared.add(element)
-    return (element for element in prose if element in declared or not declared)
-
-
-def _merit(element: Element, page: _Page) -> float:
-    """The density sum, which counts for more in the element that the headline opens."""
-    own = page[element]
-    is_headed = own.holds_headline and any(child.tag == "h1" for child in element.below)
-    return own.density_sum * (_HEADLINE_BONUS if is_headed and element.parent else 1)
+    return list(parts)
 
 
 def _unwrapped(heart: Element, page: _Page) -> Element:
@@ -241,11 +333,19 @@ def _unwrapped(heart: Element, page: _Page) -> Element:
     return heart
 
 
-def _continues(heart: Element, part: Element, page: _Page, threshold: float) -> bool:
-    """Whether an element beside the heart, or beside one of its ancestors, is of the article."""
+def _continues(heart: Element, part: Element | str, page: _Page, threshold: float) -> bool:
+    """Whether something beside the heart, or beside one of its ancestors, is of the article.
+
+    Headings, and the loose text, paragraphs and tables of an `article`, are thin by their nature.
+    """
+    if part not in page:
+        return page[heart].in_article and isinstance(part, str)
+    own = page[part]
+    if own.in_article and (part.tag not in CONTAINERS or own.holds_structure):
+        return True
     if part.parent is heart.parent and (part.tag in HEADINGS or part.tag == heart.tag == "section"):
-        return page[part].density > 0
-    return page[part].density >= threshold and not _is_stray(heart, part, page)
+        return own.density > 0
+    return own.density >= threshold and (own.in_article or not _is_stray(heart, part, page))
 
 
 def _is_stray(heart: Element, part: Element, page: _Page) -> bool:
@@ -257,24 +357,21 @@ def _is_stray(heart: Element, part: Element, page: _Page) -> bool:
         return False
     if part.tag in TEXT_BLOCKS and part.tag not in _TABLE_PARTS and part.parent.tag != "body":
         return False
-    within = part.below
-    for element in within:
-        if element.tag in BLOCKS and element.tag not in _TABLE_PARTS:
-            return False
-        within.extend(element.below)
-    return True
+    return not any(e.tag in BLOCKS and e.tag not in _TABLE_PARTS for e in part.subtree()[1:])
 
 
 def _is_container(element: Element) -> bool:
     """Whether the element lays out blocks, as the cells of a layout table also do."""
-    if element.tag == "td":
-        return sum(child.tag in BLOCKS or child.tag == "br" for child in element.below) > 1
-    return element.tag in CONTAINERS
+    return _has_blocks(element) if element.tag == "td" else element.tag in CONTAINERS
+
+
+def _has_blocks(element: Element) -> bool:
+    return sum(child.tag in BLOCKS or child.tag == "br" for child in element.below) > 1
 
 
-def _blocks(part: Element, page: _Page) -> Iterator[str]:
-    """The raw text of each block in a subtree."""
-    pending: list[Element | str | None] = [None, part]
+def _blocks(parts: list[Element | str], page: _Page) -> Iterator[str]:
+    """The raw text of each block in some subtrees."""
+    pending: list[Element | str | None] = [None, *parts[::-1]]
     pieces: list[str] = []
     while pending:
         item = pending.pop()

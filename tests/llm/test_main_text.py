@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from depositlens.llm import main_text as extraction
 from depositlens.llm.jobs import page_articles, read_corpus_table
 from depositlens.llm.main_text import composite_density, extract_main_text, main_text
 from tests.llm.corpora import made_up_words, table, write_corpus
@@ -19,6 +20,7 @@ HALVES = ["".join(f"<p>{p}</p>" for p in half) for half in (PARAGRAPHS[:2], PARA
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in made_up_words(RANDOM, 8))
 ASIDE = " ".join(made_up_words(RANDOM, 20))
 TIRADE = " ".join(made_up_words(RANDOM, 400))
+ADVERT = '<div><span><img src="a.png"></span><span>Buy</span><span>now</span><i></i></div>'
 
 LAYOUTS = {
     "semantic tags": f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style>
@@ -52,6 +54,19 @@ LAYOUTS = {
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div><h1>Headline</h1>{STORY}</div></form>",
     "no end tags": f"<nav>{LINKS}</nav><div><h1>Headline</h2><p><b>{'<p>'.join(PARAGRAPHS)}",
     "no container": f"<h1>Headline</h1>{STORY}",
+    "a class that speaks of comments": f"""<ul>{LINKS}</ul><div>{ASIDE}</div>
+        <article class="post comments-open"><h2>Headline</h2>{STORY}</article>""",
+    "all in a form": f"<form><ul>{LINKS}</ul><div><h2>Headline</h2>{STORY}</div></form>",
+    "a class that speaks of a sidebar": f"""<ul>{LINKS}</ul><h1>Headline</h1>
+        <div class="content sidebar-right">{STORY}</div><div class="sidebar"><p>{ASIDE}</div>""",
+    **{
+        f"thin advert in {tag}, {place}": f"<ul>{LINKS}</ul><{tag}><h1>Headline</h1>{body}</{tag}>"
+        for tag in ("article", "div", "main")
+        for place, body in {
+            "among paragraphs": ADVERT.join(HALVES),
+            "beside them": f"<div>{STORY}</div>{ADVERT}",
+        }.items()
+    },
 }
 
 
@@ -77,6 +92,90 @@ def test_a_dense_part_is_kept_whatever_its_class_and_level(lead, wrapper):
     assert main_text(page).split("\n") == [PARAGRAPHS[2], *PARAGRAPHS * 5]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    ("part", "titles"),
+    [
+        ('<div class="s"><b>{}</b><p>{}</p></div>', [f"Step {n}" for n in range(1, 6)]),
+        ('<div><p class="q">{}</p><p>{}</p></div>', ["Why?", "How much?", "And then?"]),
+        ("<div><span>{}</span><p>{}</p></div>", ["Monday", "Tuesday"]),
+        (
+            '<section id="{0}"><h2>{0}</h2><p>{1}</p></section>',
+            ["side-effects", "market-share", "related-work", "social-history"],
+        ),
+    ],
+)
+def test_parts_that_only_look_like_furniture_stay(tag, part, titles):
+    parts = "".join(part.format(title, ASIDE) for title in titles)
+    page = f"<ul>{LINKS}</ul><{tag}><h1>Headline</h1>{STORY}<div>{parts}</div></{tag}>"
+    lines = [line for title in titles for line in (title, ASIDE)]
+    assert main_text(page).split("\n") == ["Headline", *PARAGRAPHS, *lines]
+
+
+def random_tree(random, depth=0):
+    """A (tag, children) tree without names or links, in which only density tells the article."""
+    if depth == 3 or (depth and random.random() < 0.5):
+        tag, sizes = random.choice([("p", range(40, 90)), ("span", range(3))])
+        texts = (" ".join(made_up_words(random, size)) for size in random.choices(sizes, k=6))
+        return "div", [(tag, [text]) for text in texts] * (1 if tag == "p" else 5)
+    tag = "div" if depth else random.choice(["article", "div", "main"])
+    return tag, [random_tree(random, depth + 1) for _ in range(random.randint(2, 3))]
+
+
+def markup(node):
+    if isinstance(node, str):
+        return node
+    return f"<{node[0]}>{''.join(map(markup, node[1]))}</{node[0]}>"
+
+
+def plainly_extracted(body):
+    """The blocks that a plain recursion over densities and density sums keeps."""
+
+    def below(node):
+        return [child for child in node[1] if not isinstance(child, str)]
+
+    def chars(node):
+        return len(node) if isinstance(node, str) else sum(map(chars, node[1]))
+
+    def tags(node):
+        return sum(1 + tags(child) for child in below(node))
+
+    def density(node):
+        return composite_density(chars(node), 0, tags(node), 0, extraction.MIN_LINK_SHARE)
+
+    def paths(node):
+        return [[node], *([node, *path] for child in below(node) for path in paths(child))]
+
+    def blocks(node, is_inside):
+        is_inside, is_dense = is_inside or node is heart[-1], density(node) >= threshold
+        tag, texts = node[1][0][0], [child[1][0] for child in node[1]]
+        if not is_dense and (tag == "span" or not is_inside):
+            return []
+        if tag in ("p", "span"):
+            return texts if tag == "p" else ["".join(texts)]
+        is_inside = is_inside or not any(node is ancestor for ancestor in heart)
+        return [text for child in node[1] for text in blocks(child, is_inside)]
+
+    heart = max(paths(body), key=lambda path: sum(map(density, below(path[-1]))))
+    threshold = min(map(density, heart))
+    return blocks(body, False)
+
+
+def test_density_decides_as_in_a_plain_recursion(monkeypatch):
+    random, frame = Random(2), ("div", [("span", ["x"])] * 20)
+    trees = [("body", [frame, random_tree(random), frame]) for _ in range(60)]
+    expected = {markup(tree): "\n".join(plainly_extracted(tree)) for tree in trees}
+    expected = {page: text for page, text in expected.items() if "<p>" in page}
+
+    def agreements():
+        return sum(main_text(page) == text for page, text in expected.items())
+
+    assert agreements() == len(expected) > 50
+    for constant in (0.0, 1.0):
+        monkeypatch.setattr(extraction, "composite_density", lambda *_, value=constant: value)
+        assert agreements() == 0
+
+
 def test_blocks_are_decoded_and_tidied():
     page = """<article><p>  Fish &amp;\n\t<b>chi</b>ps &#x263A;&nbsp;&lt;b&gt; <a href="/">here</a>
         </p><p> </p><ul><li>one<li>two</ul>
