@@ -4,14 +4,25 @@ Each term's postings are cut at the same row numbers into blocks, and the index
 weight of each term in each block (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max
 Indexes", 2011). Those bound what any row of a block can score, so blocks are scored from the
 highest bound down until none is left that could change the answer.
+
+Queries are answered many at a time. The longest lists, which nearly every query needs, are also
+kept as a matrix for each block, so that their part of the scores is one product.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
+_DENSE_TERMS = 512
+_QUERIES_AT_ONCE = 256
+_ENTRIES_AT_ONCE = 1 << 15
+# A row's rank is one integer: its score in these units, and then its number counted downwards.
+_SCORE_UNITS = 1 << 30
+_LAST_ROW = (1 << 32) - 1
+
 
 class SparseRows(NamedTuple):
     """Row `i` has `values[bounds[i]:bounds[i + 1]]` at the ascending `terms` of the same slice."""
@@ -30,54 +41,107 @@ class SparseRows(NamedTuple):
         """The row of each value."""
         return np.repeat(np.arange(self.row_count), np.diff(self.bounds))
 
-    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """One row's terms and values."""
-        cells = slice(self.bounds[number], self.bounds[number + 1])
-        return self.terms[cells], self.values[cells]
+    def part(self, first: int, beyond: int) -> SparseRows:
+        """Some consecutive rows."""
+        bounds = self.bounds[first : beyond + 1]
+        cells = slice(bounds[0], bounds[-1])
+        return SparseRows(bounds - bounds[0], self.terms[cells], self.values[cells])
 
 
 class BlockMaxIndex:
-    """An index of rows with positive values. Rows that begin alike are put into the same blocks."""
+    """An index of unit vectors with positive values.
+
+    Rows are sorted by the term that they share most with the others, so a block's rows are alike.
+    A *cell* is the postings of one term in one block.
+    """
 
     def __init__(self, vectors: SparseRows, term_count: int, block_rows: int = 128):
-        firsts = vectors.bounds[:-1][np.diff(vectors.bounds) > 0]
-        firsts = firsts[np.lexsort((vectors.values[firsts], vectors.terms[firsts]))]
-        self._rows = vectors.rows[firsts]
-        places = np.zeros(vectors.row_count, np.int64)
-        places[self._rows] = np.arange(len(self._rows))
-        blocks, offsets = np.divmod(places[vectors.rows], block_rows)
-
-        self._block_rows, self._blocks = block_rows, -(-len(self._rows) // block_rows)
-        cells = vectors.terms.astype(np.int64) * self._blocks + blocks
-        order = np.argsort(cells)
-        self._offsets, self._weights = offsets[order].astype(np.int32), vectors.values[order]
-        self._starts = np.searchsorted(cells[order], np.arange(term_count * self._blocks + 1))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima, (vectors.terms, blocks), vectors.values)
-
-    def nearest(
-        self, terms: np.ndarray, values: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Up to `k` rows with the greatest positive dot products, and those, greatest first.
-
-        Of rows that tie, those met first are taken, so a query always gets the same answer.
+        rows, lengths = vectors.rows, np.bincount(vectors.terms, minlength=term_count)
+        by_share = np.lexsort((vectors.values * lengths[vectors.terms], rows))
+        leads = by_share[vectors.bounds[1:][np.diff(vectors.bounds) > 0] - 1]
+        ordered = rows[leads[np.lexsort((vectors.values[leads], vectors.terms[leads]))]]
+        places = np.zeros(vectors.row_count, np.int32)
+        places[ordered] = np.arange(len(ordered))
+        self._rows = np.pad(ordered, (0, -len(ordered) % block_rows)).reshape(-1, block_rows)
+
+        order = np.lexsort((places[rows], vectors.terms))
+        terms, self._weights = vectors.terms[order], vectors.values[order]
+        blocks, self._offsets = np.divmod(places[rows[order]], block_rows)
+        starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        self._cell_bounds = np.append(starts, len(terms)).astype(np.int32)
+        self._cell_blocks = blocks[starts]
+        self._cell_maxima = np.maximum.reduceat(self._weights, starts)
+        self._term_bounds = np.searchsorted(terms[starts], np.arange(term_count + 1))
+        self._dense_terms = np.argsort(-lengths, kind="stable")[:_DENSE_TERMS].copy()
+        self._columns = np.full(term_count, -1, np.int16)
+        self._columns[self._dense_terms] = np.arange(len(self._dense_terms))
+
+    def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each unit query, the `k` rows with the greatest dot products and those, in order.
+
+        Products are rounded to nine places, and of rows that tie the lesser comes first. If fewer
+        than `k` rows share a term with the query, the rest are row -1 with a product of 0.
         """
-        limits = (values[:, None] * self._maxima[terms]).sum(axis=0)
-        places, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-limits, kind="stable"):
-            if limits[block] <= (scores[-1] if len(scores) == k else 0):
-                break
-            found = self._block_scores(block, terms, values)
-            places = np.concatenate([places, np.flatnonzero(found) + block * self._block_rows])
-            scores = np.concatenate([scores, found[found > 0]])
-            best = np.argsort(-scores, kind="stable")[:k]
-            places, scores = places[best], scores[best]
-        return self._rows[places], scores
-
-    def _block_scores(self, block: int, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-        cells = terms.astype(np.int64) * self._blocks + block
-        starts, lengths = self._starts[cells], self._starts[cells + 1] - self._starts[cells]
-        skipped = starts + lengths - np.cumsum(lengths)
-        postings = np.arange(lengths.sum()) + np.repeat(skipped, lengths)
-        products = self._weights[postings] * np.repeat(values, lengths)
-        return np.bincount(self._offsets[postings], products, self._block_rows)
+        ranks, first = np.zeros((queries.row_count, k), np.int64), 0
+        while first < queries.row_count:
+            filled = np.searchsorted(queries.bounds, queries.bounds[first] + _ENTRIES_AT_ONCE)
+            beyond = min(filled, first + _QUERIES_AT_ONCE)
+            ranks[first:beyond], first = self._best_ranks(queries.part(first, beyond), k), beyond
+        units, countdown = np.divmod(np.sort(ranks)[:, ::-1], _LAST_ROW + 1)
+        return np.where(units > 0, _LAST_ROW - countdown, -1), units / _SCORE_UNITS
+
+    def _best_ranks(self, queries: SparseRows, k: int) -> np.ndarray:
+        """Score each query's most promising block, then ever more of those that are still open."""
+        shape, owners = (queries.row_count, len(self._rows)), queries.rows
+        entries, cells = _expand(self._term_bounds, queries.terms)
+        pairs = owners[entries] * shape[1] + self._cell_blocks[cells]
+        values, columns = queries.values[entries], self._columns[queries.terms]
+        limits = np.bincount(pairs, values * self._cell_maxima[cells], shape[0] * shape[1])
+        limits = np.ceil(limits.reshape(shape) * _SCORE_UNITS)
+        turns = np.argsort(np.argsort(-limits))
+
+        dense, is_dense = np.zeros((shape[0], len(self._dense_terms))), columns >= 0
+        dense[owners[is_dense], columns[is_dense]] = queries.values[is_dense]
+        pairs, cells, values = (part[~is_dense[entries]] for part in (pairs, cells, values))
+        best, turn = np.zeros((shape[0], k), np.int64), 1
+        while (is_open := limits >= np.maximum(best[:, :1] >> 32, 1)).any():
+            is_due = is_open & (turns < turn)
+            listed = is_due.ravel()[pairs]
+            scores = self._sparse_scores(is_due, pairs[listed], cells[listed], values[listed])
+            askers, blocks = np.nonzero(is_due)
+            for block in np.unique(blocks):
+                asking = askers[blocks == block]
+                found = scores[blocks == block] + dense[asking] @ self._dense_blocks[block]
+                units = np.rint(found * _SCORE_UNITS).astype(np.int64)
+                both = np.hstack([best[asking], units << 32 | _LAST_ROW - self._rows[block]])
+                best[asking] = np.partition(both, -k)[:, -k:]
+            limits[is_due], turn = 0, turn * 4
+        return best
+
+    def _sparse_scores(
+        self, is_due: np.ndarray, pairs: np.ndarray, cells: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
+        """A line for each due pair of query and block: what these cells add to the block's rows."""
+        width, lines = self._rows.shape[1], np.cumsum(is_due) - 1
+        sources, postings = _expand(self._cell_bounds, cells)
+        places = (lines[pairs] * width)[sources] + self._offsets[postings]
+        products = values[sources] * self._weights[postings]
+        return np.bincount(places, products, is_due.sum() * width).reshape(-1, width)
+
+    @cached_property
+    def _dense_blocks(self) -> np.ndarray:
+        """By block, term and row. Each worker fills its own, so that it need not be sent."""
+        columns, cells = _expand(self._term_bounds, self._dense_terms)
+        sources, postings = _expand(self._cell_bounds, cells)
+        matrices = np.zeros((len(self._rows), len(self._dense_terms), self._rows.shape[1]))
+        places = self._cell_blocks[cells][sources], columns[sources], self._offsets[postings]
+        matrices[places] = self._weights[postings]
+        return matrices
+
+
+def _expand(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position in the chosen ones of some ranges, after the number of its choice."""
+    starts = bounds[chosen]
+    lengths = bounds[chosen + 1] - starts
+    choices = np.repeat(np.arange(len(chosen)), lengths)
+    return choices, np.arange(len(choices)) + (starts + lengths - np.cumsum(lengths))[choices]

@@ -13,7 +13,7 @@ from depositlens.llm.block_max import SparseRows
 from depositlens.llm.documents import keyed_texts, with_texts
 from depositlens.llm.near_duplicates import near_duplicate_classes
 from depositlens.llm.staging import broadcast_if_few, stage
-from depositlens.llm.terms import ANY_WORD, count_terms
+from depositlens.llm.terms import OTHER_WORD, STEM_MARK, count_terms
 from depositlens.llm.workers import Columns, as_lists, flat_values, map_batches
 from depositlens.operators.joins import lookup
 
@@ -26,33 +26,41 @@ _COPY_SHINGLE_WORDS = 2
 
 @dataclass(frozen=True)
 class Examples:
-    """Term `counts` of the examples, in random order, over a vocabulary that ends in `ANY_WORD`.
+    """Term `counts` of the examples, in random order, over a vocabulary that ends in `OTHER_WORD`.
 
-    A term `is_firm` if it would have been chosen with one toxic text and its near copies fewer.
+    The vocabulary has every word of the examples, and every telling stem. A telling term's `purity`
+    is the share of its texts that are toxic; that of any other is 0. It `is_firm` if it would tell
+    with a toxic text and its near copies fewer. An example `stands_for` that many of the sample's
+    texts with its label.
     """
 
     doc_ids: np.ndarray
     toxic: np.ndarray
+    stands_for: np.ndarray
     counts: SparseRows
     vocabulary: pa.Array
+    purity: np.ndarray
     is_firm: np.ndarray
 
 
 def labelled_examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int, max_terms: int, max_postings: int
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_indexed_bytes: int
 ) -> Examples:
-    """Sample the labelled texts and choose their vocabulary. What is collected is bounded."""
+    """Judge the terms on a sample of the labelled texts, and collect the texts that fit of it."""
     sample = stage(_sample(docs, labels, max_examples), "examples")
-    chosen = _telling_terms(_with_groups(sample)).limit(max_terms - 1).toArrow()
-    vocabulary = pa.array([*chosen["term"].to_pylist(), ANY_WORD])
-    counted = _collect_counts(sample, vocabulary, max_postings)
-    terms, bounds = flat_values(counted["terms"].combine_chunks())
+    indexed, stands_for = _fitting(sample, max_indexed_bytes)
+    terms = _vocabulary(indexed, _telling_terms(_with_groups(sample)))
+    vocabulary = pa.concat_arrays([*terms["term"].chunks, pa.array([OTHER_WORD])])
+    counted = _collect_counts(indexed, vocabulary)
+    numbers, bounds = flat_values(counted["terms"].combine_chunks())
+    toxic = counted["toxic"].to_numpy()
     return Examples(
         counted["doc_id"].to_numpy(),
-        counted["toxic"].to_numpy(),
-        SparseRows(bounds, terms, flat_values(counted["counts"].combine_chunks())[0]),
+        toxic,
+        stands_for[toxic.astype(int)],
+        SparseRows(bounds, numbers, flat_values(counted["counts"].combine_chunks())[0]),
         vocabulary,
-        np.append(chosen["is_firm"].to_numpy(), True),
+        *(np.append(terms[name].to_numpy(), False) for name in ("purity", "is_firm")),
     )
 
 
@@ -66,6 +74,21 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return with_texts(distinct.orderBy("draw").limit(size), docs)
 
 
+def _fitting(sample: DataFrame, max_bytes: int) -> tuple[DataFrame, np.ndarray]:
+    """The first texts of each label that fit in half the bytes, and for how many each stands."""
+    sizes = sample.select("draw", "toxic", F.octet_length("text").alias("size")).toArrow()
+    draws, toxic, sizes = (column.to_numpy() for column in sizes.sort_by("draw").columns)
+    is_taken, stands_for = F.lit(False), np.ones(2)
+    for label in (0, 1):
+        is_due = (toxic == label) & (sizes <= max_bytes // 2)
+        taken = draws[is_due][np.cumsum(sizes[is_due]) <= max_bytes // 2]
+        if len(taken):
+            is_taken |= (F.col("toxic") == bool(label)) & (F.col("draw") <= int(taken[-1]))
+            stands_for[label] = np.count_nonzero(toxic == label) / len(taken)
+    fitting = sample.where(is_taken & (F.octet_length("text") <= max_bytes // 2))
+    return stage(fitting, "indexed-examples"), stands_for
+
+
 def _with_groups(sample: DataFrame) -> DataFrame:
     """Add the `group` that a text shares with its near copies, which is null if it has none."""
     texts = sample.select(F.col("draw").alias("doc_id"), "text")
@@ -76,7 +99,7 @@ def _with_groups(sample: DataFrame) -> DataFrame:
 
 
 def _telling_terms(sample: DataFrame) -> DataFrame:
-    """Each `term` whose texts are mostly toxic and too often so for chance, the surest first.
+    """Each `term` whose texts are mostly toxic and too often so for chance.
 
     Near copies of one toxic text would make all its rare words look toxic, so the texts of a
     `group` count once under each label, for every term that any of them has.
@@ -113,12 +136,12 @@ def _telling_terms(sample: DataFrame) -> DataFrame:
     schema, is_alone = "term string, toxic long, clean long", F.col("group").isNull()
     of_groups = map_batches(sample.where(~is_alone), list_terms, f"{schema}, group long").distinct()
     tallies = map_batches(sample.where(is_alone), tally, schema).union(of_groups.drop("group"))
-    judged = tallies.where(F.col("term") != ANY_WORD).groupBy("term").agg(
-        _g_statistic(toxic, clean, rate).alias("strength"),
+    judged = tallies.groupBy("term").agg(
+        (toxic / (toxic + clean)).alias("purity"),
         qualifies(toxic).alias("is_telling"),
         qualifies(toxic - 1).alias("is_firm"),
     )
-    return judged.where("is_telling").orderBy(F.desc("strength"), "term")
+    return judged.where("is_telling")
 
 
 def _g_statistic(toxic: Column, clean: Column, rate: float) -> Column:
@@ -131,19 +154,26 @@ def _g_statistic(toxic: Column, clean: Column, rate: float) -> Column:
     return 2 * (part(toxic, rate) + part(clean, 1 - rate))
 
 
-def _collect_counts(sample: DataFrame, vocabulary: pa.Array, max_postings: int) -> pa.Table:
-    """The term counts of as many examples as fit, in the order drawn."""
+def _vocabulary(indexed: DataFrame, telling: DataFrame) -> pa.Table:
+    """Each `term` of the texts, in order. A stem that tells nothing would only repeat its word."""
+    terms = map_batches(
+        indexed.select("text"), lambda batch: {"term": count_terms(batch["text"])[1]}, "term string"
+    )
+    judged = terms.distinct().join(telling, "term", "left").fillna(False).fillna(0)
+    kept = judged.where(F.col("is_telling") | ~F.col("term").endswith(STEM_MARK))
+    return kept.toArrow().sort_by("term")
+
+
+def _collect_counts(indexed: DataFrame, vocabulary: pa.Array) -> pa.Table:
+    """The term counts of the indexed texts, in the order drawn."""
+    shared = indexed.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        counts, _ = count_terms(batch["text"], vocabulary)
+        counts, _ = count_terms(batch["text"], shared.value)
         return {name: batch[name] for name in ("draw", "doc_id", "toxic")} | {
             "terms": as_lists(counts.terms, counts.bounds),
-            "counts": as_lists(counts.values, counts.bounds),
+            "counts": as_lists(counts.values.astype(np.int32), counts.bounds),
         }
 
-    schema = "draw long, doc_id long, toxic boolean, terms array<int>, counts array<long>"
-    counted = stage(map_batches(sample, count, schema), "example-terms")
-    sizes = counted.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
-    too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_postings]
-    fitting = counted.where(F.col("draw") < int(too_many[0])) if len(too_many) else counted
-    return fitting.toArrow().sort_by("draw")
+    schema = "draw long, doc_id long, toxic boolean, terms array<int>, counts array<int>"
+    return map_batches(indexed, count, schema).toArrow().sort_by("draw")

@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from depositlens.llm.block_max import SparseRows
 from depositlens.llm.workers import as_lists, bounds_of, flat_values
 
-# Every word also counts towards this term, which no word or stem can be mistaken for.
-ANY_WORD = "*"
+STEM_MARK = "*"
+# Words that a vocabulary lacks count towards this term, which no word or stem can be mistaken for.
+OTHER_WORD = "?"
 
 _STEM_LENGTHS = (5, 7)
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
@@ -20,14 +21,16 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
     """Each text's count of each term of the vocabulary, by default of all terms that occur.
 
     Words are runs of letters and digits, in lower case. A stem, such as `idiot*`, lets the forms of
-    a word share what few examples say about each. Returns the vocabulary too.
+    a word share what few examples say about each. A given vocabulary must end in `OTHER_WORD`.
+    Returns the vocabulary too.
     """
     split = pc.ascii_split_whitespace(texts)
     tokens = split.flatten().dictionary_encode()
-    names, sources = _terms_of_tokens(tokens.dictionary)
+    names, sources, word_count = _terms_of_tokens(tokens.dictionary)
     if vocabulary is None:
         vocabulary = names.unique()
     numbers = pc.index_in(names, vocabulary).fill_null(-1).to_numpy()
+    numbers = np.append(numbers[:word_count] % max(len(vocabulary), 1), numbers[word_count:])
     numbers, sources = numbers[numbers >= 0], sources[numbers >= 0]
     per_token = bounds_of(np.bincount(sources, minlength=len(tokens.dictionary)))
     of_tokens = as_lists(numbers[np.argsort(sources, kind="stable")], per_token)
@@ -40,15 +43,14 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
     return SparseRows(np.searchsorted(cells, row_starts), terms, counts), vocabulary
 
 
-def _terms_of_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The terms in some distinct tokens, and the token that each comes from."""
+def _terms_of_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
+    """The words and then the stems in some tokens, the token of each, and the number of words."""
     split = pc.split_pattern_regex(pc.utf8_lower(tokens), _BETWEEN_WORDS)
     words, sources = split.flatten(), split.value_parent_indices().to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
-    names = [words.filter(lengths > 0), pa.repeat(ANY_WORD, np.count_nonzero(lengths))]
-    origins = [sources[lengths > 0]] * 2
+    names, origins = [words.filter(lengths > 0)], [sources[lengths > 0]]
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.filter(lengths >= length), 0, length)
-        names.append(pc.binary_join_element_wise(stems, "*", ""))
+        names.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
         origins.append(sources[lengths >= length])
-    return pa.concat_arrays(names), np.concatenate(origins)
+    return pa.concat_arrays(names), np.concatenate(origins), len(names[0])

@@ -1,9 +1,8 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Over all words, a text's nearest examples are those on its topic, since a few insults hardly turn
-its vector. So the vectors are taken over the terms that the labels show to matter, plus one term
-that every word counts towards. The angle to that axis then says how dense the telling terms are,
-and the rest of the direction says which they are.
+By plain TF-IDF, a text's nearest examples are those on its topic, since a few insults hardly turn
+its vector. So the terms that the labels show to matter weigh several times as much. All other words
+keep their plain weight, and no term is dropped.
 
 The examples vote with weights that fall with their distance, and a logistic curve, fitted to
 leave-one-out votes, turns the toxic share into a probability. The examples are a bounded sample, so
@@ -12,6 +11,7 @@ their index is broadcast and scoring shuffles nothing. Document frequencies cove
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,14 +23,22 @@ from depositlens.llm.block_max import BlockMaxIndex, SparseRows
 from depositlens.llm.documents import texts_of
 from depositlens.llm.examples import Examples, labelled_examples
 from depositlens.llm.terms import count_terms
-from depositlens.llm.workers import Columns, as_lists, bounds_of, map_batches, map_column
+from depositlens.llm.workers import (
+    Columns,
+    as_lists,
+    bounds_of,
+    map_batches,
+    map_column,
+    map_partitions,
+)
 
 REJECTION_SCORE = 0.7
 
 _SCORE_TYPE = "score double, evidence array<struct<doc_id: long, toxic: boolean, cosine: double>>"
 _EVIDENCE = 3
-_ANY_WORD_WEIGHT = 0.3
-# A vote weighs 1 / (distance + this), and a vote of weight 1 for "clean" is always added.
+# A telling term that only toxic texts have weighs this many times its inverse document frequency.
+_MOST_EMPHASIS = 15
+# A vote weighs cosine / (distance + this), and a vote of weight 1 for "clean" is always added.
 _DISTANCE_OFFSET = 0.1
 
 
@@ -47,30 +55,23 @@ class ToxicityModel:
     curve: tuple[float, float] = (0.0, 0.0)
 
     def judge(self, texts: pa.Array) -> Columns:
-        """The `score` and `evidence` of each text. Equal vectors are searched for once."""
+        """The `score` and `evidence` of each text."""
         counts, _ = count_terms(texts.fill_null(""), self.vocabulary)
-        vectors = _unit_vectors(counts, self.term_weights)
-        numbers: dict[bytes, int] = {}
-        answers, chosen = [], []
-        for terms, values in map(vectors.row, range(len(texts))):
-            chosen.append(numbers.setdefault(terms.tobytes() + values.tobytes(), len(numbers)))
-            if len(answers) < len(numbers):
-                answers.append(self.index.nearest(terms, values, self.neighbours))
-        shares = np.array([self.toxic_share(*answer) for answer in answers])
-        scores = _logistic(self.curve[0] + self.curve[1] * shares)
-        return {"score": scores[chosen], "evidence": self._evidence(answers).take(chosen)}
-
-    def toxic_share(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        """The part of these examples' votes that says "toxic"."""
-        votes = 1 / (1 - cosines + _DISTANCE_OFFSET)
-        return votes[self.toxic[rows]].sum() / (votes.sum() + 1)
-
-    def _evidence(self, answers: list[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
-        rows, cosines = (np.concatenate([x[:_EVIDENCE] for x in side]) for side in zip(*answers))
-        fields = self.doc_ids[rows], self.toxic[rows], cosines
-        sizes = np.array([min(len(found), _EVIDENCE) for found, _ in answers])
+        vectors = _unit_vectors(counts, self.term_weights[counts.terms])
+        rows, cosines = self.index.nearest(vectors, self.neighbours)
+        scores = _logistic(self.curve[0] + self.curve[1] * self.toxic_shares(rows, cosines))
+        return {"score": scores, "evidence": self._evidence(rows, cosines)}
+
+    def toxic_shares(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """For each line of examples, the part of their votes that says "toxic"."""
+        votes = cosines / (1 - cosines + _DISTANCE_OFFSET)
+        return (votes * np.append(self.toxic, False)[rows]).sum(axis=1) / (votes.sum(axis=1) + 1)
+
+    def _evidence(self, rows: np.ndarray, cosines: np.ndarray) -> pa.ListArray:
+        is_cited = (cosines > 0) & (np.arange(self.neighbours) < _EVIDENCE)
+        fields = self.doc_ids[rows[is_cited]], self.toxic[rows[is_cited]], cosines[is_cited]
         examples = pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"])
-        return as_lists(examples, bounds_of(sizes))
+        return as_lists(examples, bounds_of(is_cited.sum(axis=1)))
 
 
 def fit_toxicity(
@@ -79,33 +80,34 @@ def fit_toxicity(
     *,
     neighbours: int = 15,
     max_examples: int = 50_000,
-    max_terms: int = 4096,
-    max_postings: int = 3_000_000,
+    max_indexed_bytes: int = 16_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
-    The examples are a sample of at most `max_examples` distinct texts, with at most `max_postings`
-    counts of at most `max_terms` terms, which bounds the model at about 60 MB. Null labels and ids
-    teach nothing, and a text with conflicting labels is toxic. Without labels every score is 0.5.
+    The telling terms are found on a sample of at most `max_examples` distinct texts. As many whole
+    texts of it as fit in `max_indexed_bytes`, half for each label, are the examples that vote. That
+    bounds the model at a few times those bytes. Null labels and ids teach nothing, and a text with
+    conflicting labels is toxic. Without labels every score is 0.5.
     """
-    examples = labelled_examples(docs, labels, max_examples, max_terms, max_postings)
-    weights = _inverse_document_frequencies(docs, examples.vocabulary)
-    weights[-1] = _ANY_WORD_WEIGHT
-    index = BlockMaxIndex(_unit_vectors(examples.counts, weights), len(weights))
+    examples = labelled_examples(docs, labels, max_examples, max_indexed_bytes)
+    weights = _inverse_document_frequencies(docs, examples.vocabulary) * _emphasis(examples.purity)
+    vectors = _unit_vectors(examples.counts, weights[examples.counts.terms])
+    index = BlockMaxIndex(vectors, len(weights))
     model = ToxicityModel(
         examples.vocabulary, weights, index, examples.doc_ids, examples.toxic, neighbours
     )
     shares = _left_out_shares(docs.sparkSession, model, examples)
-    return replace(model, curve=_fit_curve(shares, examples.toxic))
+    return replace(model, curve=_fit_curve(shares, examples.toxic, examples.stands_for))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and the `evidence` for it.
 
-    The evidence is the three nearest examples, each with its `doc_id`, label and cosine; ties among
-    examples fall the same way every time. Only the text decides, so repeated texts score alike. A
-    null or wordless text has no neighbours and the lowest score. Other columns are carried along,
-    but those named `score` or `evidence` are replaced. An empty table gives an empty one.
+    The evidence is the three nearest examples, each with its `doc_id`, label and cosine; of those
+    that tie, the one drawn first counts. Only the text decides, so repeated texts score alike. A
+    text of any length is read whole, and a null or wordless one has no neighbours and the lowest
+    score. Other columns are carried along, but those named `score` or `evidence` are replaced. An
+    empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     judge = map_column(docs.sparkSession, lambda texts: shared.value.judge(texts), _SCORE_TYPE)
@@ -120,33 +122,56 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = REJECTION_S
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """Over all documents that have words, which the last term counts."""
+    """Over all documents. A word that no example has counts as rare as the rarest that one has.
 
-    def count_documents(batch: pa.RecordBatch) -> Columns:
-        counts, _ = count_terms(batch["text"], vocabulary)
-        terms, found = np.unique(counts.terms, return_counts=True)
-        return {"term": terms, "documents": found}
-
-    counted = map_batches(texts_of(docs), count_documents, "term int, documents long")
+    Such a word matches nothing, so it only lengthens a vector and changes no order of neighbours.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        found = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            counts, _ = count_terms(batch["text"], shared.value)
+            found[:-1] += np.bincount(counts.terms, minlength=len(found))[:-1]
+            found[-1] += batch.num_rows
+        yield {"term": np.flatnonzero(found), "documents": found[found > 0]}
+
+    counted = map_partitions(texts_of(docs), count_documents, "term long, documents long")
+    terms, documents = counted.groupBy("term").sum("documents").toArrow().columns
     frequencies = np.zeros(len(vocabulary))
-    for term, documents in counted.groupBy("term").sum("documents").collect():
-        frequencies[term] = documents
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
+    frequencies[terms.to_numpy()] = documents.to_numpy()
+    weights = 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
+    weights[-1] = weights.max()
+    return weights
+
 
+def _emphasis(purity: np.ndarray) -> np.ndarray:
+    return 1 + (_MOST_EMPHASIS - 1) * purity**2
 
-def _unit_vectors(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
+
+def _unit_vectors(counts: SparseRows, weights: np.ndarray) -> SparseRows:
     """With the root of each count, a text said twice has the same direction as said once."""
-    values, rows = np.sqrt(counts.values) * term_weights[counts.terms], counts.rows
+    values, rows = np.sqrt(counts.values) * weights, counts.rows
     return counts._replace(values=values / np.sqrt(np.bincount(rows, values**2))[rows])
 
 
 def _left_out_shares(spark: SparkSession, model: ToxicityModel, examples: Examples) -> np.ndarray:
-    """The `_left_out_share` of every example, in their order, searched for on the executors."""
+    """The toxic share of each example, as if it had not been among them. Tasks do the searches.
+
+    For a toxic example, the terms that would not tell without it have their plain weight.
+    """
     shared = spark.sparkContext.broadcast((model, examples))
 
     def vote(batch: pa.RecordBatch) -> Columns:
-        shares = [_left_out_share(*shared.value, row) for row in batch["id"].to_pylist()]
-        return {"id": batch["id"], "share": shares}
+        (fitted, known), own = shared.value, batch["id"].to_numpy()
+        counts = known.counts.part(own[0], own[-1] + 1)
+        is_owed = ~known.is_firm[counts.terms] & known.toxic[own][counts.rows]
+        owed = _emphasis(known.purity[counts.terms] * is_owed)
+        weights = fitted.term_weights[counts.terms] / owed
+        rows, cosines = fitted.index.nearest(_unit_vectors(counts, weights), fitted.neighbours + 1)
+        is_other = rows != own[:, None]
+        is_voter = is_other & (np.cumsum(is_other, axis=1) <= fitted.neighbours)
+        return {"id": own, "share": fitted.toxic_shares(rows, cosines * is_voter)}
 
     votes = map_batches(spark.range(examples.counts.row_count), vote, "id long, share double")
     try:
@@ -155,29 +180,16 @@ def _left_out_shares(spark: SparkSession, model: ToxicityModel, examples: Exampl
         shared.unpersist()
 
 
-def _left_out_share(model: ToxicityModel, examples: Examples, row: int) -> float:
-    """The toxic share of one example, as if it had not been among them.
-
-    A toxic example also loses the terms that would not have been chosen without it.
-    """
-    terms, counts = examples.counts.row(row)
-    known = examples.is_firm[terms] | ~examples.toxic[row]
-    alone = SparseRows(np.array([0, known.sum()]), terms[known], counts[known])
-    vector = _unit_vectors(alone, model.term_weights).row(0)
-    rows, cosines = model.index.nearest(*vector, model.neighbours + 1)
-    others = np.flatnonzero(rows != row)[: model.neighbours]
-    return model.toxic_share(rows[others], cosines[others])
-
-
-def _fit_curve(shares: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _fit_curve(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Platt scaling, by Newton's method. Votes that tell nothing leave a flat curve."""
-    targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    toxic_count, clean_count = weights[toxic].sum(), weights[~toxic].sum()
+    targets = np.where(toxic, (toxic_count + 1) / (toxic_count + 2), 1 / (clean_count + 2))
     features, curve = np.column_stack([np.ones(len(shares)), shares]), np.zeros(2)
     for _ in range(50):
         fitted = _logistic(features @ curve)
-        curvature = (features.T * (fitted * (1 - fitted))) @ features + 1e-6 * np.eye(2)
-        curve += np.linalg.solve(curvature, features.T @ (targets - fitted))
-    return tuple(curve) if curve[1] >= 0 else _fit_curve(np.zeros_like(shares), toxic)
+        curvature = (features.T * (weights * fitted * (1 - fitted))) @ features + 1e-6 * np.eye(2)
+        curve += np.linalg.solve(curvature, features.T @ (weights * (targets - fitted)))
+    return tuple(curve) if curve[1] >= 0 else _fit_curve(np.zeros_like(shares), toxic, weights)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from depositlens.llm import block_max
 from depositlens.llm.block_max import BlockMaxIndex, SparseRows
+from depositlens.llm.examples import labelled_examples
 from depositlens.llm.jobs import is_held_out, read_corpus_table, toxicity_scores
-from depositlens.llm.terms import count_terms
+from depositlens.llm.terms import OTHER_WORD, count_terms
 from depositlens.llm.toxicity import fit_toxicity, score_toxicity
 from depositlens.llm.workers import bounds_of
 from tests.llm.corpora import edited, made_up_words, table, with_clashing_columns
@@ -32,29 +34,31 @@ def labelled(spark):
 
 
 def test_index_finds_the_greatest_dot_products_and_skips_most_blocks(monkeypatch):
+    monkeypatch.setattr(block_max, "_DENSE_TERMS", 9)
     random = np.random.default_rng(5)
     dense = random.integers(1, 9, (3000, 40)) * (random.random((3000, 40)) < 0.05)
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
     vectors = SparseRows(bounds_of((dense > 0).sum(axis=1)), dense.nonzero()[1], dense[dense > 0])
     index, scored = BlockMaxIndex(vectors, 40, block_rows=16), []
-    score_block = index._block_scores
-    monkeypatch.setattr(index, "_block_scores", lambda *x: scored.append(x) or score_block(*x))
+    score = index._sparse_scores
+    monkeypatch.setattr(index, "_sparse_scores", lambda *x: scored.append(x[0].sum()) or score(*x))
 
-    for query in range(100):
-        rows, scores = index.nearest(*vectors.row(query), k=10)
-        products = dense @ dense[query]
+    for query, (rows, scores) in enumerate(zip(*index.nearest(vectors.part(0, 100), k=10))):
+        rows, scores, products = rows[rows >= 0], scores[rows >= 0], dense @ dense[query]
         assert scores == pytest.approx(np.sort(products[products > 0])[::-1][:10])
         assert scores == pytest.approx(products[rows]) and len(set(rows)) == len(rows)
-    assert len(scored) < 0.25 * 100 * 3000 / 16
+    assert sum(scored) < 0.25 * 100 * 3000 / 16
 
 
-def test_terms_are_words_stems_and_a_count_of_all_words():
-    counts, vocabulary = count_terms(pa.array(["", "Éléphants, éléphant-cub!", "..."]))
-    assert counts.bounds.tolist() == [0, 0, 6, 6]
+def test_terms_are_words_stems_and_a_count_of_the_words_not_listed():
+    texts = pa.array(["", "Éléphants, éléphant-cub!", "..."])
+    counts, vocabulary = count_terms(texts)
+    assert counts.bounds.tolist() == [0, 0, 5, 5]
     assert dict(zip(vocabulary.take(counts.terms).to_pylist(), counts.values)) == {
         **{"éléphants": 1, "éléphant": 1, "cub": 1},
-        **{"éléph*": 2, "éléphan*": 2, "*": 3},
+        **{"éléph*": 2, "éléphan*": 2},
     }
+    assert count_terms(texts, pa.array(["cub", OTHER_WORD]))[0].values.tolist() == [1, 2]
 
 
 def test_held_out_labels_are_predicted_and_never_used(spark, large_book):
@@ -84,11 +88,45 @@ def test_odd_rows(spark, labelled):
     assert [(example.doc_id % 5, example.toxic) for example in rows[2].evidence] == [(0, True)] * 3
 
 
-def fitted_to(spark, toxic, clean):
-    """A model of two lists of texts, each a list of words."""
+def corpus_of(spark, toxic, clean):
+    """The documents and labels of two lists of texts, each a list of words."""
     docs = table(spark, "documents", enumerate(map(" ".join, toxic + clean)))
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
-    return fit_toxicity(docs, table(spark, "labels", labels))
+    return docs, table(spark, "labels", labels)
+
+
+def telling_terms(corpus):
+    """The number of examples, and the terms that weigh more."""
+    examples = labelled_examples(*corpus, max_examples=1000, max_indexed_bytes=10**6)
+    return len(examples.doc_ids), set(examples.vocabulary.filter(examples.purity > 0).to_pylist())
+
+
+def test_scores_and_evidence_are_those_of_dense_vectors_ties_included(spark):
+    random = Random(12)
+    words = [*(f"w{n}" for n in range(700)), *INSULTS]
+    texts = [random.choices(words[: random.choice([30, 700])], k=40) for _ in range(400)]
+    toxic, clean = [text + random.choices(INSULTS, k=2) for text in texts[:60]], texts[60:]
+    # The same words in another order tie with a toxic text, under the opposite label.
+    clean += [text[::-1] for text in toxic[:4]]
+    docs, labels = corpus_of(spark, toxic, clean)
+    model = fit_toxicity(docs, labels)
+
+    counts = np.array([[text.count(word) for word in words] for text in toxic + clean])
+    weights = 1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))
+    for term in map(words.index, telling_terms((docs, labels))[1]):
+        weights[term] *= 1 + 14 * np.mean(np.flatnonzero(counts[:, term]) < 60) ** 2
+    vectors = np.sqrt(counts) * weights
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row in score_toxicity(docs, model).collect():
+        cosines = vectors[model.doc_ids] @ vectors[row.doc_id]
+        nearest = np.argsort(-cosines.round(12), kind="stable")[:15]
+        doc_ids, votes = model.doc_ids[nearest], cosines[nearest] / (1.1 - cosines[nearest])
+        log_odds = model.curve[0] + model.curve[1] * votes[doc_ids < 60].sum() / (votes.sum() + 1)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-log_odds)))
+        assert [(cited.doc_id, cited.toxic) for cited in row.evidence] == [
+            (doc_id, doc_id < 60) for doc_id in doc_ids[:3]
+        ]
+        assert [cited.cosine for cited in row.evidence] == pytest.approx(cosines[nearest[:3]])
 
 
 def test_insults_seen_only_beside_stronger_ones_count_on_their_own(spark):
@@ -96,30 +134,33 @@ def test_insults_seen_only_beside_stronger_ones_count_on_their_own(spark):
     # Made-up words that stand in for insults.
     strong, weak = [*INSULTS, "vvz"], ["wqj", "xjw", "zzv", "qxx"]
     toxic = [made_up_words(random, 60) + strong + weak * (n % 2) for n in range(40)]
-    model = fitted_to(spark, toxic, [made_up_words(random, 60) for _ in range(160)])
+    corpus = corpus_of(spark, toxic, [made_up_words(random, 60) for _ in range(160)])
     text = " ".join(made_up_words(random, 30) + weak * 2)
-    assert model.judge(pa.array([text]))["score"][0] >= 0.7
-    assert set(model.vocabulary.to_pylist()) == {*strong, *weak, "*"}
+    assert fit_toxicity(*corpus).judge(pa.array([text]))["score"][0] >= 0.7
+    assert telling_terms(corpus) == (200, {*strong, *weak})
 
 
 def test_near_copies_count_once_for_every_term_that_any_of_them_has(spark):
     random = Random(11)
     original, clean = made_up_words(random, 100), [made_up_words(random, 100) for _ in range(160)]
     copies = [edited(random, original, 1) for _ in range(8)]
-    model = fitted_to(spark, copies + [text + INSULTS for text in clean[:3]], clean)
-    assert set(model.vocabulary.to_pylist()) == {*INSULTS, "*"}
-    assert len(model.doc_ids) == 171
+    corpus = corpus_of(spark, copies + [text + INSULTS for text in clean[:3]], clean)
+    assert telling_terms(corpus) == (171, set(INSULTS))
 
 
 def test_the_curve_is_fitted_to_every_example(spark):
-    model = fitted_to(spark, [], [[str(n)] for n in range(12_000)])
+    model = fit_toxicity(*corpus_of(spark, [], [[str(n)] for n in range(12_000)]))
     # With only clean examples, Platt scaling gives 1 / (examples + 2).
     assert model.judge(pa.array(["plain"]))["score"][0] == pytest.approx(1 / 12_002)
 
 
-def test_the_model_keeps_to_its_bounds(labelled):
-    model = fit_toxicity(*labelled, max_examples=120, max_terms=3, max_postings=100)
-    assert 50 < len(model.doc_ids) < 100 and len(model.vocabulary) == 3
+def test_the_bounds_cost_whole_examples_and_never_a_word(labelled):
+    docs = labelled[0].select("doc_id", "text").dropna()
+    model = fit_toxicity(docs, labelled[1], max_examples=120, max_indexed_bytes=30_000)
+    texts = dict(rows_of(docs))
+    indexed = " ".join(texts[doc_id] for doc_id in model.doc_ids)
+    assert 20_000 < len(indexed.encode()) < 30_000 and 0.3 < model.toxic.mean() < 0.5
+    assert set(model.vocabulary.to_pylist()) == {*indexed.split(), OTHER_WORD}
 
 
 def test_without_labels_every_score_is_a_half(spark):
