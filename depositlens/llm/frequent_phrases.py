@@ -3,29 +3,32 @@
 The method is SETM (Houtsma and Swami, "Set-Oriented Mining for Association Rules in Relational
 Databases", 1995), for items that must be adjacent. For each length in turn:
 
-1. The relation of occurrences is stored, sorted by piece and position.
-2. It is grouped and counted, and the frequent groups are numbered.
-3. A semi-join keeps the occurrences of those groups, and gives them the groups' numbers.
-4. A merge join of what is left with itself, on the piece and the next position, gives the
+1. The relation of occurrences is grouped and counted, and the frequent groups are numbered.
+2. A semi-join keeps the occurrences of those groups, and gives them the groups' numbers.
+3. A merge join of what is left with itself, on the piece and the next position, gives the
    occurrences that are one word longer.
+4. These are stored, sorted by piece and position, and are the next relation.
 
 A phrase is thus a pair of numbers, those of the phrases without its last and without its first
 word. Nothing is hashed, so counts are exact. Both halves of a frequent phrase are frequent, so none
 is lost.
 
 Joined occurrences overlap, each ending in the number that the next begins with. A stored row holds
-a whole chain of them, so each number is stored once and no split of a file can part neighbours.
+a whole chain of them, so each number is stored once and no split of a file can part neighbours. No
+longer phrase can reach beyond a chain, so each is a piece of its own from then on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +39,12 @@ from depositlens.llm.workers import (
     as_lists,
     bounds_of,
     flat_bytes,
+    flat_values,
     map_batches,
     map_partitions,
 )
 from depositlens.operators.joins import lookup
+from depositlens.sources.schemas import Schema, ddl
 
 UNKNOWN_LANGUAGE = "und"
 MAX_BROADCAST_BYTES = 64 << 20
@@ -50,7 +55,13 @@ _FOLDING = bytes.maketrans(
 )
 # What a row of a broadcast takes besides its texts.
 _ROW_BYTES = 96
-_CHAINS = "piece long, start int, ids array<long>"
+_BATCHES_PER_COUNT = 8
+_PIECE_BITS = 40
+
+_WORD: Schema = {"lang": "string", "word": "string"}
+_PAIR: Schema = {"head": "long", "tail": "long"}
+_PLACE: Schema = {"piece": "long", "position": "long"}
+_CHAIN = "ids array<long>"
 
 
 class FrequentPhrases(NamedTuple):
@@ -65,6 +76,14 @@ class FrequentPhrases(NamedTuple):
     by_length: list[DataFrame]
 
 
+class _Relation(NamedTuple):
+    """Stored `rows`, and how to `unfold` a batch of them into sorted places and their `keys`."""
+
+    rows: DataFrame
+    keys: Schema
+    unfold: Callable[[pa.RecordBatch], Columns]
+
+
 def frequent_phrases(
     docs: DataFrame, min_count: int, max_words: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> FrequentPhrases:
@@ -73,11 +92,10 @@ def frequent_phrases(
     Frequent groups that measure at most `max_broadcast_bytes` are broadcast, and the relation then
     keeps its order. Otherwise it is shuffled to them and sorted again, with the same result.
     """
-    pieces, keys = _pieces(docs), ["lang", "word"]
-    words = F.posexplode(F.split("text", " ")).alias("position", "word")
-    relation = pieces.select("piece", "lang", words)
-    counts = map_batches(pieces.drop("piece"), _count_words, "lang string, word string, count long")
-    counts = stage(counts.groupBy(*keys).agg(F.sum("count").alias("count")), "word-counts")
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
+    relation = _Relation(docs.select(lang, "text").dropna(), _WORD, _unfold_texts)
+    counts = map_partitions(relation.rows, _count_words, ddl({**_WORD, "count": "long"}))
+    counts = stage(counts.groupBy(*_WORD).agg(F.sum("count").alias("count")), "word-counts")
     groups = _frequent(counts, min_count)
     no_cuts = F.array().cast("array<long>")
     by_length = [
@@ -86,41 +104,24 @@ def frequent_phrases(
         )
     ]
     while len(by_length) < max_words:
-        kept = _occurrences_of(groups, relation, keys, max_broadcast_bytes)
-        chains = stage(map_partitions(kept, merge_adjacent, _CHAINS), "occurrences")
-        relation, keys = _unchained(chains), ["head", "tail"]
-        groups = _frequent(relation.groupBy(*keys).count(), min_count)
+        chains = stage(_extended(relation, groups, max_broadcast_bytes), "occurrences")
+        relation = _Relation(chains, _PAIR, _unfold_chains)
+        groups = _frequent(_count_pairs(chains), min_count)
         by_length.append(stage(_spelled_out(groups, by_length[-1]), "phrases"))
     return FrequentPhrases(counts.groupBy("lang").agg(F.sum("count").alias("n")), by_length)
 
 
 def merge_adjacent(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """Merge-join sorted (`piece`, `position`, `id`) rows with themselves, one position on.
+    """Merge-join sorted (`piece`, `position`, `id`) rows with themselves, one position on."""
+    return (_chains(*columns) for columns in _whole_pieces(batches))
 
-    A place holds one row at most, so the right-hand cursor is always one row ahead of the left.
-    """
-    for pieces, positions, ids in _whole_pieces(batches):
-        joins = (pieces[1:] == pieces[:-1]) & (positions[1:] == positions[:-1] + 1)
-        is_head, is_tail = np.append(joins, False), np.append(False, joins)
-        is_chained, starts_chain = is_head | is_tail, is_head & ~is_tail
-        bounds = bounds_of(is_chained)[np.append(starts_chain, True)]
-        yield {
-            "piece": pieces[starts_chain],
-            "start": positions[starts_chain],
-            "ids": as_lists(ids[is_chained], bounds),
-        }
-
-
-def _unchained(chains: DataFrame) -> DataFrame:
-    """The `piece`, `position`, `head` and `tail` of each occurrence."""
-    offset = F.col("offset")
-    offsets = F.explode(F.sequence(F.lit(0), F.size("ids") - 2))
-    return chains.withColumn("offset", offsets).select(
-        "piece",
-        (F.col("start") + offset).alias("position"),
-        F.get("ids", offset).alias("head"),
-        F.get("ids", offset + 1).alias("tail"),
-    )
+
+def _chains(pieces: np.ndarray, positions: np.ndarray, ids: np.ndarray) -> Columns:
+    """A place holds one row at most, so the right-hand cursor is always one row ahead."""
+    is_tail = (pieces == np.roll(pieces, 1)) & (positions == np.roll(positions, 1) + 1)
+    is_head = np.roll(is_tail, -1)
+    is_chained, starts_chain = is_head | is_tail, is_head & ~is_tail
+    return {"ids": as_lists(ids[is_chained], bounds_of(is_chained)[np.append(starts_chain, True)])}
 
 
 def _whole_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -137,40 +138,46 @@ def _whole_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray
         yield [np.concatenate(parts) for parts in zip(*held)]
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """The relation of single words: each `piece` with its `lang`, and its words as a `text`."""
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    texts = docs.select(lang, "text").where(F.col("text") != "")
-    pieces = map_batches(texts, _split_into_pieces, "lang string, text string")
-    return stage(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
-
-
-def _split_into_pieces(batch: pa.RecordBatch) -> Columns:
-    """The pieces that have words, with a single space between those."""
+def _unfold_texts(batch: pa.RecordBatch) -> Columns:
     data, bounds = flat_bytes(batch["text"])
     pieces = pc.split_pattern(as_binary(data.tobytes().translate(_FOLDING), bounds), b",")
     split = pc.split_pattern(pieces.flatten(), b" ")
     is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    words = as_lists(split.flatten().filter(is_word), bounds_of(is_word)[split.offsets.to_numpy()])
-    has_words = words.value_lengths().to_numpy() > 0
-    return {
-        "lang": batch["lang"].take(pieces.value_parent_indices().filter(has_words)),
-        "text": pc.binary_join(words, b" ").filter(has_words).view(pa.string()),
+    places = _places(bounds_of(is_word)[split.offsets.to_numpy()])
+    return places | {
+        "lang": batch["lang"].take(pieces.value_parent_indices().take(places["piece"])),
+        "word": split.flatten().filter(is_word).view(pa.string()),
     }
 
 
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    words = pc.split_pattern(batch["text"], " ")
-    langs, spellings = batch["lang"].dictionary_encode(), words.flatten().dictionary_encode()
-    of_words = np.repeat(langs.indices.to_numpy(), words.value_lengths().to_numpy())
-    cells = of_words.astype(np.int64) * len(spellings.dictionary) + spellings.indices.to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    lang, word = np.divmod(cells, len(spellings.dictionary))
-    return {
-        "lang": langs.dictionary.take(lang),
-        "word": spellings.dictionary.take(word),
-        "count": counts,
-    }
+def _unfold_chains(batch: pa.RecordBatch) -> Columns:
+    ids, bounds = flat_values(batch["ids"])
+    pairs = {"head": np.delete(ids, bounds[1:] - 1), "tail": np.delete(ids, bounds[:-1])}
+    return _places(bounds - np.arange(len(bounds))) | pairs
+
+
+def _places(bounds: np.ndarray) -> dict[str, np.ndarray]:
+    """The `piece`, counted within the batch, and `position` of the occurrences between bounds."""
+    pieces = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    return {"piece": pieces, "position": np.arange(len(pieces)) - bounds[pieces]}
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def summed(words: pa.Table, *aggregate: object) -> pa.Table:
+        totals = words.group_by(list(_WORD), use_threads=False).aggregate([aggregate])
+        return totals.rename_columns([*_WORD, "count"])
+
+    per_batch = (summed(pa.table(_unfold_texts(batch)), [], "count_all") for batch in batches)
+    while several := list(islice(per_batch, _BATCHES_PER_COUNT)):
+        for counts in summed(pa.concat_tables(several), "count", "sum").to_batches():
+            yield dict(zip(counts.column_names, counts.columns))
+
+
+def _count_pairs(chains: DataFrame) -> DataFrame:
+    position = F.col("position")
+    pairs = chains.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("ids") - 2)))
+    ends = F.get("ids", position).alias("head"), F.get("ids", position + 1).alias("tail")
+    return pairs.groupBy(*ends).count()
 
 
 def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
@@ -178,17 +185,39 @@ def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
     return stage(frequent.withColumn("id", F.monotonically_increasing_id()), "frequent-groups")
 
 
-def _occurrences_of(
-    groups: DataFrame, relation: DataFrame, keys: Sequence[str], max_broadcast_bytes: int
-) -> DataFrame:
-    """The `piece`, `position` and `id` of the groups' occurrences, in the relation's order."""
-    texts = (F.octet_length(name) for name, kind in groups.dtypes if kind == "string")
+def _extended(relation: _Relation, groups: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """The chains of `ids` that the semi-join with the groups and then the merge join give."""
+    texts = (F.octet_length(name) for name, kind in relation.keys.items() if kind == "string")
     (size,) = groups.agg(F.sum(sum(texts, F.lit(_ROW_BYTES).cast("long")))).first()
-    groups, place = groups.select(*keys, "id"), ["piece", "position"]
-    if (size or 0) <= max_broadcast_bytes:
-        return relation.join(F.broadcast(groups), list(keys)).select(*place, "id")
-    kept = lookup(relation, groups, keys, "inner").select(*place, "id")
-    return kept.repartition("piece").sortWithinPartitions(*place)
+    groups, keys = groups.select(*relation.keys, "id"), list(relation.keys)
+    if (size or 0) > max_broadcast_bytes:
+        kept = lookup(_one_row_each(relation), groups, keys, "inner").select(*_PLACE, "id")
+        in_order = kept.repartition("piece").sortWithinPartitions(*_PLACE)
+        return map_partitions(in_order, merge_adjacent, _CHAIN)
+
+    shared, unfold = groups.sparkSession.sparkContext.broadcast(groups.toArrow()), relation.unfold
+
+    def join_and_merge(batch: pa.RecordBatch) -> Columns:
+        occurrences = pa.table(unfold(batch))
+        kept = occurrences.join(shared.value, keys, join_type="inner", use_threads=False)
+        pieces, positions, ids = (kept[name].to_numpy() for name in (*_PLACE, "id"))
+        order = np.argsort(pieces << 32 | positions, kind="stable")
+        return _chains(pieces[order], positions[order], ids[order])
+
+    return map_batches(relation.rows, join_and_merge, _CHAIN)
+
+
+def _one_row_each(relation: _Relation) -> DataFrame:
+    """The occurrences as a table of their own, in which no two pieces have the same number."""
+    unfold = relation.unfold
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        first = TaskContext.get().partitionId() << _PIECE_BITS
+        for occurrences in map(unfold, batches):
+            yield {**occurrences, "piece": occurrences["piece"] + first}
+            first += occurrences["piece"].max(initial=0) + 1
+
+    return stage(map_partitions(relation.rows, number, ddl({**_PLACE, **relation.keys})), "places")
 
 
 def _spelled_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:

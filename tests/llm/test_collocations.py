@@ -73,7 +73,7 @@ def test_the_merge_joins_neighbours_across_batches_but_not_across_pieces():
     for size in range(1, 7):
         merged = merge_adjacent(pa.table(rows).to_batches(size))
         found = [row for columns in merged for row in rows_of(pa.table(columns))]
-        assert found == [(7, 0, [1, 2, 3]), (3, 5, [5, 6])]
+        assert found == [([1, 2, 3],), ([5, 6],)]
 
 
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
