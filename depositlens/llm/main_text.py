@@ -172,8 +172,9 @@ def _byline(post: Element, page: _Page) -> Element | None:
     # An item of an article's own list may well open with a term in bold.
     is_term = post.tag == "li" and parts[0].tag in ("b", "strong")
     is_sentence = parts[0].kind == ("p", None) and not parts[0].below
+    is_prose = any(child.kind == ("p", None) for child in parts[0].below)
     has_body = any(part.tag in BLOCKS for part in parts[1:])
-    return parts[0] if has_body and not is_term and not is_sentence else None
+    return parts[0] if has_body and not (is_term or is_sentence or is_prose) else None
 
 
 def _weigh_thread(thread: Element, bylines: list[Element | None], page: _Page) -> None:

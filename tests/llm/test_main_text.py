@@ -123,9 +123,11 @@ def random_tree(random, depth=0):
 
 
 def markup(node):
+    """Classes that mean nothing keep siblings from looking like the posts of one template."""
     if isinstance(node, str):
         return node
-    return f"<{node[0]}>{''.join(map(markup, node[1]))}</{node[0]}>"
+    content = "".join(map(markup, node[1]))
+    return f'<{node[0]} class="c{len(content)}">{content}</{node[0]}>'
 
 
 def plainly_extracted(body):
@@ -165,7 +167,7 @@ def test_density_decides_as_in_a_plain_recursion(monkeypatch):
     random, frame = Random(2), ("div", [("span", ["x"])] * 20)
     trees = [("body", [frame, random_tree(random), frame]) for _ in range(60)]
     expected = {markup(tree): "\n".join(plainly_extracted(tree)) for tree in trees}
-    expected = {page: text for page, text in expected.items() if "<p>" in page}
+    expected = {page: text for page, text in expected.items() if "</p>" in page}
 
     def agreements():
         return sum(main_text(page) == text for page, text in expected.items())
