@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from depositlens.llm.workers import as_lists, bounds_of
 
@@ -46,9 +46,9 @@ class Hashes(NamedTuple):
         """The hashes as a column of type `array<long>`."""
         return as_lists(self.values.view(np.int64), self.bounds)
 
-    def fingerprints(self) -> list[bytes]:
-        """A 128-bit digest of each text's hashes."""
-        return [xxh3_128_digest(self.values[a:b]) for a, b in pairwise(self.bounds.tolist())]
+    def fingerprints(self) -> list[int]:
+        """A 63-bit digest of each text's hashes."""
+        return [xxh3_64_intdigest(self.values[a:b]) >> 1 for a, b in pairwise(self.bounds.tolist())]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

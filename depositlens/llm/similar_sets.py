@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from depositlens.llm.linking import linked_components, with_roots
 from depositlens.llm.shingles import Hashes, joined_hashes, scramble
 from depositlens.llm.staging import sparse_lookup, stage
-from depositlens.llm.workers import Columns, flat_values
+from depositlens.llm.workers import Columns, bounds_of, flat_values
 from depositlens.operators.joins import lookup
 
-SKETCH_SCHEMA = "n_shingles long, fingerprint binary, buckets array<long>"
+SKETCH_SCHEMA = "n_shingles long, node long, buckets array<long>"
 
 _MATRIX_CELLS = 1 << 22
 
@@ -29,6 +29,7 @@ class Banding:
 
     bands: int
     rows: int
+    threshold: float
 
     @classmethod
     def tuned(cls, threshold: float, rows: int, miss_rate: float) -> Banding:
@@ -36,8 +37,8 @@ class Banding:
         if not (0 < threshold <= 1 and 0 < miss_rate < 1):
             raise ValueError("the threshold must lie in (0, 1] and the miss rate in (0, 1)")
         if threshold == 1:
-            return cls(1, rows)
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-(threshold**rows))), rows)
+            return cls(1, rows, threshold)
+        return cls(math.ceil(math.log(miss_rate) / math.log1p(-(threshold**rows))), rows, threshold)
 
     @property
     def size(self) -> int:
@@ -45,16 +46,16 @@ class Banding:
         return self.bands * self.rows
 
     def columns(self, sets: Hashes, sketches: np.ndarray) -> Columns:
-        """The columns of `SKETCH_SCHEMA`, from one row of `sketches` for each set."""
+        """The columns of `SKETCH_SCHEMA`, from one row of `sketches` for each set.
+
+        Equal sets are one `node`. A set so small that only an equal one is like it needs no bucket.
+        """
         buckets = scramble(np.arange(1, self.bands + 1, dtype=np.uint64))
         for row in range(self.rows):
             buckets = joined_hashes(buckets, sketches[:, row :: self.rows])
-        per_set = Hashes(buckets.ravel(), np.arange(len(sketches) + 1) * self.bands)
-        return {
-            "n_shingles": sets.sizes,
-            "fingerprint": sets.fingerprints(),
-            "buckets": per_set.column(),
-        }
+        is_due = Jaccard(self.threshold).tolerates_change(sets.sizes.astype(np.int64))
+        per_set = Hashes(buckets[is_due].ravel(), bounds_of(is_due * self.bands))
+        return {"n_shingles": sets.sizes, "node": sets.fingerprints(), "buckets": per_set.column()}
 
 
 class Jaccard:
@@ -66,6 +67,10 @@ class Jaccard:
     def _reaches(self, shared, sizes):
         return shared * self._whole >= (sizes - shared) * self._part
 
+    def tolerates_change(self, sizes: np.ndarray) -> np.ndarray:
+        """Whether a set of each size is like the nearest other there can be, with one more."""
+        return self._reaches(sizes, 2 * sizes + 1)
+
     def is_link(self, left: Column, right: Column) -> Column:
         """The test for two columns of distinct hashes."""
         shared = F.size(F.array_intersect(left, right)).cast("long")
@@ -133,19 +138,14 @@ def classify_sets(
     larger than the texts they come from, so they are not kept. `fetch` is given the few sketched
     rows that collide, each with its `node`, and returns (`node`, `payload`) with the full set.
     """
-    units = stage(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches")
-    equal = units.where("n_shingles > 0").groupBy("fingerprint")
-    ends = equal.agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    firsts = stage(ends.where("first < last").drop("last"), "equal-sets")
-    marked = sparse_lookup(units, firsts, "fingerprint")
-    representative, similarity = F.coalesce("first", "node"), Jaccard(threshold)
-
-    distinct = marked.where((F.col("node") == representative) & (F.col("n_shingles") > 0))
-    roots = linked_components(
-        distinct.select("node", F.explode("buckets").alias("bucket")),
-        lambda nodes: fetch(sparse_lookup(units, stage(nodes, "colliding"), "node", "inner")),
-        similarity,
-        similarity.rarest_shingles,
-    )
-    classified = with_roots(marked.withColumn("node", representative), roots)
-    return stage(classified.drop("node", "first", "fingerprint", "buckets"), "classes")
+    own_node = F.bitwise_not(F.monotonically_increasing_id())
+    node = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(own_node)
+    units, similarity = stage(sketched.withColumn("node", node), "sketches"), Jaccard(threshold)
+
+    def fetch_one_each(nodes: DataFrame) -> DataFrame:
+        colliding = sparse_lookup(units.drop("buckets"), stage(nodes, "colliding"), "node", "inner")
+        return fetch(colliding.dropDuplicates(["node"]))
+
+    buckets = units.select("node", F.explode("buckets").alias("bucket"))
+    roots = linked_components(buckets, fetch_one_each, similarity, similarity.rarest_shingles)
+    return stage(with_roots(units.drop("buckets"), roots).drop("node"), "classes")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -18,9 +17,8 @@ from depositlens.sources.scratch import materialize
 # Rows of a few numbers each, so a broadcast of this many takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
-# A Bloom filter of this many 64-bit words lets one stranger in twenty pass at five million keys.
-_FILTER_WORDS = 1 << 19
-_BITS_PER_KEY = 3
+# A Bloom filter gets a 64-bit word for every two keys, up to this many words, which take 8 MB.
+_MAX_FILTER_WORDS = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # For each session, the value of the setting that each write in progress found, oldest first.
@@ -38,30 +36,34 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def broadcast_if_few(staged: DataFrame) -> DataFrame:
+def broadcast_if_few(staged: DataFrame, array: str | None = None) -> DataFrame:
     """Mark a staged table of fixed-width rows for broadcast, if a count shows that it is small.
 
     That spares the other side of a join, often whole texts, its shuffle. A larger table is
-    returned as it is and joined by a shuffle, with the same result.
+    returned as it is and joined by a shuffle, with the same result. If the table has an `array`,
+    each element counts as a row.
     """
-    return F.broadcast(staged) if staged.count() <= MAX_BROADCAST_ROWS else staged
+    counted = staged.select(F.explode_outer(array)) if array else staged
+    return F.broadcast(staged) if counted.count() <= MAX_BROADCAST_ROWS else staged
 
 
 def sift(rows: DataFrame, staged: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` may be in a staged table, and those whose key surely is not.
 
-    This shuffles none of the rows. They pass a Bloom filter of fixed size, which is broadcast. The
-    more keys there are, the more rows it leaves in doubt.
+    This shuffles none of the rows. They pass a Bloom filter of bounded size, which every task gets.
+    It leaves under one stranger in a hundred in doubt, and more beyond two million keys.
     """
-    code, one = F.xxhash64(key), F.lit(1).cast("long")
-    word = F.pmod(code, _FILTER_WORDS).alias("_word")
-    places = (F.pmod(F.shiftright(code, 32 + 6 * n), 64).cast("int") for n in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", one, place) for place in places)
-    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
-    words = stage(staged.groupBy(word).agg(F.bit_or(mask).alias("_bits")), "filter")
-    tested = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+    size, code = min(staged.count() // 2 + 1, _MAX_FILTER_WORDS), F.xxhash64(key)
+    word = F.pmod(F.shiftright(code, 12), size).cast("int").alias("word")
+    places = (F.pmod(F.shiftright(code, bits), 64).cast("int") for bits in (0, 6))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    mask = first.bitwiseOR(second).alias("mask")
+    blank = rows.sparkSession.range(0, size, numPartitions=1).selectExpr("int(id)", "0L")
+    words = staged.select(word, mask).union(blank).groupBy("word").agg(F.bit_or("mask").alias("on"))
+    in_order = F.sort_array(F.collect_list(F.struct("word", "on")))["on"].alias("words")
+    bloom = stage(words.agg(in_order), "filter").scalar()
+    unset = F.bitwise_not(F.get(bloom, word)).bitwiseAND(mask)
+    return rows.where(unset == 0), rows.where(unset != 0)
 
 
 def sparse_lookup(rows: DataFrame, staged: DataFrame, key: str, how: str = "left") -> DataFrame:

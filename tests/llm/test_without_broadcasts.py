@@ -44,7 +44,7 @@ def test_a_full_filter_changes_no_result(spark, sample_book, forbid_broadcasts,
 
     expected = result()
     forbid_broadcasts()
-    monkeypatch.setattr(staging, "_FILTER_WORDS", 4)
+    monkeypatch.setattr(staging, "_MAX_FILTER_WORDS", 4)
     assert result() == expected
 
 
