@@ -26,6 +26,10 @@ from depositlens.llm.tiles import block_share, compare_in_tiles, tile_loads
 from depositlens.llm.workers import Columns
 from depositlens.operators.graphs import connected_components
 from depositlens.operators.joins import lookup
+from depositlens.operators.rows import append
+
+# The bucket rows are the largest shuffle. Taken in portions, only one lies on disk at a time.
+_PORTIONS = 3
 
 
 class Similarity(Protocol):
@@ -74,8 +78,10 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _stars(buckets: DataFrame) -> DataFrame:
     """Each `node` with the `pivot` of each of its buckets, unless it is that itself."""
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    pivots = stage(ends.where("pivot < last").drop("last"), "pivots")
+    ends = F.min("node").alias("pivot"), F.max("node").alias("last")
+    portions = (buckets.where(F.pmod("bucket", _PORTIONS) == n) for n in range(_PORTIONS))
+    shared = (portion.groupBy("bucket").agg(*ends).where("pivot < last") for portion in portions)
+    pivots = append(*(stage(portion.drop("last"), "pivots") for portion in shared))
     around = sparse_lookup(buckets, pivots, "bucket", "inner").where("node != pivot")
     return stage(around.select("pivot", "node").distinct(), "stars")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depositlens.llm.documents import keyed_rows
 from depositlens.llm.repeated_paragraphs import repeated_paragraphs
 from depositlens.llm.repeated_runs import repeated_runs
-from depositlens.llm.staging import sift, stage
+from depositlens.llm.staging import broadcast_if_few, sift, stage
 from depositlens.llm.word_ranges import merge_ranges
 from depositlens.llm.workers import Columns, map_column
 from depositlens.operators.joins import lookup
@@ -58,7 +58,7 @@ def remove_repeated_passages(
     doubtful, intact = sift(keyed_rows(docs.drop("removed")), cuts, "document")
     cut = map_column(docs.sparkSession, _cut_texts, _CUT_TYPE)
     shortened = (
-        lookup(doubtful, cuts, ["document"])
+        lookup(doubtful, broadcast_if_few(cuts, "ranges"), ["document"])
         .withColumn("cut", cut("row.text", "ranges"))
         .select(F.col("row").withField("text", F.col("cut.text")).alias("row"), "cut.removed")
     )
