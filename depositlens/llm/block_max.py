@@ -55,7 +55,7 @@ class BlockMaxIndex:
     A *cell* is the postings of one term in one block.
     """
 
-    def __init__(self, vectors: SparseRows, term_count: int, block_rows: int = 128):
+    def __init__(self, vectors: SparseRows, term_count: int, block_rows: int = 256):
         rows, lengths = vectors.rows, np.bincount(vectors.terms, minlength=term_count)
         by_share = np.lexsort((vectors.values * lengths[vectors.terms], rows))
         leads = by_share[vectors.bounds[1:][np.diff(vectors.bounds) > 0] - 1]
@@ -93,16 +93,16 @@ class BlockMaxIndex:
     def _best_ranks(self, queries: SparseRows, k: int) -> np.ndarray:
         """Score each query's most promising block, then ever more of those that are still open."""
         shape, owners = (queries.row_count, len(self._rows)), queries.rows
-        entries, cells = _expand(self._term_bounds, queries.terms)
-        pairs = owners[entries] * shape[1] + self._cell_blocks[cells]
-        values, columns = queries.values[entries], self._columns[queries.terms]
-        limits = np.bincount(pairs, values * self._cell_maxima[cells], shape[0] * shape[1])
-        limits = np.ceil(limits.reshape(shape) * _SCORE_UNITS)
-        turns = np.argsort(np.argsort(-limits))
-
+        columns = self._columns[queries.terms]
         dense, is_dense = np.zeros((shape[0], len(self._dense_terms))), columns >= 0
         dense[owners[is_dense], columns[is_dense]] = queries.values[is_dense]
-        pairs, cells, values = (part[~is_dense[entries]] for part in (pairs, cells, values))
+        entries, cells = _expand(self._term_bounds, queries.terms[~is_dense])
+        pairs = (owners[~is_dense] * shape[1])[entries] + self._cell_blocks[cells]
+        values = queries.values[~is_dense][entries]
+
+        limits = np.bincount(pairs, values * self._cell_maxima[cells], shape[0] * shape[1])
+        limits = np.ceil((limits.reshape(shape) + dense @ self._dense_maxima) * _SCORE_UNITS)
+        turns = np.argsort(np.argsort(-limits))
         best, turn = np.zeros((shape[0], k), np.int64), 1
         while (is_open := limits >= np.maximum(best[:, :1] >> 32, 1)).any():
             is_due = is_open & (turns < turn)
@@ -138,6 +138,10 @@ class BlockMaxIndex:
         matrices[places] = self._weights[postings]
         return matrices
 
+    @cached_property
+    def _dense_maxima(self) -> np.ndarray:
+        return self._dense_blocks.max(axis=2).T
+
 
 def _expand(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every position in the chosen ones of some ranges, after the number of its choice."""
