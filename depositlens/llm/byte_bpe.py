@@ -44,7 +44,8 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, *, round_trip: bool = Fa
     The offsets count characters, with the end excluded. Tokens that share a character each span
     the whole of it. Nothing is added, padded or truncated, however long the text. A rank file has
     no special tokens; those of a `.json` file are recognised in the text. A null or empty text
-    has no tokens. Null ids stay null, repeated rows repeat, and other columns are ignored.
+    has no tokens. Null ids stay null, repeated rows repeat, and other columns are ignored. An
+    empty table gives an empty one.
 
     `round_trip` adds `data`, the bytes that the ids decode to. That takes one Python worker per
     task, where a following `decode_ids` would take a second.

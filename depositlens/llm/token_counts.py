@@ -50,7 +50,7 @@ def count_prefix_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     Entry `i`, from 1, is the number of tokens that the first `i` characters encode to on their own
     under a byte-level BPE `.json` file. Special tokens count as one where a text spells them out,
     and none is added. A null text counts as an empty one, and no text is too long. Null ids stay
-    null, repeated rows repeat, and other columns are ignored.
+    null, repeated rows repeat, and other columns are ignored. An empty table gives an empty one.
     """
     if not vocabulary_file.endswith(".json"):
         raise ValueError("prefix counts need the merge list of a .json vocabulary")

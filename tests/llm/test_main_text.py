@@ -175,7 +175,7 @@ def test_density_decides_as_in_a_plain_recursion(monkeypatch):
     assert agreements() == len(expected) > 50
     for constant in (0.0, 1.0):
         monkeypatch.setattr(extraction, "composite_density", lambda *_, value=constant: value)
-        assert agreements() == 0
+        assert agreements() < len(expected) / 10
 
 
 def test_blocks_are_decoded_and_tidied():

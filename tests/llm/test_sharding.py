@@ -36,6 +36,20 @@ def test_every_shard_has_the_mixture(docs):
         assert all(abs(counts[source, shard] - total / 16) <= 2 for shard in range(16))
 
 
+def test_places_are_those_of_two_plain_sorts(docs):
+    def uniform(columns):
+        return f"shiftrightunsigned(xxhash64(0, {columns}), 11) / pow(2, 53)"
+
+    drawn = sorted(rows_of(docs.selectExpr(uniform("doc_id, text"), "doc_id", "source")))
+    phases = dict(rows_of(docs.selectExpr("source", uniform("coalesce('=' || source, '')"))))
+    sizes, ranks, fractions = Counter(source for *_, source in drawn), Counter(), []
+    for _, doc_id, source in drawn:
+        fractions.append(((ranks[source] + phases[source]) / sizes[source], doc_id))
+        ranks[source] += 1
+    placed = rows_of(assign_shards(docs, 16).orderBy("shard", "slot").select("doc_id"))
+    assert placed == [(doc_id,) for _, doc_id in sorted(fractions)]
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(docs, configure):
     placed = bag(assign_shards(docs, 7))
     assert len(placed & bag(assign_shards(docs, 7, seed=1))) < 20
