@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal, InvalidOperation
 from pathlib import Path
@@ -78,7 +78,7 @@ def _add_options(command: ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag = f"--{name.replace('_', '-')}"
         option = _OPTIONS.get(name) or _OPTIONS[types[name]]
-        command.add_argument(flag, default=parameter.default, **option)
+        command.add_argument(flag, **{"default": parameter.default, **option})
     command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
     command.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="of --output")
     command.add_argument(
@@ -148,7 +148,8 @@ _OPTIONS = {
     str | None: _option(str, "FOLDER"),
     "copy_dir": _option(str, "FOLDER", "the data folder of the copy; default: the store's"),
     "database": _option(str, "NAME", "of the session's catalog; default: named after the store"),
-    "secret": _option(_secret, "FILE", "a file that holds the secret; default: a public one"),
+    # The job's own default is a secret, and must not be taken for the name of a file.
+    "secret": _option(_secret, "FILE", "a file that holds the secret") | {"default": SUPPRESS},
     "sequence": _option(str, "COLUMN"),
     "store_dir": _option(str, "FOLDER", "where to keep tables and resume; default: a new folder"),
 }
