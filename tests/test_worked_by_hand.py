@@ -1,6 +1,6 @@
 """Results worked out by hand from each job's rules, with no SQL or other code as a go-between."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -232,3 +232,61 @@ def test_balance_at_contract_start(result):
         (4, 2, 24, False),
         (5, 0, None, None),
     ]
+
+
+def test_type_currency_grid(result):
+    held = {("CP", "VND"): 4_000_000, ("TNHH", "EUR"): 3_300_000}
+    cells = [(code, unit) for code in ("CP", "TNHH", "HTX") for unit in ("VND", "USD", "EUR")]
+    expected = [(*cell, 1, 1, held[cell]) if cell in held else (*cell, 0, 0, 0) for cell in cells]
+    assert bag(result("type_currency_grid", **WORKED_EXAMPLE)) == bag(expected)
+
+
+def test_balance_changes(result):
+    assert sorted(result("balance_changes", **WORKED_EXAMPLE)) == [
+        ("A1", "VND", 1_000_000, 1_500_000, 500_000, "up"),
+        ("A2", "USD", 100, 300, 5_000_000, "up"),
+        ("A3", "USD", 0, 20, 500_000, "new"),
+        ("A3", "VND", Decimal("200000.30"), Decimal("200000.30"), 0, "same"),
+        ("A4", "EUR", 0, 10, 330_000, "new"),
+    ]
+
+
+def test_customers_with_contracts(result):
+    assert bag(result("customers_with_contracts", **WORKED_EXAMPLE)) == bag(
+        [
+            ("C1", "A1", "CP", 1, "VND", 4_000_000, date(2024, 12, 1)),
+            ("C2", "A2", "TNHH", 4, "EUR", 100, date(2025, 1, 15)),
+            ("C2", "A2", "TNHH", 5, "JPY", 50, date(2025, 1, 1)),
+            *((*ids, *[None] * 5) for ids in [("C3", "A3"), ("C4", "A4"), ("C5", None)]),
+        ]
+    )
+
+
+def test_customers_with_balance(result):
+    assert sorted(result("customers_with_balance", **WORKED_EXAMPLE)) == [
+        ("C1", "A1", 1, 1_500_000, datetime(2024, 3, 1, 9)),
+        ("C2", "A2", 1, 7_500_000, datetime(2024, 6, 30, 10)),
+        ("C3", "A3", 2, Decimal("700000.30"), datetime(2024, 5, 1, 9)),
+        ("C4", "A4", 1, 330_000, datetime(2024, 2, 1, 9)),
+        ("C5", None, 0, 0, None),
+    ]
+
+
+def test_type_suggestions(result):
+    names = {"C1": "one other", "C2": "again another", "C3": "One", "C4": None}
+    customers = [(who, None, "DN", "CP", name) for who, name in names.items()]
+    assert sorted(result("type_suggestions", customers=customers, enterprise_types=TYPES)) == [
+        ("C1", None, "CP", 2, "other", False),
+        ("C2", None, "CP", 2, "again", True),
+        ("C3", None, "CP", 0, None, False),
+        ("C4", None, "CP", 0, None, False),
+    ]
+
+
+def test_latest_per_account_and_recency(result):
+    midnight, later = datetime(2024, 6, 30), datetime(2024, 6, 30, 0, 0, 1)
+    rows = [("VND", None, 9), ("USD", midnight, 5), ("EUR", midnight, 5), ("VND", midnight, None)]
+    ledger = ledger_rows(*(("A", *row) for row in rows), ("A", "VND", later, 1))
+    assert result("latest_per_account", demand_ledger=ledger) == [("A", "USD", midnight, 5)]
+    ranked = sorted(result("transactions_by_recency"))
+    assert [row[1:3] for row in ranked] == [(1, 5), (2, 2), (3, 3), (4, 4), (5, 1)]
