@@ -19,7 +19,11 @@ from depositlens.llm.toxicity import drop_toxic
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents rejects. Null and empty texts stay.
+
+    Texts of any length are read whole, other columns pass whatever their names, and an empty table
+    gives an empty one.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -27,6 +31,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Keep the document with the least id of each group of exact and near copies.
 
     Null and blank texts are copies of nothing. Rows equal in both id and text count as one.
+    Texts of any length are read whole, other columns pass whatever their names, and an empty table
+    gives an empty one.
     """
     return drop_near_duplicates(docs)
 
@@ -35,6 +41,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages of 50 words or more that an earlier document has, and recount `n_chars`.
 
     A document goes only if nothing is left of it; one that was null or empty before stays.
+    Texts of any length are read whole, other columns pass whatever their names, and an empty table
+    gives an empty one.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others))
@@ -46,14 +54,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Wordless ones stay."""
+    """Drop the documents of which a twentieth or more is benchmark text. Wordless ones stay.
+
+    Texts of any length are read whole, other columns pass whatever their names, and an empty table
+    gives an empty one.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, with their count and the digests that prove the round trip.
 
-    A null text has no tokens.
+    A null text has no tokens, and one of any length is encoded whole. Other columns are ignored,
+    and an empty table gives an empty one.
     """
     return round_trip_digests(docs)
 
