@@ -66,7 +66,8 @@ class BlockMaxIndex:
 
         order = np.lexsort((places[rows], vectors.terms))
         terms, self._weights = vectors.terms[order], vectors.values[order]
-        blocks, self._offsets = np.divmod(places[rows[order]], block_rows)
+        blocks, offsets = np.divmod(places[rows[order]], block_rows)
+        self._offsets = offsets.astype(np.min_scalar_type(block_rows - 1))
         starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
         self._cell_bounds = np.append(starts, len(terms)).astype(np.int32)
         self._cell_blocks = blocks[starts]

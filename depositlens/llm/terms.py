@@ -13,6 +13,7 @@ STEM_MARK = "*"
 # Words that a vocabulary lacks count towards this term, which no word or stem can be mistaken for.
 OTHER_WORD = "?"
 
+_TEXTS_AT_ONCE = 64
 _STEM_LENGTHS = (5, 7)
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -35,12 +36,18 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
     per_token = bounds_of(np.bincount(sources, minlength=len(tokens.dictionary)))
     of_tokens = as_lists(numbers[np.argsort(sources, kind="stable")], per_token)
 
-    terms, bounds = flat_values(of_tokens.take(tokens.indices))
-    row_starts = np.arange(len(texts) + 1) * max(len(vocabulary), 1)
-    per_text = np.diff(bounds[bounds_of(split.value_lengths().to_numpy())])
-    cells, counts = np.unique(np.repeat(row_starts[:-1], per_text) + terms, return_counts=True)
-    terms = (cells % max(len(vocabulary), 1)).astype(np.int32)
-    return SparseRows(np.searchsorted(cells, row_starts), terms, counts), vocabulary
+    # An occurrence takes tens of bytes until it is counted, so few texts are counted at a time.
+    width, token_bounds = max(len(vocabulary), 1), bounds_of(split.value_lengths().to_numpy())
+    counted = [np.empty((2, 0), np.int64)]
+    for first in range(0, len(texts), _TEXTS_AT_ONCE):
+        edges = token_bounds[first : first + _TEXTS_AT_ONCE + 1]
+        terms, bounds = flat_values(of_tokens.take(tokens.indices[edges[0] : edges[-1]]))
+        row_starts = (first + np.arange(len(edges) - 1)) * width
+        cells = np.repeat(row_starts, np.diff(bounds[edges - edges[0]])) + terms
+        counted.append(np.unique(cells, return_counts=True))
+    cells, counts = map(np.concatenate, zip(*counted))
+    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
+    return SparseRows(bounds, (cells % width).astype(np.int32), counts), vocabulary
 
 
 def _terms_of_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, int]:

@@ -30,6 +30,7 @@ from depositlens.llm.workers import (
     map_batches,
     map_column,
     map_partitions,
+    release_memory,
 )
 
 REJECTION_SCORE = 0.7
@@ -58,6 +59,7 @@ class ToxicityModel:
         """The `score` and `evidence` of each text."""
         counts, _ = count_terms(texts.fill_null(""), self.vocabulary)
         vectors = _unit_vectors(counts, self.term_weights[counts.terms])
+        release_memory()
         rows, cosines = self.index.nearest(vectors, self.neighbours)
         scores = _logistic(self.curve[0] + self.curve[1] * self.toxic_shares(rows, cosines))
         return {"score": scores, "evidence": self._evidence(rows, cosines)}

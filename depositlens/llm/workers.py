@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -34,6 +36,17 @@ def prepare_workers(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Arrow and NumPy allocate from different heaps, and each keeps its own peak. A worker outlives
+    its task, and would hold both while the JVM needs the memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def map_partitions(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -51,8 +64,7 @@ def map_partitions(
         parts = (part for batch in batches for part in _halved(batch, batch_bytes))
         for columns in work(parts):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        # The worker outlives the task, and would hold its peak while the JVM needs the memory.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -78,6 +90,7 @@ def map_column(
         batch = pa.record_batch(list(columns), [str(n) for n in range(len(columns))])
         results = (work(*part.columns) for part in _halved(batch, BATCH_BYTES))
         batches = [pa.RecordBatch.from_pydict(result, arrow_schema) for result in results]
+        release_memory()
         return pa.Table.from_batches(batches, arrow_schema).to_struct_array().combine_chunks()
 
     # Otherwise a later filter on the result is given a copy of the call, and a worker of its own.
