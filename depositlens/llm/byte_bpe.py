@@ -32,8 +32,11 @@ from depositlens.llm.workers import (
     flat_bytes,
     flat_values,
     map_batches,
+    release_memory,
 )
 
+# Ids and offsets take five times the bytes of their text, in the worker and again in the JVM.
+_ENCODING_BATCH_BYTES = 1 << 20
 _CHUNKS_PER_CALL = 64
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -64,7 +67,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, *, round_trip: bool = Fa
 
     schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
     schema += ", data binary" if round_trip else ""
-    return map_batches(texts_of(docs), encode, schema)
+    return map_batches(texts_of(docs), encode, schema, _ENCODING_BATCH_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str, *, errors: str = "replace") -> DataFrame:
@@ -123,7 +126,9 @@ class _Codec:
 def _codec(definition: str) -> _Codec:
     """Built once per Python worker. Spark gives a task one core, so the library gets no threads."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Codec(definition)
+    codec = _Codec(definition)
+    release_memory()
+    return codec
 
 
 def _character_offsets(
