@@ -55,7 +55,7 @@ class BlockMaxIndex:
     A *cell* is the postings of one term in one block.
     """
 
-    def __init__(self, vectors: SparseRows, term_count: int, block_rows: int = 256):
+    def __init__(self, vectors: SparseRows, term_count: int, block_rows: int = 512):
         rows, lengths = vectors.rows, np.bincount(vectors.terms, minlength=term_count)
         by_share = np.lexsort((vectors.values * lengths[vectors.terms], rows))
         leads = by_share[vectors.bounds[1:][np.diff(vectors.bounds) > 0] - 1]
