@@ -16,7 +16,8 @@ from depositlens.operators.windows import SlicedWindow
 from depositlens.plans.book import PAIR
 from depositlens.sources.schemas import LEDGER
 from depositlens.sources.store import StoredTable, store_or_scratch
-from depositlens.sources.tables import Source, open_tables
+from depositlens.sources.scratch import materialize
+from depositlens.sources.tables import Source, has_files, open_tables
 
 
 def ledger_up_to(
@@ -57,12 +58,14 @@ def period_activity(
     )
 
 
-def transactions_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_by_recency(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every account's transactions numbered from newest to oldest, across its currencies."""
-    tables = open_tables(spark, data_dir)
+    ledger = open_tables(spark, data_dir).ledger
     columns = ("txn_id", "currency", "txn_ts", "balance")
     # A row's position in its file lets even a mass of exact copies be cut into slices.
-    ledger = tables.ledger.select("account_id", *columns, "_metadata.row_index")
+    if not has_files(ledger):
+        ledger = materialize(ledger.select("account_id", *columns), "ledger")
+    ledger = ledger.select("account_id", *columns, "_metadata.row_index")
     window = SlicedWindow(ledger, ["account_id"], [*RECENCY, "currency", "txn_id", "row_index"])
     numbered = window.row_number(ledger, "recency", descending=True)
     return numbered.select("account_id", "recency", *columns)

@@ -14,12 +14,12 @@ from depositlens.plans.report import corrected
 from depositlens.plans.storage.balances import BALANCES, refresh_snapshots
 from depositlens.plans.storage.ledger_files import LedgerFiles
 from depositlens.sources.store import store_or_scratch
-from depositlens.sources.tables import open_tables
+from depositlens.sources.tables import Source, open_tables
 
 
 def report_from_snapshots(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     store_dir: str | None = None,
     opening: DateLike = OPENING,
     closing: DateLike = CLOSING,

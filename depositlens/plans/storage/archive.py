@@ -17,7 +17,7 @@ from depositlens.plans.storage.ledger_files import rows_in_files
 from depositlens.sources.folders import create_file, matching_paths
 from depositlens.sources.schemas import LEDGER, LEDGER_MONTH, ddl, no_rows
 from depositlens.sources.store import PART, Commit, ParquetCommits, store_or_scratch
-from depositlens.sources.tables import FILE, open_tables, table_files
+from depositlens.sources.tables import FILE, Source, open_tables, table_files
 
 ARCHIVED = "archived"
 CARRIED = "carried"
@@ -59,7 +59,7 @@ class ArchivedLedger(ParquetCommits):
         """The live ledgers of earlier closes, for a housekeeping job to remove."""
         return self._folders(self.live_commits()[1:], *_LIVE)
 
-    def close(self, data_dir: str, cutoff: date) -> None:
+    def close(self, data_dir: Source, cutoff: date) -> None:
         """Take in the source's new files, and archive what was superseded before `cutoff`."""
         closed_at = self.cutoff()
         if closed_at and cutoff < closed_at:
@@ -108,7 +108,7 @@ def with_disposition(ledger: DataFrame, cutoff: DateLike) -> DataFrame:
 
 
 def ledger_archive(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: DateLike = OPENING
+    spark: SparkSession, data_dir: Source, store_dir: str | None = None, cutoff: DateLike = OPENING
 ) -> DataFrame:
     """Split the ledger into an archive and a smaller live ledger, and return control totals.
 

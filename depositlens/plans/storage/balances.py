@@ -126,7 +126,7 @@ def _taken_in(
 
 def month_end_snapshot_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     store_dir: str | None = None,
     first: DateLike = HISTORY_START,
     last: DateLike = HISTORY_END,

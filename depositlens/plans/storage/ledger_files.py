@@ -11,7 +11,7 @@ from depositlens.functions.dates import Cutoff
 from depositlens.operators.rows import append
 from depositlens.operators.snapshots import later_than, up_to
 from depositlens.sources.store import StoredTable
-from depositlens.sources.tables import FILE, open_tables, table_files
+from depositlens.sources.tables import FILE, Source, open_tables, table_files
 
 _SPANS = {**FILE, "first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz"}
 
@@ -44,7 +44,7 @@ class LedgerFiles:
     all history. A file's times are read once, when it is first seen.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: Source, store_dir: str):
         # Listed before the ledger is opened, so that no file is recorded without being readable.
         self.files = table_files(spark, data_dir, "demand_ledger")
         self.rows = open_tables(spark, data_dir).ledger

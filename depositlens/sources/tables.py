@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache, lru_cache, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from depositlens.sources.folders import file_version, is_file, matching_paths
 from depositlens.sources.schemas import LEDGER_MONTH, TABLE_SCHEMAS, Schema, check_columns, ddl
+from depositlens.sources.scratch import materialize
 
 # Stands in a ledger's folder if the library itself partitioned it by `LEDGER_MONTH`.
 BY_MONTH_MARKER = "_PARTITIONED_BY_TXN_MONTH"
@@ -42,10 +44,27 @@ def _stored_columns(spark: SparkSession, path: str, version: tuple) -> frozenset
     return frozenset(map(str.lower, spark.read.parquet(path).columns))
 
 
-def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The `FILE` columns of each of a table's files, none of which is opened."""
-    listing = spark.read.format("binaryFile").load(table_path(data_dir, name))
-    return listing.select(*(f"_metadata.{column}" for column in FILE))
+def has_files(table: DataFrame) -> bool:
+    """Whether each row knows its file, as those of a stored table do and those of a view do not."""
+    try:
+        table.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
+def table_files(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """The `FILE` columns of each of a table's files as they are now.
+
+    The files of a data folder are not opened. Those of a catalog table may lie anywhere, so they
+    are found by a scan that reads no column, and one without rows is left out.
+    """
+    columns = [f"_metadata.{column}" for column in FILE]
+    if not isinstance(source, BankTables):
+        return spark.read.format("binaryFile").load(table_path(source, name)).select(*columns)
+    if not has_files(source.table(name)):
+        raise ValueError(f"{name} must be a table of files, so that its new rows can be told apart")
+    return materialize(source.table(name).select(*columns).distinct(), "table-files")
 
 
 def present_tables(spark: SparkSession, data_dir: str) -> list[str]:
