@@ -51,7 +51,7 @@ class Cosine:
 
 
 def embedding_duplicate_classes(
-    embeddings: DataFrame, *, threshold: float = 0.9, recall: float = 0.995
+    embeddings: DataFrame, *, threshold: float = 0.9, recall: float = 0.995, sample_size: int = 2000
 ) -> DataFrame:
     """For each (`vec_id`, `embedding`) row: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -59,6 +59,7 @@ def embedding_duplicate_classes(
     pair exactly at the threshold with probability `recall` at any table size, and closer pairs more
     surely. `component_id` is the least id that links lead to, and `kept` says that it is the row's
     own. `n_links` counts all direct links within the component, whether hashing found them or not.
+    The size of the cells is fitted to at most `sample_size` vectors; all vectors are then hashed.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, nor
     do vectors of different lengths. Each row counts on its own: repeated rows are linked, rows that
@@ -75,8 +76,10 @@ def embedding_duplicate_classes(
     rows = stage(rows, "vectors")
     vectors = rows.select("node", "payload").dropna()
 
+    count = rows.count()
+    hashing = LatticeHash.tuned(threshold, count, recall, _sample(vectors, count, sample_size))
     roots = linked_components(
-        _visited_cells(vectors, LatticeHash.tuned(threshold, rows.count(), recall)),
+        _visited_cells(vectors, hashing),
         lambda nodes: vectors.join(nodes, "node", "left_semi"),
         Cosine(threshold),
     )
@@ -95,13 +98,19 @@ def embedding_duplicate_classes(
     )
 
 
+def _sample(vectors: DataFrame, count: int, size: int) -> list[np.ndarray]:
+    """At most `size` of about `count` vectors, as a matrix of unit vectors for each length."""
+    drawn = vectors.select("payload").sample(min(size / max(count, 1), 1.0), seed=0).limit(size)
+    return [_unit(matrix) for _, matrix in _matrices(drawn.toArrow()["payload"].combine_chunks())]
+
+
 def _visited_cells(vectors: DataFrame, hashing: LatticeHash) -> DataFrame:
     """A row for each `node` and `bucket`."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows, matrix in _matrices(batch["payload"]):
-                cells = hashing.cells(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+                cells = hashing.cells(_unit(matrix))
                 bounds = np.arange(len(rows) + 1) * cells.shape[1]
                 yield {"node": batch["node"].take(rows), "cells": as_lists(cells.ravel(), bounds)}
 
@@ -148,6 +157,10 @@ def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the rows that have it and those vectors in double precision."""
     values, bounds = flat_values(vectors)

@@ -10,9 +10,10 @@ behind its nearest walls.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 
@@ -22,6 +23,14 @@ _SPREAD = 0.15
 _BLOCK_SELECTIVITY = 20
 _TRIALS = 4000
 
+# A stranger is a vector that shares a cell with another and is not linked to it. Verifying one
+# moves both vectors, which is taken to cost as much as this many keys.
+_KEYS_PER_STRANGER = 100
+# A further block nearly doubles the tables, which this many strangers per vector do not justify.
+_FEW_STRANGERS = 4
+# A rate is trusted if it rests on at least this many meetings.
+_ENOUGH_MEETINGS = 30
+
 
 @cache
 def neighbour_steps() -> np.ndarray:
@@ -57,22 +66,33 @@ class LatticeHash:
     seed: int = 0
 
     @classmethod
-    def tuned(cls, threshold: float, count: int, recall: float) -> LatticeHash:
+    def tuned(
+        cls, threshold: float, count: int, recall: float, sample: Sequence[np.ndarray] = ()
+    ) -> LatticeHash:
         """Cells fine enough that most of `count` unrelated vectors are alone, and tables enough
         that a pair exactly at the cosine threshold meets with probability `recall`.
 
-        Projected, such a pair differs by Gaussian noise whatever the data are, so the chance that
-        it meets in one table is measured on that noise.
+        Embeddings often lean one way, so that unrelated ones meet far more often than orthogonal
+        ones would. `sample` has a matrix of unit vectors for each length. Blocks are added as long
+        as the strangers that they part in it are worth more than the tables that they call for.
+        The sample decides only the cost: the recall is the same whatever it holds.
         """
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("the threshold and the recall must lie strictly between 0 and 1")
         blocks = 1 + math.ceil(math.log(max(count, 2), _BLOCK_SELECTIVITY))
-        single = cls(_SPREAD / math.sqrt(2 - 2 * threshold), blocks, tables=1)
-        random = np.random.default_rng(0)
-        points = random.uniform(0, 2, (_TRIALS, 8 * blocks))
-        cells = single._cells(points, 0), single._cells(random.normal(points, _SPREAD), 0)
-        meets = (cells[0][:, :, None] == cells[1][:, None, :]).any(axis=(1, 2)).mean()
-        return replace(single, tables=math.ceil(math.log1p(-recall) / math.log1p(-meets)))
+        best = cls(_SPREAD / math.sqrt(2 - 2 * threshold), blocks, _tables_for(blocks, recall))
+        rates = islice(_stranger_rates(best.scale, sample, threshold), blocks - 1, None)
+        strangers = best._strangers(count, next(rates))
+        while strangers > _FEW_STRANGERS:
+            if _meeting_chance(blocks := best.blocks + 1) * _TRIALS < _ENOUGH_MEETINGS:
+                break
+            finer = replace(best, blocks=blocks, tables=_tables_for(blocks, recall))
+            fewer = finer._strangers(count, next(rates))
+            more_keys = (finer.tables - best.tables) * (1 + best.probes)
+            if (strangers - fewer) * _KEYS_PER_STRANGER <= more_keys:
+                break
+            best, strangers = finer, fewer
+        return best
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """For each unit vector, a 64-bit key of every cell that it visits in every table."""
@@ -85,6 +105,10 @@ class LatticeHash:
             keys.append(self._cells(vectors @ projection + shift, random.integers(1 << 62)))
         return np.hstack(keys)
 
+    def _strangers(self, count: int, rate: float) -> float:
+        """The pairs of strangers for each of `count` vectors, given their `rate` in one table."""
+        return self.tables * count * rate / 2
+
     def _cells(self, projected: np.ndarray, salt: int) -> np.ndarray:
         """Keys are linear in a cell's coordinates, so a step to a neighbour adds a constant."""
         steps = neighbour_steps()
@@ -96,3 +120,48 @@ class LatticeHash:
         nearest_walls = np.argpartition(-leaning, self.probes, axis=1)[:, : self.probes]
         moves = (weights @ (2 * steps).astype(np.int64).T).ravel()
         return np.column_stack([own, own[:, None] + moves[nearest_walls]])
+
+
+@cache
+def _meeting_chance(blocks: int) -> float:
+    """The chance that a pair at the threshold meets in one table.
+
+    Projected, such a pair differs by Gaussian noise whatever the data are, so the chance is
+    measured on that noise.
+    """
+    table, random = LatticeHash(1, blocks, tables=1), np.random.default_rng(0)
+    points = random.uniform(0, 2, (_TRIALS, 8 * blocks))
+    cells = table._cells(points, 0), table._cells(random.normal(points, _SPREAD), 0)
+    return (cells[0][:, :, None] == cells[1][:, None, :]).any(axis=(1, 2)).mean()
+
+
+def _tables_for(blocks: int, recall: float) -> int:
+    return math.ceil(math.log1p(-recall) / math.log1p(-_meeting_chance(blocks)))
+
+
+def _stranger_rates(
+    scale: float, sample: Sequence[np.ndarray], threshold: float
+) -> Iterator[float]:
+    """The share of pairs that are strangers in one table of 1, 2, 3 and more blocks.
+
+    A group of copies counts as its first member, since only a bucket's pivot is verified against
+    all. Once the sample shows too few, each further block is taken to thin them as the last did.
+    """
+    pairs = max(math.comb(sum(map(len, sample)), 2), 1)
+    firsts = [rows[~np.tril(rows @ rows.T >= threshold, -1).any(axis=1)] for rows in sample]
+    table, rate, met = LatticeHash(scale, 0, tables=1), 1.0, _ENOUGH_MEETINGS
+    while met >= _ENOUGH_MEETINGS:
+        table = replace(table, blocks=table.blocks + 1)
+        met = sum(_count_meetings(table, vectors) for vectors in firsts)
+        rate, thinning = met / pairs, met / pairs / rate
+        yield rate
+    while True:
+        rate *= thinning
+        yield rate
+
+
+def _count_meetings(table: LatticeHash, vectors: np.ndarray) -> int:
+    meets = np.zeros((len(vectors), len(vectors)), bool)
+    for left, right in product(table.cells(vectors).T.copy(), repeat=2):
+        meets |= left[:, None] == right
+    return int(np.triu(meets, 1).sum())

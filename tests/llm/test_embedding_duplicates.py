@@ -24,6 +24,21 @@ def turned(random, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
+def leaning(random, count):
+    """Unlinked unit vectors whose mutual cosines are near 0.6."""
+    return turned(random, unit(np.ones((count, 64))), np.sqrt(0.6))
+
+
+def pairs_around_pivots(hashing, vectors):
+    """How many pairs the tiles would hold: those among the vectors that share a pivot."""
+    cells = hashing.cells(vectors)
+    _, first, cell = np.unique(cells.ravel(), return_index=True, return_inverse=True)
+    pivots, nodes = first[cell] // cells.shape[1], np.arange(cells.size) // cells.shape[1]
+    stars = np.unique((pivots * len(vectors) + nodes)[pivots != nodes])
+    sizes = np.bincount(stars // len(vectors))
+    return (sizes * (sizes - 1) // 2).sum()
+
+
 def test_decoded_points_are_in_the_lattice_and_no_neighbour_is_nearer():
     points = np.random.default_rng(1).normal(0, 3, (5000, 8))
     decoded = nearest_lattice_points(points)
@@ -46,6 +61,31 @@ def test_unrelated_vectors_hardly_meet():
     assert cells.size - len(np.unique(cells)) < len(vectors)
 
 
+def test_a_sample_of_unrelated_vectors_or_of_copies_leaves_the_cells_as_they_are():
+    random = np.random.default_rng(5)
+    vectors = unit(random.normal(size=(1000, 64)))
+    copies = turned(random, np.tile(vectors[0], (500, 1)), 0.99)
+    for sample in (vectors, np.vstack([vectors, copies])):
+        assert LatticeHash.tuned(0.9, 3000, 0.995, [sample]) == LatticeHash.tuned(0.9, 3000, 0.995)
+
+
+@pytest.mark.parametrize("count", [2000, 4000])
+def test_vectors_that_lean_one_way_are_not_compared_pair_by_pair(count):
+    vectors = leaning(np.random.default_rng(6), count)
+    hashing = LatticeHash.tuned(0.9, count, 0.995, [vectors[:1000]])
+    assert pairs_around_pivots(hashing, vectors) < 200 * count
+
+
+def test_links_among_vectors_that_lean_one_way_are_found(spark):
+    random = np.random.default_rng(7)
+    vectors = leaning(random, 600)
+    vectors = np.vstack([vectors, turned(random, vectors[:200], 0.902)])
+    found = embedding_duplicate_classes(table(spark, "embeddings", [*enumerate(vectors.tolist())]))
+    n_links = np.array([row.n_links for row in found.orderBy("vec_id").collect()])
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (n_links <= expected).all() and n_links.sum() >= 0.97 * expected.sum() >= 388
+
+
 def test_tight_loose_and_chained_groups_match_the_sql(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 16)
     random = np.random.default_rng(4)
