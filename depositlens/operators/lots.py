@@ -3,19 +3,25 @@
 When the oldest money is always spent first, what is left is the newest money received, up to the
 last balance. So no queue of lots need be played through: a sum of the rises from the newest one
 back tells how much of each is left, and a sliced window takes that sum for a key of any size.
+
+Nor does it take a queue to tell which fall spent which rise. Laid end to end, a key's rises cover a
+line of all the money that it ever received, and its falls cover the same line in the same order.
+A fall spends the rises that it overlaps there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depositlens.functions.money import money, or_zero
+from depositlens.functions.money import money, or_zero, wide
 from depositlens.operators.joins import lookup
+from depositlens.operators.rows import append
 from depositlens.operators.snapshots import latest, postings
 from depositlens.operators.windows import SlicedWindow
+from depositlens.sources.scratch import materialize
 
 
 def remaining_lots(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,13 +31,8 @@ def remaining_lots(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     A key's remaining amounts add up to its latest balance if that is positive.
     """
     window = SlicedWindow(ledger, keys, ["txn_ts"])
-    held = postings(ledger, keys).withColumn("balance", F.greatest("balance", F.lit(0)))
-    received = F.col("received_amount")
-    rises = (
-        window.lag(window.sliced(held), "balance", "previous")
-        .withColumn("received_amount", F.col("balance") - or_zero("previous"))
-        .where(received > 0)
-    )
+    received = F.col("change")
+    rises = _changes(ledger, window).where(received > 0)
     summed = window.running_sum(rises, received, "with_newer", descending=True)
     last = latest(ledger, keys).where("balance > 0").select(*keys, F.col("balance").alias("last"))
     not_newer = F.col("last") - (F.col("with_newer") - received)
@@ -45,3 +46,57 @@ def remaining_lots(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
             money(F.least(received, not_newer)).alias("remaining_amount"),
         )
     )
+
+
+def matched_lots(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `amount` of the rise at each `received_ts` that the fall at each `spent_ts` used up.
+
+    Balances count as in `remaining_lots`, and what is left of a rise has no `spent_ts`. A key gives
+    no more rows than it has postings, and one with many postings is matched in slices.
+    """
+    spans = _money_spans(ledger, keys)
+    window, is_fall = SlicedWindow(spans, keys, ["start"]), F.col("is_fall")
+    totals = or_zero(F.max(F.when(is_fall, F.col("end")))).alias("start"), F.max("end").alias("end")
+    unspent = spans.groupBy(*keys).agg(*totals, F.lit(True).alias("is_fall")).where("start < end")
+
+    # Only one rise and one fall can lie across a cut, so slices get at most two copies each.
+    placed = window.with_slice(append(spans, unspent)).withColumnRenamed("_slice", "home")
+    copies = window.with_slice(placed, "end")
+    copies = copies.withColumn("_slice", F.explode(F.sequence("home", "_slice")))
+
+    # Of two spans that overlap, the one that starts later finds the other as the last of its kind.
+    in_order = Window.partitionBy(*keys, "_slice").orderBy("start", "is_fall")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    span, rise, fall = F.struct("txn_ts", "end"), F.col("rise"), F.col("fall")
+    current = {
+        name: F.last(F.when(is_of_kind, span), ignorenulls=True).over(so_far)
+        for name, is_of_kind in (("rise", ~is_fall), ("fall", is_fall))
+    }
+    return (
+        copies.withColumns(current)
+        .where("home = _slice AND rise.end > start AND fall.end > start")
+        .select(
+            *keys,
+            rise["txn_ts"].alias("received_ts"),
+            fall["txn_ts"].alias("spent_ts"),
+            money(F.least(rise["end"], fall["end"]) - F.col("start")).alias("amount"),
+        )
+    )
+
+
+def _changes(ledger: DataFrame, window: SlicedWindow) -> DataFrame:
+    """Each posting, in its slice, with the `balance` that it holds and the `change` in that."""
+    held = postings(ledger, window.keys).withColumn("balance", F.greatest("balance", F.lit(0)))
+    steps = window.lag(window.sliced(held), "balance", "previous")
+    return steps.withColumn("change", F.col("balance") - or_zero("previous"))
+
+
+def _money_spans(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `start` and `end` of each rise and fall on the line of all that its key received."""
+    window, change = SlicedWindow(ledger, keys, ["txn_ts"]), F.col("change")
+    moves = _changes(ledger, window).where(change != 0)
+    summed = window.running_sum(moves, F.greatest(-change, F.lit(0)), "spent")
+    # All that was received is either spent or still held.
+    end = F.col("spent") + F.when(change > 0, F.col("balance")).otherwise(0)
+    ends = wide(end - F.abs(change)).alias("start"), wide(end).alias("end")
+    return materialize(summed.select(*keys, "txn_ts", (change < 0).alias("is_fall"), *ends), "lots")

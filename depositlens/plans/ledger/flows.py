@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depositlens.defaults import CLOSING
 from depositlens.functions.dates import DateLike, date_literal
-from depositlens.functions.money import or_zero, wide
+from depositlens.functions.money import or_zero, sum_money, wide
 from depositlens.operators.frames import trailing_sums
-from depositlens.operators.lots import remaining_lots
+from depositlens.operators.lots import matched_lots, remaining_lots
 from depositlens.operators.pairing import MIN_SLICE_ROWS, match_in_band
 from depositlens.operators.rows import append
 from depositlens.operators.snapshots import postings, up_to
@@ -74,6 +74,49 @@ def balance_age_lots(spark: SparkSession, data_dir: Source, as_of: DateLike = CL
     )
 
 
+def money_holding_periods(
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING
+) -> DataFrame:
+    """Match each fall of a balance with the rises that it spent, to tell how long money stayed.
+
+    The oldest money is spent first. A row is the `amount` of one rise that one fall took, after
+    `days_held` calendar days. Money that is left at the end of `as_of` has no `spent_ts` and counts
+    its days up to then; those rows are the lots of `balance_age_lots`.
+    """
+    parts = matched_lots(up_to(open_tables(spark, data_dir).ledger, as_of), PAIR)
+    last_day = F.coalesce(F.to_date("spent_ts"), date_literal(as_of))
+    days_held = F.datediff(last_day, F.to_date("received_ts")).alias("days_held")
+    return parts.select(*PAIR, "received_ts", "spent_ts", days_held, "amount")
+
+
+def money_survival_curve(
+    spark: SparkSession, data_dir: Source, as_of: DateLike = CLOSING
+) -> DataFrame:
+    """The percentage of incoming money that stays beyond each number of days, per currency.
+
+    This gives demand deposits, which have no maturity, a run-off to plan liquidity by. Of the money
+    that `reached` an age of `days_held`, some was `spent` at that age. `staying_pct` multiplies the
+    shares that were not (the Kaplan-Meier estimate), so money that is still there at `as_of` counts
+    for as long as it was seen. An account's first balance counts as received when it was posted.
+    """
+    ages = (
+        money_holding_periods(spark, data_dir, as_of)
+        .groupBy("currency", "days_held")
+        .agg(
+            F.sum("amount").alias("amount"),
+            sum_money("amount", F.col("spent_ts").isNotNull()).alias("spent"),
+        )
+    )
+    # A currency has at most a row for each day of the ledger's calendar.
+    of_currency = Window.partitionBy("currency")
+    reached = wide(F.sum("amount").over(of_currency.orderBy(F.desc("days_held"))))
+    stays = 1 - F.col("spent").cast("double") / F.col("reached").cast("double")
+    staying_pct = 100 * F.product(stays).over(of_currency.orderBy("days_held"))
+    return ages.withColumn("reached", reached).select(
+        "currency", "days_held", "reached", "spent", staying_pct.alias("staying_pct")
+    )
+
+
 def internal_transfer_matching(
     spark: SparkSession, data_dir: Source, hours: int = 168, min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:

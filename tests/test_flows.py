@@ -16,6 +16,8 @@ from depositlens.operators.pairing import match_in_band, take_offers
 from depositlens.plans.ledger.flows import (
     balance_age_lots,
     internal_transfer_matching,
+    money_holding_periods,
+    money_survival_curve,
     worst_rolling_outflow,
 )
 from tests.support.books import ledger_rows, write_book
@@ -141,6 +143,76 @@ def test_lots_are_those_of_a_queue_and_add_up_to_the_balance(spark, request, boo
     assert bag(balance_age_lots(spark, data_dir).drop("age_days")) == bag(expected)
 
 
+def test_holding_periods_by_hand(spark, tmp_path):
+    balances = {"A": [100, 150, 30, 90], "B": [50, None, 20, 20], None: [-5, 7, 4, -1]}
+    rows = [(key, None, at(n), x) for key, row in balances.items() for n, x in enumerate(row)]
+    data_dir = book_of(tmp_path, *rows, *rows, ("A", None, "2024-07-01", 0), ("A", None, None, 0))
+    assert bag(money_holding_periods(spark, data_dir).drop("currency")) == bag(
+        [
+            ("A", at(0), at(2), 2, 100),
+            ("A", at(1), at(2), 1, 20),
+            ("A", at(1), None, 89, 30),
+            ("A", at(3), None, 87, 60),
+            ("B", at(0), at(1), 1, 50),
+            ("B", at(2), None, 88, 20),
+            (None, at(1), at(2), 1, 3),
+            (None, at(1), at(3), 2, 4),
+        ]
+    )
+
+
+def plainly_spent(history):
+    """The (time received, time spent, amount) parts that a queue of lots gives."""
+    lots, held = deque(), 0
+    for time, balance in history:
+        change, held = max(balance or 0, 0) - held, max(balance or 0, 0)
+        if change > 0:
+            lots.append((time, change))
+        while change < 0:
+            received, left = lots.popleft()
+            yield received, time, min(left, -change)
+            if (change := change + left) > 0:
+                lots.appendleft((received, change))
+    yield from ((received, None, left) for received, left in lots)
+
+
+@pytest.fixture(scope="module")
+def lumpy_book(tmp_path_factory):
+    """One rise is spent in many small falls, and then many small rises in one fall."""
+    balances = [*range(600, 0, -1), *range(600), 3]
+    rows = (("H", "VND", at(hours=n), balance) for n, balance in enumerate(balances))
+    return book_of(tmp_path_factory.mktemp("lumpy"), *rows)
+
+
+@pytest.mark.parametrize("book", ["busy_book", "lumpy_book", "sample_book"])
+def test_falls_spend_the_rises_that_a_queue_gives_them(spark, request, book):
+    data_dir = request.getfixturevalue(book)
+    found = histories(data_dir, "txn_ts < '2024-07-01'").items()
+    expected = [(*pair, *part) for pair, history in found for part in plainly_spent(history)]
+    assert bag(money_holding_periods(spark, data_dir).drop("days_held")) == bag(expected)
+
+
+def test_the_lots_of_one_account_are_matched_by_many_tasks(spark, configure, lumpy_book):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert largest_share(money_holding_periods(spark, lumpy_book), "amount") < 1 / 3
+
+
+def test_money_that_is_still_there_counts_for_as_long_as_it_was_seen(spark, tmp_path):
+    data_dir = book_of(
+        tmp_path,
+        *[("A", "VND", at(0), 100), ("A", "VND", at(2), 60), ("A", "VND", at(10), 45)],
+        *[("B", "VND", at(85), 100), ("B", None, at(0), 5), ("B", None, at(0, hours=1), 0)],
+    )
+    curve = money_survival_curve(spark, data_dir).orderBy("currency", "days_held")
+    assert rows_of(curve) == [
+        (None, 0, 5, 5, 0),
+        ("VND", 2, 200, 40, pytest.approx(80)),
+        ("VND", 5, 160, 0, pytest.approx(80)),
+        ("VND", 10, 60, 15, pytest.approx(60)),
+        ("VND", 90, 45, 0, pytest.approx(60)),
+    ]
+
+
 def test_transfers_by_hand(spark, tmp_path):
     data_dir = book_of(
         tmp_path,
