@@ -39,6 +39,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def hadoop_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's Hadoop settings that begin with a prefix, by the rest of their names."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder or nothing."""
     file_system, location = _locate(spark, path)
