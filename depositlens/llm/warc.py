@@ -7,7 +7,7 @@ tasks can share an archive.
 
 Every attempt of a task writes files under new names, and reports them as rows of a manifest that
 Spark commits. The manifest alone says which files count, so those of a lost executor do no harm.
-Files are opened through `pyarrow.fs`, in a folder that all executors must share.
+Files are opened through `SharedFiles`, in a folder that all executors must share.
 """
 
 from __future__ import annotations
@@ -19,14 +19,13 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote, urlparse
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depositlens.llm.shared_files import SharedFiles
 from depositlens.llm.staging import broadcast_if_few, stage
 from depositlens.llm.warc_records import WarcError, page_record, payload_of, split_records
 from depositlens.llm.workers import BATCH_BYTES, Columns, map_partitions
@@ -58,10 +57,11 @@ def write_archives(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the greatest id is
     a response and the others are revisits of it. Rows that tie for the greatest id are all
     responses, and a null id is the least. A null page has an empty payload, a null url is written
-    as `about:blank`, and other columns are ignored. An archive is closed once it has reached
-    `archive_bytes`. Returns the manifest (`path`, `records`), which is empty if the table is.
+    as `about:blank`, and other columns are ignored. A page of any length is one record, and an
+    archive is closed once it has reached `archive_bytes`. Returns the manifest (`path`, `records`),
+    which is empty if the table is.
     """
-    folder = qualified(pages.sparkSession, folder)
+    folder, files = qualified(pages.sparkSession, folder), SharedFiles.of(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
@@ -81,7 +81,10 @@ def write_archives(
         pending = _rows(batches)
         for first in pending:
             path, count = f"{folder}/{uuid4().hex}.warc.gz", 0
-            with _create(path) as file, gzip.GzipFile("", "wb", level, file, mtime=0) as stream:
+            with (
+                files.create(path) as file,
+                gzip.GzipFile("", "wb", level, file, mtime=0) as stream,
+            ):
                 for count, page in enumerate(chain([first], pending), 1):
                     stream.write(page_record(page, date))
                     if file.tell() >= archive_bytes:
@@ -99,13 +102,13 @@ def normalise_archives(archives: DataFrame, folder: str, *, level: int = 1) -> D
     damaged archive keeps the records before the damage and says what was wrong in `error`. Null
     paths are skipped and repeated ones read once.
     """
-    folder = qualified(archives.sparkSession, folder)
+    folder, files = qualified(archives.sparkSession, folder), SharedFiles.of(archives.sparkSession)
     sources = stage(archives.select("path").dropna().distinct(), "archives")
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in _rows(batches):
             path = f"{folder}/{uuid4().hex}.warc.gz"
-            count, error = _rewrite(row["path"], path, level)
+            count, error = _rewrite(files, row["path"], path, level)
             yield {"source": [row["path"]], "path": [path], "records": [count], "error": [error]}
 
     one_per_task = sources.repartitionByRange(max(sources.count(), 1), "path")
@@ -115,10 +118,11 @@ def normalise_archives(archives: DataFrame, folder: str, *, level: int = 1) -> D
 
 def read_index(archives: DataFrame) -> DataFrame:
     """The entries (`path`, `offset`, `length`, `record_type`, `url`) of normalised archives."""
+    files = SharedFiles.of(archives.sparkSession)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in _rows(batches):
-            with io.BufferedReader(_open(row["path"] + INDEX_SUFFIX)) as lines:
+            with io.BufferedReader(files.open(row["path"] + INDEX_SUFFIX)) as lines:
                 yield from (row | json.loads(line) for line in lines)
 
     paths = archives.select("path").dropna()
@@ -132,10 +136,11 @@ def read_records(index: DataFrame, *, split_bytes: int = 4 << 20) -> DataFrame:
     `record_type`, `record_id`, `refers_to_record`, `url`, `page_id` and `payload`; a field that a
     record lacks is null, and a revisit's payload is empty.
     """
+    files = SharedFiles.of(index.sparkSession)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for path, entries in groupby(_rows(batches), itemgetter("path")):
-            with io.BufferedReader(_open(path), 1 << 18) as file:
+            with io.BufferedReader(files.open(path), 1 << 18) as file:
                 for entry in entries:
                     file.seek(entry["offset"])
                     yield entry | _parse_member(file.read(entry["length"]))
@@ -148,13 +153,13 @@ def read_records(index: DataFrame, *, split_bytes: int = 4 << 20) -> DataFrame:
     return map_partitions(in_order, lambda batches: _in_batches(records(batches)), _RECORD_SCHEMA)
 
 
-def _rewrite(source: str, target: str, level: int) -> tuple[int, str | None]:
+def _rewrite(files: SharedFiles, source: str, target: str, level: int) -> tuple[int, str | None]:
     """Copy one archive member by member. Returns the records indexed, and any damage found."""
     count = 0
     with (
-        io.BufferedReader(_open(source), 1 << 20) as file,
-        _create(target) as archive,
-        _create(target + INDEX_SUFFIX) as index,
+        io.BufferedReader(files.open(source), 1 << 20) as file,
+        files.create(target) as archive,
+        files.create(target + INDEX_SUFFIX) as index,
     ):
         stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(b"\x1f\x8b") else file
         try:
@@ -209,21 +214,3 @@ def _in_batches(rows: Iterator[dict]) -> Iterator[Columns]:
             if size >= BATCH_BYTES:
                 break
         yield {name: [row[name] for row in batch] for name in first}
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Spark takes the characters of a path literally, where Arrow expects them escaped."""
-    if not urlparse(path).scheme:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
-
-
-def _open(path: str) -> pa.NativeFile:
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
-
-
-def _create(path: str) -> pa.NativeFile:
-    file_system, location = _locate(path)
-    file_system.create_dir(location.rpartition("/")[0])
-    return file_system.open_output_stream(location, compression=None, buffer_size=1 << 20)

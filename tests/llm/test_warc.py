@@ -7,8 +7,11 @@ from hashlib import sha1
 from pathlib import Path
 from random import Random
 
+import pytest
+
 from depositlens.llm import warc
 from depositlens.llm.jobs import archived_pages
+from depositlens.llm.shared_files import SharedFiles
 from tests.llm.corpora import assert_matches_sql, table, write_corpus
 from tests.support.comparing import bag, rows_of
 
@@ -23,6 +26,54 @@ def resource_record(content: bytes) -> bytes:
     return header.encode() + content + b"\r\n\r\n"
 
 
+def plainly_archived(pages):
+    """What reading back must find for some (id, url, html) rows, each tried on every other."""
+    for page_id, _, html in pages:
+        data = html.encode()
+        last = max(other for other, _, other_html in pages if other_html == html)
+        kind = ("revisit", last) if len(data) >= 1000 and page_id < last else ("response", None)
+        yield page_id, len(data), sha1(data).hexdigest(), *kind
+
+
+@pytest.fixture
+def mounted_folder(spark, tmp_path):
+    """A folder that has its name only from Hadoop's table of mount points."""
+    link = "fs.viewfs.mounttable.crawl.link./web/archives"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield "viewfs://crawl/web/archives"
+    spark.conf.unset(link)
+
+
+def test_archives_behind_a_mount_point_hold_what_the_rule_says(spark, tmp_path, mounted_folder):
+    pick = Random(3).choice
+    pages = [(n, None, pick("abé") * pick([0, 499, 500, 999, 1000, 4000])) for n in range(-9, 90)]
+    found = archived_pages(spark, write_corpus(spark, tmp_path, pages=pages), mounted_folder)
+    assert bag(found) == bag([*plainly_archived(pages)])
+    assert list((tmp_path / "seekable").glob(f"*{warc.INDEX_SUFFIX}"))
+
+
+def test_paths_lead_to_the_store_behind_them():
+    # The hosts and buckets are made up for the test.
+    files = SharedFiles(
+        {
+            "a.link./web": "s3a://bucket/crawl/",
+            "a.link./web/old": "hdfs://cold/",
+            "a.linkFallback": "hdfs://main/rest",
+            "default.linkMergeSlash": "file:///data",
+        }
+    )
+    expected = {
+        "viewfs://a/web/x #1.gz": "s3://bucket/crawl/x #1.gz",
+        "viewfs://a/web/old/y/z": "hdfs://cold/y/z",
+        "viewfs://a/website/x": "hdfs://main/rest/website/x",
+        "viewfs:/x": "file:///data/x",
+        "viewfs://unknown/x": "viewfs://unknown/x",
+        "s3n://bucket/x": "s3://bucket/x",
+        "/plain/s3a:x": "/plain/s3a:x",
+    }
+    assert {path: files.resolve(path) for path in expected} == expected
+
+
 def test_revisits_and_odd_rows(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     cases = [
