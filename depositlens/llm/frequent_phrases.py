@@ -20,7 +20,7 @@ longer phrase can reach beyond a chain, so each is a piece of its own from then
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -28,10 +28,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depositlens.llm.block_lookup import map_with_lookup
 from depositlens.llm.staging import stage
 from depositlens.llm.workers import (
     Columns,
@@ -56,11 +56,9 @@ _FOLDING = bytes.maketrans(
 # What a row of a broadcast takes besides its texts.
 _ROW_BYTES = 96
 _BATCHES_PER_COUNT = 8
-_PIECE_BITS = 40
 
 _WORD: Schema = {"lang": "string", "word": "string"}
 _PAIR: Schema = {"head": "long", "tail": "long"}
-_PLACE: Schema = {"piece": "long", "position": "long"}
 _CHAIN = "ids array<long>"
 
 
@@ -89,8 +87,8 @@ def frequent_phrases(
 ) -> FrequentPhrases:
     """The phrases of up to `max_words` words that occur `min_count` times in a `lang`.
 
-    Frequent groups that measure at most `max_broadcast_bytes` are broadcast, and the relation then
-    keeps its order. Otherwise it is shuffled to them and sorted again, with the same result.
+    Frequent groups that measure at most `max_broadcast_bytes` are broadcast. Otherwise each block
+    of the relation is sent just the groups that occur in it, with the same result.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     relation = _Relation(docs.select(lang, "text").dropna(), _WORD, _unfold_texts)
@@ -111,33 +109,17 @@ def frequent_phrases(
     return FrequentPhrases(counts.groupBy("lang").agg(F.sum("count").alias("n")), by_length)
 
 
-def merge_adjacent(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """Merge-join sorted (`piece`, `position`, `id`) rows with themselves, one position on."""
-    return (_chains(*columns) for columns in _whole_pieces(batches))
+def merge_adjacent(pieces: np.ndarray, positions: np.ndarray, ids: np.ndarray) -> Columns:
+    """Merge-join rows that are sorted by piece and position with themselves, one position on.
 
-
-def _chains(pieces: np.ndarray, positions: np.ndarray, ids: np.ndarray) -> Columns:
-    """A place holds one row at most, so the right-hand cursor is always one row ahead."""
+    A place holds one row at most, so the right-hand cursor is always one row ahead.
+    """
     is_tail = (pieces == np.roll(pieces, 1)) & (positions == np.roll(positions, 1) + 1)
     is_head = np.roll(is_tail, -1)
     is_chained, starts_chain = is_head | is_tail, is_head & ~is_tail
     return {"ids": as_lists(ids[is_chained], bounds_of(is_chained)[np.append(starts_chain, True)])}
 
 
-def _whole_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The same columns, cut between pieces only."""
-    held: list[list[np.ndarray]] = []
-    for batch in batches:
-        columns = [column.to_numpy() for column in batch.columns]
-        if last_start := np.argmax(columns[0] == columns[0][-1]):
-            finished = [*held, [column[:last_start] for column in columns]]
-            yield [np.concatenate(parts) for parts in zip(*finished)]
-            held = []
-        held.append([column[last_start:] for column in columns])
-    if held:
-        yield [np.concatenate(parts) for parts in zip(*held)]
-
-
 def _unfold_texts(batch: pa.RecordBatch) -> Columns:
     data, bounds = flat_bytes(batch["text"])
     pieces = pc.split_pattern(as_binary(data.tobytes().translate(_FOLDING), bounds), b",")
@@ -189,35 +171,19 @@ def _extended(relation: _Relation, groups: DataFrame, max_broadcast_bytes: int)
     """The chains of `ids` that the semi-join with the groups and then the merge join give."""
     texts = (F.octet_length(name) for name, kind in relation.keys.items() if kind == "string")
     (size,) = groups.agg(F.sum(sum(texts, F.lit(_ROW_BYTES).cast("long")))).first()
-    groups, keys = groups.select(*relation.keys, "id"), list(relation.keys)
-    if (size or 0) > max_broadcast_bytes:
-        kept = lookup(_one_row_each(relation), groups, keys, "inner").select(*_PLACE, "id")
-        in_order = kept.repartition("piece").sortWithinPartitions(*_PLACE)
-        return map_partitions(in_order, merge_adjacent, _CHAIN)
-
-    shared, unfold = groups.sparkSession.sparkContext.broadcast(groups.toArrow()), relation.unfold
+    keys, unfold = list(relation.keys), relation.unfold
+    groups = groups.select(*keys, "id")
 
-    def join_and_merge(batch: pa.RecordBatch) -> Columns:
-        occurrences = pa.table(unfold(batch))
-        kept = occurrences.join(shared.value, keys, join_type="inner", use_threads=False)
-        pieces, positions, ids = (kept[name].to_numpy() for name in (*_PLACE, "id"))
+    def join_and_merge(batch: pa.RecordBatch, frequent: pa.Table) -> Columns:
+        kept = pa.table(unfold(batch)).join(frequent, keys, join_type="inner", use_threads=False)
+        pieces, positions, ids = (kept[name].to_numpy() for name in ("piece", "position", "id"))
         order = np.argsort(pieces << 32 | positions, kind="stable")
-        return _chains(pieces[order], positions[order], ids[order])
+        return merge_adjacent(pieces[order], positions[order], ids[order])
 
-    return map_batches(relation.rows, join_and_merge, _CHAIN)
-
-
-def _one_row_each(relation: _Relation) -> DataFrame:
-    """The occurrences as a table of their own, in which no two pieces have the same number."""
-    unfold = relation.unfold
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first = TaskContext.get().partitionId() << _PIECE_BITS
-        for occurrences in map(unfold, batches):
-            yield {**occurrences, "piece": occurrences["piece"] + first}
-            first += occurrences["piece"].max(initial=0) + 1
-
-    return stage(map_partitions(relation.rows, number, ddl({**_PLACE, **relation.keys})), "places")
+    if (size or 0) > max_broadcast_bytes:
+        return map_with_lookup(relation.rows, groups, keys, unfold, join_and_merge, _CHAIN)
+    shared = groups.sparkSession.sparkContext.broadcast(groups.toArrow())
+    return map_batches(relation.rows, lambda batch: join_and_merge(batch, shared.value), _CHAIN)
 
 
 def _spelled_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -68,12 +69,11 @@ def test_phrases_are_those_of_a_plain_count(spark, configure, broadcast_bytes):
     assert Counter(lang for lang, *_ in expected)["en"] == 150
 
 
-def test_the_merge_joins_neighbours_across_batches_but_not_across_pieces():
-    rows = {"piece": [7, 7, 7, 7, 3, 3], "position": [0, 1, 2, 4, 5, 6], "id": [1, 2, 3, 4, 5, 6]}
-    for size in range(1, 7):
-        merged = merge_adjacent(pa.table(rows).to_batches(size))
-        found = [row for columns in merged for row in rows_of(pa.table(columns))]
-        assert found == [([1, 2, 3],), ([5, 6],)]
+def test_the_merge_joins_neighbours_but_not_across_gaps_or_pieces():
+    rows = np.array([[7, 7, 7, 7, 3, 3], [0, 1, 2, 4, 5, 6], [1, 2, 3, 4, 5, 6]])
+    assert rows_of(pa.table(merge_adjacent(*rows))) == [([1, 2, 3],), ([5, 6],)]
+    for size in (0, 1):
+        assert rows_of(pa.table(merge_adjacent(*rows[:, :size]))) == []
 
 
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
@@ -82,10 +82,12 @@ def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
     assert tuple(spark.range(1).select(cut).first()[0]) == (999_999, 0, big, big)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_odd_rows(spark, broadcast_bytes):
     rows = [("en", None), ("en", ""), ("en", " .\t,"), ("de", "la " * 300_000 + "the end")]
     rows += [("de", "The END")] * 29 + [(None, "b c. a d")] * 30
-    assert sorted(rows_of(mine_collocations(documents(spark, rows)))) == [
+    mined = mine_collocations(documents(spark, rows), max_broadcast_bytes=broadcast_bytes)
+    assert sorted(rows_of(mined)) == [
         ("de", 1, "the end", 30, 30, 30, 300_060, 1_000_000),
         ("de", 2, "la la la la", 299_997, 300_000, 299_998, 300_060, 999_993),
         ("und", 1, "a d", 30, 30, 30, 120, 1_000_000),
