@@ -9,7 +9,7 @@ from depositlens.llm import tiles
 from depositlens.llm.embedding_duplicates import embedding_duplicate_classes
 from depositlens.llm.jobs import near_duplicate_embeddings
 from depositlens.llm.lattice import LatticeHash, nearest_lattice_points, neighbour_steps
-from tests.llm.corpora import assert_matches_sql, table, write_corpus
+from tests.llm.corpora import assert_matches_sql, plain_components, table, write_corpus
 from tests.support.comparing import bag
 
 
@@ -99,6 +99,19 @@ def test_tight_loose_and_chained_groups_match_the_sql(spark, tmp_path, monkeypat
     assert_matches_sql(spark, near_duplicate_embeddings, data_dir)
 
 
+def test_links_and_classes_are_those_of_all_pairs(spark):
+    random = np.random.default_rng(8)
+    vectors = list(unit(random.normal(size=(60, 32))))
+    for _ in range(140):
+        source = vectors[random.integers(len(vectors))]
+        vectors.append(turned(random, source, random.choice([0.88, 0.94, 0.97, 0.999])))
+    vectors = random.permutation(vectors).astype(np.float32).astype(float)
+    links = unit(vectors) @ unit(vectors).T >= 0.9
+    firsts = plain_components(range(len(vectors)), lambda one, other: links[one, other])
+    found = embedding_duplicate_classes(table(spark, "embeddings", enumerate(vectors.tolist())))
+    assert bag(found) == bag([(n, links[n].sum() - 1, x, n == x) for n, x in enumerate(firsts)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0]] * 2
     cases = [
