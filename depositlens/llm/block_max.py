@@ -12,13 +12,15 @@ kept as a matrix for each block, so that their part of the scores is one product
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _DENSE_TERMS = 512
-_QUERIES_AT_ONCE = 256
-_ENTRIES_AT_ONCE = 1 << 15
+_QUERIES_AT_ONCE = 384
+_ENTRIES_AT_ONCE = 1 << 16
+_LINES_AT_ONCE = 16
 # A row's rank is one integer: its score in these units, and then its number counted downwards.
 _SCORE_UNITS = 1 << 30
 _LAST_ROW = (1 << 32) - 1
@@ -48,6 +50,14 @@ class SparseRows(NamedTuple):
         return SparseRows(bounds - bounds[0], self.terms[cells], self.values[cells])
 
 
+class _Hits(NamedTuple):
+    """Cells of one block, each with a query that has its term and that term's value there."""
+
+    askers: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
+
+
 class BlockMaxIndex:
     """An index of unit vectors with positive values.
 
@@ -70,7 +80,7 @@ class BlockMaxIndex:
         self._offsets = offsets.astype(np.min_scalar_type(block_rows - 1))
         starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
         self._cell_bounds = np.append(starts, len(terms)).astype(np.int32)
-        self._cell_blocks = blocks[starts]
+        self._cell_blocks = blocks[starts].astype(np.min_scalar_type(len(self._rows)))
         self._cell_maxima = np.maximum.reduceat(self._weights, starts)
         self._term_bounds = np.searchsorted(terms[starts], np.arange(term_count + 1))
         self._dense_terms = np.argsort(-lengths, kind="stable")[:_DENSE_TERMS].copy()
@@ -97,46 +107,61 @@ class BlockMaxIndex:
         columns = self._columns[queries.terms]
         dense, is_dense = np.zeros((shape[0], len(self._dense_terms))), columns >= 0
         dense[owners[is_dense], columns[is_dense]] = queries.values[is_dense]
-        entries, cells = _expand(self._term_bounds, queries.terms[~is_dense])
-        pairs = (owners[~is_dense] * shape[1])[entries] + self._cell_blocks[cells]
-        values = queries.values[~is_dense][entries]
+        hits = self._hits(owners[~is_dense], queries.terms[~is_dense], queries.values[~is_dense])
 
-        limits = np.bincount(pairs, values * self._cell_maxima[cells], shape[0] * shape[1])
-        limits = np.ceil((limits.reshape(shape) + dense @ self._dense_maxima) * _SCORE_UNITS)
+        limits = dense @ self._dense_maxima
+        for block, (askers, cells, values) in enumerate(hits):
+            limits[:, block] += np.bincount(askers, values * self._cell_maxima[cells], shape[0])
+        limits = np.ceil(limits * _SCORE_UNITS)
         turns = np.argsort(np.argsort(-limits))
         best, turn = np.zeros((shape[0], k), np.int64), 1
         while (is_open := limits >= np.maximum(best[:, :1] >> 32, 1)).any():
             is_due = is_open & (turns < turn)
-            listed = is_due.ravel()[pairs]
-            scores = self._sparse_scores(is_due, pairs[listed], cells[listed], values[listed])
-            askers, blocks = np.nonzero(is_due)
-            for block in np.unique(blocks):
-                asking = askers[blocks == block]
-                found = scores[blocks == block] + dense[asking] @ self._dense_blocks[block]
+            for block in np.flatnonzero(is_due.any(axis=0)):
+                is_asking = is_due[:, block]
+                found = dense[is_asking] @ self._dense_blocks[block]
+                found += self._sparse_scores(is_asking, hits[block])
                 units = np.rint(found * _SCORE_UNITS).astype(np.int64)
-                both = np.hstack([best[asking], units << 32 | _LAST_ROW - self._rows[block]])
-                best[asking] = np.partition(both, -k)[:, -k:]
-            limits[is_due], turn = 0, turn * 4
+                both = np.hstack([best[is_asking], units << 32 | _LAST_ROW - self._rows[block]])
+                best[is_asking] = np.partition(both, -k)[:, -k:]
+            limits[is_due], turn = 0, turn * 8
         return best
 
-    def _sparse_scores(
-        self, is_due: np.ndarray, pairs: np.ndarray, cells: np.ndarray, values: np.ndarray
-    ) -> np.ndarray:
-        """A line for each due pair of query and block: what these cells add to the block's rows."""
-        width, lines = self._rows.shape[1], np.cumsum(is_due) - 1
-        sources, postings = _expand(self._cell_bounds, cells)
-        places = (lines[pairs] * width)[sources] + self._offsets[postings]
-        products = values[sources] * self._weights[postings]
-        return np.bincount(places, products, is_due.sum() * width).reshape(-1, width)
+    def _hits(self, askers: np.ndarray, terms: np.ndarray, values: np.ndarray) -> list[_Hits]:
+        """For each block, the cells that it has for some terms of the queries."""
+        cells, repeats = _expand(self._term_bounds, terms)
+        entries, blocks = np.arange(len(terms)).repeat(repeats), self._cell_blocks[cells]
+        order = np.argsort(blocks, kind="stable")
+        edges = np.searchsorted(blocks[order], np.arange(len(self._rows) + 1))
+        parts = (order[first:beyond] for first, beyond in pairwise(edges))
+        return [_Hits(askers[entries[part]], cells[part], values[entries[part]]) for part in parts]
+
+    def _sparse_scores(self, is_asking: np.ndarray, hits: _Hits) -> np.ndarray:
+        """A line for each asking query: what its hits add to the rows of their block.
+
+        Taken a few queries at a time, the postings and their sums stay in the processor's cache.
+        """
+        askers, cells, values = (column[is_asking[hits.askers]] for column in hits)
+        lines, width = (np.cumsum(is_asking) - 1)[askers], self._rows.shape[1]
+        scores = np.empty((is_asking.sum(), width))
+        for first in range(0, len(scores), _LINES_AT_ONCE):
+            part = slice(*np.searchsorted(lines, [first, first + _LINES_AT_ONCE]))
+            postings, repeats = _expand(self._cell_bounds, cells[part])
+            places = ((lines[part] - first) * width).repeat(repeats) + self._offsets.take(postings)
+            products = values[part].repeat(repeats) * self._weights.take(postings)
+            sums = scores[first : first + _LINES_AT_ONCE].reshape(-1)
+            sums[:] = np.bincount(places, products, len(sums))
+        return scores
 
     @cached_property
     def _dense_blocks(self) -> np.ndarray:
         """By block, term and row. Each worker fills its own, so that it need not be sent."""
-        columns, cells = _expand(self._term_bounds, self._dense_terms)
-        sources, postings = _expand(self._cell_bounds, cells)
         matrices = np.zeros((len(self._rows), len(self._dense_terms), self._rows.shape[1]))
-        places = self._cell_blocks[cells][sources], columns[sources], self._offsets[postings]
-        matrices[places] = self._weights[postings]
+        for column, term in enumerate(self._dense_terms):
+            cells = np.arange(*self._term_bounds[term : term + 2])
+            postings, repeats = _expand(self._cell_bounds, cells)
+            blocks = self._cell_blocks[cells].repeat(repeats)
+            matrices[blocks, column, self._offsets[postings]] = self._weights[postings]
         return matrices
 
     @cached_property
@@ -145,8 +170,9 @@ class BlockMaxIndex:
 
 
 def _expand(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position in the chosen ones of some ranges, after the number of its choice."""
+    """Every position in the chosen ones of some ranges, and the length of each of those."""
     starts = bounds[chosen]
-    lengths = bounds[chosen + 1] - starts
-    choices = np.repeat(np.arange(len(chosen)), lengths)
-    return choices, np.arange(len(choices)) + (starts + lengths - np.cumsum(lengths))[choices]
+    lengths = (bounds[chosen + 1] - starts).astype(np.intp)
+    positions = (starts + lengths - np.cumsum(lengths)).repeat(lengths)
+    positions += np.arange(len(positions))
+    return positions, lengths

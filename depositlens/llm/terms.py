@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import punctuation
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,8 +54,7 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Sp
 
 def _terms_of_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
     """The words and then the stems in some tokens, the token of each, and the number of words."""
-    split = pc.split_pattern_regex(pc.utf8_lower(tokens), _BETWEEN_WORDS)
-    words, sources = split.flatten(), split.value_parent_indices().to_numpy()
+    words, sources = _words_of_tokens(tokens)
     lengths = pc.utf8_length(words).to_numpy()
     names, origins = [words.filter(lengths > 0)], [sources[lengths > 0]]
     for length in _STEM_LENGTHS:
@@ -61,3 +62,13 @@ def _terms_of_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, int]:
         names.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
         origins.append(sources[lengths >= length])
     return pa.concat_arrays(names), np.concatenate(origins), len(names[0])
+
+
+def _words_of_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Most tokens are one word between punctuation marks, and are spared the slow pattern."""
+    trimmed = pc.ascii_trim(pc.utf8_lower(tokens), punctuation)
+    is_word = pc.utf8_is_alnum(trimmed).to_numpy(zero_copy_only=False)
+    plain, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+    split = pc.split_pattern_regex(trimmed.take(others), _BETWEEN_WORDS)
+    sources = np.append(plain, others[split.value_parent_indices().to_numpy()])
+    return pa.concat_arrays([trimmed.take(plain), split.flatten()]), sources

@@ -1,10 +1,15 @@
 """The index is exact, and the scores are accurate and calibrated on labels they never saw."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import regex
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from depositlens.llm import block_max
@@ -61,6 +66,14 @@ def test_terms_are_words_stems_and_a_count_of_the_words_not_listed():
     assert count_terms(texts, pa.array(["cub", OTHER_WORD]))[0].values.tolist() == [1, 2]
 
 
+@given(st.text(" \t\n_'.-aZ7½éİß東\u0301\u00a0“😀"))
+def test_words_are_the_runs_of_letters_marks_and_digits(text):
+    counts, vocabulary = count_terms(pa.array([text]))
+    found = zip(vocabulary.take(counts.terms).to_pylist(), counts.values)
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", pc.utf8_lower(text).as_py())
+    assert {term: n for term, n in found if not term.endswith("*")} == Counter(words)
+
+
 def test_held_out_labels_are_predicted_and_never_used(spark, large_book):
     labels = read_corpus_table(spark, large_book, "labels")
     scored = toxicity_scores(spark, large_book).join(labels, "doc_id", "left").toPandas()
