@@ -72,10 +72,13 @@ def build_parser(
 
 
 def _add_options(command: ArgumentParser, job: Job) -> None:
+    """A job's keyword-only parameters are for callers in Python, and get no option."""
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="the folder that holds the input tables")
     types = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         flag = f"--{name.replace('_', '-')}"
         option = _OPTIONS.get(name) or _OPTIONS[types[name]]
         command.add_argument(flag, **{"default": parameter.default, **option})

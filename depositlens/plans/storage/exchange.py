@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.operators.rows import append
-from depositlens.sources.extracts import FILE_FORMATS, OK, Layout
+from depositlens.sources.extracts import FILE_FORMATS, OK, Layout, RecordEdit
 from depositlens.sources.fixed_width import SPLIT_BYTES
 from depositlens.sources.folders import create_file, is_file, read_file
 from depositlens.sources.schemas import LEDGER, Schema, check_columns
@@ -35,6 +35,9 @@ class ImportedLedger(ParquetCommits):
     extract is in both tables or in neither, and it is never imported twice.
     """
 
+    # The table holds the ledger once for each format, so its size matters more than its speed.
+    compression = "zstd"
+
     def __init__(self, spark: SparkSession, store_dir: str):
         schema = {**_RECORD, "reason": "string", "raw_record": "string"}
         super().__init__(spark, f"{store_dir}/imported_ledger", schema, ["verdict", "file_format"])
@@ -80,19 +83,24 @@ class ImportedLedger(ParquetCommits):
 
 
 def export_ledger_extracts(
-    spark: SparkSession, data_dir: Source, extract_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Source,
+    extract_dir: str | None = None,
+    *,
+    edit: RecordEdit | None = None,
 ) -> DataFrame:
     """Write the whole ledger as CSV and as fixed-width text, and count the records of each.
 
     `extract_dir` must be a new folder. The fields are as wide as the ledger's longest values, so
-    nothing is ever cut off.
+    nothing is ever cut off. From Python, `edit` can change each record's text on its way into the
+    file, which spares a second copy of files that are several times as large as the ledger.
     """
     extract_dir = extract_dir or new_folder(spark, "extract")
     ledger = open_tables(spark, data_dir).ledger
     layout, counts = Layout.fitting(ledger, LEDGER), []
     for file_format in FILE_FORMATS:
         path = f"{extract_dir}/{file_format}"
-        layout.write(ledger, path, file_format)
+        layout.write(ledger, path, file_format, edit)
         columns = F.lit(path).alias("path"), F.count("*").alias("record_count")
         counts.append(spark.read.text(path).select(*columns))
     manifest = {

@@ -9,7 +9,7 @@ swallow the next one.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,9 @@ OK = "ok"
 INCOMPLETE = "incomplete"
 BAD_VALUE = "bad_value"
 
+# Gives the text to write for a record, from that record, its file format and its layout.
+RecordEdit = Callable[[Column, str, "Layout"], Column]
+
 _MIN_WIDTH = 8
 # The characters that text may not hold as they are, with their codes.
 _CODES = {"%": "%25", '"': "%22", "\n": "%0A", "\r": "%0D", "\0": "%00"}
@@ -54,14 +57,19 @@ class Layout:
         widths = rows.agg(*(F.greatest(length, F.lit(_MIN_WIDTH)) for length in longest)).first()
         return cls(schema, dict(zip(schema, widths, strict=True)))
 
-    def write(self, rows: DataFrame, path: str, file_format: str) -> None:
+    def write(
+        self, rows: DataFrame, path: str, file_format: str, edit: RecordEdit | None = None
+    ) -> None:
         """Write the rows as UTF-8 files in a new folder. A value that is too wide stops the job."""
         fields = {name: _written(name, kind) for name, kind in self.schema.items()}
         if file_format == CSV:
             record = F.concat_ws(",", *fields.values())
         else:
             record = F.concat(*(self._padded(field, name) for name, field in fields.items()))
-        rows.select(record).write.text(path)
+        records = rows.select(record.alias("record"))
+        if edit:
+            records = records.select(edit(F.col("record"), file_format, self))
+        records.write.text(path)
 
     def read(
         self, spark: SparkSession, path: str, file_format: str, split_bytes: int = SPLIT_BYTES

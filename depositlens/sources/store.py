@@ -115,7 +115,9 @@ class CommitFolders:
 
 
 class ParquetCommits(CommitFolders):
-    """Commits that each hold rows of one schema."""
+    """Commits that each hold rows of one schema, by default in the session's `compression`."""
+
+    compression: str | None = None
 
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
@@ -125,7 +127,8 @@ class ParquetCommits(CommitFolders):
         self.partition_by = partition_by
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(folder)
+        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
+        writer.parquet(folder, compression=self.compression)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders, with the `commit_no` of each."""

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow.fs import FileSystem
+from pyspark.sql import functions as F
 
 from depositlens import open_tables
 from depositlens.plans.storage.exchange import (
@@ -65,6 +66,18 @@ def test_broken_records_are_quarantined_with_their_text(spark, tmp_path, worked_
     ]
 
 
+def test_records_are_edited_on_their_way_into_the_files(spark, tmp_path, worked_book):
+    def tagged(record, file_format, layout):
+        return F.concat(F.lit(f"{file_format} {len(layout.widths)} "), record)
+
+    export_ledger_extracts(spark, worked_book, f"{tmp_path}/plain")
+    export_ledger_extracts(spark, worked_book, f"{tmp_path}/edited", edit=tagged)
+    for file_format in FILE_FORMATS:
+        plain = spark.read.text(f"{tmp_path}/plain/{file_format}")
+        expected = bag(plain.selectExpr(f"'{file_format} 6 ' || value"))
+        assert expected and bag(spark.read.text(f"{tmp_path}/edited/{file_format}")) == expected
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_each_record_is_judged_on_its_own(spark, tmp_path, file_format):
     # Apart from the first and the last, these records are broken on purpose.
