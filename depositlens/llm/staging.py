@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depositlens.operators import bloom
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
 from depositlens.sources.scratch import materialize
@@ -17,8 +18,7 @@ from depositlens.sources.scratch import materialize
 # Rows of a few numbers each, so a broadcast of this many takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 
-# A Bloom filter gets a 64-bit word for every two keys, up to this many words, which take 8 MB.
-_MAX_FILTER_WORDS = 1 << 20
+_MAX_FILTER_WORDS = bloom.MAX_WORDS
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # For each session, the value of the setting that each write in progress found, oldest first.
@@ -53,17 +53,9 @@ def sift(rows: DataFrame, staged: DataFrame, key: str) -> tuple[DataFrame, DataF
     This shuffles none of the rows. They pass a Bloom filter of bounded size, which every task gets.
     It leaves under one stranger in a hundred in doubt, and more beyond two million keys.
     """
-    size, code = min(staged.count() // 2 + 1, _MAX_FILTER_WORDS), F.xxhash64(key)
-    word = F.pmod(F.shiftright(code, 12), size).cast("int").alias("word")
-    places = (F.pmod(F.shiftright(code, bits), 64).cast("int") for bits in (0, 6))
-    first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
-    mask = first.bitwiseOR(second).alias("mask")
-    blank = rows.sparkSession.range(0, size, numPartitions=1).selectExpr("int(id)", "0L")
-    words = staged.select(word, mask).union(blank).groupBy("word").agg(F.bit_or("mask").alias("on"))
-    in_order = F.sort_array(F.collect_list(F.struct("word", "on")))["on"].alias("words")
-    bloom = stage(words.agg(in_order), "filter").scalar()
-    unset = F.bitwise_not(F.get(bloom, word)).bitwiseAND(mask)
-    return rows.where(unset == 0), rows.where(unset != 0)
+    with _freeing_shuffles(rows.sparkSession):
+        is_doubtful = bloom.may_match(staged, [key], _MAX_FILTER_WORDS)
+    return rows.where(is_doubtful), rows.where(~is_doubtful)
 
 
 def sparse_lookup(rows: DataFrame, staged: DataFrame, key: str, how: str = "left") -> DataFrame:

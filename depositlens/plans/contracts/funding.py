@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from depositlens.functions.calendars import Days
 from depositlens.functions.money import add_totals, or_zero, sum_where, wide
+from depositlens.operators.bloom import may_match
 from depositlens.operators.joins import join_many, lookup
 from depositlens.operators.rows import append
 from depositlens.operators.timelines import balance_steps, change_in, so_far
 from depositlens.plans.book import PAIR, account_holders
+from depositlens.sources.scratch import materialize
 from depositlens.sources.tables import BankTables, Source, open_tables
 
 _OWNER = ("customer_id", "currency")
@@ -27,10 +29,10 @@ def balance_at_contract_start(spark: SparkSession, data_dir: Source) -> DataFram
     days = Days()
     eve = F.when(F.col("start_date").isNotNull(), days.slot_of("start_date") - 1)
     placed = tables.term.withColumn("slot", eve)
-    eves = placed.select(*_OWNER, "slot").dropna().distinct()
+    eves = placed.select(*_OWNER, "slot").dropna()
 
     # Contracts and balances share one timeline per owner, with a row per day.
-    changes, levels = _accounts_by_owner(tables, eves, days)
+    changes, levels = _accounts_by_owner(tables, eves.distinct(), days)
     is_level = F.col("is_level")
     timeline = (
         append(
@@ -66,7 +68,8 @@ def _accounts_by_owner(
     """
     asked = eves.groupBy(*_OWNER).agg(F.count("*").alias("eve_count"))
     wanted = lookup(account_holders(tables.customers), asked, ["customer_id"], "inner")
-    histories = _histories(lookup(tables.ledger, wanted.select(*PAIR), PAIR, "left_semi"), days)
+    wanted = materialize(wanted, "wanted-accounts")
+    histories = _histories(tables.ledger, wanted, days)
     held = lookup(wanted, histories, PAIR, "inner")
     is_quiet = F.size("history") <= F.col("eve_count")
 
@@ -89,9 +92,15 @@ def _accounts_by_owner(
     return changes, levels
 
 
-def _histories(ledger: DataFrame, days: Days) -> DataFrame:
-    """Each pair's `history` in order. It has a step per day at most, however busy the account."""
-    steps = balance_steps(ledger, PAIR, days).withColumn("change", change_in("balance", PAIR))
+def _histories(ledger: DataFrame, wanted: DataFrame, days: Days) -> DataFrame:
+    """The `history` of each wanted pair, and of a few others, in order.
+
+    It has a step per day at most, however busy the account. The ledger is filtered where it is
+    read, because a join would have one task sort all the rows of a busy account.
+    """
+    is_known = F.col("account_id").isNotNull() & F.col("currency").isNotNull()
+    moves = ledger.where(is_known & may_match(wanted, PAIR))
+    steps = balance_steps(moves, PAIR, days).withColumn("change", change_in("balance", PAIR))
     history = F.sort_array(F.collect_list(F.struct("slot", "balance", "change")))
     return steps.groupBy(*PAIR).agg(history.alias("history"))
 

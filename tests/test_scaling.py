@@ -136,3 +136,16 @@ def test_contracts_are_never_paired_with_the_days_of_accounts(spark, tmp_path, c
     job, data_dir = JOBS["balance_at_contract_start"], write_book(tmp_path, book)
     assert work_of(spark, lambda: job(spark, data_dir)).shuffled < 10 * sum(map(len, book.values()))
     assert_matches_sql(job(spark, data_dir), job, data_dir)
+
+
+def test_busy_account_is_reduced_to_its_days_before_it_is_shuffled(spark, tmp_path, configure):
+    configure(NO_BROADCAST)
+    moves = [("hot", "VND", date(2024, 1, 1 + n % 10), n) for n in range(20_000)]
+    book = {
+        "customers": [("owner", "hot", None, None, None)],
+        "demand_ledger": ledger_rows(*moves),
+        "term_deposits": numbered(("owner", "VND", 300, date(2024, 1, 6), None)),
+    }
+    job, data_dir = JOBS["balance_at_contract_start"], write_book(tmp_path, book)
+    assert work_of(spark, lambda: job(spark, data_dir)).shuffled < len(moves) / 100
+    assert_matches_sql(job(spark, data_dir), job, data_dir)
