@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depositlens.llm.documents import keyed_rows, keyed_texts
 from depositlens.llm.positional_index import PositionalIndex, words_of
-from depositlens.llm.staging import broadcast_if_few, stage
+from depositlens.llm.staging import broadcast_if_few, stage, working_tables
 from depositlens.llm.word_ranges import merge_ranges, total_length
 from depositlens.operators.joins import lookup
 
@@ -41,8 +41,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window: int = 13, percent: int = 5, slop: int = 0
 ) -> DataFrame:
     """The whole rows of the documents that `measure_contamination` does not find contaminated."""
-    found = _measure(docs, benchmark, window, percent, slop).where("contaminated")
-    unwanted = broadcast_if_few(stage(found.select("document"), "contaminated"))
+    with working_tables(docs.sparkSession) as keep:
+        found = _measure(docs, benchmark, window, percent, slop).where("contaminated")
+        unwanted = broadcast_if_few(keep(found.select("document"), "contaminated"))
     return keyed_rows(docs).join(unwanted, "document", "left_anti").select("row.*")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from depositlens.llm.block_max import SparseRows
 from depositlens.llm.documents import keyed_texts, with_texts
 from depositlens.llm.near_duplicates import near_duplicate_classes
-from depositlens.llm.staging import broadcast_if_few, stage
+from depositlens.llm.staging import broadcast_if_few, stage, working_tables
 from depositlens.llm.terms import OTHER_WORD, STEM_MARK, count_terms
 from depositlens.llm.workers import Columns, as_lists, flat_values, map_batches
 from depositlens.operators.joins import lookup
@@ -47,11 +47,12 @@ def labelled_examples(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_indexed_bytes: int
 ) -> Examples:
     """Judge the terms on a sample of the labelled texts, and collect the texts that fit of it."""
-    sample = stage(_sample(docs, labels, max_examples), "examples")
-    indexed, stands_for = _fitting(sample, max_indexed_bytes)
-    terms = _vocabulary(indexed, _telling_terms(_with_groups(sample)))
-    vocabulary = pa.concat_arrays([*terms["term"].chunks, pa.array([OTHER_WORD])])
-    counted = _collect_counts(indexed, vocabulary)
+    with working_tables(docs.sparkSession):
+        sample = stage(_sample(docs, labels, max_examples), "examples")
+        indexed, stands_for = _fitting(sample, max_indexed_bytes)
+        terms = _vocabulary(indexed, _telling_terms(_with_groups(sample)))
+        vocabulary = pa.concat_arrays([*terms["term"].chunks, pa.array([OTHER_WORD])])
+        counted = _collect_counts(indexed, vocabulary)
     numbers, bounds = flat_values(counted["terms"].combine_chunks())
     toxic = counted["toxic"].to_numpy()
     return Examples(

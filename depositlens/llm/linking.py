@@ -54,7 +54,7 @@ def linked_components(
     nodes that share a bucket with another, usually few, and returns one (`node`, `payload`) row for
     each. `finer_buckets` turns some of those rows into buckets that miss no link among them.
     """
-    stars = _stars(buckets)
+    stars = _stars(buckets, _PORTIONS)
     nodes = stars.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     payloads = stage(fetch(nodes), "payloads")
 
@@ -76,10 +76,10 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
-def _stars(buckets: DataFrame) -> DataFrame:
+def _stars(buckets: DataFrame, portion_count: int = 1) -> DataFrame:
     """Each `node` with the `pivot` of each of its buckets, unless it is that itself."""
     ends = F.min("node").alias("pivot"), F.max("node").alias("last")
-    portions = (buckets.where(F.pmod("bucket", _PORTIONS) == n) for n in range(_PORTIONS))
+    portions = (buckets.where(F.pmod("bucket", portion_count) == n) for n in range(portion_count))
     shared = (portion.groupBy("bucket").agg(*ends).where("pivot < last") for portion in portions)
     pivots = append(*(stage(portion.drop("last"), "pivots") for portion in shared))
     around = sparse_lookup(buckets, pivots, "bucket", "inner").where("node != pivot")
@@ -100,9 +100,9 @@ def _divided_groups(verified: DataFrame, roots: DataFrame) -> DataFrame:
     parts = members.groupBy("group", "root").agg(F.sum("share").alias("size"))
     largest = F.max(F.struct("size", "root"))["root"].alias("largest")
     divided = parts.groupBy("group").agg(largest, F.count("*").alias("parts")).where("parts > 1")
+    members = sparse_lookup(members, stage(divided, "largest-parts"), "group", "inner")
     settled = (F.col("root") == F.col("largest")).alias("settled")
-    members = lookup(members, divided, ["group"], "inner").select("group", "node", "share", settled)
-    return stage(members, "divided-groups")
+    return stage(members.select("group", "node", "share", settled), "divided-groups")
 
 
 def _without_crowds(
@@ -119,7 +119,8 @@ def _without_crowds(
     nodes = stage(nodes, "crowded-nodes")
     stars = _stars(finer_buckets(sparse_lookup(payloads, nodes, "node", "inner")))
     members = stars.select("pivot", F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    finer = _divided_groups(members.join(nodes, "node"), roots)
+    members = stage(members.join(broadcast_if_few(nodes), "node"), "finer-groups")
+    finer = _divided_groups(members, roots)
     before, after = (loads.agg(F.sum("load")).first()[0] for loads in (crowds, tile_loads(finer)))
     if (after or 0) >= before:
         return groups

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depositlens.llm.documents import keyed_rows
 from depositlens.llm.repeated_paragraphs import repeated_paragraphs
 from depositlens.llm.repeated_runs import repeated_runs
-from depositlens.llm.staging import broadcast_if_few, sift, stage
+from depositlens.llm.staging import broadcast_if_few, sift, working_tables
 from depositlens.llm.word_ranges import merge_ranges
 from depositlens.llm.workers import Columns, map_column
 from depositlens.operators.joins import lookup
@@ -49,10 +49,11 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    paragraphs = repeated_paragraphs(docs, min_words, shingle_words, threshold, miss_rate)
-    # Copies of one row share their key, and their ranges must not pile up under it.
-    ranges = paragraphs.unionByName(repeated_runs(docs, min_words)).distinct()
-    cuts = stage(merge_ranges(ranges), "cuts")
+    with working_tables(docs.sparkSession) as keep:
+        paragraphs = repeated_paragraphs(docs, min_words, shingle_words, threshold, miss_rate)
+        # Copies of one row share their key, and their ranges must not pile up under it.
+        ranges = paragraphs.unionByName(repeated_runs(docs, min_words)).distinct()
+        cuts = keep(merge_ranges(ranges), "cuts")
 
     # Most rows have nothing to cut, and enter neither Python nor a shuffle.
     doubtful, intact = sift(keyed_rows(docs.drop("removed")), cuts, "document")

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from depositlens.llm.linking import linked_components, with_roots
 from depositlens.llm.shingles import Hashes, joined_hashes, scramble
-from depositlens.llm.staging import sparse_lookup, stage
+from depositlens.llm.staging import sparse_lookup, stage, working_tables
 from depositlens.llm.workers import Columns, bounds_of, flat_values
-from depositlens.operators.joins import lookup
 
 SKETCH_SCHEMA = "n_shingles long, node long, buckets array<long>"
 
@@ -85,10 +84,10 @@ class Jaccard:
         """
         size = F.size("payload").cast("long").alias("size")
         shingles = payloads.select("node", size, F.explode("payload").alias("bucket"))
-        shared = shingles.groupBy("bucket").count().where("count > 1")
+        shared = stage(shingles.groupBy("bucket").count().where("count > 1"), "shared-shingles")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         place = F.row_number().over(commonest_first).cast("long")
-        ranked = lookup(shingles, shared, ["bucket"], "inner").withColumn("place", place)
+        ranked = sparse_lookup(shingles, shared, "bucket", "inner").withColumn("place", place)
         rarest = ranked.where(F.col("place") * self._whole >= F.col("size") * self._part)
         return stage(rarest.select("node", "bucket"), "rarest-shingles")
 
@@ -140,12 +139,14 @@ def classify_sets(
     """
     own_node = F.bitwise_not(F.monotonically_increasing_id())
     node = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(own_node)
-    units, similarity = stage(sketched.withColumn("node", node), "sketches"), Jaccard(threshold)
+    similarity = Jaccard(threshold)
 
     def fetch_one_each(nodes: DataFrame) -> DataFrame:
         colliding = sparse_lookup(units.drop("buckets"), stage(nodes, "colliding"), "node", "inner")
         return fetch(colliding.dropDuplicates(["node"]))
 
-    buckets = units.select("node", F.explode("buckets").alias("bucket"))
-    roots = linked_components(buckets, fetch_one_each, similarity, similarity.rarest_shingles)
-    return stage(with_roots(units.drop("buckets"), roots).drop("node"), "classes")
+    with working_tables(sketched.sparkSession) as keep:
+        units = stage(sketched.withColumn("node", node), "sketches")
+        buckets = units.select("node", F.explode("buckets").alias("bucket"))
+        roots = linked_components(buckets, fetch_one_each, similarity, similarity.rarest_shingles)
+        return keep(with_roots(units.drop("buckets"), roots).drop("node"), "classes")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from depositlens.operators import bloom
 from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append
-from depositlens.sources.scratch import materialize
+from depositlens.sources.scratch import materialize, temporary_folders
 
 # Rows of a few numbers each, so a broadcast of this many takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
@@ -36,6 +37,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables staged in the block when it ends, so that those of many steps never add up.
+
+    Yields a function like `stage` for the block's result, which stays.
+    """
+    with temporary_folders(spark) as outside:
+        yield partial(outside, stage)
+
+
 def broadcast_if_few(staged: DataFrame, array: str | None = None) -> DataFrame:
     """Mark a staged table of fixed-width rows for broadcast, if a count shows that it is small.
 

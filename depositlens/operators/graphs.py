@@ -13,6 +13,9 @@ from depositlens.operators.joins import lookup
 from depositlens.operators.rows import append, one_row_each
 from depositlens.sources.scratch import materialize
 
+# The least neighbours of up to this many nodes are broadcast, which spares the links two shuffles.
+MAX_BROADCAST_NODES = 100_000
+
 # The jumps of a pass along chains share one table, which is shuffled once for all of them.
 _JUMPS_PER_PASS = 3
 
@@ -26,39 +29,46 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "components")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges.toDF("node", "root")
+    edges = materialize(edges.where(F.col("high") != F.col("low")), "components")
+    while True:
+        children = materialize(_children(edges), "children")
+        count, unsettled = children.agg(F.count("*"), F.count_if("is_unsettled")).first()
+        if not unsettled:
+            return children.select("node", F.col("least").alias("root"))
+        are_few = count <= MAX_BROADCAST_NODES
+        moved = _small_star(_large_star(edges, children, are_few), are_few)
+        edges = materialize(moved, "components")
+
 
+def _children(edges: DataFrame) -> DataFrame:
+    """Each `node` that has a lesser neighbour, with the `least`. With any other it `is_unsettled`.
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+    One shuffle thus tells whether the edges form stars, and gives the next pass what it needs.
+    """
+    ends = one_row_each(
+        {"node": F.col("high"), "neighbour": F.col("low")},
+        {"node": F.col("low"), "neighbour": F.col("high")},
+    )
+    least = F.min("neighbour")
+    measures = least.alias("least"), (least != F.max("neighbour")).alias("is_unsettled")
+    return edges.select(ends).groupBy("node").agg(*measures).where(F.col("least") < F.col("node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, children: DataFrame, are_few: bool) -> DataFrame:
     """Move the lower end of each edge to that end's least neighbour."""
-    moved = lookup(edges, _least_neighbours(edges, "low"), ["low"])
+    least = children.select(F.col("node").alias("low"), "least")
+    moved = lookup(edges, F.broadcast(least) if are_few else least, ["low"])
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup(edges, _least_neighbours(edges, "high"), ["high"])
+    moved = lookup(edges, F.broadcast(least) if are_few else least, ["high"])
     return moved.select(attached.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    ends = one_row_each(
-        {"node": F.col("high"), "is_child": F.lit(True)},
-        {"node": F.col("low"), "is_child": F.lit(False)},
-    )
-    unsettled = (F.max("is_child") & (F.count("*") > 1)).alias("unsettled")
-    return edges.select(ends).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
-
-
 def chain_roots(links: DataFrame) -> DataFrame:
     """Trace each node of the acyclic (node, parent) `links` to the start of its chain.
 

@@ -11,14 +11,15 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in sorted order. They leave the JVM as one text."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
     if not found:
         return []
@@ -28,14 +29,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def file_version(spark: SparkSession, uri: str) -> tuple[str, int, int]:
     """A file as `inputFiles` names it, with its size and the time of its last change."""
-    file_system, location = _locate(spark, unquote(uri))
+    file_system, location = locate(spark, unquote(uri))
     status = file_system.getFileStatus(location)
     return uri, status.getLen(), status.getModificationTime()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and host that Spark assumes for it, for use outside the JVM."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -46,19 +47,19 @@ def hadoop_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder or nothing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file and the folders above it. The file must not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())

@@ -1,20 +1,28 @@
 """Intermediate results, kept in the shared folder named by `spark.checkpoint.dir`.
 
-Data written there outlives any executor. Nothing is deleted from it, because a lazy result may
-still read it; give the folder an expiry rule.
+Data written there outlives any executor. Only what was made inside `temporary_folders` is removed
+again. The rest stays, because a lazy result may still read it; give the folder an expiry rule.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depositlens.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of this thread's innermost `temporary_folders` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets a temporary one."""
@@ -29,7 +37,27 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that no other run uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    folder = f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    if (made := _temporary.get(None)) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[Callable]:
+    """When the block ends, remove each `new_folder` that this thread made in it, and no other.
+
+    Yields `outside(function, *arguments)`, which makes a call whose folders outlast the block.
+    """
+    outside, made = copy_context().run, []
+    token = _temporary.set(made)
+    try:
+        yield outside
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

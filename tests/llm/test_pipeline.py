@@ -1,6 +1,7 @@
 """Each stage of the pipeline catches what was planted for it, and leaves the rest alone."""
 
 from hashlib import sha256
+from pathlib import Path
 from random import Random
 
 import corpus_pipeline
@@ -60,5 +61,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
         assert row.n_tokens == len(row.ids)
 
 
+def test_stages_leave_only_the_tables_that_their_results_read(spark, tmp_path):
+    data_dir = write_folder(spark, tmp_path, (dict(enumerate(CLEAN)) | TOXIC | COPIES).items())
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    assert corpus_pipeline.run(spark, data_dir).count() == len(CLEAN)
+
+    after = set(scratch.iterdir())
+    left = [path.name.rpartition("-")[0] for path in after - before if path.is_dir()]
+    results = [name for name, _ in corpus_pipeline.STAGES]
+    assert sorted(left) == sorted([*results, "classes", "cuts", "filter", "contaminated"])
+    assert before <= after
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).count() == 0

@@ -6,6 +6,7 @@ import pytest
 
 from depositlens.llm import jobs, staging
 from depositlens.llm.repeated_passages import remove_repeated_passages
+from depositlens.operators import graphs
 from tests.llm.corpora import assert_matches_sql, made_up_words, table
 from tests.support.comparing import bag
 from tests.support.metrics import work_of
@@ -18,6 +19,7 @@ def forbid_broadcasts(configure, monkeypatch):
     def forbid():
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
         monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", -1)
 
     return forbid
 

@@ -1,5 +1,6 @@
 """Stored tables survive stops and replays, and scratch data goes to the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depositlens.operators.rows import inline_rows
-from depositlens.sources.scratch import materialize, scratch_root
+from depositlens.sources.scratch import materialize, new_folder, scratch_root, temporary_folders
 from depositlens.sources.store import FULL, DatedTable, StoredTable
 from tests.support.comparing import bag
 
@@ -78,6 +79,23 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_block_removes_just_its_own_folders_even_if_it_fails(spark):
+    def made():
+        folder = Path(new_folder(spark, "example"))
+        (folder / "part").mkdir(parents=True)
+        return folder
+
+    earlier = made()
+    with pytest.raises(InterruptedError), temporary_folders(spark) as outside:
+        with temporary_folders(spark) as one_level_up, ThreadPoolExecutor() as pool:
+            inner, handed_up, foreign = made(), one_level_up(made), pool.submit(made).result()
+        assert (inner.exists(), handed_up.exists()) == (False, True)
+        kept = outside(made)
+        raise InterruptedError
+    assert not handed_up.exists()
+    assert all(folder.exists() for folder in (earlier, foreign, kept))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
