stream_overdraft_alerts: stop going over a batch's postings again

Symptom: for a ledger of 3.03M rows the job read 26.6M rows and shuffled 747 MB.
Evidence: the stored postings were scanned five times, and the join and merge that reopen their periods ran twice in full, even in a first batch, which has no earlier postings to merge with.
Fix: the periods' ends are computed once, in a first batch straight from its own postings, and the clock and the touched accounts follow from them. The two lookups that remain, for a spell's start and an alert's balance, drop all but negative postings before they join.
Effect: at 1 GB of input CPU 941 -> 652 s, shuffle 7.71 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.90 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 4045 -> 2199 s, shuffle 47.13 -> 19.53 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 23.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 688 -> 638 MB; with hot keys, at 1 GB of input CPU 974 -> 514 s, shuffle 7.09 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 721 -> 369 MB.

@@ -82,15 +82,20 @@ class OverdraftWatch:
         """Store a batch of ledger rows, reset its accounts' timers, and fire all that are due."""
         arrived = postings(batch, PAIR).withColumn("period", interval_number("txn_ts", self.wait))
         add_batch(self.postings, arrived, batch_no)
-        arrived = self.postings.added_by(batch_no)
-        times = append(self.clock.read(), arrived.select("txn_ts"))
-        self.clock.replace(times.agg(F.max("txn_ts").alias("txn_ts")), batch_no)
-
-        touched = materialize(arrived.select(*_PERIOD).distinct(), "periods")
-        reopened = stored_matches(self.postings, touched, list(_PERIOD))
-        add_batch(self.summaries, _summarise(postings(reopened, list(_PERIOD))), batch_no)
-
-        revised = materialize(self._revised_timers(touched.select(*PAIR).distinct()), "timers")
+        # The first batch is all that is stored. A later one may add to periods, or repeat postings.
+        stored = posted = self.postings.added_by(batch_no)
+        if batch_no > 0:
+            touched = materialize(stored.select(*_PERIOD).distinct(), "periods")
+            stored = stored_matches(self.postings, touched, list(_PERIOD))
+            posted = postings(stored, list(_PERIOD))
+        ends = materialize(_period_ends(posted), "period-ends")
+        add_batch(self.summaries, _summarise(ends, stored), batch_no)
+
+        newest = F.max("txn_ts").alias("txn_ts")
+        pairs = materialize(ends.groupBy(*PAIR).agg(newest), "pairs")
+        self.clock.replace(append(self.clock.read(), pairs.select("txn_ts")).agg(newest), batch_no)
+
+        revised = materialize(self._revised_timers(pairs.select(*PAIR)), "timers")
         # The timers go last: until they are written, a replay finds the same revisions.
         add_batch(self.notices, _notices(revised).withColumn("batch_no", F.lit(batch_no)), batch_no)
         add_batch(self.timers, revised.select(*_SPELL, "new.*"), batch_no)
@@ -106,34 +111,45 @@ class OverdraftWatch:
         return revisions(timers, standing, list(_SPELL))
 
     def _with_alert_balance(self, spells: DataFrame) -> DataFrame:
-        """An alert falls in the period after that of its spell's start, and only that is read."""
+        """An alert falls in the period after that of its spell's start, and only that is read.
+
+        The spell lasts beyond its alert, so all of its postings until then are negative.
+        """
         keys = list(_PERIOD)
         spells = spells.withColumn("period", F.col("period") + 1)
-        nearby = stored_matches(self.postings, spells, keys)
+        nearby = stored_matches(self.postings, spells, keys).where("balance < 0")
         nearby = lookup(nearby, spells.select(*keys, "alert_ts"), keys, match_nulls=True)
         before_alert = latest(nearby.where("txn_ts <= alert_ts"), keys)
         found = lookup(spells, before_alert, keys, match_nulls=True)
         return found.withColumn("alert_balance", F.coalesce("balance", "last"))
 
 
-def _summarise(posted: DataFrame) -> DataFrame:
-    """A period's `first_clear` time and `last` balance, and since when that has been negative."""
-    keys, time = list(_PERIOD), F.col("txn_ts")
+def _period_ends(posted: DataFrame) -> DataFrame:
+    """A period's `first_clear` and `last_clear` times, and its `last` balance with its `txn_ts`."""
+    time = F.col("txn_ts")
     clear = F.when(F.col("balance") >= 0, time)
-    ends = posted.groupBy(*keys).agg(
+    return posted.groupBy(*_PERIOD).agg(
         F.min(clear).alias("first_clear"),
         F.max(clear).alias("last_clear"),
         F.max_by("balance", time).alias("last"),
+        F.max(time).alias("txn_ts"),
     )
-    ends = materialize(ends, "period-ends")
-    overdrawn = ends.where("last < 0").select(*keys, "last_clear")
+
+
+def _summarise(ends: DataFrame, stored: DataFrame) -> DataFrame:
+    """A period's `first_clear` time and `last` balance, and since when that has been negative.
+
+    Every row after `last_clear` is negative, so `stored` may hold several versions of a posting.
+    """
+    ends = ends.drop("txn_ts")
+    negative, overdrawn = stored.where("balance < 0"), ends.where("last < 0")
     starts = (
-        lookup(posted.where("balance < 0"), overdrawn, keys, "inner", match_nulls=True)
-        .where(F.isnull("last_clear") | (time > F.col("last_clear")))
-        .groupBy(*keys)
-        .agg(F.min(time).alias("negative_since"))
+        lookup(negative, overdrawn, list(_PERIOD), "inner", match_nulls=True)
+        .where("last_clear IS NULL OR txn_ts > last_clear")
+        .groupBy(*_PERIOD, "first_clear", "last")
+        .agg(F.min("txn_ts").alias("negative_since"))
     )
-    return lookup(ends, starts, keys, match_nulls=True)
+    return append(starts, ends.where("last >= 0"))
 
 
 def _long_spells(summaries: DataFrame, wait: timedelta) -> DataFrame:

@@ -102,3 +102,16 @@ def test_a_late_row_reads_only_the_state_around_it(spark, tmp_path, store_dir, j
     job(spark, str(tmp_path), store_dir)
     add_file(tmp_path, "demand_ledger", ledger_rows(("A", "VND", at(-200, minutes=30), 5)))
     assert work_of(spark, lambda: job(spark, str(tmp_path), store_dir).limit(0)).read < 5000
+
+
+def test_a_backlog_with_odd_rows_takes_few_passes_over_its_postings(spark, tmp_path, store_dir):
+    busy = [("A", "VND", at(minutes=n), 1) for n in range(5000)]
+    spell = [("B", None, at(day), n) for day, n in [(-42, -1), (-41, 0), (-40, -2), (-10, -3)]]
+    odd = [("B", None, at(-41), -9), ("B", None, at(-20), None), ("B", None, None, 1)]
+    odd += [(None, None, at(90), -1), ("C", None, at(-20), -1)]
+    add_file(tmp_path, "demand_ledger", ledger_rows(*busy, *spell, *spell, *odd))
+    work = work_of(spark, lambda: stream_overdraft_alerts(spark, str(tmp_path), store_dir))
+    assert rows_of(OverdraftWatch(spark, store_dir).alerts()) == [
+        ("B", None, at(-40), at(-10), -3, None)
+    ]
+    assert len(busy) < work.read < 5 * len(busy)
