@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.operators.rows import append
-from depositlens.sources.extracts import FILE_FORMATS, OK, Layout, RecordEdit
+from depositlens.sources.extracts import CSV, FILE_FORMATS, FIXED_WIDTH, OK, Layout, RecordEdit
 from depositlens.sources.fixed_width import SPLIT_BYTES
 from depositlens.sources.folders import create_file, is_file, read_file
 from depositlens.sources.schemas import LEDGER, Schema, check_columns
@@ -93,14 +93,16 @@ def export_ledger_extracts(
 
     `extract_dir` must be a new folder. The fields are as wide as the ledger's longest values, so
     nothing is ever cut off. From Python, `edit` can change each record's text on its way into the
-    file, which spares a second copy of files that are several times as large as the ledger.
+    file, which spares a second copy of files that are several times as large as the ledger. The
+    widths are measured while the CSV is written, so `edit` has them only for fixed-width records.
     """
     extract_dir = extract_dir or new_folder(spark, "extract")
     ledger = open_tables(spark, data_dir).ledger
-    layout, counts = Layout.fitting(ledger, LEDGER), []
+    layout = Layout.fitting(ledger, LEDGER, csv_path=f"{extract_dir}/{CSV}", edit=edit)
+    layout.write(ledger, f"{extract_dir}/{FIXED_WIDTH}", FIXED_WIDTH, edit)
+    counts = []
     for file_format in FILE_FORMATS:
         path = f"{extract_dir}/{file_format}"
-        layout.write(ledger, path, file_format, edit)
         columns = F.lit(path).alias("path"), F.count("*").alias("record_count")
         counts.append(spark.read.text(path).select(*columns))
     manifest = {

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from depositlens.sources.fixed_width import SPLIT_BYTES, read_fixed_width
@@ -51,25 +51,31 @@ class Layout:
     widths: Mapping[str, int]
 
     @classmethod
-    def fitting(cls, rows: DataFrame, schema: Schema) -> Layout:
-        """A layout whose fields are wide enough for all the rows."""
-        longest = (F.max(F.length(_written(name, kind))) for name, kind in schema.items())
-        widths = rows.agg(*(F.greatest(length, F.lit(_MIN_WIDTH)) for length in longest)).first()
-        return cls(schema, dict(zip(schema, widths, strict=True)))
+    def fitting(
+        cls,
+        rows: DataFrame,
+        schema: Schema,
+        csv_path: str | None = None,
+        edit: RecordEdit | None = None,
+    ) -> Layout:
+        """A layout whose fields are wide enough for all the rows.
+
+        CSV needs no widths, so the pass that measures the rows can also write them to `csv_path`.
+        The widths are not known until it ends, and are `None` in the layout that `edit` is given.
+        """
+        fields = _written_fields(rows, schema)
+        widths = [F.greatest(F.max(F.length(n)), F.lit(_MIN_WIDTH)).alias(n) for n in schema]
+        if csv_path is None:
+            return cls(schema, fields.agg(*widths).first().asDict())
+        unmeasured, measured = cls(schema, dict.fromkeys(schema)), Observation()
+        unmeasured._write_records(fields.observe(measured, *widths), csv_path, CSV, edit)
+        return cls(schema, measured.get)
 
     def write(
         self, rows: DataFrame, path: str, file_format: str, edit: RecordEdit | None = None
     ) -> None:
         """Write the rows as UTF-8 files in a new folder. A value that is too wide stops the job."""
-        fields = {name: _written(name, kind) for name, kind in self.schema.items()}
-        if file_format == CSV:
-            record = F.concat_ws(",", *fields.values())
-        else:
-            record = F.concat(*(self._padded(field, name) for name, field in fields.items()))
-        records = rows.select(record.alias("record"))
-        if edit:
-            records = records.select(edit(F.col("record"), file_format, self))
-        records.write.text(path)
+        self._write_records(_written_fields(rows, self.schema), path, file_format, edit)
 
     def read(
         self, spark: SparkSession, path: str, file_format: str, split_bytes: int = SPLIT_BYTES
@@ -95,6 +101,18 @@ class Layout:
             F.when(is_broken, raw_text).alias("raw_record"),
         )
 
+    def _write_records(
+        self, fields: DataFrame, path: str, file_format: str, edit: RecordEdit | None
+    ) -> None:
+        if file_format == CSV:
+            record = F.concat_ws(",", *self.schema)
+        else:
+            record = F.concat(*(self._padded(F.col(name), name) for name in self.schema))
+        records = fields.select(record.alias("record"))
+        if edit:
+            records = records.select(edit(F.col("record"), file_format, self))
+        records.write.text(path)
+
     def _padded(self, field: Column, name: str) -> Column:
         width = self.widths[name]
         too_wide = F.raise_error(f"{name} does not fit in {width} characters")
@@ -123,6 +141,11 @@ class Layout:
         return reason
 
 
+def _written_fields(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Each value as text, formatted once however often it is then measured or padded."""
+    return rows.select(*(_written(name, kind).alias(name) for name, kind in schema.items()))
+
+
 def _written(name: str, kind: str) -> Column:
     if kind != "string":
         return F.coalesce(F.col(name).cast("string"), F.lit(""))

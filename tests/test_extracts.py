@@ -1,5 +1,6 @@
 """Text extracts lose nothing, read the same in any splits, and keep their broken records."""
 
+import json
 from io import BytesIO
 
 import pytest
@@ -14,7 +15,7 @@ from depositlens.plans.storage.exchange import (
     export_ledger_extracts,
     import_ledger_extracts,
 )
-from depositlens.sources import fixed_width
+from depositlens.sources import fixed_width, schemas
 from depositlens.sources.extracts import CSV, FILE_FORMATS, FIXED_WIDTH, Layout
 from depositlens.sources.fixed_width import lines_starting_in, read_fixed_width
 from tests.support.books import write_book
@@ -78,6 +79,30 @@ def test_records_are_edited_on_their_way_into_the_files(spark, tmp_path, worked_
         assert expected and bag(spark.read.text(f"{tmp_path}/edited/{file_format}")) == expected
 
 
+def test_an_export_reads_the_ledger_once_for_each_format(spark, tmp_path):
+    data_dir = write_book(tmp_path, {"demand_ledger": LEDGER})
+
+    def export_without_counting():
+        return export_ledger_extracts(spark, data_dir, f"{tmp_path}/extract").limit(0)
+
+    assert work_of(spark, export_without_counting).read == len(FILE_FORMATS) * len(LEDGER)
+
+
+@pytest.mark.parametrize("rows", [LEDGER, [(None,) * 6] * 2, []], ids=["odd", "nulls", "empty"])
+def test_widths_measured_while_writing_are_those_of_a_pass_of_its_own(
+    spark, tmp_path, store_dir, rows
+):
+    data_dir = write_book(tmp_path, {"demand_ledger": rows})
+    ledger = open_tables(spark, data_dir).ledger
+    export_ledger_extracts(spark, data_dir, f"{tmp_path}/extract")
+    widths = json.loads((tmp_path / "extract/manifest.json").read_text())["widths"]
+    assert list(widths.items()) == list(Layout.fitting(ledger, schemas.LEDGER).widths.items())
+    assert widths["account_id"] == (302 if rows is LEDGER else 8)
+
+    records = import_ledger_extracts(spark, f"{tmp_path}/extract", store_dir)
+    assert bag(records.where("verdict = 'ok'").select(ledger.columns)) == bag(ledger.union(ledger))
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_each_record_is_judged_on_its_own(spark, tmp_path, file_format):
     # Apart from the first and the last, these records are broken on purpose.
